@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests import corner_cases
-from wattbook.session import build_session
+from tests.helpers import start_session
 
 
 def pytest_addoption(parser):
@@ -22,19 +22,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, where any leak of that zone into a result shows."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "4g",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session(tmp_path_factory.mktemp("checkpoints"))
 
 
 @pytest.fixture(scope="session")

@@ -101,7 +101,7 @@ def _csv(rng, feed, rows):
     )
     writer.writerows([row[index] for index in order] for row in table)
     writer.writerows([["11/06/2022", "NA"]] * rng.choice((0, 0, 1)))
-    return (rng.choice(("", "", "﻿")) + buffer.getvalue()).encode()
+    return (rng.choice(("", "", "\ufeff")) + buffer.getvalue()).encode()
 
 
 def _report_file(rng, feed, day):

@@ -8,6 +8,22 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from wattbook.session import build_session
+
+
+def start_session(checkpoint_dir):
+    """A session in a zone with clock changes, where any leak of that zone into a result shows."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(checkpoint_dir))
+    return session
+
 
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a dataset's tables, as an Arrow table."""

@@ -160,7 +160,7 @@ def sort_within_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_keyed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-ahead prices as one gzip CSV per market and day; returns the cells read back."""
     root = scratch_folder(spark)
-    hours = transforms.transform_dam(Dataset(spark, data_dir).loaded(DAM))
+    hours = transforms.dam_hours(Dataset(spark, data_dir).readings(DAM))
     key = F.format_string("%s/%s.csv.gz", "iso", F.col("partition_date").cast("string"))
     write_keyed_csv(hours.withColumn("output_key", key).drop(*MARKET_DAY), root)
 

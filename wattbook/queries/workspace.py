@@ -36,5 +36,5 @@ def output_bucket(data: Dataset) -> Bucket:
 def price_table(data: Dataset) -> PriceTable:
     """The stored prices."""
     table = PriceTable(data.spark, scratch_folder(data.spark))
-    table.replace(data.stored_prices())
+    table.append(data.stored_prices())
     return table

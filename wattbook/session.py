@@ -6,20 +6,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings, on ANSI mode or on the session's time zone.
+# These only affect speed. No result depends on them, on ANSI mode or on the session's time zone.
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Price tables compress to a few bytes per row, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
+    # Prices compress to a few bytes per row, so even small files and shuffles are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Most aggregations here have a group per node and hour, which overflows the small first map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine, listing a local folder is faster than starting a job to list it.
+_LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("wattbook").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("wattbook").config(map=_SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

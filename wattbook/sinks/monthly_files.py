@@ -47,60 +47,51 @@ def write_monthly_files(rows: DataFrame, root: str) -> None:
 
 
 def _with_output_key(rows: DataFrame) -> DataFrame:
-    safe = rows.where(is_safe_segment(F.col("node")))
-    return safe.withColumn("output_key", output_key(*map(F.col, SERIES_MONTH)))
+    return rows.withColumn("output_key", output_key(*map(F.col, SERIES_MONTH)))
 
 
 def to_file_rows(prices: DataFrame) -> DataFrame:
     """Price rows as rows of monthly files. Nodes that are not safe for a key are left out."""
-    return _with_output_key(prices).withColumnRenamed("hour_start", "date").select(*FILE_ROW)
+    rows = _with_output_key(prices.where(is_safe_segment(F.col("node"))))
+    return rows.withColumnRenamed("hour_start", "date").select(*FILE_ROW)
 
 
-def file_keys(prices: DataFrame) -> DataFrame:
-    """The ``output_key`` of each monthly file that ``prices`` have rows for."""
-    return _with_output_key(prices.select(*SERIES_MONTH).distinct()).select("output_key")
+class Targets:
+    """The monthly files that some price rows go to, and the nodes that cannot have one."""
 
-
-def unsafe_nodes(prices: DataFrame) -> DataFrame:
-    """The nodes that cannot be published as files, with their number of rows."""
-    unsafe = prices.where(~is_safe_segment(F.col("node")))
-    return unsafe.groupBy(*NODE).agg(F.count("*").alias("n_rows"))
-
-
-def pin_for_publishing(prices: DataFrame) -> DataFrame:
-    """Pin price rows, and warn if some belong to nodes that cannot be published."""
-    pinned, counts = pin_and_measure(prices, unsafe=F.count_if(~is_safe_segment(F.col("node"))))
-    if counts["unsafe"]:
-        log.warning("%d prices are left out: their node is not safe for a key", counts["unsafe"])
-    return pinned
+    def __init__(self, prices: DataFrame):
+        is_unsafe = F.col("output_key").isNull()
+        months, counts = pin_and_measure(
+            _with_output_key(prices.select(*SERIES_MONTH).distinct()), unsafe=F.count_if(is_unsafe)
+        )
+        if counts["unsafe"]:
+            log.warning("left out %d monthly files of nodes not safe for a key", counts["unsafe"])
+        self.keys = months.where(~is_unsafe).select("output_key")
+        self.unsafe_nodes = months.where(is_unsafe).select(*NODE).distinct()
 
 
 @dataclass(frozen=True)
 class FileMerge:
-    """What a merge did. Its inputs are pinned, so this stays true after the files change."""
+    """What a merge did. The old rows are pinned, so this stays true after the files change."""
 
     root: str
-    prices: DataFrame
+    targets: Targets
     old: DataFrame
     merged: DataFrame
 
     def files(self) -> DataFrame:
         """One row per file that got rows: ``output_key``, ``existed`` and ``rows_before``."""
         return self.old.groupBy("output_key").agg(
-            F.bool_or("file_exists").alias("existed"), F.count("position").alias("rows_before")
+            F.bool_or("file_exists").alias("existed"), F.count("date").alias("rows_before")
         )
 
     def added_rows(self) -> DataFrame:
         """The rows that were not in their file before."""
         return self.merged.where(~F.col("in_old")).select(*FILE_ROW)
 
-    def unsafe_nodes(self) -> DataFrame:
-        """The nodes whose prices were left out."""
-        return unsafe_nodes(self.prices)
-
     def read_back(self) -> DataFrame:
         """The rows that the merged files hold now, read from storage."""
-        return scan_monthly_files(locate(file_keys(self.prices), self.root)).where(is_data_row())
+        return scan_monthly_files(locate(self.targets.keys, self.root)).where(is_data_row())
 
 
 def merge_monthly_files(prices: DataFrame, root: str, *, exact: bool = False) -> FileMerge:
@@ -108,23 +99,18 @@ def merge_monthly_files(prices: DataFrame, root: str, *, exact: bool = False) ->
 
     Only files that get rows are opened. All of them are read and pinned before the first is
     written, so an unreadable file stops the run with nothing changed, and a retried task never
-    reads a file that this run has replaced.
+    reads a file that this run has replaced. ``prices`` is read twice, once for its keys alone.
     """
-    prices = pin_for_publishing(prices)
-    old = scan_monthly_files(locate(file_keys(prices), root))
-    old = pin(old.select(*FILE_ROW, "file_exists", "position"))
-    merged = merge_rows(old.where(is_data_row()).select(*FILE_ROW), to_file_rows(prices), exact=exact)
+    targets = Targets(prices)
+    old = pin(scan_monthly_files(locate(targets.keys, root)).select(*FILE_ROW, "file_exists"))
+    old_rows = old.dropna(subset="date").select(*FILE_ROW)
+    merged = merge_rows(old_rows, to_file_rows(prices), exact=exact)
     write_monthly_files(merged, root)
-    return FileMerge(root, prices, old, merged)
-
+    return FileMerge(root, targets, old, merged)
 
-def export_monthly_files(prices: DataFrame, root: str) -> DataFrame:
-    """Write each series and month's distinct rows as its file, replacing any that exists.
 
-    Returns the `unsafe_nodes`, whose prices were left out.
-    """
+def export_monthly_files(prices: DataFrame, root: str) -> Targets:
+    """Write each series and month's distinct rows as its file, replacing any that exists."""
+    targets = Targets(prices)
     write_monthly_files(to_file_rows(prices.distinct()), root)
-    left_out, counts = pin_and_measure(unsafe_nodes(prices), nodes=F.count("*"))
-    if counts["nodes"]:
-        log.warning("%d nodes are left out: their name is not safe for a key", counts["nodes"])
-    return left_out
+    return targets

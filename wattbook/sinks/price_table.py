@@ -21,17 +21,16 @@ class PriceTable(Table):
         """Merge price rows in by the rules of `merge_rows`.
 
         A series and month that gets no rows keeps its own as they are, repeats included, and a
-        partition that gets none is neither read nor rewritten.
+        partition that gets none is neither read nor rewritten. ``prices`` is read twice, once for
+        its keys alone.
         """
+        new = prices.select(*PRICE_COLUMNS)
         with scratch_scope():
-            new, found = pin_and_measure(
-                prices.select(*PRICE_COLUMNS),
+            touched, found = pin_and_measure(
+                new.select(*SERIES_MONTH).distinct(),
                 partitions=F.collect_set(F.struct(*self.partition_by)),
             )
-            if not found["partitions"]:
-                return
             stored = self.read(found["partitions"])
-            touched = new.select(*SERIES_MONTH).distinct()
             old = stored.join(touched, list(SERIES_MONTH), "left_semi")
             untouched = stored.join(touched, list(SERIES_MONTH), "left_anti")
             merged = merge_rows(old, new, exact=exact).select(*PRICE_COLUMNS)

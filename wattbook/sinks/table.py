@@ -61,6 +61,11 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
         return reader.parquet(*paths).select(*self.schema.names)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as they are, without a shuffle: the way to fill a table for the first time."""
+        writer = rows.select(*self.schema.names).write
+        writer.parquet(self.folder.uri, mode="append", partitionBy=list(self.partition_by))
+
     def replace(self, rows: DataFrame, *, in_order: bool = False) -> set[Partition]:
         """Replace the partitions that ``rows`` have rows for, and return which these are.
 

@@ -18,6 +18,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,15 +70,16 @@ def _members(content: bytes, packing: str) -> list[tuple[str | None, bytes]]:
 
 
 def _split(document: bytes, width: int) -> pa.Table:
-    """All lines of a CSV as ``width`` text columns. Short rows are padded and come last."""
-    padded = []
+    """All lines of a CSV as ``width`` text columns.
+
+    Arrow can only skip a short row, so those are padded, read apart and put back in their place.
+    """
+    skipped = {}
 
     def on_ragged(row: arrow_csv.InvalidRow) -> str:
-        if row.actual_columns > width:
-            return "error"
-        if row.text.strip():
-            padded.append(row.text + "," * (width - row.actual_columns) + "\n")
-        return "skip"
+        padded = row.text + "," * (width - row.actual_columns) + "\n"
+        skipped[row.number] = padded if row.text.strip() else ""
+        return "skip" if row.actual_columns < width else "error"
 
     names = [str(index) for index in range(width)]
     table = arrow_csv.read_csv(
@@ -86,7 +88,12 @@ def _split(document: bytes, width: int) -> pa.Table:
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_ragged),
         arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
     )
-    return pa.concat_tables([table, _split("".join(padded).encode(), width)]) if padded else table
+    if not any(skipped.values()):
+        return table
+    short = _split("".join(skipped.values()).encode(), width)
+    numbers = [n for n in range(1, table.num_rows + len(skipped) + 1) if n not in skipped]
+    numbers += [n for n, line in skipped.items() if line]
+    return pa.concat_tables([table, short]).take(pc.sort_indices(pa.array(numbers)))
 
 
 def _csv_blocks(member: str | None, document: bytes) -> list[_Block]:

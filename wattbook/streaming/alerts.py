@@ -9,6 +9,7 @@ from wattbook.feeds import DAM, HOUR, NODE, RTM, Feed
 from wattbook.functions.prices import round_price
 from wattbook.operators.columns import stack
 from wattbook.operators.rows import to_raw_layout, to_readings
+from wattbook.scratch import pin
 from wattbook.sinks.table import Table
 from wattbook.streaming.job import Journal, StreamJob
 
@@ -38,29 +39,38 @@ class SpreadAlerts(StreamJob):
     def prepare(self, dam_stream: DataFrame, rtm_stream: DataFrame) -> DataFrame:
         return stack([to_raw_layout(dam_stream, DAM), to_raw_layout(rtm_stream, RTM)])
 
-    def _is_wide(self, dam: str) -> Column:
-        return F.abs(round_price(F.col("rtm") - F.col(dam))) >= self.threshold
+    def _is_wide(self, one: str, other: str) -> Column:
+        return F.abs(round_price(F.col(one) - F.col(other))) >= self.threshold
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Pair only prices that are far from the other feed's extremes in their hour."""
         quotes = self._quotes.read(self._quotes.record(to_readings(batch), batch_id))
+        extremes = [
+            extreme(F.when(F.col("feed") == feed.name, F.col("price"))).alias(f"{feed.name}_{end}")
+            for feed in (DAM, RTM)
+            for end, extreme in (("low", F.min), ("high", F.max))
+        ]
+        alerting_hours = pin(
+            quotes.groupBy(*_NODE_HOUR)
+            .agg(*extremes, F.max("batch_id").alias("last_batch"))
+            .where(F.col("last_batch") == batch_id)
+            .where(self._is_wide("rtm_high", "dam_low") | self._is_wide("rtm_low", "dam_high"))
+        )
 
-        def side(feed: Feed) -> DataFrame:
-            return quotes.where(F.col("feed") == feed.name).withColumnRenamed("price", feed.name)
+        def outliers(feed: Feed, other: Feed, *detail: str) -> DataFrame:
+            ends = (self._is_wide("price", f"{other.name}_{end}") for end in ("low", "high"))
+            return (
+                quotes.where(F.col("feed") == feed.name)
+                .join(alerting_hours, _NODE_HOUR)
+                .where(F.greatest(*ends))
+                .groupBy(*_NODE_HOUR, *detail, F.col("price").alias(feed.name))
+                .agg(F.min("batch_id").alias(f"{feed.name}_since"))
+            )
 
-        # Only a price far from its hour's lowest or highest day-ahead price can raise an alert.
-        # That leaves a few rows to pair with each of the hour's day-ahead prices.
-        extremes = side(DAM).groupBy(*_NODE_HOUR).agg(F.min("dam").alias("low"), F.max("dam").alias("high"))
-        outliers = (
-            side(RTM)
-            .join(extremes, _NODE_HOUR)
-            .where(self._is_wide("low") | self._is_wide("high"))
-            .groupBy(*_NODE_HOUR, "delivery_interval", "rtm")
-            .agg(F.min("batch_id").alias("rtm_since"))
-        )
-        dam = side(DAM).groupBy(*_NODE_HOUR, "dam").agg(F.min("batch_id").alias("dam_since"))
         self.table.replace(
-            outliers.join(dam, _NODE_HOUR)
+            outliers(RTM, DAM, "delivery_interval")
+            .join(outliers(DAM, RTM), _NODE_HOUR)
             .withColumn("batch_id", F.greatest("rtm_since", "dam_since"))
-            .where(self._is_wide("dam") & (F.col("batch_id") == batch_id))
+            .where(self._is_wide("rtm", "dam") & (F.col("batch_id") == batch_id))
             .withColumn("spread", round_price(F.col("rtm") - F.col("dam")))
         )

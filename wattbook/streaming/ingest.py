@@ -12,12 +12,7 @@ from wattbook.operators.merge import merge_rows
 from wattbook.operators.series import to_prices, with_partition_month
 from wattbook.plans.load import load_reports
 from wattbook.scratch import pin_and_measure, scratch_scope
-from wattbook.sinks.monthly_files import (
-    file_keys,
-    pin_for_publishing,
-    to_file_rows,
-    write_monthly_files,
-)
+from wattbook.sinks.monthly_files import Targets, to_file_rows, write_monthly_files
 from wattbook.sinks.table import Partition
 from wattbook.sources.reports import list_reports
 from wattbook.storage import Folder
@@ -84,9 +79,9 @@ class ReportIngest(StreamJob):
         def prices_of(chosen: DataFrame) -> DataFrame:
             return to_prices(readings.join(chosen, [*FILE, "batch_id"], "left_semi"))
 
-        rows = to_file_rows(pin_for_publishing(prices_of(files.where("counts"))))
+        rows = to_file_rows(prices_of(files.where("counts")))
         rows = merge_rows(rows.limit(0), rows)
         if counts["displaced"]:
             # A monthly file that only a displaced report fed is left with its header.
-            rows = stack([rows, file_keys(prices_of(files.where(~F.col("counts"))))])
+            rows = stack([rows, Targets(prices_of(files.where(~F.col("counts")))).keys])
         write_monthly_files(rows, self.output_root)
