@@ -26,7 +26,9 @@ DAYS = [
 ]
 HOURS_ENDING = (1, 2, 3, 4, 24)
 NODES = ("HB_A", "007", 'MILL "B", 2')
-ODD_NODES = ("hb_a", "HB_A ", "_X", ".y", "ÑU_風", "a=5%:[*]", "two\nlines", "A/B", "A\\B", "..", "é" * 101)
+ODD_NODES = (
+    "hb_a", "HB_A ", "_X", ".y", "ÑU_風", "a=5%:[*]", "two\nlines", "A/B", "A\\B", "..", "é" * 101
+)
 SERVICES = ("REGUP", "REGDN", "RRS", "NSPIN")
 ODD_CELLS = {
     "delivery_date": (None, "", "02/30/2023", "2022-11-06", "11/06/22", " 11/06/2022", "3/05/2023")
@@ -52,7 +54,9 @@ def _report_rows(rng, feed, day):
         for ending, flag in hours:
             for interval in range(1, 5 if feed == RTM else 2):
                 cells = {
-                    "delivery_date": rng.choice((f"{day:%m/%d/%Y}", f"{day.month}/{day.day}/{day.year}")),
+                    "delivery_date": rng.choice(
+                        (f"{day:%m/%d/%Y}", f"{day.month}/{day.day}/{day.year}")
+                    ),
                     "hour_ending": f"{ending:02}:00",
                     "delivery_hour": ending,
                     "delivery_interval": interval,
@@ -79,20 +83,23 @@ def _loaded_table(rng, feed):
         for day in DAYS:
             for _ in range(rng.choice((0, 1, 2, 2, 3))):
                 filed = day + timedelta(days=(feed == RTM) + rng.choice((0, 0, 0, 1, 40)))
-                arrival = datetime.combine(filed, time()) + timedelta(hours=rng.choice((0, 24, 24.01)))
+                arrival = datetime.combine(filed, time()) + timedelta(
+                    hours=rng.choice((0, 24, 24.01))
+                )
                 origin = [len(rows), iso, filed, arrival]
                 rows += [origin + row for row in _report_rows(rng, feed, day)]
     cells = {field.loaded: _TYPES[RAW_TYPES[field.raw]] for field in feed.fields}
-    return _table(
-        rows, report_id=pa.int64(), iso=pa.string(), partition_date=pa.date32(), received_at=_TIME, **cells
-    )
+    report = {"report_id": pa.int64(), "iso": pa.string(), "partition_date": pa.date32()}
+    return _table(rows, **report, received_at=_TIME, **cells)
 
 
 def _csv(rng, feed, rows):
     """The rows as CSV, in one of the many ways that sources write it."""
     table = [[*feed.headers, "Remark"], *([*row, "a, b"] for row in rows)]
     width = len(feed.headers)
-    order = rng.choice([range(width), range(width + 1), range(width, -1, -1)] * 3 + [range(width - 1)])
+    order = rng.choice(
+        [range(width), range(width + 1), range(width, -1, -1)] * 3 + [range(width - 1)]
+    )
     buffer = io.StringIO()
     writer = csv.writer(
         buffer,
@@ -129,13 +136,24 @@ def _report_files(rng):
         for feed in FEEDS:
             for day in [date(2021, 12, 31), *DAYS]:
                 stamp = f"{day - timedelta(days=1):%Y%m%d}"
-                stems = [f"rpt.1.0.{stamp}.a", f"2022/_r_{stamp}_b (1)", f"r.1.0.20200101.x_{stamp}_c"]
-                for stem in [*rng.sample(stems, rng.choice((0, 1, 2, 2, 3))), f"r.0.0.{stamp}.x_20221399_"]:
+                stems = [
+                    f"rpt.1.0.{stamp}.a", f"2022/_r_{stamp}_b (1)", f"r.1.0.20200101.x_{stamp}_c"
+                ]
+                for stem in [
+                    *rng.sample(stems, rng.choice((0, 1, 2, 2, 3))), f"r.0.0.{stamp}.x_20221399_"
+                ]:
                     suffix, content = _report_file(rng, feed, day)
-                    arrival = datetime.combine(day, time()) + timedelta(days=rng.choice((0, 0, 1, 200)))
+                    arrival = datetime.combine(day, time()) + timedelta(
+                        days=rng.choice((0, 0, 1, 200))
+                    )
                     files.append((iso, f"{feed.key_prefix}/{stem}{suffix}", arrival, content))
-        files.append((iso, "00019004/load_20221105_x.csv", datetime(2022, 11, 5), b"Hour,Load\n1,5\n"))
-    return _table(files, iso=pa.string(), object_key=pa.string(), modified_at=_TIME, content=pa.binary())
+        files.append((iso, f"{DAM.key_prefix}/2022/", datetime(2022, 1, 1), b""))
+        files.append(
+            (iso, "00019004/load_20221105_x.csv", datetime(2022, 11, 5), b"Hour,Load\n1,5\n")
+        )
+    return _table(
+        files, iso=pa.string(), object_key=pa.string(), modified_at=_TIME, content=pa.binary()
+    )
 
 
 def _monthly_content(rng, curve):
@@ -154,9 +172,13 @@ def _monthly_files(rng):
         for curve, node in [*energy, ("spin", SERVICE_HUBS[0]), ("regup", SERVICE_HUBS[4])]:
             folder, name = f"{curve}/{iso}/{node}/2022", f"{node}_{curve}_202211.csv.gz"
             keys = [f"actuals/{folder}/{name}"] * 3
-            keys += [f"tmp/{folder}/{name}", f"actuals/{folder}/11/{name}", f"actuals/{folder}/x.csv.gz"]
+            keys += [
+                f"tmp/{folder}/{name}", f"actuals/{folder}/11/{name}", f"actuals/{folder}/x.csv.gz"
+            ]
             files |= {key: _monthly_content(rng, curve) for key in rng.sample(keys, 3)}
-    rows = [(key, datetime(2022, 12, rng.choice((1, 2))), content) for key, content in files.items()]
+    rows = [
+        (key, datetime(2022, 12, rng.choice((1, 2))), content) for key, content in files.items()
+    ]
     return _table(rows, object_key=pa.string(), modified_at=_TIME, content=pa.binary())
 
 
@@ -164,7 +186,9 @@ def _stored_prices(rng):
     starts = (datetime(2022, 10, 31, 12), datetime(2022, 11, 5, 12), datetime(2023, 3, 11, 20))
     hours = [(start + timedelta(hours=n), 0) for start in starts for n in range(40)]
     hours.append((datetime(2022, 11, 6, 1), 1))
-    levels = {"HB_A": 0, "HB_FLAT": None, "007": 0.5, "hb_a": 1.0, "A/B": 1.4, " x\\": 7, "ÑU_風": 70}
+    levels = {
+        "HB_A": 0, "HB_FLAT": None, "007": 0.5, "hb_a": 1.0, "A/B": 1.4, " x\\": 7, "ÑU_風": 70
+    }
     series = [(curve, node, level) for curve in ("dam", "rtm") for node, level in levels.items()]
     series += [(curve, hub, 0) for curve in ("spin", "regup") for hub in SERVICE_HUBS[:4]]
     rows = [("dam", "east1", "UNPRICED", "202207", datetime(2022, 11, 8, 22), 0, None)]
@@ -179,7 +203,9 @@ def _stored_prices(rng):
                     wrong_flag = rng.random() < 0.02
                     rows.append((curve, iso, node, f"{filed:%Y%m}", hour, flag ^ wrong_flag, price))
     texts = dict.fromkeys(("curve", "iso", "node", "year_month"), pa.string())
-    return _table(rows, **texts, hour_start=_TIME, repeated_hour_flag=pa.int32(), price=pa.float64())
+    return _table(
+        rows, **texts, hour_start=_TIME, repeated_hour_flag=pa.int32(), price=pa.float64()
+    )
 
 
 def write_dataset(folder, seed=7, *, empty=False):

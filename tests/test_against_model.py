@@ -156,6 +156,15 @@ def test_raw_rows(spark, data_dir, reports, query, endings):
     assert_same_rows(query(spark, data_dir), expected)
 
 
+def test_scan_reports(spark, data_dir, reports):
+    expected = [
+        (report.iso, report.object_key, report.feed, member, *row)
+        for report in model.picked(reports)
+        for member, row in report.rows
+    ]
+    assert_same_rows(steps.scan_reports(spark, data_dir), expected)
+
+
 def test_scan_skip_corrupt(spark, data_dir, reports):
     opened = [report for report in reports if report.object_key.endswith((".csv", ".zip"))]
     expected = [(r.iso, r.object_key, r.reason, len(r.rows)) for r in opened]
@@ -236,6 +245,7 @@ def test_publish_reconciliation(spark, data_dir, reports, published):
 def test_read_monthly_files(spark, data_dir, published):
     expected = [(*model.series_of(key), *row) for key, rows in published.items() for row in rows]
     assert_same_rows(files.read_monthly_files(spark, data_dir), expected)
+    assert_same_rows(files.import_monthly_files(spark, data_dir), set(expected))
 
 
 def test_scan_gzip_csv(spark, data_dir, published):

@@ -31,6 +31,7 @@ SQL = {
     transforms.rtm_known_at_dam_arrival: transforms_sql.RTM_KNOWN_AT_DAM_ARRIVAL,
     files.report_manifest: files_sql.REPORT_MANIFEST,
     files.raw_object_digests: files_sql.OBJECT_DIGESTS,
+    files.days_to_rerun: files_sql.DAYS_TO_RERUN,
     files.export_monthly_series: files_sql.EXPORTED_SERIES,
     quality.daily_partition_coverage: quality_sql.DAILY_COVERAGE,
     quality.raw_row_quarantine: quality_sql.QUARANTINED_ROWS,
@@ -76,8 +77,10 @@ SQL = {
     steps.unpivot_curves: streams_sql.COMPLETE_CURVE_HOURS,
     steps.fan_out_hubs: steps_sql.HOURS_AT_HUBS,
     steps.days_to_month: steps_sql.PRICES_BY_MONTH,
+    steps.distinct_rows: steps_sql.DISTINCT_ROWS,
     steps.union_distinct: steps_sql.OLD_AND_NEW_ROWS,
     steps.output_key: steps_sql.OUTPUT_KEYS,
+    steps.sort_table: transforms_sql.ANCILLARY_HOURS,
     steps.sort_within_series: steps_sql.ROW_POSITIONS,
     steps.sink_merge_monthly: steps_sql.MERGED_FILE_ROWS,
 }
@@ -86,3 +89,10 @@ SQL = {
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, data_dir, query):
     assert_same_table(query(spark, data_dir), run_sql(data_dir, SQL[query]))
+
+
+def test_the_sorted_table_is_in_order(spark, data_dir):
+    hours = [
+        (row.date, row.repeated_hour_flag) for row in steps.sort_table(spark, data_dir).collect()
+    ]
+    assert hours == sorted(hours)

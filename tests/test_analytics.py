@@ -85,8 +85,8 @@ def test_clipping_equals_brute_force(spark, data_dir):
     assert_same_rows(analytics.clip_price_outliers(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_prices_per_task", [0, 3, 1_000])
-def test_groups_too_large_for_a_task_are_clipped_alike(spark, max_prices_per_task):
+@pytest.mark.parametrize("max_array", [0, 3, 1_000])
+def test_groups_too_large_for_an_array_are_clipped_alike(spark, max_array):
     groups = {
         "ENDLESS": [1.0, 2.0] * 40 + [10.0**power for power in range(1, 14)],
         "FLAT": [0.1] * 3,
@@ -94,9 +94,11 @@ def test_groups_too_large_for_a_task_are_clipped_alike(spark, max_prices_per_tas
         "BOTH_ENDS": [float(n % 9) for n in range(200)] + [-900.0, 40.0, 900.0],
     }
     rows = [("x", node, date(2022, 11, 1), price) for node in groups for price in groups[node]]
-    readings = spark.createDataFrame(rows, "iso string, node string, delivery_day date, price double")
+    readings = spark.createDataFrame(
+        rows, "iso string, node string, delivery_day date, price double"
+    )
     assert_same_rows(
-        clip_outliers(readings, max_prices_per_task),
+        clip_outliers(readings, max_array),
         [("x", node, "202211", *clipped(prices)) for node, prices in groups.items()],
     )
 
@@ -114,7 +116,9 @@ def test_an_absurd_price_leaves_no_trace_once_it_is_out_of_the_window(spark):
 def test_components_of_long_shuffled_chains(spark):
     vertices = random.Random(1).sample(range(300), 300)
     chains = {("a", 0): vertices[:200], ("a", 1): vertices[200:], ("b", 0): vertices[190:210]}
-    links = [(scope, *pair) for (scope, _), chain in chains.items() for pair in zip(chain, chain[1:])]
+    links = [
+        (scope, *pair) for (scope, _), chain in chains.items() for pair in zip(chain, chain[1:])
+    ]
     edges = spark.createDataFrame(links * 2 + [("c", 1, 1)], "scope string, one int, other int")
     assert_same_rows(
         connected_components(edges, ["scope"], ("one", "other")),
@@ -128,10 +132,8 @@ def test_pruning_loses_no_link_among_gappy_borderline_and_identical_nodes(spark,
     for node in range(60):
         level = rng.choice((0, 0.5, 1, 1.51, 4, 4.25, 1e19))
         gaps, strays = rng.choice((0, 0.05, 0.4, 0.7)), rng.choice((0, 0.05, 0.1))
-        series[f"N{node}"] = [
-            None if rng.random() < gaps else hour - 30.1 + level + 50 * (rng.random() < strays) * node
-            for hour in range(80)
-        ]
+        full = [hour - 30.1 + level + 50 * (rng.random() < strays) * node for hour in range(80)]
+        series[f"N{node}"] = [None if rng.random() < gaps else price for price in full]
     series |= {f"COPY{n}": series[f"N{n // 2}"] for n in range(20)}
     series |= {name: [7.0] * 23 for name in ("SHORT1", "SHORT2")}
     prices = hourly(spark, series)
@@ -142,7 +144,9 @@ def test_pruning_loses_no_link_among_gappy_borderline_and_identical_nodes(spark,
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, sample_dir):
     sql = f"""WITH {HIGHEST_HOURS} SELECT iso, node, hour(hour_start) AS hour, avg(price) AS price
               FROM hours WHERE curve = 'dam' GROUP BY ALL"""
-    means = run_sql(sample_dir, sql).to_pandas().pivot(index=["iso", "node"], columns="hour").dropna()
+    means = run_sql(sample_dir, sql).to_pandas().pivot(
+        index=["iso", "node"], columns="hour"
+    ).dropna()
     result = analytics.node_shape_clusters(spark, sample_dir).toPandas().set_index(["iso", "node"])
     assert sorted(result.index) == sorted(means.index)
 
@@ -151,7 +155,9 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, sample_dir):
     assert set(labels) == {0, 1, 2, 3}
     centres = np.array([profiles[labels == cluster].mean(0) for cluster in range(4)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
-    assert result.distance.to_numpy() == pytest.approx(distances[range(len(labels)), labels], abs=1e-6)
+    assert result.distance.to_numpy() == pytest.approx(
+        distances[range(len(labels)), labels], abs=1e-6
+    )
     assert (distances.argmin(1) == labels).mean() >= 0.95
     assert (result.distance**2).sum() <= ((profiles - profiles.mean(0)) ** 2).sum() / 2
 
@@ -161,7 +167,9 @@ def test_there_are_as_many_clusters_as_the_profiles_allow(spark, shapes):
     series = {"FLAT": [0.1] * 72, "PARTIAL": [1.0, 2.0]}
     for peak in range(shapes):
         copies = 40 if peak == 0 else 1
-        series |= {f"{peak}_{n}": [float(hour == peak) for hour in range(24)] for n in range(copies)}
+        series |= {
+            f"{peak}_{n}": [float(hour == peak) for hour in range(24)] for n in range(copies)
+        }
     rows = shape_clusters(hourly(spark, series)).collect()
     assert len(rows) == len(series) - 2
     assert len(grouped((row.cluster, row.node) for row in rows)) == shapes
@@ -170,10 +178,12 @@ def test_there_are_as_many_clusters_as_the_profiles_allow(spark, shapes):
 
 def test_the_forecast_beats_the_day_ahead_price_on_held_out_hours(spark, sample_dir):
     hours = analytics.rtm_price_forecast(spark, sample_dir).toPandas()
-    sql = f"WITH {HIGHEST_HOURS} SELECT 1 FROM hours WHERE curve = 'dam' AND hour_start >= '{CUTOFF}'"
+    sql = f"""WITH {HIGHEST_HOURS}
+              SELECT 1 FROM hours WHERE curve = 'dam' AND hour_start >= '{CUTOFF}'"""
     assert len(hours) == len(run_sql(sample_dir, sql))
     assert np.isfinite(hours.predicted).all()
-    assert (hours.predicted - hours.rtm).abs().median() <= 0.8 * (hours.dam - hours.rtm).abs().median()
+    errors = hours[["predicted", "dam"]].sub(hours.rtm, axis=0).abs().median()
+    assert errors.predicted <= 0.8 * errors.dam
 
 
 def test_spike_probabilities_rank_held_out_spikes_first(spark, sample_dir):

@@ -18,7 +18,9 @@ def run(spark, tmp_path):
     write_files(tmp_path / "in", files)
 
     def run_command(line):
-        args = build_parser().parse_args([word.replace("@", f"{tmp_path}/") for word in line.split()])
+        args = build_parser().parse_args(
+            [word.replace("@", f"{tmp_path}/") for word in line.split()]
+        )
         args.run(spark, args)
 
     return run_command
@@ -50,6 +52,15 @@ def test_commands_on_the_tables(spark, run, tmp_path):
     assert spark.read.csv(str(tmp_path / "export"), header=True).count() == 2
 
 
+def test_published_files_can_be_checked_and_imported(spark, run, tmp_path):
+    run("publish --input @in --output @out")
+    run("freshness --output @out --at 2022-12-01T08:00")
+    with pytest.raises(SystemExit, match="1 series are stale"):
+        run("freshness --output @out --at 2022-12-02T08:00")
+    run("import --output @out --table @table")
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 2
+
+
 def test_a_named_query(run, sample_dir, capsys):
     run(f"query freshness_report --data {sample_dir}")
     assert "lag_minutes" in capsys.readouterr().out

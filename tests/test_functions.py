@@ -13,7 +13,7 @@ from tests import model
 from tests.helpers import rows_of
 from wattbook.feeds import MARKET_ZONE
 from wattbook.functions import clock, keys
-from wattbook.functions.delivery import cell_value
+from wattbook.functions.delivery import cell_number
 from wattbook.functions.prices import is_priced, mean_price, round_price
 
 
@@ -42,7 +42,10 @@ def test_only_safe_nodes_get_an_output_key(spark):
     def key(node):
         return keys.output_key(F.lit("dam"), F.lit("east1"), node, F.lit("202211"))
 
-    safe = {node: f"actuals/dam/east1/{node}/2022/{node}_dam_202211.csv.gz" for node in ("007", "é" * 100)}
+    safe = {
+        node: f"actuals/dam/east1/{node}/2022/{node}_dam_202211.csv.gz"
+        for node in ("007", "é" * 100)
+    }
     assert_maps(spark, key, safe | dict.fromkeys(("", ".", "..", "a/b", "a\\b", "é" * 101)))
 
 
@@ -60,15 +63,19 @@ def test_a_monthly_key_must_agree_with_itself(spark):
 
 
 def test_the_canonical_key_replaces_the_root_and_drops_deeper_folders(spark):
-    cases = {"tmp/dam/x/N/2022/11/f.csv.gz": "actuals/dam/x/N/2022/f.csv.gz", "a/b/c/f.csv.gz": None}
+    cases = {
+        "tmp/dam/x/N/2022/11/f.csv.gz": "actuals/dam/x/N/2022/f.csv.gz", "a/b/c/f.csv.gz": None
+    }
     assert_maps(spark, keys.canonical_key, cases)
 
 
 def test_cells_that_are_no_numbers_are_null(spark):
-    prices = {"-3.5": -3.5, " 1e2": 100.0, ".5": 0.5} | dict.fromkeys(("1d", "0x1p3", "NaN", "TBD", ""))
-    assert_maps(spark, lambda cell: cell_value(cell, "double"), prices)
+    prices = {"-3.5": -3.5, " 1e2": 100.0, ".5": 0.5} | dict.fromkeys(
+        ("1d", "0x1p3", "NaN", "TBD", "")
+    )
+    assert_maps(spark, lambda cell: cell_number(cell, "double"), prices)
     hours = {"07": 7, "2.0": 2, "2.5": None, "99999999999": None, "NA": None}
-    assert_maps(spark, lambda cell: cell_value(cell, "int"), hours)
+    assert_maps(spark, lambda cell: cell_number(cell, "int"), hours)
 
 
 def test_only_finite_numbers_are_prices(spark):
@@ -109,6 +116,14 @@ def test_a_mean_is_exact_in_any_row_order(spark, micros):
     assert {mean for _, mean in rows_of(means)} == {model.mean(prices)}
 
 
+def test_the_rounding_shortcut_agrees_with_decimal_rounding(spark):
+    size = F.pow(10, F.col("id") % 22 - 8)
+    noisy, tied = (F.rand(1) - 0.5) * size, F.round((F.rand(2) - 0.5) * size, 7)
+    prices = spark.range(200_000).select(F.explode(F.array(noisy, tied)).alias("price"))
+    quick, slow = round_price(F.col("price")), F.round("price", 6)
+    assert prices.where(quick.cast("string") != slow.cast("string")).isEmpty()
+
+
 def test_absurd_prices_still_have_a_mean(spark):
     rows = spark.createDataFrame([(1e305,), (3e305,)], "price double")
     assert rows.agg(round_price(mean_price(F.col("price")))).first()[0] == pytest.approx(2e305)

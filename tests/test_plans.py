@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wattbook.queries import analytics, quality, transforms
+from wattbook.queries import analytics, files, quality, steps, transforms
 
 SHUFFLES = {
     transforms.dam_transform: 0,
@@ -49,3 +49,14 @@ def test_the_spike_threshold_reaches_the_scan(plan_of):
 
 def test_top_hours_are_limited_before_they_are_shuffled_by_market(plan_of):
     assert "row_number(), 10, Partial" in plan_of(analytics.top_price_hours)
+
+
+@pytest.mark.parametrize("query", [files.ingest_counts, steps.scan_gzip_csv, steps.days_to_month])
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, sample_dir, capsys, query):
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        query(spark, sample_dir).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000

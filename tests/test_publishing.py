@@ -42,7 +42,9 @@ def test_a_merge_keeps_both_prices_sorts_and_is_repeatable(spark, tmp_path, out)
         "2022-11-06 00:00:00,,0",
         "2022-11-06 01:00:00,19.0,1",
     ]
-    assert [key for key, _ in file_versions(out).items() - before.items()] == [monthly_key("dam", "A")]
+    assert [key for key, _ in file_versions(out).items() - before.items()] == [
+        monthly_key("dam", "A")
+    ]
     assert rows_of(run.merge.files()) == [(monthly_key("dam", "A"), True, 3)]
     assert [row.price for row in run.merge.added_rows().collect()] == [9.0]
 
@@ -105,7 +107,9 @@ def test_a_strict_run_fails_before_it_writes(spark, tmp_path, out, content):
     ],
     ids=["packing", "header", "date", "price"],
 )
-def test_an_unreadable_monthly_file_stops_the_run_with_nothing_changed(spark, tmp_path, out, content):
+def test_an_unreadable_monthly_file_stops_the_run_with_nothing_changed(
+    spark, tmp_path, out, content
+):
     reports = write_files(tmp_path / "in", report(DAM, DAY, ("A", 1), ("B", 2)))
     write_files(out, {monthly_key("dam", "A"): content})
     with pytest.raises(SparkRuntimeException, match="cannot read actuals/dam/east1/A"):
@@ -153,9 +157,18 @@ def test_rerunning_a_daily_partition_replaces_only_that_day(spark, tmp_path, out
     assert file_versions(f"{out}/partition_date={DECEMBER}") == untouched
 
 
+def test_markets_loaded_one_by_one_share_a_daily_table(spark, tmp_path, out):
+    for iso in ("east1", "west2"):
+        reports = write_files(tmp_path / iso, report(DAM, DAY, ("A", 1), iso=iso))
+        table, _ = store_days(spark, reports, out, DAM)
+    assert_same_rows(table.read().select("iso"), [("east1",), ("west2",)])
+
+
 def test_ancillary_days_are_stored_in_date_order(spark, tmp_path, out):
     lines = [",".join(AS.headers), *(f"11/06/2022,{hour}:00,RRS,1,N" for hour in range(24, 0, -1))]
-    store_days(spark, write_files(tmp_path / "in", {report_key(AS, DAY): "\n".join(lines)}), out, AS)
+    store_days(
+        spark, write_files(tmp_path / "in", {report_key(AS, DAY): "\n".join(lines)}), out, AS
+    )
     parts = sorted(f"{out}/{key}" for key in read_files(out) if key.endswith(".parquet"))
     stored = [row.date.hour for part in parts for row in spark.read.parquet(part).collect()]
     assert stored == list(range(24))
@@ -169,7 +182,9 @@ def test_a_range_selects_files_and_not_rows(spark, tmp_path, out):
     assert rows_of(table.read()) == [("rtm", "east1", "A", "202211", datetime(2022, 12, 1), 0, 1.0)]
 
 
-def test_a_backfill_that_dies_between_storing_and_marking_resumes(spark, tmp_path, out, monkeypatch):
+def test_a_backfill_that_dies_between_storing_and_marking_resumes(
+    spark, tmp_path, out, monkeypatch
+):
     days = (DAY, DECEMBER, date(2023, 1, 1))
     reports, progress = tmp_path / "in", str(tmp_path / "progress")
     for day in days:
@@ -189,11 +204,14 @@ def test_a_backfill_that_dies_between_storing_and_marking_resumes(spark, tmp_pat
         run(months_per_step=1)
     assert list(read_files(progress)) == ["202211.done"]
     november = file_versions(f"{out}/curve=dam/year_month=202211")
-    write_files(out, {".spark-staging-1/curve=dam/year_month=202301/part-0.parquet": "half written"})
+    write_files(
+        out, {".spark-staging-1/curve=dam/year_month=202301/part-0.parquet": "half written"}
+    )
 
     assert run() == []
     assert_same_rows(
-        PriceTable(spark, out).read().select("year_month", "price"), [(f"{day:%Y%m}", 1.0) for day in days]
+        PriceTable(spark, out).read().select("year_month", "price"),
+        [(f"{day:%Y%m}", 1.0) for day in days],
     )
     assert file_versions(f"{out}/curve=dam/year_month=202211") == november
     assert run(days=Days(DECEMBER), max_months=0) == ["202212", "202301"]

@@ -65,29 +65,39 @@ def test_a_failed_write_leaves_the_table_intact(spark, tmp_path):
 
 
 def test_refiling_empties_a_month_and_then_moves_nothing(spark, tmp_path):
-    table = table_of(spark, tmp_path, row("A", 1.0), row("A", 1.0, "202212"), row("A", 2.0, "202212"))
+    table = table_of(
+        spark, tmp_path, row("A", 1.0), row("A", 1.0, "202212"), row("A", 2.0, "202212")
+    )
     series = ("dam", "east1", "A")
-    assert_same_rows(refile_by_hour(table), [(*series, "202211", 1, 0, 2, 2), (*series, "202212", 2, 2, 0, 0)])
+    assert_same_rows(
+        refile_by_hour(table), [(*series, "202211", 1, 0, 2, 2), (*series, "202212", 2, 2, 0, 0)]
+    )
     assert_same_rows(table.read(), [row("A", 1.0), row("A", 2.0)])
     assert_same_rows(refile_by_hour(table), [(*series, "202211", 2, 0, 0, 2)])
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
 def test_upserts_end_in_the_same_price_in_any_order(spark, tmp_path, order):
-    arrivals = [(datetime(2022, 11, 5), 9.0), (datetime(2022, 11, 6), 2.0), (datetime(2022, 11, 6), 3.0)]
+    arrivals = [
+        (datetime(2022, 11, 5), 9.0), (datetime(2022, 11, 6), 2.0), (datetime(2022, 11, 6), 3.0)
+    ]
     schema = "iso string, node string, date timestamp_ntz, repeated_hour_flag int"
     table = CurrentPrices(spark, str(tmp_path))
     table.seed(prices(spark, row("A", 50.0)))
     for index in (*order, order[0]):
         reading = [("east1", "A", HOUR, 0, *arrivals[index])]
-        table.upsert(spark.createDataFrame(reading, f"{schema}, received_at timestamp_ntz, price double"))
+        table.upsert(
+            spark.createDataFrame(reading, f"{schema}, received_at timestamp_ntz, price double")
+        )
     assert rows_of(table.read().select("received_at", "price")) == [arrivals[2]]
 
 
 def test_a_csv_export_replaces_the_last_and_reads_back_exactly(spark, tmp_path):
     names = ("007", " a ", 'b "c", d', "e\\", '\\"', "風", "#", "", "x\ny", "x\r\ny", "NULL", '""')
     values = (None, 0.1 + 0.2, 1e-7, -1e300)
-    rows = [row(name, value, hour=datetime(2023, 3, 12, 2)) for name in names for value in values] * 2
+    rows = [
+        row(name, value, hour=datetime(2023, 3, 12, 2)) for name in names for value in values
+    ] * 2
     target = str(tmp_path / "export")
     write_gzip_csv(prices(spark, row("EARLIER", 1.0)), target)
     write_gzip_csv(prices(spark, *rows), target)
@@ -101,6 +111,12 @@ def test_a_csv_export_replaces_the_last_and_reads_back_exactly(spark, tmp_path):
     ]
 
 
+def test_a_csv_export_refuses_a_folder_with_other_content(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_gzip_csv(prices(spark, row("A", 1.0)), write_files(tmp_path, {"notes.txt": "kept"}))
+    assert read_files(tmp_path) == {"notes.txt": b"kept"}
+
+
 def test_a_keyed_file_larger_than_a_batch_is_whole_and_sorted(spark, tmp_path):
     key = F.when(F.col("id") < 35_000, "a/big.csv.gz").otherwise("small.csv.gz")
     write_keyed_csv(spark.range(35_001).withColumn("output_key", key), str(tmp_path))
@@ -124,7 +140,9 @@ def test_an_interrupted_file_write_leaves_the_old_file_and_no_draft(tmp_path):
 
 
 def test_a_series_export_reports_unsafe_nodes_and_fails_if_it_cannot_write(spark, tmp_path):
-    targets = export_monthly_files(prices(spark, row("A", 1.0), row("../..", 1.0)), str(tmp_path / "out"))
+    targets = export_monthly_files(
+        prices(spark, row("A", 1.0), row("../..", 1.0)), str(tmp_path / "out")
+    )
     assert rows_of(targets.unsafe_nodes) == [("east1", "../..")]
     assert list(read_files(tmp_path)) == [f"out/{monthly_key('dam', 'A')}"]
 
@@ -135,8 +153,12 @@ def test_a_series_export_reports_unsafe_nodes_and_fails_if_it_cannot_write(spark
 
 def test_repair_rewrites_only_faulty_files_and_only_once(spark, tmp_path):
     low, high, null = (f"2022-11-06 00:00:00,{price},0" for price in ("9.0", "10.0", ""))
-    contents = {"SOUND": (low, high, null), "BARE": (), "MIXED": (null, high, low), "TWICE": (low, low)}
-    files = {monthly_key("dam", node): gzipped(DAM_HEADER, *rows) for node, rows in contents.items()}
+    contents = {
+        "SOUND": (low, high, null), "BARE": (), "MIXED": (null, high, low), "TWICE": (low, low)
+    }
+    files = {
+        monthly_key("dam", node): gzipped(DAM_HEADER, *rows) for node, rows in contents.items()
+    }
     root = write_files(tmp_path, files | {"actuals/staged.csv.gz": gzipped(DAM_HEADER, low, low)})
     before = file_versions(root)
 

@@ -24,7 +24,10 @@ FILES = {
     "plain.csv": (SOUND, ["007"]),
     "no_line_end.csv": (SOUND.strip(), ["007"]),
     "bom_crlf_blank.csv": (f"\ufeff\r\n{HEADER}\r\n\r\n{ROW}\r\n  \r\n", ["007"]),
-    "quotes.csv": ('"SettlementPoint",x\n"a ""b"", c",1\n5" pipe,2\n"x\r\ny",', ['a "b", c', '5" pipe', "x\r\ny"]),
+    "quotes.csv": (
+        '"SettlementPoint",x\n"a ""b"", c",1\n5" pipe,2\n"x\r\ny",',
+        ['a "b", c', '5" pipe', "x\r\ny"],
+    ),
     "quote_after_comma.csv": ('SettlementPoint,x\n"a,""b",1\n",",2\n', ['a,"b', ","]),
     "untrimmed.csv": ("SettlementPoint,x\n A ,1\nNA,2\n NA,3\n", [" A ", None, " NA"]),
     "short_rows.csv": (f'{HEADER}\n1,2,"a,b"\n{ROW}\n1\n', ["a,b", "007", None]),
@@ -64,7 +67,8 @@ def scanned(spark, tmp_path_factory):
 def test_reading_a_report(scanned, name):
     rows, (_, expected) = scanned[name], FILES[name]
     if isinstance(expected, str):
-        assert [(row.reason, bool(row.message), row.position) for row in rows] == [(expected, True, None)]
+        (row,) = rows
+        assert row.reason == expected and row.message and row.position is None
     else:
         assert {row.reason for row in rows} == {None}
         assert [row.node for row in rows if row.position] == expected
@@ -105,7 +109,9 @@ def test_arrival_times_are_on_the_market_clock(spark, tmp_path):
 
 
 def test_reports_are_listed_per_market_and_feed(spark, tmp_path):
-    keys = ["east1/00012331/a", "east1/00012331_b", "east1/00012329/c", "west2/00012331/d/e", "stray"]
+    keys = [
+        "east1/00012331/a", "east1/00012331_b", "east1/00012329/c", "west2/00012331/d/e", "stray"
+    ]
     root = write_files(tmp_path, dict.fromkeys(keys, ""))
     assert_same_rows(
         list_reports(spark, root, [DAM]).select("iso", "object_key"),
@@ -130,7 +136,9 @@ def test_reports_are_listed_per_market_and_feed(spark, tmp_path):
 def test_picking_files(spark, days, rule, expected):
     arrivals = {"20211230_a": 1, "20211231_b": 1, "20221105_c": 8, "20221105_d": 7, "20240228_e": 9}
     rows = [("x", f"00012331/_{name}", datetime(2022, 11, day)) for name, day in arrivals.items()]
-    objects = spark.createDataFrame(rows, "iso string, object_key string, modified_at timestamp_ntz")
+    objects = spark.createDataFrame(
+        rows, "iso string, object_key string, modified_at timestamp_ntz"
+    )
     picked = pick_files(objects, days=days, rule=rule).collect()
     assert sorted(row.object_key[-1] for row in picked) == list(expected)
 

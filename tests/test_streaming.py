@@ -21,13 +21,20 @@ class Inbox:
 
     def __init__(self, spark, root, feed):
         self.spark, self.feed, self.path = spark, feed, write_files(root / feed.name, {})
-        self.schema = f"iso string, partition_date date, received_at timestamp_ntz, {feed.loaded_schema}"
+        origin = "iso string, partition_date date, received_at timestamp_ntz"
+        self.schema = f"{origin}, {feed.loaded_schema}"
 
     def add(self, *rows, day=DAY, minute=0):
         """Deliver rows of hour ending, name and price, and return the stream."""
         origin = ("east1", day, datetime(2023, 1, 1, 0, minute), f"{day:%m/%d/%Y}")
         full = [
-            (*origin, *((hour, 1) if self.feed == RTM else (f"{hour}:00",)), name, float(price), "N")
+            (
+                *origin,
+                *((hour, 1) if self.feed == RTM else (f"{hour}:00",)),
+                name,
+                float(price),
+                "N",
+            )
             for hour, name, price in rows
         ]
         self.spark.createDataFrame(full, self.schema).coalesce(1).write.parquet(self.path, "append")

@@ -74,7 +74,9 @@ def _spike_examples(prices: DataFrame, threshold: float) -> DataFrame:
         energy_hours(prices)
         .dropna()
         .join(reserves.agg(F.max("price").alias("reserve")), market_hour, "left")
-        .select(*NODE, *STORED_HOUR, "dam", "reserve", (F.col("rtm") >= threshold).alias("is_spike"))
+        .select(
+            *NODE, *STORED_HOUR, "dam", "reserve", (F.col("rtm") >= threshold).alias("is_spike")
+        )
     )
 
 
@@ -87,7 +89,9 @@ def _spike_features(threshold: float) -> list[Column]:
     return [dam, dam * dam, reserve, F.col("reserve").isNull().cast("double"), *waves]
 
 
-def spike_probabilities(prices: DataFrame, cutoff: date, threshold: float = SPIKE_PRICE) -> DataFrame:
+def spike_probabilities(
+    prices: DataFrame, cutoff: date, threshold: float = SPIKE_PRICE
+) -> DataFrame:
     """The chance that a node-hour's real-time price reaches ``threshold``, by logistic regression.
 
     A history without both outcomes gives every hour the same smoothed base rate.

@@ -25,15 +25,19 @@ def hub_basis(prices: DataFrame) -> DataFrame:
     """
     energy = of_curves(prices, ENERGY_CURVES)
     is_hub = F.col("node").startswith(HUB_PREFIX)
-    hubs = mean_per_hour(energy.where(is_hub)).withColumnsRenamed({"node": "hub", "price": "hub_price"})
+    hubs = (
+        mean_per_hour(energy.where(is_hub))
+        .withColumnsRenamed({"node": "hub", "price": "hub_price"})
+        .withColumn("calendar_month", month_of(F.col("hour_start")))
+    )
     correlation = F.try_divide(
         F.covar_pop("price", "hub_price"), F.stddev_pop("price") * F.stddev_pop("hub_price")
     )
     is_meaningful = (F.count("*") >= MIN_HOURS) & _varies("price") & _varies("hub_price")
     return (
         mean_per_hour(energy.where(~is_hub))
-        .join(hubs, [*STORED_HOUR, "curve", "iso"])
-        .groupBy(*SERIES, "hub", month_of(F.col("hour_start")).alias("calendar_month"))
+        .join(hubs.hint("merge"), [*STORED_HOUR, "curve", "iso"])
+        .groupBy(*SERIES, "hub", "calendar_month")
         .agg(
             F.count("*").alias("n_hours"),
             F.avg(F.col("price") - F.col("hub_price")).alias("mean_basis"),

@@ -1,13 +1,13 @@
 """Each node's ordinary price range, found by clipping outliers again and again.
 
-Prices are first reduced to distinct values with counts. A node-month with few enough of them is
-clipped within one task; any larger one is clipped by repeated aggregation, to the same result.
+An ordinary node-month has some 3,000 prices and is clipped as one array. Groups are counted first,
+and any that is too large for that is clipped by repeated aggregation instead, to the same result.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,91 +18,85 @@ from wattbook.scratch import pin, pin_and_measure
 
 DEVIATIONS = 3.5
 MAX_PASSES = 10
-MAX_PRICES_PER_TASK = 500_000
+MAX_PRICES_PER_ARRAY = 100_000
 
-_GROUP = [*NODE, "calendar_month"]
+_GROUP = [*NODE, "month"]
 _RESULT = {
     "n_rows": "long",
     "n_removed": "long",
-    "rounds": "long",
+    "rounds": "int",
     "mean_price": "double",
     "min_price": "double",
     "max_price": "double",
 }
 
 
-def _clip_group(group: pa.Table) -> pa.Table:
-    prices, counts = group["price"].to_numpy(), group["count"].to_numpy()
-    n_rows = counts.sum()
+def _clip(prices: np.ndarray) -> tuple:
+    n_rows = len(prices)
     for passes in range(MAX_PASSES + 1):
-        mean = np.average(prices, weights=counts)
-        distance = np.abs(prices - mean)
-        kept = distance <= DEVIATIONS * np.sqrt(np.average(distance**2, weights=counts))
-        if passes == MAX_PASSES or len(prices) == 1 or kept.all():
+        outlying = np.abs(prices - prices.mean()) > DEVIATIONS * prices.std()
+        if passes == MAX_PASSES or not outlying.any():
             break
-        prices, counts = prices[kept], counts[kept]
-    result = [n_rows, n_rows - counts.sum(), passes, mean, prices.min(), prices.max()]
-    keys = group.select(_GROUP).slice(0, 1).columns
-    return pa.table([*keys, *(pa.array([value]) for value in result)], [*_GROUP, *_RESULT])
+        prices = prices[~outlying]
+    return n_rows, n_rows - len(prices), passes, prices.mean(), prices.min(), prices.max()
 
 
-def _clip_within_tasks(values: DataFrame) -> DataFrame:
-    types = {**dict.fromkeys(_GROUP, "string"), **_RESULT}
-    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return values.groupBy(*_GROUP).applyInArrow(_clip_group, schema)
+def _clip_each(groups: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_clip, groups), columns=list(_RESULT))
 
 
-def _describe(values: DataFrame) -> DataFrame:
-    """Each group's size, mean and extremes, and the ``reach`` beyond which a price is clipped."""
-    price, count = F.col("price"), F.col("count")
-    means = values.groupBy(*_GROUP).agg((F.sum(price * count) / F.sum(count)).alias("mean_price"))
-    variance = F.sum((price - F.col("mean_price")) ** 2 * count) / F.sum(count)
-    return (
-        values.join(pin(means), _GROUP)
-        .groupBy(*_GROUP, "n_rows", "mean_price")
-        .agg(
-            (F.col("n_rows") - F.sum(count)).alias("n_removed"),
-            F.min(price).alias("min_price"),
-            F.max(price).alias("max_price"),
-            (DEVIATIONS * F.sqrt(variance)).alias("reach"),
-        )
-    )
+def _clip_as_arrays(prices: DataFrame) -> DataFrame:
+    clip = F.pandas_udf(_clip_each, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
+    groups = prices.groupBy(*_GROUP).agg(F.collect_list("price").alias("prices"))
+    return groups.select(*_GROUP, clip("prices").alias("result")).select(*_GROUP, "result.*")
 
 
-def _clip_across_tasks(values: DataFrame, groups: DataFrame) -> DataFrame:
-    """What remains of a group is always a price range, so only the ranges are carried along."""
+def _clip_by_aggregation(prices: DataFrame, groups: DataFrame) -> DataFrame:
+    """What remains of a group is always a price range, so only the ranges go from pass to pass."""
     lowest, highest = F.col("min_price"), F.col("max_price")
     low = F.greatest(lowest, F.col("mean_price") - F.col("reach"))
     high = F.least(highest, F.col("mean_price") + F.col("reach"))
     has_outliers = (lowest < highest) & ((lowest < low) | (high < highest))
 
-    remaining, finished = values.join(groups, _GROUP), []
+    remaining = prices = pin(prices.join(groups, _GROUP).select("group_id", "price"))
+    finished = []
     for passes in range(MAX_PASSES + 1):
+        stats = remaining.groupBy("group_id").agg(
+            F.count("*").alias("n_remaining"),
+            F.avg("price").alias("mean_price"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            (DEVIATIONS * F.stddev_pop("price")).alias("reach"),
+        )
         goes_on = has_outliers & F.lit(passes < MAX_PASSES)
-        stats, open_groups = pin_and_measure(_describe(remaining), count=F.count_if(goes_on))
+        stats, unfinished = pin_and_measure(stats, count=F.count_if(goes_on))
         finished.append(stats.where(~goes_on).withColumn("rounds", F.lit(passes)))
-        if not open_groups["count"]:
+        if not unfinished["count"]:
             break
-        ranges = stats.where(goes_on).select(*_GROUP, "n_rows", low.alias("low"), high.alias("high"))
-        remaining = values.join(ranges, _GROUP).where("price BETWEEN low AND high")
-    return stack(finished).select(*_GROUP, *_RESULT)
+        ranges = stats.where(goes_on).select("group_id", low.alias("low"), high.alias("high"))
+        remaining = prices.join(ranges, "group_id").where("price BETWEEN low AND high")
+    return (
+        groups.join(stack(finished), "group_id")
+        .withColumn("n_removed", F.col("n_rows") - F.col("n_remaining"))
+        .select(*_GROUP, *_RESULT)
+    )
 
 
-def clip_outliers(readings: DataFrame, max_prices_per_task: int = MAX_PRICES_PER_TASK) -> DataFrame:
+def clip_outliers(readings: DataFrame, max_array: int = MAX_PRICES_PER_ARRAY) -> DataFrame:
     """Per node and month, drop prices beyond 3.5 deviations from the mean until none is left.
 
     At most ten passes are made; ``rounds`` counts those that dropped something. The mean and the
     extremes are those of the prices that remain.
     """
-    month = month_of(F.col("delivery_day")).alias("calendar_month")
-    values = pin(readings.groupBy(*NODE, month, "price").count())
-    sizes = values.groupBy(*_GROUP).agg(F.count("*").alias("n_prices"), F.sum("count").alias("n_rows"))
+    prices = readings.select(*NODE, F.trunc("delivery_day", "month").alias("month"), "price")
+    sizes = prices.groupBy(*_GROUP).agg(F.count("*").alias("n_rows"))
+    large = sizes.where(F.col("n_rows") > max_array)
     large, found = pin_and_measure(
-        sizes.where(F.col("n_prices") > max_prices_per_task).drop("n_prices"), count=F.count("*")
+        large.withColumn("group_id", F.monotonically_increasing_id()), count=F.count("*")
     )
     if found["count"]:
-        ordinary = values.join(large, _GROUP, "left_anti")
-        clipped = _clip_within_tasks(ordinary).unionByName(_clip_across_tasks(values, large))
+        ordinary = prices.join(large, _GROUP, "left_anti")
+        clipped = _clip_as_arrays(ordinary).unionByName(_clip_by_aggregation(prices, large))
     else:
-        clipped = _clip_within_tasks(values)
-    return clipped.withColumn("rounds", F.col("rounds").cast("int"))
+        clipped = _clip_as_arrays(prices)
+    return clipped.select(*NODE, month_of(F.col("month")).alias("calendar_month"), *_RESULT)

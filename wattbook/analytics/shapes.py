@@ -32,7 +32,8 @@ def day_profiles(prices: DataFrame) -> DataFrame:
         F.avg("price").alias("mean"),
         F.stddev_pop("price").alias("deviation"),
     )
-    has_shape = (F.size("prices") == _HOURS_PER_DAY) & (F.array_min("prices") < F.array_max("prices"))
+    varies = F.array_min("prices") < F.array_max("prices")
+    has_shape = varies & (F.size("prices") == _HOURS_PER_DAY)
     profile = F.transform("prices", lambda price: (price - F.col("mean")) / F.col("deviation"))
     return nodes.where(has_shape).select(*NODE, profile.alias("profile"))
 
@@ -46,7 +47,9 @@ def _fit(features: DataFrame, clusters: int, total_squares: float) -> KMeansMode
 
     models = []
     for seed in range(_ATTEMPTS):
-        models.append(KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(features))
+        models.append(
+            KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(features)
+        )
         unfilled, cost = shortfall(models[-1])
         if not unfilled and cost <= _GOOD_ENOUGH * total_squares:
             break

@@ -16,7 +16,12 @@ from wattbook.feeds import (
 )
 from wattbook.functions.clock import month_of
 from wattbook.functions.prices import mean_price, round_price
-from wattbook.operators.series import curves_side_by_side, highest_per_hour, mean_per_hour, of_curves
+from wattbook.operators.series import (
+    curves_side_by_side,
+    highest_per_hour,
+    mean_per_hour,
+    of_curves,
+)
 
 # The peak block is the hours beginning 06:00 to 21:00.
 PEAK_HOURS = (6, 21)
@@ -26,7 +31,9 @@ _SATURDAY = 5
 def price_matrix(prices: DataFrame, service_hub: str = SERVICE_HUBS[0]) -> DataFrame:
     """One row per node and hour with its two energy prices and the market's four service prices."""
     energy = mean_per_hour(of_curves(prices, ENERGY_CURVES))
-    services = mean_per_hour(of_curves(prices, ANCILLARY_CURVES).where(F.col("node") == service_hub))
+    services = mean_per_hour(
+        of_curves(prices, ANCILLARY_CURVES).where(F.col("node") == service_hub)
+    )
     market_hour = ["iso", *STORED_HOUR]
     return (
         curves_side_by_side(energy, [*NODE, *STORED_HOUR], ENERGY_CURVES)
@@ -45,7 +52,7 @@ def daily_spread(readings: DataFrame) -> DataFrame:
         return mean_price(F.when(F.col("feed") == feed, F.col("price"))).alias(feed)
 
     spread = F.col("rtm") - F.col("dam")
-    hours = readings.groupBy(*NODE, *HOUR).agg(*map(mean_of, ENERGY_CURVES)).where(spread.isNotNull())
+    hours = readings.groupBy(*NODE, *HOUR).agg(*map(mean_of, ENERGY_CURVES)).dropna()
     return hours.groupBy(*NODE, F.col("date").cast("date").alias("delivery_day")).agg(
         F.count("*").alias("n_hours"),
         F.avg("dam").alias("mean_dam"),
@@ -112,6 +119,8 @@ def top_hours(prices: DataFrame, count: int = 10) -> DataFrame:
     return (
         highest_per_hour(of_curves(prices, ENERGY_CURVES))
         .withColumn("calendar_month", month_of(F.col("hour_start")))
-        .select(*month, F.row_number().over(ranking).alias("position"), "node", *STORED_HOUR, "price")
+        .select(
+            *month, F.row_number().over(ranking).alias("position"), "node", *STORED_HOUR, "price"
+        )
         .where(F.col("position") <= count)
     )

@@ -43,14 +43,18 @@ def rolling_stats(prices: DataFrame, hours: int = HOURS_PER_WEEK) -> DataFrame:
     rows = (
         on_real_hours(mean_per_hour(of_curves(prices, ENERGY_CURVES)))
         .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-        .withColumns({"offset": F.pmod("hour_no", F.lit(hours)), "is_own": F.col("block") == own_block})
+        .withColumns(
+            {"offset": F.pmod("hour_no", F.lit(hours)), "is_own": F.col("block") == own_block}
+        )
     )
     block = Window.partitionBy("block", *SERIES)
     is_own, price = F.col("is_own"), F.col("price")
     parts = rows.withColumns(
         {
             "head": _moments(F.when(is_own, price), block.orderBy("offset")),
-            "tail": _moments(F.when(~is_own, price), block.orderBy(F.desc("offset"), is_own.desc())),
+            "tail": _moments(
+                F.when(~is_own, price), block.orderBy(F.desc("offset"), is_own.desc())
+            ),
         }
     )
     head, tail = F.col("head"), F.col("tail")
@@ -107,6 +111,9 @@ def fill_short_gaps(prices: DataFrame, longest_gap: int = 3) -> DataFrame:
     }
     return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
         *SERIES,
-        *(F.when(step > 0, fill).otherwise(F.col(name)).alias(name) for name, fill in fillers.items()),
+        *(
+            F.when(step > 0, fill).otherwise(F.col(name)).alias(name)
+            for name, fill in fillers.items()
+        ),
         (step > 0).alias("filled"),
     )

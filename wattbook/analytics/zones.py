@@ -127,7 +127,11 @@ def price_zones(prices: DataFrame) -> DataFrame:
     zone = F.coalesce("component", "representative")
     members = pin(
         nodes.join(outer_links, ["iso", "representative"], "left")
-        .join(components.withColumnRenamed("vertex", "representative"), ["iso", "representative"], "left")
+        .join(
+            components.withColumnRenamed("vertex", "representative"),
+            ["iso", "representative"],
+            "left",
+        )
         .select(
             *NODE,
             F.when(can_link, n_links).otherwise(0).alias("n_links"),

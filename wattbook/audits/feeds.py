@@ -45,22 +45,25 @@ def incomplete_service_hours(valid_as_rows: DataFrame) -> DataFrame:
 
     The ``cause`` is ``unpriced`` if the hour has a row for the service, else ``absent``.
     """
-    service = F.col("ancillary_type")
-    cells = valid_as_rows.groupBy(*MARKET_DAY, *HOUR, service).agg(
-        F.bool_or(is_priced(F.col("price"))).alias("is_priced")
-    )
-    priced_services = F.collect_set(F.when(F.col("is_priced"), service))
-    hours = (
-        cells.withColumn("required", priced_services.over(Window.partitionBy(*MARKET_DAY)))
-        .groupBy(*MARKET_DAY, *HOUR)
-        .agg(
-            F.array_except(F.first("required"), priced_services).alias("lacking"),
-            F.collect_set(service).alias("listed"),
+    hour = [*MARKET_DAY, *HOUR]
+    cells = pin(
+        valid_as_rows.groupBy(*hour, F.col("ancillary_type").alias("missing_service")).agg(
+            (F.count_if(is_priced(F.col("price"))) > 0).alias("is_priced")
         )
     )
-    cause = F.when(F.array_contains("listed", F.col("missing_service")), "unpriced")
-    return hours.withColumn("missing_service", F.explode("lacking")).select(
-        *MARKET_DAY, *HOUR, "missing_service", cause.otherwise("absent").alias("cause")
+    required = cells.where("is_priced").select(*MARKET_DAY, "missing_service").distinct()
+    incomplete = (
+        cells.groupBy(*hour)
+        .agg(F.count_if("is_priced").alias("n_priced"))
+        .join(required.groupBy(*MARKET_DAY).count(), list(MARKET_DAY))
+        .where(F.col("n_priced") < F.col("count"))
+    )
+    cause = F.when(F.col("is_priced").isNull(), "absent").when(~F.col("is_priced"), "unpriced")
+    return (
+        incomplete.join(required, list(MARKET_DAY))
+        .join(cells, [*hour, "missing_service"], "left")
+        .select(*hour, "missing_service", cause.alias("cause"))
+        .dropna(subset="cause")
     )
 
 

@@ -11,6 +11,7 @@ from wattbook.feeds import ANCILLARY_CURVES, FIRST_DAY, FLAG, SERIES, SERVICE_HU
 from wattbook.functions import clock
 from wattbook.functions.prices import is_priced
 from wattbook.operators.series import on_real_hours, priced
+from wattbook.scratch import pin
 
 MAX_LAG_MINUTES = 60
 
@@ -47,7 +48,9 @@ def monthly_coverage(prices: DataFrame, last: date, first: date = FIRST_DAY) ->
     )
 
 
-def freshness(prices: DataFrame, as_of: datetime, max_lag_minutes: int = MAX_LAG_MINUTES) -> DataFrame:
+def freshness(
+    prices: DataFrame, as_of: datetime, max_lag_minutes: int = MAX_LAG_MINUTES
+) -> DataFrame:
     """Flag as ``stale`` the series whose last price ends too long before the latest midnight."""
     midnight = clock.wall_time(datetime.combine(clock.on_market_clock(as_of), time.min))
     priced_hour = F.when(is_priced(F.col("price")), F.col("hour_start"))
@@ -79,7 +82,7 @@ def conflicts(prices: DataFrame) -> DataFrame:
     hour = [*SERIES, *STORED_HOUR]
     rows = priced(prices)
     # Conflicts are rare, so the costly distinct counts are taken only where the extremes differ.
-    disputed = (
+    disputed = pin(
         rows.groupBy(*hour)
         .agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"))
         .where(F.col("min_price") < F.col("max_price"))
@@ -114,4 +117,5 @@ def hub_consistency(prices: DataFrame) -> DataFrame:
         )
         for hub in SERVICE_HUBS
     ]
-    return entries.groupBy(*month).agg(F.array(*per_hub).alias("hubs")).select(*month, F.inline("hubs"))
+    months = entries.groupBy(*month).agg(F.array(*per_hub).alias("hubs"))
+    return months.select(*month, F.inline("hubs"))

@@ -9,17 +9,21 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattbook.audits.series import MAX_LAG_MINUTES, freshness
 from wattbook.feeds import FEEDS, FIRST_DAY, Feed
 from wattbook.operators.manifest import FIRST_FILE, Days, PickRule
 from wattbook.plans.backfill import backfill_by_month
 from wattbook.plans.daily import store_days
-from wattbook.plans.maintenance import promote_staged, refile_by_hour, repair_files
+from wattbook.plans.maintenance import import_files, promote_staged, refile_by_hour, repair_files
 from wattbook.plans.publish import Publication, publish, publish_last_day
 from wattbook.queries import analytics, files, publishing, quality, steps, streams, transforms
+from wattbook.scratch import pin_and_measure
 from wattbook.session import build_session
 from wattbook.sinks.gzip_csv import write_gzip_csv
 from wattbook.sinks.price_table import PriceTable
+from wattbook.sources.monthly_files import published_prices
 from wattbook.sources.reports import list_reports
 from wattbook.streaming.ingest import ReportIngest
 
@@ -108,6 +112,20 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
     log.info("promoted %d files", promoted.count())
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Merge the monthly files into the price table."""
+    import_files(args.output, PriceTable(spark, args.table))
+
+
+def _freshness(spark: SparkSession, args: Namespace) -> None:
+    """Fail if any published series lags behind the latest midnight."""
+    report = freshness(published_prices(spark, args.output), args.at, args.max_lag_minutes)
+    stale, found = pin_and_measure(report.where("stale"), count=F.count("*"))
+    if found["count"]:
+        stale.orderBy(F.desc_nulls_first("lag_minutes")).show(truncate=False)
+        raise SystemExit(f"{found['count']} series are stale")
+
+
 def _refile(spark: SparkSession, args: Namespace) -> None:
     """Move the rows of the price table to the month of their own hour."""
     refile_by_hour(PriceTable(spark, args.table))
@@ -159,6 +177,17 @@ def _day_options() -> ArgumentParser:
     return options
 
 
+def _clock_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument(
+        "--at",
+        type=datetime.fromisoformat,
+        default=datetime.now(timezone.utc),
+        help="run time, on the market clock unless it has an offset; default now",
+    )
+    return options
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wattbook", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[*]; unset under spark-submit")
@@ -172,15 +201,11 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    reports, days, account = _report_options(), _day_options(), ArgumentParser(add_help=False)
+    reports, days, clock = _report_options(), _day_options(), _clock_options()
+    account = ArgumentParser(add_help=False)
     account.add_argument("--account", help="new folder for tables of what was skipped and written")
     add(_publish, ["input", "output"], reports, days, account)
-    add(_nightly, ["input", "output"], reports, account).add_argument(
-        "--at",
-        type=datetime.fromisoformat,
-        default=datetime.now(timezone.utc),
-        help="run time, on the market clock unless it has an offset; default now",
-    )
+    add(_nightly, ["input", "output"], reports, clock, account)
     add(_daily, ["input", "tables"], reports, days)
     add(_backfill, ["input", "table", "progress"], reports, days).add_argument(
         "--max-months", type=int, help="stop after this many months"
@@ -188,6 +213,10 @@ def build_parser() -> ArgumentParser:
     add(_ingest, ["input", "output", "progress"]).add_argument("--market", help=_MARKET_HELP)
     add(_repair, ["output"])
     add(_promote, ["output"])
+    add(_freshness, ["output"], clock).add_argument(
+        "--max-lag-minutes", type=int, default=MAX_LAG_MINUTES
+    )
+    add(_import, ["output", "table"])
     add(_refile, ["table"])
     add(_export, ["table", "target"])
     query = add(_query, ["data"])

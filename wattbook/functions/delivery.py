@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from wattbook.functions.clock import midnight
 
-# The ways in which reports spell a missing value.
-MISSING_TEXTS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
-
 _NUMBER = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _DELIVERY_DAY = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
-_HOUR_TEXTS = sorted({text for hour in range(1, 25) for text in (f"{hour}", f"{hour:02}")})
+# The 24 hours in two digits, then the first nine again in one.
+_HOUR_TEXTS = ",".join([*(f"{hour:02}" for hour in range(1, 25)), *"123456789"])
 
 
-def cell_value(cell: Column, sql_type: str) -> Column:
-    """A CSV cell as a ``string``, ``double`` or ``int``. Text is never trimmed."""
-    if sql_type == "string":
-        return F.when(~cell.isin(*MISSING_TEXTS), cell)
+def cell_number(cell: Column, sql_type: str) -> Column:
+    """A CSV cell as a ``double``, ``int`` or ``long``. A plain cast would also accept ``1d``."""
     number = F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
     if sql_type == "double":
         return number
@@ -33,17 +29,17 @@ def delivery_day(text: Column) -> Column:
     return F.when(text.rlike(_DELIVERY_DAY), year_first.try_cast("date"))
 
 
-def hour_ending_number(text: Column) -> Column:
-    """The hour of a text such as ``07:00``, from 1 to 24. Minutes are ignored."""
-    hour = F.substring_index(text, ":", 1)
-    return F.when(hour.isin(_HOUR_TEXTS), hour.try_cast("int"))
-
-
 def hour_beginning(hour_ending: Column) -> Column:
     """Hour ending 1 to 24 as hour beginning 0 to 23."""
     return F.when(hour_ending.between(1, 24), hour_ending) - 1
 
 
+def hour_beginning_of_text(hour_ending: Column) -> Column:
+    """Hour ending ``01:00`` to ``24:00`` as hour beginning 0 to 23. Minutes are ignored."""
+    place = F.find_in_set(F.substring_index(hour_ending, ":", 1), F.lit(_HOUR_TEXTS))
+    return (F.nullifzero(place) - 1) % 24
+
+
 def delivery_timestamp(day: Column, beginning: Column) -> Column:
     """The wall-clock start of an hour of ``day``, whether or not the clock has that hour."""
     return midnight(day) + beginning.cast("interval hour")

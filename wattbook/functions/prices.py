@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 DECIMALS = 6
 _MICROS = 10.0**DECIMALS
-_LARGEST_IN_MICROS = 1e9
+_LARGEST_IN_MICROS = 1e8
 
 
 def is_priced(price: Column) -> Column:
@@ -18,9 +18,15 @@ def is_priced(price: Column) -> Column:
 
 
 def round_price(price: Column) -> Column:
-    """Round half up to six decimals; prices already on that grid skip the costly rounding."""
-    on_grid = F.rint(price * _MICROS) / _MICROS == price
-    return F.when(on_grid, price).otherwise(F.round(price, DECIMALS))
+    """Round half up to six decimals.
+
+    Spark rounds by way of decimal text, which is slow, so only prices near a tie are left to it.
+    """
+    micros = price * _MICROS
+    nearest = F.rint(micros)
+    is_clear = (F.abs(price) < _LARGEST_IN_MICROS) & (F.abs(micros - nearest) < 0.4)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / _MICROS + 0.0).otherwise(F.round(price, DECIMALS))
 
 
 def interpolate(start: Column, end: Column, step: Column, steps: Column) -> Column:

@@ -39,7 +39,9 @@ def greatest_known(
     marks = pin(running.where(F.col("is_probe") | F.col("ends_day")))
 
     earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = marks.where("ends_day").select(*keys, "day", F.max("value").over(earlier).alias("before"))
+    carried = marks.where("ends_day").select(
+        *keys, "day", F.max("value").over(earlier).alias("before")
+    )
     return (
         marks.where("is_probe")
         .join(carried, [*keys, "day"])

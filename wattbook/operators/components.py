@@ -37,7 +37,9 @@ def _small_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, scope: Sequence[str], ends: tuple[str, str]) -> DataFrame:
+def connected_components(
+    links: DataFrame, scope: Sequence[str], ends: tuple[str, str]
+) -> DataFrame:
     """Label linked vertices with the smallest vertex that they can reach.
 
     A vertex is a value of an ``ends`` column within the ``scope`` columns. Returns the scope,
@@ -53,4 +55,6 @@ def connected_components(links: DataFrame, scope: Sequence[str], ends: tuple[str
             moved=F.count_if("moved"),
         )
         if not counts["moved"]:
-            return edges.select(*scope, F.col("high").alias("vertex"), F.col("low").alias("component"))
+            return edges.select(
+                *scope, F.col("high").alias("vertex"), F.col("low").alias("component")
+            )

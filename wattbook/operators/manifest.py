@@ -67,7 +67,7 @@ FIRST_FILE = PickRule()
 
 
 def to_manifest(objects: DataFrame, lag_days: int = FIRST_FILE.lag_days) -> DataFrame:
-    """Add ``feed``, ``file_date``, ``partition_date`` and ``year_month``, or nulls, from the key."""
+    """Add ``feed``, ``file_date``, ``partition_date`` and ``year_month`` from the key."""
     key = F.col("object_key")
     return (
         objects.withColumns({"feed": feed_of(key), "file_date": key_date(key)})

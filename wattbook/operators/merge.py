@@ -28,3 +28,10 @@ def merge_rows(old: DataFrame, new: DataFrame, *, exact: bool = False) -> DataFr
         )
         .drop("compared")
     )
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each row once, with prices compared to six decimals: a merge into nothing."""
+    others = [name for name in rows.columns if name != "price"]
+    distinct = rows.groupBy(*others, round_price(F.col("price")).alias("compared"))
+    return distinct.agg(F.min("price").alias("price")).select(*rows.columns)

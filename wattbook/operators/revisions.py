@@ -37,7 +37,9 @@ def latest_arrivals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def corrected_hourly_means(rtm_readings: DataFrame) -> DataFrame:
     """Hourly real-time means in which a resent interval replaces its earlier versions."""
-    intervals = latest_arrivals(rtm_readings.where(has_interval()), [*HOUR, *NODE, "delivery_interval"])
+    intervals = latest_arrivals(
+        rtm_readings.where(has_interval()), [*HOUR, *NODE, "delivery_interval"]
+    )
     hours = intervals.groupBy(*NODE, *HOUR).agg(
         mean_price(F.col("price")).alias("rtm"),
         F.count("*").alias("n_intervals"),

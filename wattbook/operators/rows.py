@@ -25,7 +25,9 @@ def to_raw_layout(rows: DataFrame, feed: Feed) -> DataFrame:
     """Rename a feed's header or table columns to the raw layout. Other columns pass through."""
     names = {name: field.raw for field in feed.fields for name in (field.header, field.loaded)}
     carried = set(names.values())
-    lacking = {name: F.lit(None).cast(kind) for name, kind in RAW_TYPES.items() if name not in carried}
+    lacking = {
+        name: F.lit(None).cast(kind) for name, kind in RAW_TYPES.items() if name not in carried
+    }
     return rows.withColumnsRenamed(names).withColumns({"feed": F.lit(feed.name), **lacking})
 
 
@@ -48,24 +50,29 @@ def _with_delivery_day(rows: DataFrame) -> DataFrame:
 
 
 def parse_rows(raw: DataFrame) -> DataFrame:
-    """Add ``delivery_day``, ``date``, the flag and ``name`` to rows in the raw layout.
+    """Add ``delivery_day``, ``hour_beginning``, ``date``, the flag and ``name`` to raw rows.
 
     ``name`` is the node or service. The others are null where their cells are malformed.
     """
-    ending = F.coalesce("delivery_hour", delivery.hour_ending_number(F.col("hour_ending")))
-    beginning = delivery.hour_beginning(ending)
-    return _with_delivery_day(raw).withColumns(
+    beginning = F.coalesce(
+        delivery.hour_beginning(F.col("delivery_hour")),
+        delivery.hour_beginning_of_text(F.col("hour_ending")),
+    )
+    cells = raw.withColumns(
         {
-            "date": delivery.delivery_timestamp(F.col("delivery_day"), beginning),
+            "hour_beginning": beginning,
             FLAG: delivery.flag_number(F.col("dst_flag")),
             "name": F.coalesce("node", "ancillary_type"),
         }
     )
+    start = delivery.delivery_timestamp(F.col("delivery_day"), F.col("hour_beginning"))
+    return _with_delivery_day(cells).withColumn("date", start)
 
 
 def is_valid() -> Column:
     """Whether a parsed row names an hour and a node or service."""
-    return F.col("date").isNotNull() & F.col(FLAG).isNotNull() & (F.col("name") != "")
+    day, hour, flag = (F.col(name).isNotNull() for name in ("delivery_day", "hour_beginning", FLAG))
+    return day & hour & flag & (F.col("name") != "")
 
 
 def is_reading() -> Column:
@@ -77,7 +84,7 @@ def fault() -> Column:
     """The first reason why a parsed row is no reading; null if it is one."""
     return (
         F.when(F.col("delivery_day").isNull(), "bad_date")
-        .when(F.col("date").isNull(), "bad_hour")
+        .when(F.col("hour_beginning").isNull(), "bad_hour")
         .when(F.col(FLAG).isNull(), "bad_flag")
         .when(F.coalesce("name", F.lit("")) == "", "no_name")
         .when(~F.coalesce(is_priced(F.col("price")), F.lit(False)), "no_price")

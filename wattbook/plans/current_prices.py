@@ -60,13 +60,9 @@ class CurrentPrices(Table):
                 .when(F.col("price") == F.col("new.price"), "unchanged")
                 .otherwise("updated")
             )
-            changes = {
-                "price": F.col("new.price"),
-                "received_at": F.col("new.received_at"),
-                "action": action,
+            won = {"price": F.col("new.price"), "received_at": F.col("new.received_at")}
+            after = {
+                name: F.when(wins, value).otherwise(F.col(name))
+                for name, value in {**won, "action": action}.items()
             }
-            self.replace(
-                both.withColumns(
-                    {name: F.when(wins, new).otherwise(F.col(name)) for name, new in changes.items()}
-                )
-            )
+            self.replace(both.withColumns(after))

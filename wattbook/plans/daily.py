@@ -11,7 +11,7 @@ from wattbook.feeds import AS, DAM, HOUR, MARKET_DAY, RTM, Feed
 from wattbook.operators.manifest import ALL_DAYS, FIRST_FILE, Days, PickRule, pick_files
 from wattbook.operators.transforms import as_hours, dam_hours
 from wattbook.plans.load import Load, load_reports
-from wattbook.sinks.table import Table
+from wattbook.sinks.table import Layout, Table
 from wattbook.sources.reports import report_objects
 
 
@@ -41,16 +41,18 @@ def store_days(
 ) -> tuple[Table, Load]:
     """Read a feed's reports for ``days`` and replace exactly those days of its daily table.
 
-    ``reports`` is an input root or an object table, and must cover all markets of the table.
-    A stored day whose report no longer gives rows is left empty.
+    ``reports`` is an input root or an object table. A stored day whose report no longer gives rows
+    is left empty, but markets that do not occur in ``reports`` keep their rows.
     """
-    files = pick_files(report_objects(spark, reports, [feed]), [feed], days, rule)
+    objects = report_objects(spark, reports, [feed])
+    files = pick_files(objects, [feed], days, rule)
     load = load_reports(files, strict=strict, check_rows=feed != RTM)
     rows = daily_rows(load, feed)
-    by_hour = (*HOUR, "iso") if feed == AS else ()
-    table = Table(spark, table_path, rows.schema, ["partition_date"], by_hour)
+    sort_by, layout = ([*HOUR, "iso"], Layout.ORDERED) if feed == AS else ([], Layout.BALANCED)
+    table = Table(spark, table_path, rows.schema, ["partition_date"], sort_by)
 
     rerun = {(day,) for day in map(date.fromisoformat, table.leading_values()) if day in days}
-    written = table.replace(rows, in_order=bool(by_hour))
+    other_markets = table.read(rerun).join(objects.select("iso").distinct(), "iso", "left_anti")
+    written = table.replace(rows.unionByName(other_markets), layout)
     table.replace_with_nothing(rerun - written)
     return table, load

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def _store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -33,22 +33,24 @@ def land_reports(
 ) -> tuple[DataFrame, DataFrame]:
     """Unpack every report of every feed, chosen for a day or not, into one raw table.
 
-    Returns the raw rows and the unreadable files. Both are partitions of the table at
-    ``table_path``, which is written anew in a single pass over the files.
+    Returns the raw rows and the unreadable files. Both are partitions of a new table at
+    ``table_path``, which is written in a single pass over the files.
     """
     files = with_feed(report_objects(spark, reports, FEEDS)).where(report_packing().isNotNull())
     kind = F.when(is_data_row(), "row").when(is_rejection(), "rejected_file")
     scanned = scan_reports(files).withColumn("kind", kind).dropna(subset="kind").drop("position")
     stored = _store(scanned, table_path, "kind", "feed")
 
-    rejected = stored.where(F.col("kind") == "rejected_file").select(*REPORT_FILE, "reason", "message")
+    rejected = stored.where(F.col("kind") == "rejected_file").select(
+        *REPORT_FILE, "reason", "message"
+    )
     if count := rejected.count():
         log.warning("skipped %d unreadable files", count)
     return stored.where(F.col("kind") == "row").select(*REPORT_FILE, "member", *RAW_TYPES), rejected
 
 
 def quarantine_rows(raw: DataFrame, table_path: str) -> DataFrame:
-    """Store the loaded rows that are no readings, with the ``reason``, and return that table."""
+    """Store the loaded rows that are no readings, with the ``reason``, as a new table."""
     rejected = parse_rows(raw).select(
         "feed",
         "report_id",

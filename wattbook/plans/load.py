@@ -79,7 +79,7 @@ def load_reports(files: DataFrame, *, strict: bool = False, check_rows: bool = T
     """
     rows = parse_rows(scan_reports(files, DATED_FILE)).withColumn("fault", fault())
     scanned, counts = pin_and_measure(
-        rows.drop("delivery_day", "name"),
+        rows.drop("delivery_day", "hour_beginning", "name"),
         n_rows=F.count_if(is_data_row()),
         n_malformed_rows=F.count_if(is_data_row() & F.col("fault").isin(*MALFORMED)),
         n_unreadable_files=F.count_if(is_rejection()),

@@ -11,11 +11,16 @@ from wattbook.feeds import SERIES, SERIES_MONTH
 from wattbook.functions.clock import month_of
 from wattbook.functions.keys import MONTHLY_SUFFIX, canonical_key
 from wattbook.operators.columns import stack
-from wattbook.scratch import pin, pin_and_measure
+from wattbook.scratch import pin, pin_and_measure, scratch_scope
 from wattbook.sinks.monthly_files import file_order, write_monthly_files
 from wattbook.sinks.objects import copy_objects
 from wattbook.sinks.price_table import PriceTable
-from wattbook.sources.monthly_files import FILE_ROW, list_monthly_files, scan_monthly_files
+from wattbook.sources.monthly_files import (
+    FILE_ROW,
+    list_monthly_files,
+    published_prices,
+    scan_monthly_files,
+)
 from wattbook.sources.objects import list_objects
 from wattbook.sources.unpack import GZIP, unpack_files
 from wattbook.storage import qualify
@@ -74,11 +79,12 @@ def promote_staged(
         log.warning("skipped %d staged files whose key has too few segments", counts["too_short"])
 
     is_staged = key != target
+    newest = F.max(F.when(is_staged, F.struct("modified_at", key)))
     winners = (
         files.dropna(subset="output_key")
         .groupBy("output_key")
         .agg(
-            F.max(F.when(is_staged, F.struct("modified_at", key)))["object_key"].alias("source_key"),
+            newest["object_key"].alias("source_key"),
             F.count_if(is_staged).alias("n_sources"),
             F.bool_or(~is_staged).alias("replaced"),
         )
@@ -95,6 +101,12 @@ def promote_staged(
     return promoted, files.where(target.isNull()).select(key)
 
 
+def import_files(root: str, table: PriceTable) -> None:
+    """Merge the monthly files under ``root`` into the price table, without touching any report."""
+    with scratch_scope():
+        table.merge(pin(published_prices(table.spark, root)), exact=True)
+
+
 def refile_by_hour(table: PriceTable) -> DataFrame:
     """Move every row of the price table to the month of its own hour, keeping equal rows once.
 
@@ -111,7 +123,9 @@ def refile_by_hour(table: PriceTable) -> DataFrame:
     table.replace_with_nothing(set(before["partitions"]) - written)
 
     moved = F.when(F.col("own_month") != F.col("year_month"), F.col("count"))
-    left = moves.select(*SERIES_MONTH, F.col("count").alias("rows_before"), moved.alias("moved_out"))
+    left = moves.select(
+        *SERIES_MONTH, F.col("count").alias("rows_before"), moved.alias("moved_out")
+    )
     came = moves.select(*SERIES, F.col("own_month").alias("year_month"), moved.alias("moved_in"))
     now = table.read().select(*SERIES_MONTH, F.lit(1).alias("rows_after"))
     counts = ("rows_before", "moved_out", "moved_in", "rows_after")

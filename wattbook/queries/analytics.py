@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattbook.analytics import forecast, hedging, outliers, shapes, sketches, summaries, timeline, zones
+from wattbook.analytics import (
+    forecast,
+    hedging,
+    outliers,
+    shapes,
+    sketches,
+    summaries,
+    timeline,
+    zones,
+)
 from wattbook.feeds import DAM, RTM
 from wattbook.sources.dataset import Dataset
 
@@ -93,11 +102,15 @@ def node_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.shape_clusters(Dataset(spark, data_dir).stored_prices())
 
 
-def rtm_price_forecast(spark: SparkSession, data_dir: str, cutoff: date = FIRST_HELD_OUT_DAY) -> DataFrame:
+def rtm_price_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = FIRST_HELD_OUT_DAY
+) -> DataFrame:
     """Predicted and actual real-time prices from ``cutoff`` on."""
     return forecast.forecast_rtm(Dataset(spark, data_dir).stored_prices(), cutoff)
 
 
-def rtm_spike_classifier(spark: SparkSession, data_dir: str, cutoff: date = FIRST_HELD_OUT_DAY) -> DataFrame:
+def rtm_spike_classifier(
+    spark: SparkSession, data_dir: str, cutoff: date = FIRST_HELD_OUT_DAY
+) -> DataFrame:
     """The chance of a real-time spike, and whether there was one, from ``cutoff`` on."""
     return forecast.spike_probabilities(Dataset(spark, data_dir).stored_prices(), cutoff)

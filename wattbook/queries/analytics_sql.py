@@ -53,8 +53,10 @@ energy AS (
 ),
 services AS (
     SELECT iso, hour_start, repeated_hour_flag,
-        max(price) FILTER (curve = 'regup') AS regup, max(price) FILTER (curve = 'regdown') AS regdown,
-        max(price) FILTER (curve = 'spin') AS spin, max(price) FILTER (curve = 'nonspin') AS nonspin
+        max(price) FILTER (curve = 'regup') AS regup,
+        max(price) FILTER (curve = 'regdown') AS regdown,
+        max(price) FILTER (curve = 'spin') AS spin,
+        max(price) FILTER (curve = 'nonspin') AS nonspin
     FROM hours WHERE node = 'ANCSVCS_HB_NORTH' GROUP BY ALL
 )
 SELECT * FROM energy LEFT JOIN services USING (iso, hour_start, repeated_hour_flag)
@@ -102,7 +104,7 @@ TOP_HOURS = f"""
 WITH {HIGHEST_HOURS}
 SELECT curve, iso, strftime(hour_start, '%Y%m') AS calendar_month,
     (row_number() OVER (PARTITION BY curve, iso, calendar_month
-                        ORDER BY price DESC, hour_start, repeated_hour_flag, node))::INT AS position,
+        ORDER BY price DESC, hour_start, repeated_hour_flag, node))::INT AS position,
     node, hour_start, repeated_hour_flag, price
 FROM hours WHERE curve IN ('dam', 'rtm')
 QUALIFY position <= 10
@@ -110,7 +112,9 @@ QUALIFY position <= 10
 
 HUB_BASIS = f"""
 WITH {MEAN_HOURS},
-hubs AS (SELECT * RENAME (node AS hub, price AS hub_price) FROM hours WHERE starts_with(node, 'HB_'))
+hubs AS (
+    SELECT * RENAME (node AS hub, price AS hub_price) FROM hours WHERE starts_with(node, 'HB_')
+)
 SELECT curve, iso, node, hub, strftime(hour_start, '%Y%m') AS calendar_month,
     count(*) AS n_hours, avg(price - hub_price) AS mean_basis,
     CASE WHEN count(*) >= 24 AND count(DISTINCT price) > 1 AND count(DISTINCT hub_price) > 1

@@ -1,6 +1,6 @@
 """DuckDB fragments for the terms that many results share: readings, hours, picks and keys.
 
-They are written from the definitions, not from the Spark expressions, so that each checks the other.
+They are written from the definitions, not from the Spark expressions, so each checks the other.
 """
 
 FOUR_CURVES = "('regup', 'regdown', 'spin', 'nonspin')"

@@ -12,6 +12,7 @@ from wattbook.plans import landing, maintenance
 from wattbook.queries.workspace import input_bucket, output_bucket
 from wattbook.scratch import scratch_folder
 from wattbook.sinks.monthly_files import export_monthly_files
+from wattbook.sinks.price_table import PriceTable
 from wattbook.sources import monthly_files
 from wattbook.sources.dataset import Dataset
 from wattbook.sources.inferred import scan_with_inferred_schema
@@ -20,8 +21,10 @@ from wattbook.sources.reports import list_reports
 
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input object with its feed, its dates and whether a daily run takes it."""
-    listing = list_reports(spark, input_bucket(Dataset(spark, data_dir)).root)
-    return mark_picked(listing).select(
+    bucket = input_bucket(Dataset(spark, data_dir))
+    # Folder markers are restored as folders, which a listing does not show as objects.
+    markers = bucket.inventory.where(F.col("object_key").endswith("/"))
+    return mark_picked(list_reports(spark, bucket.root).unionByName(markers)).select(
         *FILE, "feed", "size_bytes", "file_date", "partition_date", "year_month", "picked"
     )
 
@@ -29,7 +32,7 @@ def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every report, with the file and archive member that it came from."""
     reports = input_bucket(Dataset(spark, data_dir))
-    rows, _ = landing.land_reports(spark, reports.root, scratch_folder(spark))
+    rows, _ = landing.land_reports(spark, reports.root, f"{scratch_folder(spark)}/raw")
     return rows
 
 
@@ -58,6 +61,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_counts(Dataset(spark, data_dir).report_files())
 
 
+def days_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose midnight run could not yet see the file that counts."""
+    return audits.missed_by_nightly_runs(Dataset(spark, data_dir).report_files())
+
+
 def ignored_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ignored report holds that its day's first does not."""
     return audits.ignored_file_diff(Dataset(spark, data_dir).report_files())
@@ -75,6 +83,14 @@ def read_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_files.read_monthly_files(spark, root).select(*SERIES_MONTH, *HOUR, "price")
 
 
+def import_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price table started from the published monthly files, each distinct row once."""
+    root = output_bucket(Dataset(spark, data_dir)).root
+    table = PriceTable(spark, scratch_folder(spark))
+    maintenance.import_files(root, table)
+    return table.read()
+
+
 def export_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices as monthly files; describes each file from reading it back."""
     root = scratch_folder(spark)

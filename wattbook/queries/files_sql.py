@@ -11,6 +11,22 @@ FROM report_files
 WINDOW copies AS (PARTITION BY iso, content)
 """
 
+DAYS_TO_RERUN = f"""
+WITH {MANIFEST},
+arrivals AS (
+    SELECT manifest.*, modified_at, (partition_date + 1)::TIMESTAMP AS run_time
+    FROM manifest JOIN report_files USING (iso, object_key)
+),
+taken AS (
+    SELECT iso, feed, partition_date, min(object_key) AS taken_key
+    FROM arrivals WHERE modified_at <= run_time GROUP BY ALL
+)
+SELECT iso, feed, partition_date, object_key, modified_at, taken_key,
+    floor(epoch(modified_at - run_time) / 60)::BIGINT AS late_minutes
+FROM arrivals LEFT JOIN taken USING (iso, feed, partition_date)
+WHERE picked AND object_key IS DISTINCT FROM taken_key
+"""
+
 EXPORTED_SERIES = f"""
 SELECT {OUTPUT_KEY} AS output_key,
     CASE curve WHEN 'rtm' THEN 'repeated_hour_flag,rtm,date'

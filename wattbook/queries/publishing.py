@@ -127,7 +127,9 @@ def backfill_date_range(
     return rounded(table.read().withColumnRenamed("hour_start", "date"))
 
 
-def backfill_day_list(spark: SparkSession, data_dir: str, days: Sequence[date] = RERUN_DAYS) -> DataFrame:
+def backfill_day_list(
+    spark: SparkSession, data_dir: str, days: Sequence[date] = RERUN_DAYS
+) -> DataFrame:
     """Rerun single days for all feeds; returns how each went."""
     data = Dataset(spark, data_dir)
     return rerun_days(spark, input_bucket(data).root, output_bucket(data).root, days)

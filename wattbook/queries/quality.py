@@ -20,14 +20,16 @@ LAST_STORED_DAY = date(2022, 12, 31)
 CHECK_TIME = datetime(2022, 11, 9, 8)
 
 
-def daily_partition_coverage(spark: SparkSession, data_dir: str, last: date = LAST_LOADED_DAY) -> DataFrame:
+def daily_partition_coverage(
+    spark: SparkSession, data_dir: str, last: date = LAST_LOADED_DAY
+) -> DataFrame:
     """For every market, feed and day, whether data was loaded."""
     return feeds.daily_coverage(Dataset(spark, data_dir).raw(), last)
 
 
 def raw_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded row that the transforms drop, with the reason."""
-    return quarantine_rows(Dataset(spark, data_dir).raw(), scratch_folder(spark))
+    return quarantine_rows(Dataset(spark, data_dir).raw(), f"{scratch_folder(spark)}/quarantine")
 
 
 def as_incomplete_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,9 @@ def node_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.roster_changes(valid_rows(Dataset(spark, data_dir).raw(DAM)))
 
 
-def monthly_partition_coverage(spark: SparkSession, data_dir: str, last: date = LAST_STORED_DAY) -> DataFrame:
+def monthly_partition_coverage(
+    spark: SparkSession, data_dir: str, last: date = LAST_STORED_DAY
+) -> DataFrame:
     """For every stored series and month, how many of its hours have a price."""
     return series.monthly_coverage(Dataset(spark, data_dir).stored_prices(), last)
 

@@ -12,7 +12,8 @@ expected AS (
 )
 SELECT iso, feed, partition_date, count(report_id) AS n_rows,
     count(DISTINCT report_id) AS n_reports, count(report_id) FILTER (reason IS NULL) AS n_usable,
-    CASE WHEN n_rows = 0 THEN 'missing' WHEN n_usable = 0 THEN 'unusable' ELSE 'loaded' END AS status
+    CASE WHEN n_rows = 0 THEN 'missing' WHEN n_usable = 0 THEN 'unusable'
+         ELSE 'loaded' END AS status
 FROM expected LEFT JOIN parsed USING (iso, feed, partition_date)
 GROUP BY iso, feed, partition_date
 """
@@ -34,7 +35,8 @@ listed AS (
 SELECT iso, partition_date, date, repeated_hour_flag, name AS missing_service,
     CASE WHEN priced IS NULL THEN 'absent' ELSE 'unpriced' END AS cause
 FROM (SELECT DISTINCT iso, partition_date, date, repeated_hour_flag FROM listed)
-JOIN (SELECT DISTINCT iso, partition_date, name FROM listed WHERE priced) USING (iso, partition_date)
+JOIN (SELECT DISTINCT iso, partition_date, name FROM listed WHERE priced)
+    USING (iso, partition_date)
 LEFT JOIN listed USING (iso, partition_date, date, repeated_hour_flag, name)
 WHERE priced IS NOT TRUE
 """
@@ -107,7 +109,8 @@ WHERE list_contains(nodes, node) <> list_contains(earlier, node)
 MONTHLY_COVERAGE = f"""
 WITH {HIGHEST_HOURS}, {REAL_HOURS},
 expected AS (
-    SELECT *, unnest(generate_series(DATE '2022-01-01', DATE '2022-12-01', INTERVAL 1 MONTH)) AS start
+    SELECT *,
+        unnest(generate_series(DATE '2022-01-01', DATE '2022-12-01', INTERVAL 1 MONTH)) AS start
     FROM (SELECT DISTINCT curve, iso, node FROM stored_prices)
 ),
 counts AS (
@@ -118,7 +121,8 @@ SELECT curve, iso, node, strftime(start, '%Y%m') AS calendar_month,
     24 * day(last_day(start)) + CASE month(start) WHEN 3 THEN -1 WHEN 11 THEN 1 ELSE 0 END
         AS expected_hours,
     coalesce(n, 0) AS priced_hours,
-    CASE priced_hours WHEN 0 THEN 'empty' WHEN expected_hours THEN 'full' ELSE 'partial' END AS status
+    CASE priced_hours WHEN 0 THEN 'empty' WHEN expected_hours THEN 'full'
+         ELSE 'partial' END AS status
 FROM expected LEFT JOIN counts USING (curve, iso, node, start)
 """
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from wattbook.feeds import AS, DAM, HOUR, MARKET_DAY, NODE, RTM, SERIES_MONTH
 from wattbook.functions import keys
-from wattbook.operators import manifest, series, transforms
+from wattbook.operators import manifest, merge, series, transforms
 from wattbook.operators.manifest import FILE
-from wattbook.operators.merge import merge_rows
 from wattbook.operators.rows import parse_rows
 from wattbook.queries.workspace import input_bucket, output_bucket
 from wattbook.scratch import scratch_folder
@@ -31,7 +30,7 @@ def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw bytes of every input object, read from storage."""
+    """The raw bytes of every input file, read from storage."""
     listing = reports.list_reports(spark, input_bucket(Dataset(spark, data_dir)).root)
     return objects.with_content(listing).select(*FILE, "content")
 
@@ -55,6 +54,12 @@ def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data_rows(_scanned(spark, data_dir, unpack.ZIP))
 
 
+def scan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of the files that count, each read in the way that its ending calls for."""
+    picked = manifest.pick_files(Dataset(spark, data_dir).report_files())
+    return _data_rows(reports.scan_reports(picked))
+
+
 def scan_skip_corrupt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report, how many rows it gives or why it is skipped."""
     scanned = _scanned(spark, data_dir, unpack.PLAIN, unpack.ZIP)
@@ -74,7 +79,9 @@ def file_date_from_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(*FILE, "file_date", "partition_date", "year_month")
 
 
-def filter_files_for_day(spark: SparkSession, data_dir: str, day: date = CLOCK_CHANGE_DAY) -> DataFrame:
+def filter_files_for_day(
+    spark: SparkSession, data_dir: str, day: date = CLOCK_CHANGE_DAY
+) -> DataFrame:
     """All report files of one day."""
     files = manifest.to_manifest(Dataset(spark, data_dir).report_files())
     return manifest.files_of_days(files, days=manifest.Days.of([day])).select(*FILE, "feed")
@@ -94,7 +101,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded row's day, hour beginning, wall-clock time and flag; null where malformed."""
     rows = parse_rows(Dataset(spark, data_dir).raw())
-    return rows.select(*_ORIGIN, "delivery_day", F.hour("date").alias("hour_beginning"), *HOUR)
+    return rows.select(*_ORIGIN, "delivery_day", "hour_beginning", *HOUR)
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +145,15 @@ def days_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.to_prices(Dataset(spark, data_dir).readings())
 
 
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows without their repeats."""
+    return merge.distinct_rows(Dataset(spark, data_dir).stored_prices())
+
+
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows and the loaded day-ahead prices, each once, and where each came from."""
     data = Dataset(spark, data_dir)
-    return merge_rows(data.stored_prices(), series.dam_prices(data.readings(DAM)), exact=True)
+    return merge.merge_rows(data.stored_prices(), series.dam_prices(data.readings(DAM)), exact=True)
 
 
 def output_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +162,11 @@ def output_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumn("output_key", keys.output_key(*map(F.col, SERIES_MONTH)))
 
 
+def sort_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete ancillary hours of all markets, in the order of time."""
+    return transforms.as_hours(Dataset(spark, data_dir).readings(AS)).orderBy(*HOUR, *MARKET_DAY)
+
+
 def sort_within_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stored rows, each with the position that it has in its monthly file."""
     rows = Dataset(spark, data_dir).stored_prices().withColumnRenamed("hour_start", "date")
@@ -165,8 +182,10 @@ def sink_keyed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_keyed_csv(hours.withColumn("output_key", key).drop(*MARKET_DAY), root)
 
     types = dict(hours.drop(*MARKET_DAY).dtypes)
-    blocks = unpack.unpack_files(objects.list_objects(spark, root), F.lit(unpack.GZIP), ["object_key"])
-    cells = unpack.explode_blocks(blocks, {name: F.lit(name) for name in types})
+    blocks = unpack.unpack_files(
+        objects.list_objects(spark, root), F.lit(unpack.GZIP), ["object_key"]
+    )
+    cells = unpack.explode_blocks(blocks, {name: unpack.cells_under(F.lit(name)) for name in types})
     return cells.select("object_key", *(F.col(name).cast(kind) for name, kind in types.items()))
 
 
@@ -174,5 +193,5 @@ def sink_merge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices as monthly files, with the loaded day-ahead prices then merged in."""
     data, root = Dataset(spark, data_dir), scratch_folder(spark)
     export_monthly_files(data.stored_prices(), root)
-    merge = merge_monthly_files(series.dam_prices(data.readings(DAM)), root, exact=True)
-    return merge.read_back().select("output_key", "position", *HOUR, "price")
+    written = merge_monthly_files(series.dam_prices(data.readings(DAM)), root, exact=True)
+    return written.read_back().select("output_key", "position", *HOUR, "price")

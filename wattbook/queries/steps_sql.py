@@ -17,7 +17,9 @@ SELECT object_key, octet_length(content) AS size_bytes
 FROM monthly_files WHERE NOT ends_with(object_key, '/')
 """
 
-REPORT_BYTES = "SELECT iso, object_key, content FROM report_files"
+REPORT_BYTES = """
+SELECT iso, object_key, content FROM report_files WHERE NOT ends_with(object_key, '/')
+"""
 
 KEY_DATES = f"""
 WITH {MANIFEST} SELECT iso, object_key, file_date, partition_date, year_month FROM manifest
@@ -65,6 +67,11 @@ HOURS_AT_HUBS = f"WITH {SERVICE_HOURS} SELECT *, unnest({FIVE_HUBS}) AS node FRO
 
 PRICES_BY_MONTH = f"WITH {NEW_PRICES} SELECT * FROM new_prices"
 
+DISTINCT_ROWS = """
+SELECT * REPLACE (min(price) AS price) FROM stored_prices
+GROUP BY curve, iso, node, year_month, hour_start, repeated_hour_flag, round(price, 6)
+"""
+
 OLD_AND_NEW_ROWS = f"""
 WITH {NEW_PRICES}
 SELECT * EXCLUDE (is_old), bool_or(is_old) AS in_old, bool_or(NOT is_old) AS in_new
@@ -82,7 +89,7 @@ SELECT DISTINCT curve, iso, node, year_month, {OUTPUT_KEY} AS output_key FROM st
 ROW_POSITIONS = """
 SELECT * RENAME (hour_start AS date),
     (row_number() OVER (PARTITION BY curve, iso, node, year_month
-                        ORDER BY hour_start, repeated_hour_flag, price NULLS LAST))::INT AS position
+        ORDER BY hour_start, repeated_hour_flag, price NULLS LAST))::INT AS position
 FROM (SELECT DISTINCT * FROM stored_prices)
 """
 
@@ -95,7 +102,7 @@ merged AS (
 )
 SELECT {OUTPUT_KEY} AS output_key,
     (row_number() OVER (PARTITION BY curve, iso, node, year_month
-                        ORDER BY hour_start, repeated_hour_flag, price NULLS LAST))::INT AS position,
+        ORDER BY hour_start, repeated_hour_flag, price NULLS LAST))::INT AS position,
     hour_start AS date, repeated_hour_flag, price
 FROM merged WHERE output_key IS NOT NULL
 """

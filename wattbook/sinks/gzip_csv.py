@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattbook.storage import Folder, qualify
+
+_EXPORT_FILE = re.compile(r"\.?(?:_SUCCESS|.+\.csv\.gz)(?:\.crc)?")
+
 # Spark's defaults trim text, escape with backslashes and write ISO timestamps.
 _FORMAT = {
     "header": "true",
@@ -17,8 +23,17 @@ _FORMAT = {
 
 
 def write_gzip_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the export in ``folder`` by ``rows``. Each file has a header; null is no text."""
-    rows.write.options(**_FORMAT).csv(folder, mode="overwrite", compression="gzip")
+    """Write ``rows`` in place of the export in ``folder``, each file with a header.
+
+    A folder that holds anything but an earlier export is refused, so a mistyped path costs nothing.
+    """
+    target = Folder(qualify(rows.sparkSession, folder))
+    for child in target.children():
+        if not (child.is_file and _EXPORT_FILE.fullmatch(child.base_name)):
+            raise FileExistsError(
+                f"{folder} holds {child.base_name}, which is no part of an export"
+            )
+    rows.write.options(**_FORMAT).csv(target.uri, mode="overwrite", compression="gzip")
 
 
 def read_gzip_csv(

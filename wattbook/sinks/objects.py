@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.sources.objects import LOCATION_COLUMNS, object_bytes, spread
+from wattbook.operators.partitioning import spread
+from wattbook.sources.objects import LOCATION_COLUMNS, object_bytes
 from wattbook.storage import Folder, qualify
 
 _GZIP_LEVEL = 6

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from enum import Enum
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,15 @@ from pyspark.sql.types import StructType
 from wattbook.storage import Folder, qualify
 
 Partition = tuple
+_WHOLE_TABLE: Partition = ()
+
+
+class Layout(Enum):
+    """How a write shares rows among tasks. Every file is sorted in all three."""
+
+    BALANCED = "files of even size: large partitions are split, small ones share a task"
+    ORDERED = "as balanced, and the files of a partition also follow each other in order"
+    AS_COMPUTED = "no shuffle, for rows that are already spread evenly"
 
 
 class Table:
@@ -53,7 +63,7 @@ class Table:
         names = (child.base_name for child in self.folder.children())
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def read(self, partitions: Iterable[Partition] = ((),)) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] = (_WHOLE_TABLE,)) -> DataFrame:
         """The whole table, or some partitions without listing the others. May be empty."""
         paths = [f"{self.folder.uri}/{self._key(part)}" for part in partitions if self.has(part)]
         if not paths:
@@ -66,18 +76,17 @@ class Table:
         writer = rows.select(*self.schema.names).write
         writer.parquet(self.folder.uri, mode="append", partitionBy=list(self.partition_by))
 
-    def replace(self, rows: DataFrame, *, in_order: bool = False) -> set[Partition]:
+    def replace(self, rows: DataFrame, layout: Layout = Layout.BALANCED) -> set[Partition]:
         """Replace the partitions that ``rows`` have rows for, and return which these are.
 
         Spark stages the new files and swaps them in only once every task has succeeded, so
-        ``rows`` may be computed from this table. Large partitions are split over many tasks.
-        Each file is sorted; with ``in_order`` the files of a partition also follow each other.
+        ``rows`` may be computed from this table.
         """
         rows = rows.select(*self.schema.names)
         order = [*self.partition_by, *self.sort_by]
-        if in_order:
+        if layout is Layout.ORDERED:
             rows = rows.repartitionByRange(*order)
-        else:
+        elif layout is Layout.BALANCED:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         (

@@ -27,7 +27,9 @@ class Dataset:
 
     def _snapshot(self, name: str, schema: str) -> DataFrame:
         """Unpacking costs far more than scanning, so a table of few splits is dealt out first."""
-        objects = self._table(name, schema).withColumn("size_bytes", F.length("content").cast("long"))
+        objects = self._table(name, schema).withColumn(
+            "size_bytes", F.length("content").cast("long")
+        )
         cores = self.spark.sparkContext.defaultParallelism
         if objects.rdd.getNumPartitions() < cores:
             return objects.repartition(cores, "object_key")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.delivery import cell_value
+from wattbook.functions.delivery import cell_number
 from wattbook.operators.columns import collect_for_columns, unique_names
 from wattbook.operators.manifest import FILE
 from wattbook.scratch import pin
 from wattbook.sources.reports import is_data_row, report_packing, unpack_reports
-from wattbook.sources.unpack import explode_blocks
+from wattbook.sources.unpack import cells_under, explode_blocks
 
 # From narrowest to widest; a column gets the widest type that any of its cells needs.
 _TYPES = ("long", "double", "string")
@@ -20,9 +20,9 @@ _ORIGIN = (*FILE, "member")
 def _type_needed(cell: Column) -> Column:
     """The index into `_TYPES` for a cell. Codes such as ``007`` stay text."""
     return (
-        F.when(cell_value(cell, "string").isNull(), F.lit(None))
+        F.when(cell.isNull(), F.lit(None))
         .when(cell.rlike(r"\A[+-]?(?:0|[1-9]\d{0,17})\z"), 0)
-        .when(~cell.rlike(r"\A[+-]?\d+\z") & cell_value(cell, "double").isNotNull(), 1)
+        .when(~cell.rlike(r"\A[+-]?\d+\z") & cell_number(cell, "double").isNotNull(), 1)
         .otherwise(2)
     )
 
@@ -48,8 +48,6 @@ def scan_with_inferred_schema(objects: DataFrame) -> DataFrame:
     types = _column_types(blocks)
     names = unique_names(types, taken=_ORIGIN)
     slots = {f"cell_{index}": header for index, header in enumerate(types)}
-    rows = explode_blocks(blocks, {slot: F.lit(header) for slot, header in slots.items()})
-    return rows.where(is_data_row()).select(
-        *_ORIGIN,
-        *(cell_value(F.col(slot), types[name]).alias(names[name]) for slot, name in slots.items()),
-    )
+    columns = {slot: cells_under(F.lit(header), types[header]) for slot, header in slots.items()}
+    named = (F.col(slot).alias(names[header]) for slot, header in slots.items())
+    return explode_blocks(blocks, columns).where(is_data_row()).select(*_ORIGIN, *named)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattbook.feeds import FLAG, HOUR, SERIES_MONTH
-from wattbook.functions.delivery import cell_value
+from wattbook.feeds import FLAG, HOUR, PRICE_COLUMNS, SERIES_MONTH
 from wattbook.functions.keys import PUBLISHED_ROOT, is_monthly_key, monthly_key_parts
 from wattbook.sources.objects import list_objects
 from wattbook.sources.reports import is_data_row
-from wattbook.sources.unpack import GZIP, MISSING, explode_blocks, unpack_files
+from wattbook.sources.unpack import GZIP, MISSING, cells_under, explode_blocks, unpack_files
 from wattbook.storage import qualify
 
 FILE_ROW = ("output_key", *HOUR, "price")
@@ -33,6 +32,15 @@ def locate(keys: DataFrame, root: str) -> DataFrame:
     return keys.withColumns({"root": F.lit(root), "path": F.col("output_key")})
 
 
+def _fail(problem: Column) -> Column:
+    return F.raise_error(F.format_string("cannot read %s: %s", "output_key", problem))
+
+
+def _typed(name: str, sql_type: str, is_due: Column) -> Column:
+    problem = F.format_string(f"bad {name} in row %s", "position")
+    return F.when(is_due, F.coalesce(F.col(name).try_cast(sql_type), _fail(problem))).alias(name)
+
+
 def scan_monthly_files(files: DataFrame) -> DataFrame:
     """The rows of monthly files, with their series, month and ``position`` in the file.
 
@@ -40,37 +48,26 @@ def scan_monthly_files(files: DataFrame) -> DataFrame:
     ``file_exists`` tells a bare header from no file at all. A file that exists but cannot be
     read fails the query: treating it as empty would lose its rows at the next merge.
     """
-    blocks = unpack_files(files, F.lit(GZIP), ["output_key"]).withColumns(
-        {**monthly_key_parts(F.col("output_key")), "header_line": F.array_join("header", ",")}
+    key_parts = monthly_key_parts(F.col("output_key"))
+    headers = {"date": F.lit("date"), FLAG: F.lit(FLAG), "price": key_parts["curve"]}
+    lacks_column = F.size(F.array_except(F.array(*headers.values()), "header")) > 0
+    problem = F.coalesce("message", F.when(lacks_column, "its header lacks a column"))
+    is_sound = (F.col("reason") == MISSING) | problem.isNull()
+    blocks = (
+        unpack_files(files, F.lit(GZIP), ["output_key"])
+        .where(F.when(is_sound, True).otherwise(_fail(problem)))
+        .withColumns({**key_parts, "header_line": F.array_join("header", ",")})
     )
-    headers = {"date_text": F.lit("date"), "flag_text": F.lit(FLAG), "price_text": F.col("curve")}
-    date = F.col("date_text").try_cast("timestamp_ntz")
-    flag = F.col("flag_text").try_cast("int")
-    price_text = cell_value(F.col("price_text"), "string")
-
-    def fail(problem):
-        return F.raise_error(F.concat(F.lit("cannot read "), "output_key", F.lit(": "), problem))
-
-    def checked(value, is_due, name):
-        problem = F.concat(F.lit(f"bad {name} in row "), "position")
-        return F.when(is_due, F.coalesce(value, fail(problem))).alias(name)
-
-    has_columns = F.size(F.array_except(F.array(*headers.values()), "header")) == 0
-    is_sound = (
-        F.when(F.col("reason") == MISSING, True)
-        .when(F.col("reason").isNotNull(), fail(F.col("message")))
-        .when(~has_columns, fail(F.lit("its header lacks a column")))
-        .otherwise(True)
-    )
-    return explode_blocks(blocks.where(is_sound), headers).select(
+    rows = explode_blocks(blocks, {name: cells_under(header) for name, header in headers.items()})
+    return rows.select(
         "output_key",
         *SERIES_MONTH,
         F.col("reason").isNull().alias("file_exists"),
         "header_line",
-        F.col("position").cast("int").alias("position"),
-        checked(date, is_data_row(), "date"),
-        checked(flag, is_data_row(), FLAG),
-        checked(price_text.try_cast("double"), price_text.isNotNull(), "price"),
+        F.col("position").cast("int"),
+        _typed("date", "timestamp_ntz", is_data_row()),
+        _typed(FLAG, "int", is_data_row()),
+        _typed("price", "double", F.col("price").isNotNull()),
     )
 
 
@@ -78,3 +75,9 @@ def read_monthly_files(spark: SparkSession, root: str) -> DataFrame:
     """Every row of every monthly file under an output root, as one long table."""
     rows = scan_monthly_files(list_monthly_files(spark, root))
     return rows.where(is_data_row()).drop("file_exists", "header_line")
+
+
+def published_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly files in the columns of the price table, which audits and analytics take."""
+    rows = read_monthly_files(spark, root)
+    return rows.withColumnRenamed("date", "hour_start").select(*PRICE_COLUMNS)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wattbook.functions.clock import market_time
 from wattbook.operators.columns import stack
+from wattbook.operators.partitioning import spread
 from wattbook.scratch import pin_and_measure
 from wattbook.storage import Folder, qualify
 
@@ -30,18 +31,7 @@ _ENTRIES_PER_BATCH = 10_000
 _NANOSECONDS = 10**9
 
 
-def spread(files: DataFrame, *key: str) -> DataFrame:
-    """Deal files out over the cluster.
-
-    The task count is explicit because a listing is tiny next to the work that it stands for,
-    and adaptive execution would fold it into one task.
-    """
-    spark = files.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *key)
-
-
-def under_prefix(path: str, prefix: str) -> bool:
+def _under_prefix(path: str, prefix: str) -> bool:
     """Whether ``path`` starts with ``prefix``, or is a folder on the way to it."""
     return path.startswith(prefix) or (path.endswith("/") and prefix.startswith(path))
 
@@ -109,7 +99,7 @@ def walk_objects(
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """List every object under ``root`` whose key starts with ``prefix``, empty ones too."""
-    return walk_objects(spark, root, partial(under_prefix, prefix=prefix))
+    return walk_objects(spark, root, partial(_under_prefix, prefix=prefix))
 
 
 def object_bytes(batch: pa.RecordBatch) -> Iterator[bytes | None]:

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattbook.feeds import FEEDS, RAW_TYPES, Feed
-from wattbook.functions.delivery import cell_value
 from wattbook.sources.objects import walk_objects
-from wattbook.sources.unpack import PLAIN, ZIP, explode_blocks, unpack_files
+from wattbook.sources.unpack import PLAIN, ZIP, cells_under, explode_blocks, unpack_files
 from wattbook.storage import Folder, qualify
 
 REPORT_FILE = ("iso", "object_key", "feed")
@@ -58,8 +57,11 @@ def report_packing() -> Column:
 
 
 def unpack_reports(files: DataFrame, keep: Sequence[str] = REPORT_FILE) -> DataFrame:
-    """Report files as blocks of text cells; see `unpack_files`."""
-    return unpack_files(files, report_packing(), keep)
+    """Report files as blocks of text cells; see `unpack_files`.
+
+    Each feed's rows come out together, so once stored, a reader of one feed can skip the others.
+    """
+    return unpack_files(files, report_packing(), keep, order=["feed"] if "feed" in keep else [])
 
 
 def _header_of(column: str) -> Column:
@@ -76,8 +78,8 @@ def _header_of(column: str) -> Column:
 
 def to_raw_rows(blocks: DataFrame) -> DataFrame:
     """Unpacked reports as typed rows in the raw layout, each read by its own feed's schema."""
-    cells = explode_blocks(blocks, {column: _header_of(column) for column in RAW_TYPES})
-    return cells.withColumns({name: cell_value(F.col(name), kind) for name, kind in RAW_TYPES.items()})
+    columns = {name: cells_under(_header_of(name), kind) for name, kind in RAW_TYPES.items()}
+    return explode_blocks(blocks, columns)
 
 
 def scan_reports(files: DataFrame, keep: Sequence[str] = REPORT_FILE) -> DataFrame:

@@ -24,12 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.errors import UnreadableFile
-from wattbook.sources.objects import LOCATION_COLUMNS, object_bytes, spread
+from wattbook.functions.delivery import cell_number
+from wattbook.operators.partitioning import spread
+from wattbook.sources.objects import LOCATION_COLUMNS, object_bytes
 
 PLAIN, ZIP, GZIP = "plain", "zip", "gzip"
 MISSING, BAD_ARCHIVE, BAD_CSV = "missing", "bad_archive", "bad_csv"
 ROWS_PER_BLOCK = 10_000
 
+# The ways in which reports spell a missing value.
+MISSING_TEXTS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+
 _BLOCK_SCHEMA = (
     "member string, header array<string>, rows_above long, cells array<array<string>>,"
     " reason string, message string"
@@ -86,7 +91,11 @@ def _split(document: bytes, width: int) -> pa.Table:
         pa.BufferReader(document),
         arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=_PARSER_BYTES),
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_ragged),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.string()),
+            null_values=MISSING_TEXTS,
+            strings_can_be_null=True,
+        ),
     )
     if not any(skipped.values()):
         return table
@@ -144,12 +153,15 @@ def _to_batch(files: pa.RecordBatch, blocks: list[_Block]) -> pa.RecordBatch:
     return pa.record_batch([*files.columns, *arrays], [*files.schema.names, *_Block._fields])
 
 
-def unpack_files(files: DataFrame, packing: Column, keep: Sequence[str]) -> DataFrame:
+def unpack_files(
+    files: DataFrame, packing: Column, keep: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
     """Read an object table into blocks of cells, each with its file's ``keep`` columns.
 
     ``packing`` is `PLAIN`, `ZIP`, `GZIP`, or null for a file that holds no CSV. Every file gives
     at least one block; that of an unreadable file has a ``reason`` and a ``message``. A task
-    holds one file at a time, and storage errors fail it so that Spark tries again.
+    holds one file at a time and opens a listing's files in ``order``. Storage errors fail it, so
+    that Spark tries again.
     """
     keep = list(keep)
 
@@ -170,28 +182,30 @@ def unpack_files(files: DataFrame, packing: Column, keep: Sequence[str]) -> Data
     location = [name for name in LOCATION_COLUMNS if name in files.columns]
     files = files.select(*keep, *location, packing.alias("packing"))
     if "content" not in location:
-        files = spread(files, "path")
+        files = spread(files, "path").sortWithinPartitions(*order, "path")
     return files.mapInArrow(unpack, f"{files.select(*keep).schema.toDDL()}, {_BLOCK_SCHEMA}")
 
 
-def explode_blocks(blocks: DataFrame, headers: Mapping[str, Column]) -> DataFrame:
-    """One row per CSV row, with a text column for each entry of ``headers``.
+def cells_under(header: Column, sql_type: str = "string") -> Column:
+    """A block's cells under a header name, as an array; empty if its CSV has no such column.
 
-    ``headers`` maps a column name to the header under which its cells stand; the column is null
-    where a CSV has no such header. ``position`` counts the rows of a CSV from 1. A block without
-    rows leaves one row with a null position, so no file disappears.
+    Numbers are converted here, block by block. After the explode, Spark would repeat the
+    conversion in every filter on them, and the stage would grow too large for the JIT compiler.
+    """
+    cells = F.get("cells", F.array_position("header", header).cast("int") - 1)
+    cells = F.coalesce(cells, F.array())
+    if sql_type == "string":
+        return cells
+    return F.transform(cells, lambda cell: cell_number(cell, sql_type))
+
+
+def explode_blocks(blocks: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """One row per CSV row, with a column for each array of `cells_under` in ``columns``.
+
+    ``position`` counts the rows of a CSV from 1. A block without rows leaves one row with a null
+    position, so no file disappears.
     """
-    no_cells = F.array().cast("array<string>")
-    found = [
-        F.coalesce(F.get("cells", F.array_position("header", header).cast("int") - 1), no_cells)
-        for header in headers.values()
-    ]
-    # The first column sets the number of rows even if none of the wanted headers is there.
-    columns = [*found, F.get("cells", 0)]
-    rows = F.arrays_zip(*(column.alias(f"c{index}") for index, column in enumerate(columns)))
     others = [name for name in blocks.columns if name not in ("cells", "rows_above")]
-    return blocks.select("*", F.posexplode_outer(rows).alias("offset", "row")).select(
-        *others,
-        (F.col("rows_above") + F.col("offset") + 1).alias("position"),
-        *(F.col(f"row.c{index}").alias(name) for index, name in enumerate(headers)),
-    )
+    above, n_rows = F.col("rows_above"), F.array_size(F.get("cells", 0))
+    arrays = blocks.withColumns({"position": F.sequence(above + 1, above + n_rows), **columns})
+    return arrays.select(*others, F.inline_outer(F.arrays_zip("position", *columns)))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from wattbook.feeds import DAM, HOUR, NODE, RTM, Feed
 from wattbook.functions.prices import round_price
 from wattbook.operators.columns import stack
+from wattbook.operators.partitioning import spread
 from wattbook.operators.rows import to_raw_layout, to_readings
 from wattbook.scratch import pin
-from wattbook.sinks.table import Table
+from wattbook.sinks.table import Layout, Table
 from wattbook.streaming.job import Journal, StreamJob
 
 ALERT_SPREAD = 100.0
 
+_SALTS = 16
 _NODE_HOUR = [*HOUR, *NODE]
 _SLOT_SCHEMA = (
     "iso string, node string, date timestamp_ntz, repeated_hour_flag int, delivery_interval int"
@@ -67,10 +69,15 @@ class SpreadAlerts(StreamJob):
                 .agg(F.min("batch_id").alias(f"{feed.name}_since"))
             )
 
-        self.table.replace(
-            outliers(RTM, DAM, "delivery_interval")
-            .join(outliers(DAM, RTM), _NODE_HOUR)
+        # The salt shares out the alerts of an hour that was corrected very often on both sides.
+        rtm = outliers(RTM, DAM, "delivery_interval")
+        rtm = rtm.withColumn("salt", F.pmod(F.hash("rtm"), F.lit(_SALTS)))
+        dam = outliers(DAM, RTM).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        alerts = (
+            spread(rtm, *_NODE_HOUR, "salt")
+            .join(dam, [*_NODE_HOUR, "salt"])
             .withColumn("batch_id", F.greatest("rtm_since", "dam_since"))
             .where(self._is_wide("rtm", "dam") & (F.col("batch_id") == batch_id))
             .withColumn("spread", round_price(F.col("rtm") - F.col("dam")))
         )
+        self.table.replace(alerts, Layout.AS_COMPUTED)

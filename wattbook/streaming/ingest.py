@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattbook.feeds import FEEDS
+from wattbook.functions.keys import is_safe_segment
 from wattbook.operators.columns import stack
 from wattbook.operators.manifest import FEED_DAY, FILE, pick_files
-from wattbook.operators.merge import merge_rows
+from wattbook.operators.merge import distinct_rows
 from wattbook.operators.series import to_prices, with_partition_month
 from wattbook.plans.load import load_reports
 from wattbook.scratch import pin_and_measure, scratch_scope
@@ -18,6 +21,8 @@ from wattbook.sources.reports import list_reports
 from wattbook.storage import Folder
 from wattbook.streaming.job import Journal, StreamJob
 
+log = logging.getLogger(__name__)
+
 _FILE_SCHEMA = "iso string, object_key string, feed string, partition_date date, year_month string"
 _READING_SCHEMA = (
     "node string, ancillary_type string, date timestamp_ntz, repeated_hour_flag int, price double"
@@ -61,27 +66,30 @@ class ReportIngest(StreamJob):
         firsts = earlier.groupBy(*FEED_DAY).agg(F.min("object_key").alias("first_key"))
         is_first = F.col("first_key").isNull() | (F.col("object_key") <= F.col("first_key"))
         load = load_reports(pick_files(batch).join(firsts, list(FEED_DAY), "left").where(is_first))
+        if unsafe := load.readings().where(~is_safe_segment(F.col("node"))).count():
+            log.warning("left out %d prices of nodes not safe for a key", unsafe)
         self._readings.record(with_partition_month(load.readings()), batch_id)
         if months := self.files.record(with_partition_month(load.files()), batch_id):
             self._republish(months, batch_id)
 
     def _republish(self, months: set[Partition], batch_id: int) -> None:
-        rank = F.row_number().over(Window.partitionBy(*FEED_DAY).orderBy("object_key", F.desc("batch_id")))
+        rank = F.row_number().over(
+            Window.partitionBy(*FEED_DAY).orderBy("object_key", F.desc("batch_id"))
+        )
         month = ["iso", "feed", "year_month"]
         seen = self.files.read(months)
         touched = seen.where(F.col("batch_id") == batch_id).select(*month).distinct()
         files, counts = pin_and_measure(
-            seen.join(touched, month, "left_semi").withColumn("counts", rank == 1),
-            displaced=F.count_if(~F.col("counts")),
+            seen.join(touched, month, "left_semi").withColumn("is_first", rank == 1),
+            displaced=F.count_if(~F.col("is_first")),
         )
         readings = self._readings.read(months)
 
         def prices_of(chosen: DataFrame) -> DataFrame:
             return to_prices(readings.join(chosen, [*FILE, "batch_id"], "left_semi"))
 
-        rows = to_file_rows(prices_of(files.where("counts")))
-        rows = merge_rows(rows.limit(0), rows)
+        rows = to_file_rows(distinct_rows(prices_of(files.where("is_first"))))
         if counts["displaced"]:
             # A monthly file that only a displaced report fed is left with its header.
-            rows = stack([rows, Targets(prices_of(files.where(~F.col("counts")))).keys])
+            rows = stack([rows, Targets(prices_of(files.where(~F.col("is_first")))).keys])
         write_monthly_files(rows, self.output_root)

@@ -14,7 +14,7 @@ from wattbook.operators.rows import to_raw_layout, to_readings
 from wattbook.operators.series import dam_prices, unpivot_curves
 from wattbook.operators.transforms import complete_hours, pivot_services
 from wattbook.sinks.price_table import PriceTable
-from wattbook.sinks.table import Table
+from wattbook.sinks.table import Layout, Table
 from wattbook.streaming.job import Journal, StreamJob
 
 _HOUR_SCHEMA = "date timestamp_ntz, repeated_hour_flag int"
@@ -48,7 +48,9 @@ class RtmHourly(StreamJob):
         super().__init__(spark, root)
         key = f"iso string, node string, {_HOUR_SCHEMA}"
         rest = "min_price double, max_price double, delivery_day date"
-        self._sums = Journal(spark, f"{self.root}/sums", f"{key}, {_SUMS_SCHEMA}, {rest}", "delivery_day")
+        self._sums = Journal(
+            spark, f"{self.root}/sums", f"{key}, {_SUMS_SCHEMA}, {rest}", "delivery_day"
+        )
         schema = f"{key}, rtm double, n_rows long, {rest}"
         self.table = Table(spark, f"{self.root}/hours", schema, ["delivery_day"], (*NODE, *HOUR))
 
@@ -115,4 +117,4 @@ class LatestPrices(StreamJob):
         return board.select("feed", *NODE, "newest.*", "n_rows")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch)
+        self.table.replace(batch, Layout.AS_COMPUTED)
