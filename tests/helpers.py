@@ -15,6 +15,8 @@ def start_session(checkpoint_dir):
     """A session in a zone with clock changes, where any leak of that zone into a result shows."""
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler's time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }

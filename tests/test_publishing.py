@@ -222,3 +222,5 @@ def test_landing_reports_the_files_that_it_skips(spark, tmp_path, out):
     rows, rejected = land_reports(spark, write_files(tmp_path / "in", files), out)
     assert_same_rows(rows.select("feed", "node", "price"), [("dam", "A", None)])
     assert_same_rows(rejected.select("feed", "reason"), [("as", "bad_csv")])
+    with pytest.raises(FileExistsError):
+        land_reports(spark, str(tmp_path / "in"), out)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wattbook.session import is_local
+
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out by ``key`` over as many tasks as there are cores or shuffle partitions.
+    """Deal rows out by ``key`` to a task per core or, on a cluster, per shuffle partition if more.
 
     This is for a few rows that each cause much work, such as files to open. Adaptive execution
     goes by their bytes and would fold them into one task.
     """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *key)
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark.sparkContext.master):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *key)

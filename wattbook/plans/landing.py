@@ -19,12 +19,15 @@ from wattbook.sources.reports import (
     report_packing,
     scan_reports,
 )
+from wattbook.storage import Folder, qualify
 
 log = logging.getLogger(__name__)
 
 
 def _store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    if Folder(qualify(rows.sparkSession, path)).children():
+        raise FileExistsError(f"{path} is not empty")
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -39,8 +39,9 @@ STACKED_FEEDS = f"WITH {RAW_ROWS} SELECT * FROM raw_rows"
 
 DERIVED_COLUMNS = f"""
 WITH {READINGS}
-SELECT feed, iso, report_id, delivery_day, hour(date)::INT AS hour_beginning, date,
-    repeated_hour_flag
+SELECT feed, iso, report_id, delivery_day,
+    CASE WHEN ending BETWEEN 1 AND 24 THEN ending - 1 END AS hour_beginning,
+    date, repeated_hour_flag
 FROM parsed
 """
 

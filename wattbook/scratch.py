@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wattbook.session import is_local
 from wattbook.storage import Folder, qualify
 
 _process_scope = ExitStack()
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not configured and context.master.partition("[")[0] != "local":
+    if not configured and not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Folder(qualify(spark, configured or tempfile.gettempdir()))
 

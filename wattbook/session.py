@@ -28,6 +28,11 @@ _LOCAL_SETTINGS = {
 }
 
 
+def is_local(master: str) -> bool:
+    """Whether a master URL runs all tasks in the application's own JVM."""
+    return master.partition("[")[0] == "local"
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -35,6 +40,6 @@ def build_session(
     builder = SparkSession.builder.appName("wattbook").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
+        if is_local(master):
             builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
