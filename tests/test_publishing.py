@@ -188,7 +188,7 @@ def test_a_backfill_that_dies_between_storing_and_marking_resumes(
     days = (DAY, DECEMBER, date(2023, 1, 1))
     reports, progress = tmp_path / "in", str(tmp_path / "progress")
     for day in days:
-        write_files(reports, report(DAM, day, ("A", 1), ("A", 1)))
+        write_files(reports, report(DAM, day, ("A", 1), ("A", 1), ("UNPRICED", "")))
 
     def run(**options):
         table = PriceTable(spark, out)
@@ -202,7 +202,7 @@ def test_a_backfill_that_dies_between_storing_and_marking_resumes(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "write", write_until_december)
         run(months_per_step=1)
-    assert list(read_files(progress)) == ["202211.done"]
+    assert [key for key in read_files(progress) if key.endswith(".done")] == ["202211.done"]
     november = file_versions(f"{out}/curve=dam/year_month=202211")
     write_files(
         out, {".spark-staging-1/curve=dam/year_month=202301/part-0.parquet": "half written"}
@@ -214,6 +214,7 @@ def test_a_backfill_that_dies_between_storing_and_marking_resumes(
         [(f"{day:%Y%m}", 1.0) for day in days],
     )
     assert file_versions(f"{out}/curve=dam/year_month=202211") == november
+    assert spark.read.parquet(f"{progress}/skipped_rows").count() == len(days)
     assert run(days=Days(DECEMBER), max_months=0) == ["202212", "202301"]
 
 

@@ -135,6 +135,7 @@ def test_an_interrupted_file_write_leaves_the_old_file_and_no_draft(tmp_path):
     folder = Folder(write_files(tmp_path, {"a/file": "old"}))
     with pytest.raises(InterruptedError), folder.create("a/file") as stream:
         stream.write(b"half")
+        assert [child.base_name for child in folder.children("a")] == ["file"]
         raise InterruptedError
     assert read_files(tmp_path) == {"a/file": b"old"}
 

@@ -61,7 +61,7 @@ def incomplete_service_hours(valid_as_rows: DataFrame) -> DataFrame:
     cause = F.when(F.col("is_priced").isNull(), "absent").when(~F.col("is_priced"), "unpriced")
     return (
         incomplete.join(required, list(MARKET_DAY))
-        .join(cells, [*hour, "missing_service"], "left")
+        .join(cells.hint("merge"), [*hour, "missing_service"], "left")
         .select(*hour, "missing_service", cause.alias("cause"))
         .dropna(subset="cause")
     )

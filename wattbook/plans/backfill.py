@@ -98,7 +98,8 @@ def backfill_by_month(
     marked is merged again, which changes nothing. No mean spans two months, so the result does
     not depend on where runs stop. A mark counts only for the feeds, days and rule that made it.
 
-    ``max_months`` ends the run early, to fit a maintenance window. Returns the months left.
+    What was skipped is kept beside the marks. ``max_months`` ends the run early, to fit a
+    maintenance window. Returns the months left.
     """
     progress = Folder(qualify(spark, progress_root))
     mark = repr((sorted(feed.name for feed in feeds), days, rule, table.folder.uri)).encode()
@@ -112,7 +113,8 @@ def backfill_by_month(
         for start in range(0, len(due), months_per_step):
             months = due[start : start + months_per_step]
             with scratch_scope():
-                _merge_files(files.where(F.col("year_month").isin(months)), table, feeds, strict)
+                step = files.where(F.col("year_month").isin(months))
+                _merge_files(step, table, feeds, strict).save_skipped(progress.uri)
             for month in months:
                 progress.write(f"{month}.done", mark)
     return open_months[len(due) :]

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from wattbook.errors import RejectedInput
 from wattbook.feeds import HOUR, RAW_TYPES
 from wattbook.operators.rows import MALFORMED, fault, parse_rows
+from wattbook.operators.series import with_partition_month
 from wattbook.scratch import pin_and_measure
+from wattbook.sinks.table import Table
 from wattbook.sources.reports import REPORT_FILE, is_data_row, is_rejection, scan_reports
 
 log = logging.getLogger(__name__)
@@ -25,8 +27,6 @@ class Load:
 
     scanned: DataFrame
     n_rows: int
-    n_malformed_rows: int
-    n_unreadable_files: int
 
     def raw_rows(self) -> DataFrame:
         """Every row of every readable file, in the raw layout."""
@@ -53,21 +53,13 @@ class Load:
             F.count_if(F.col("fault").isNull()).alias("n_rows"),
         )
 
-    def check_files(self, strict: bool) -> None:
-        """Warn of unreadable files, or with ``strict`` raise `RejectedInput`."""
-        _complain(self.n_unreadable_files, "unreadable files", self.rejected_files(), strict)
-
-    def check_rows(self, strict: bool) -> None:
-        """Warn of malformed rows, or with ``strict`` raise `RejectedInput`."""
-        malformed = self.skipped_rows().where(F.col("fault").isin(*MALFORMED))
-        _complain(self.n_malformed_rows, "malformed rows", malformed, strict)
-
-
-def _complain(count: int, what: str, cases: DataFrame, strict: bool) -> None:
-    if count and strict:
-        raise RejectedInput(f"{count} {what}, such as {cases.first().asDict()}")
-    if count:
-        log.warning("skipped %d %s", count, what)
+    def save_skipped(self, folder: str) -> None:
+        """Keep `rejected_files` and `skipped_rows` as two tables, in place of their months."""
+        tables = {"rejected_files": self.rejected_files(), "skipped_rows": self.skipped_rows()}
+        for name, rows in tables.items():
+            rows = with_partition_month(rows)
+            table = Table(rows.sparkSession, f"{folder}/{name}", rows.schema, ["year_month"])
+            table.replace(rows)
 
 
 def load_reports(files: DataFrame, *, strict: bool = False, check_rows: bool = True) -> Load:
@@ -77,15 +69,22 @@ def load_reports(files: DataFrame, *, strict: bool = False, check_rows: bool = T
     ``strict`` they raise `RejectedInput` instead, before the job has written anything. A job
     that passes rows on as they are turns ``check_rows`` off.
     """
+    problems = {"unreadable files": is_rejection()}
+    if check_rows:
+        problems["malformed rows"] = is_data_row() & F.col("fault").isin(*MALFORMED)
+    case = F.format_string("%s/%s (%s)", "iso", "object_key", F.coalesce("message", "fault"))
+    tallies = {
+        what: F.struct(F.count_if(applies), F.min(F.when(applies, case)))
+        for what, applies in problems.items()
+    }
     rows = parse_rows(scan_reports(files, DATED_FILE)).withColumn("fault", fault())
-    scanned, counts = pin_and_measure(
-        rows.drop("delivery_day", "hour_beginning", "name"),
-        n_rows=F.count_if(is_data_row()),
-        n_malformed_rows=F.count_if(is_data_row() & F.col("fault").isin(*MALFORMED)),
-        n_unreadable_files=F.count_if(is_rejection()),
+    scanned, found = pin_and_measure(
+        rows.drop("delivery_day", "hour_beginning", "name"), n_rows=F.count("position"), **tallies
     )
-    load = Load(scanned, **counts)
-    load.check_files(strict)
-    if check_rows:
-        load.check_rows(strict)
-    return load
+    for what in problems:
+        count, example = found[what]
+        if count and strict:
+            raise RejectedInput(f"{count} {what}, for example {example}")
+        if count:
+            log.warning("skipped %d %s, for example %s", count, what, example)
+    return Load(scanned, found["n_rows"])

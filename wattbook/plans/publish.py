@@ -26,8 +26,7 @@ class Publication:
 
     def save(self, folder: str) -> None:
         """Keep the account as Parquet tables in a new ``folder``."""
-        self.load.rejected_files().write.parquet(f"{folder}/rejected_files")
-        self.load.skipped_rows().write.parquet(f"{folder}/skipped_rows")
+        self.load.save_skipped(folder)
         self.merge.targets.unsafe_nodes.write.parquet(f"{folder}/unsafe_nodes")
         self.merge.files().write.parquet(f"{folder}/written_files")
 

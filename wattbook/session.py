@@ -13,6 +13,8 @@ _SETTINGS = {
     # Prices compress to a few bytes per row, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # For the same reason, a file's size greatly understates what a broadcast of it would take.
+    "spark.sql.sources.fileCompressionFactor": "20",
     # Most aggregations here have a group per node and hour, which overflows the small first map.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

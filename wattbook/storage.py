@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_DRAFT_SUFFIX = ".wattbook-draft"
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
@@ -58,8 +59,9 @@ class Folder:
         return self._store.get_file_info(self._path(key)).type != fs.FileType.NotFound
 
     def children(self, key: str = "") -> list[fs.FileInfo]:
-        """The files and folders directly under ``key``; none if it does not exist."""
-        return self._store.get_file_info(fs.FileSelector(self._path(key), allow_not_found=True))
+        """The files and folders directly under ``key``, but for drafts that a killed task left."""
+        found = self._store.get_file_info(fs.FileSelector(self._path(key), allow_not_found=True))
+        return [child for child in found if not child.path.endswith(_DRAFT_SUFFIX)]
 
     def read(self, key: str) -> bytes | None:
         """A file's bytes, or None if there is no such file. Every other error is raised."""
@@ -81,7 +83,7 @@ class Folder:
         """Write a file that appears whole or not at all, replacing any earlier version."""
         target = self._path(key)
         parent = posixpath.dirname(target)
-        draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
+        draft = f"{parent}/.{uuid.uuid4().hex}{_DRAFT_SUFFIX}"
         self._store.create_dir(parent)
         try:
             with self._store.open_output_stream(draft, compression=None) as stream:
