@@ -12,7 +12,7 @@ from wattbook.session import build_session
 
 
 def start_session(checkpoint_dir):
-    """A session in a zone with clock changes, where any leak of that zone into a result shows."""
+    """A session that retries a failed task once, in a time zone that no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the optimising compiler's time.
@@ -20,7 +20,7 @@ def start_session(checkpoint_dir):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(checkpoint_dir))

@@ -1,9 +1,11 @@
 """Whole jobs, from folder to folder. The broken files here are made up for the tests."""
 
 import os
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from tests.helpers import assert_same_rows, file_versions, read_files, rows_of, write_files
@@ -53,6 +55,42 @@ def test_a_merge_keeps_both_prices_sorts_and_is_repeatable(spark, tmp_path, out)
     assert read_files(out) == first
 
 
+def test_a_task_lost_after_replacing_a_file_is_retried_without_harm(
+    spark, tmp_path, out, monkeypatch
+):
+    reports = write_files(tmp_path / "in", report(DAM, DAY, ("A", 2)))
+    write_files(out, {monthly_key("dam", "A"): gzipped(DAM_HEADER, "2022-11-06 00:00:00,1.0,0")})
+    death_notice = tmp_path / "died"
+
+    class FatalFolder(Folder):
+        @contextmanager
+        def create(self, key):
+            with super().create(key) as stream:
+                yield stream
+            if TaskContext.get().attemptNumber() == 0:
+                death_notice.touch()
+                os._exit(1)
+
+    monkeypatch.setattr("wattbook.sinks.objects.Folder", FatalFolder)
+    run = publish(spark, reports, out, [DAM])
+    assert death_notice.exists()
+    assert lines_of(out, monthly_key("dam", "A"))[1:] == [
+        "2022-11-06 00:00:00,1.0,0",
+        "2022-11-06 00:00:00,2.0,0",
+    ]
+    assert rows_of(run.merge.files()) == [(monthly_key("dam", "A"), True, 1)]
+
+
+def test_publishing_day_by_day_equals_publishing_all_days(spark, tmp_path, out):
+    files = report(DAM, DAY, ("A", 1)) | report(DAM, NEXT_DAY, ("A", 1), ("A", 2), delivered=DAY)
+    files |= report(AS, DAY, ("RRS", 3)) | report(AS, NEXT_DAY, ("REGUP", 4))
+    reports = write_files(tmp_path / "in", files)
+    publish(spark, reports, str(tmp_path / "at_once"), [DAM, AS])
+    for day in (NEXT_DAY, DAY):
+        publish(spark, reports, out, [DAM, AS], Days.of([day]))
+    assert read_files(out) == read_files(tmp_path / "at_once")
+
+
 def test_each_feed_has_its_own_file_layout(spark, tmp_path, out):
     files = report(AS, DAY, ("RRS", 3)) | report(RTM, DAY, ("A", 10))
     files |= report(RTM, NEXT_DAY, ("A", 10), ("A", 0), delivered=DAY)

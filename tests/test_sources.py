@@ -5,6 +5,7 @@ import os
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, write_files, zipped
 from tests.model import grouped
@@ -12,7 +13,7 @@ from wattbook.feeds import DAM
 from wattbook.operators.manifest import Days, PickRule, pick_files, with_feed
 from wattbook.sources.inferred import scan_with_inferred_schema
 from wattbook.sources.objects import list_objects, walk_objects
-from wattbook.sources.reports import is_data_row, list_reports, scan_reports
+from wattbook.sources.reports import LARGE_FILE_BYTES, is_data_row, list_reports, scan_reports
 from wattbook.sources.unpack import ROWS_PER_BLOCK
 
 HEADER = "DeliveryDate,HourEnding,SettlementPoint,SettlementPointPrice,DSTFlag"
@@ -74,13 +75,18 @@ def test_reading_a_report(scanned, name):
         assert [row.node for row in rows if row.position] == expected
 
 
-def test_a_large_file_is_read_whole_and_in_order(spark, tmp_path):
+def test_a_large_file_is_read_whole_and_shared_among_tasks(spark, tmp_path):
     count = 25 * ROWS_PER_BLOCK + 1
     text = HEADER + "".join(f"\n11/06/2022,01:00,A,{n},N" for n in range(1, count + 1))
-    rows = scan(spark, write_files(tmp_path, {f"{DAM.key_prefix}/a.zip": zipped({"a": text})}))
-    assert rows_of(rows.where(is_data_row()).select("position", "price")) == [
-        (n, n) for n in range(1, count + 1)
-    ]
+    assert len(text) > LARGE_FILE_BYTES
+    files = {f"{DAM.key_prefix}/a.zip": zipped({"a": text}), f"{DAM.key_prefix}/a.csv": text}
+    scanned = scan(spark, write_files(tmp_path, files)).where(is_data_row())
+    rows = rows_of(scanned.select("member", F.spark_partition_id(), "position", "price"))
+    for member in ("a", None):
+        assert sorted(row[2:] for row in rows if row[0] == member) == [
+            (n, n) for n in range(1, count + 1)
+        ]
+    assert len({task for member, task, *_ in rows if member is None}) > 1
 
 
 def test_listing_includes_empty_hidden_and_oddly_named_files(spark, tmp_path):

@@ -31,7 +31,7 @@ class Dataset:
             "size_bytes", F.length("content").cast("long")
         )
         cores = self.spark.sparkContext.defaultParallelism
-        if objects.rdd.getNumPartitions() < cores:
+        if objects.rdd.getNumPartitions() < 2 * cores:
             return objects.repartition(cores, "object_key")
         return objects
 

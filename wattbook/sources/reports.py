@@ -13,6 +13,7 @@ from wattbook.sources.unpack import PLAIN, ZIP, cells_under, explode_blocks, unp
 from wattbook.storage import Folder, qualify
 
 REPORT_FILE = ("iso", "object_key", "feed")
+LARGE_FILE_BYTES = 4 << 20
 
 
 def list_reports(
@@ -59,9 +60,15 @@ def report_packing() -> Column:
 def unpack_reports(files: DataFrame, keep: Sequence[str] = REPORT_FILE) -> DataFrame:
     """Report files as blocks of text cells; see `unpack_files`.
 
-    Each feed's rows come out together, so once stored, a reader of one feed can skip the others.
+    A file is split by one task, but the blocks of a large one are then dealt out, as typing and
+    checking its rows is most of the work. Those of other files are not shuffled, and each feed's
+    come out together, so that once stored, a reader of one feed can skip the others.
     """
-    return unpack_files(files, report_packing(), keep, order=["feed"] if "feed" in keep else [])
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    order = ["feed"] if "feed" in keep else []
+    ordinary = unpack_files(files.where(~is_large), report_packing(), keep, order)
+    large = unpack_files(files.where(is_large), report_packing(), keep)
+    return ordinary.unionByName(large.hint("rebalance"))
 
 
 def _header_of(column: str) -> Column:

@@ -17,8 +17,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def _split(document: bytes, width: int) -> pa.Table:
 
     def on_ragged(row: arrow_csv.InvalidRow) -> str:
         padded = row.text + "," * (width - row.actual_columns) + "\n"
-        skipped[row.number] = padded if row.text.strip() else ""
+        skipped[row.number - 1] = padded if row.text.strip() else ""
         return "skip" if row.actual_columns < width else "error"
 
     names = [str(index) for index in range(width)]
@@ -100,9 +100,9 @@ def _split(document: bytes, width: int) -> pa.Table:
     if not any(skipped.values()):
         return table
     short = _split("".join(skipped.values()).encode(), width)
-    numbers = [n for n in range(1, table.num_rows + len(skipped) + 1) if n not in skipped]
-    numbers += [n for n, line in skipped.items() if line]
-    return pa.concat_tables([table, short]).take(pc.sort_indices(pa.array(numbers)))
+    full_places = np.delete(np.arange(table.num_rows + len(skipped)), list(skipped))
+    places = np.append(full_places, [place for place, line in skipped.items() if line])
+    return pa.concat_tables([table, short]).take(places.argsort())
 
 
 def _csv_blocks(member: str | None, document: bytes) -> list[_Block]:
