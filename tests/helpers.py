@@ -15,8 +15,7 @@ def start_session(checkpoint_dir):
     """A session that retries a failed task once, in a time zone that no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the optimising compiler's time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
