@@ -82,7 +82,6 @@ SQL = {
     steps.output_key: steps_sql.OUTPUT_KEYS,
     steps.sort_table: transforms_sql.ANCILLARY_HOURS,
     steps.sort_within_series: steps_sql.ROW_POSITIONS,
-    steps.sink_merge_monthly: steps_sql.MERGED_FILE_ROWS,
 }
 
 

@@ -15,7 +15,7 @@ from wattbook.operators.rows import parse_rows
 from wattbook.queries.workspace import input_bucket, output_bucket
 from wattbook.scratch import scratch_folder
 from wattbook.sinks.keyed_csv import write_keyed_csv
-from wattbook.sinks.monthly_files import export_monthly_files, file_order, merge_monthly_files
+from wattbook.sinks.monthly_files import file_order
 from wattbook.sources import monthly_files, objects, reports, unpack
 from wattbook.sources.dataset import Dataset
 
@@ -187,11 +187,3 @@ def sink_keyed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cells = unpack.explode_blocks(blocks, {name: unpack.cells_under(F.lit(name)) for name in types})
     return cells.select("object_key", *(F.col(name).cast(kind) for name, kind in types.items()))
-
-
-def sink_merge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored prices as monthly files, with the loaded day-ahead prices then merged in."""
-    data, root = Dataset(spark, data_dir), scratch_folder(spark)
-    export_monthly_files(data.stored_prices(), root)
-    written = merge_monthly_files(series.dam_prices(data.readings(DAM)), root, exact=True)
-    return written.read_back().select("output_key", "position", *HOUR, "price")

@@ -93,17 +93,3 @@ SELECT * RENAME (hour_start AS date),
         ORDER BY hour_start, repeated_hour_flag, price NULLS LAST))::INT AS position
 FROM (SELECT DISTINCT * FROM stored_prices)
 """
-
-MERGED_FILE_ROWS = f"""
-WITH {NEW_PRICES},
-new_rows AS (SELECT * FROM new_prices WHERE curve = 'dam'),
-merged AS (
-    SELECT * FROM stored_prices SEMI JOIN new_rows USING (curve, iso, node, year_month)
-    UNION SELECT * FROM new_rows
-)
-SELECT {OUTPUT_KEY} AS output_key,
-    (row_number() OVER (PARTITION BY curve, iso, node, year_month
-        ORDER BY hour_start, repeated_hour_flag, price NULLS LAST))::INT AS position,
-    hour_start AS date, repeated_hour_flag, price
-FROM merged WHERE output_key IS NOT NULL
-"""
