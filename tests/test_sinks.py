@@ -20,7 +20,7 @@ from wattbook.sinks.gzip_csv import read_gzip_csv, write_gzip_csv
 from wattbook.sinks.keyed_csv import write_keyed_csv
 from wattbook.sinks.monthly_files import export_monthly_files
 from wattbook.sinks.price_table import PriceTable
-from wattbook.storage import Folder
+from wattbook.storage import Folder, to_uri
 
 HOUR = datetime(2022, 11, 6, 1)
 DAM_HEADER = "date,dam,repeated_hour_flag"
@@ -131,6 +131,22 @@ def test_no_key_leads_out_of_a_folder(tmp_path, key):
     assert not read_files(tmp_path)
 
 
+@pytest.mark.parametrize(
+    ("path", "default_store", "uri"),
+    [
+        ("/a/b/", "file:///", "file:///a/b"),
+        ("file:/a b", "file:///", "file:///a b"),
+        ("/a", "hdfs://names:8020", "hdfs://names:8020/a"),
+        ("hdfs:///a/", "hdfs://names:8020", "hdfs://names:8020/a"),
+        ("hdfs://other/a", "hdfs://names:8020", "hdfs://other/a"),
+        ("s3a://prices/", "hdfs://names:8020", "s3a://prices"),
+        ("file:///a", "hdfs://names:8020", "file:///a"),
+    ],
+)
+def test_paths_are_completed_as_spark_completes_them(path, default_store, uri):
+    assert to_uri(path, default_store) == uri
+
+
 def test_an_interrupted_file_write_leaves_the_old_file_and_no_draft(tmp_path):
     folder = Folder(write_files(tmp_path, {"a/file": "old"}))
     with pytest.raises(InterruptedError), folder.create("a/file") as stream:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattbook.feeds import FLAG, HOUR, NODE
@@ -48,15 +48,22 @@ def corrected_hourly_means(rtm_readings: DataFrame) -> DataFrame:
     return hours.withColumn("rtm", round_price(F.col("rtm")))
 
 
+def _without_resends(arrivals: DataFrame, in_order: WindowSpec) -> DataFrame:
+    is_resend = F.col("price").eqNullSafe(F.lag("price").over(in_order))
+    return arrivals.withColumn("is_resend", is_resend).where(~F.col("is_resend")).drop("is_resend")
+
+
 def price_versions(dam_readings: DataFrame) -> DataFrame:
     """Every version of each node-hour's price, with the period in which it was the one known.
 
     Of simultaneous prices the highest counts. Resending the current price opens no version.
+    Resends are first dropped per hour of arrival, so one task never sorts a flood of them.
     """
     arrivals = dam_readings.groupBy(*NODE, *HOUR, "received_at").agg(F.max("price").alias("price"))
     history = Window.partitionBy(*HOUR, *NODE).orderBy("received_at")
-    is_resend = F.col("price").eqNullSafe(F.lag("price").over(history))
-    changes = arrivals.withColumn("is_resend", is_resend).where(~F.col("is_resend"))
+    arrival_hour = (F.col("received_at").cast("date"), F.hour("received_at"))
+    stretch = Window.partitionBy(*HOUR, *NODE, *arrival_hour).orderBy("received_at")
+    changes = _without_resends(_without_resends(arrivals, stretch), history)
     return changes.select(
         *NODE,
         *HOUR,

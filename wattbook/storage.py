@@ -22,16 +22,22 @@ _DRAFT_SUFFIX = ".wattbook-draft"
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
-    """Give ``path`` the scheme that Spark would assume, so that Spark and Arrow agree on it."""
-    path = os.fspath(path)
-    if urlsplit(path).scheme:
-        return path.rstrip("/")
-    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
-    if default.startswith("file:"):
+    """Complete ``path`` to the URI that Spark would assume, so that Spark and Arrow agree on it."""
+    default_store = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    return to_uri(os.fspath(path), default_store)
+
+
+def to_uri(path: str, default_store: str) -> str:
+    """Take the scheme and host that ``path`` leaves out from ``default_store``."""
+    given, default = urlsplit(path), urlsplit(default_store)
+    if default.scheme == "file" and not given.scheme:
         return f"file://{os.path.abspath(path)}"
-    if not path.startswith("/"):
+    if given.netloc or given.scheme not in ("", default.scheme):
+        return path.rstrip("/")
+    within = path.removeprefix(f"{default.scheme}:").removeprefix("//")
+    if not within.startswith("/"):
         raise ValueError(f"{path!r} must be an absolute path or a URI")
-    return default.rstrip("/") + path.rstrip("/")
+    return f"{default.scheme}://{default.netloc}{within.rstrip('/')}"
 
 
 class Folder:
