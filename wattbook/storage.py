@@ -77,6 +77,10 @@ class Folder:
         except FileNotFoundError:
             return None
 
+    def open(self, key: str) -> pa.NativeFile:
+        """A file opened for reading at any position."""
+        return self._store.open_input_file(self._path(key))
+
     def make_folder(self, key: str) -> None:
         self._store.create_dir(self._path(key))
 
