@@ -1,8 +1,9 @@
-"""Partitioning for stages whose input says little about their work."""
+"""Partitioning for the stages that adaptive execution would share out badly."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattbook.session import is_local
 
@@ -18,3 +19,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     if not is_local(spark.sparkContext.master):
         tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *key)
+
+
+def for_skewed_join(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined back to its own rows, of which one key may hold many.
+
+    Spark would run the join in the aggregate's own partitions, where adaptive execution cannot
+    split a hot key. A generator hides that partitioning, at the cost of shuffling the summary.
+    """
+    return summary.select(F.inline(F.array(F.struct("*"))))
