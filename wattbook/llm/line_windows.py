@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.llm.expressions import indices, let, lines_of, spare_name
+from wattbook.operators.partitioning import for_skewed_join
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
@@ -51,7 +52,7 @@ def _repeated_spans(docs: DataFrame, width: int) -> DataFrame:
         .where(F.col("occurrences") > 1)
     )
     return (
-        windows.join(firsts, ["head", "body"])
+        windows.join(for_skewed_join(firsts), ["head", "body"])
         .where(place != F.col("first"))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))

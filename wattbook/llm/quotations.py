@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattbook.llm.expressions import indices, let, spare_name, whole_text
 from wattbook.llm.tables import with_offset
+from wattbook.operators.partitioning import for_skewed_join
 from wattbook.scratch import pin, pin_and_measure
 
 _MARKERS = r"^[ \t>]*"
@@ -85,7 +86,7 @@ def _parents(passages: DataFrame, min_chars: int) -> DataFrame:
     identifies = (F.col("chars") >= min_chars) | (F.col("original") == F.col("latest"))
     return (
         passages.where(F.col("level") > 0)
-        .join(originals, "hash")
+        .join(for_skewed_join(originals), "hash")
         .where(identifies & (F.col("original") < F.col("message")))
         .groupBy(F.col("message.message_id").alias("id"), "level", "original")
         .agg(F.sum("chars").alias("chars"))
