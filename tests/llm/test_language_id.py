@@ -56,7 +56,7 @@ def test_the_end_of_a_very_long_text_counts(spark):
 
 
 def test_ties_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(None, "same words", "b"), (None, "same words", "a"), (3, "other", None), (4, None, "c")]
+    rows = [(None, "same words", "b"), (None, "same words", "a"), (3, "zzz", None), (4, None, "c")]
     names = ["prediction", "a.b", "score"]
     docs = frame(spark, rows).withColumns(dict.fromkeys(names, F.lit("mine")))
     assert_same_rows(

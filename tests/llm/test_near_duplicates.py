@@ -48,8 +48,8 @@ def test_signatures_within_the_radius_always_share_a_key(chunks, chunk_size, err
 @pytest.mark.parametrize("bits", [1, 4, 16])
 def test_symbols_agree_as_often_as_the_miss_rate_assumes(bits):
     layout = SignatureLayout(16, 6, bits=bits)
-    texts = [numbers(start + shift, start + shift + 94) for start in range(0, 10**5, 200)
-             for shift in (0, 10)]
+    starts = (pair + shift for pair in range(0, 10**5, 200) for shift in (0, 10))
+    texts = [numbers(start, start + 94) for start in starts]
     signatures = layout.sign(shingle_sets(pa.array(texts), 5))
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     differs = 0.2 * (1 - 2**-bits)

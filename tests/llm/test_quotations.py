@@ -31,7 +31,7 @@ MESSAGES = {
         "rewrapped",
         "Thanks, that explains it.",
     ),
-    "trimmed": (5, "> in the north zone last night?\nWest too.\n> gone\nok", "ask", "West too.\nok"),
+    "trimmed": (5, "> in the north zone last night?\nWest.\n> gone\nok", "ask", "West.\nok"),
     "orphan": (6, f"> A reply that the dump has lost.\n> > {ANSWER}\nYes", "rewrapped", "Yes"),
     "footed": (7, f"> The meter data is late again.\n> {FOOTER}\nSorry.", "other", "Sorry."),
     "vague": (8, "> ok\nWhich one?", None, "Which one?"),

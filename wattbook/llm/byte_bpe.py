@@ -47,12 +47,15 @@ class Chunking:
             raise ValueError("chunks need a positive size and no negative overlap")
 
 
+def _encoding(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def _newer_characters() -> frozenset[str]:
     """Letters and digits of a later Unicode version than the one that ``tiktoken`` splits by."""
     points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
     everything, pattern = points.tobytes().decode("utf-32-le"), r"[\p{L}\p{N}]"
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    sieve = _encoding(pattern, {bytes([byte]): byte for byte in range(256)})
     known = sieve.decode(sieve.encode_ordinary(everything))
     return frozenset(regex.findall(pattern, everything)).difference(known)
 
@@ -68,7 +71,7 @@ class PreTokeniser:
         """The text with a symbol in place of each character that is too new to be a letter."""
         if text.isascii() or self._newer.isdisjoint(text):
             return text
-        return "".join("�" if char in self._newer else char for char in text)
+        return "".join("\ufffd" if char in self._newer else char for char in text)
 
     def chunks(self, text: str) -> list[str]:
         size, overlap = self._chunking.size, self._chunking.overlap
@@ -154,8 +157,8 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            merger = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-            cache = PieceCache(lambda new: list(map(merger.encode_ordinary, new)), _CACHED_PIECES)
+            merge = _encoding("(?s).+", ranks).encode_ordinary
+            cache = PieceCache(lambda new: list(map(merge, new)), _CACHED_PIECES)
             for texts, scans in batches:
                 for rows in slices(texts, _SLICE_BYTES):
                     split = pa.array(map(pieces, texts[rows], scans[rows]), pa.list_(pa.string()))

@@ -101,7 +101,9 @@ def _count_ngrams(texts: DataFrame, settings: FilterSettings) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
-def _build_filters(members: DataFrame, languages: list[str], settings: FilterSettings) -> np.ndarray:
+def _build_filters(
+    members: DataFrame, languages: list[str], settings: FilterSettings
+) -> np.ndarray:
     """Set the bits of rows of ``lang`` and ``gram``. Only the filters' own words are collected."""
 
     @F.arrow_udf("array<long>")

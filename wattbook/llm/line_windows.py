@@ -61,10 +61,12 @@ def _repeated_spans(docs: DataFrame, width: int) -> DataFrame:
 
 def _merged(spans: Column) -> Column:
     """Sorted spans of one width, with those that overlap or touch made into one."""
-    opens = F.filter(spans, lambda span, i: (i == 0) | (span["start"] > F.get(spans, i - 1)["stop"]))
-    closes = F.filter(
-        spans, lambda span, i: (i == F.size(spans) - 1) | (span["stop"] < F.get(spans, i + 1)["start"])
-    )
+
+    def are_apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(earlier["stop"] < later["start"], F.lit(True))
+
+    opens = F.filter(spans, lambda span, i: are_apart(F.get(spans, i - 1), span))
+    closes = F.filter(spans, lambda span, i: are_apart(span, F.get(spans, i + 1)))
     return F.zip_with(
         opens, closes, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop"))
     )

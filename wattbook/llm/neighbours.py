@@ -70,11 +70,13 @@ def _encode(rows: pa.RecordBatch, rotation: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _exact_scores(queries: np.ndarray, vectors: np.ndarray, pairs: tuple[np.ndarray, ...]) -> np.ndarray:
+def _exact_scores(
+    queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """Each sum is taken in the same order, so equal vectors tie exactly."""
     step = max(1, _PRODUCTS_AT_ONCE // vectors.shape[1])
-    parts = (slice(start, start + step) for start in range(0, len(pairs[0]), step))
-    return np.concatenate([(queries[pairs[0][p]] * vectors[pairs[1][p]]).sum(axis=1) for p in parts])
+    parts = (slice(start, start + step) for start in range(0, len(rows), step))
+    return np.concatenate([(queries[rows[at]] * vectors[columns[at]]).sum(axis=1) for at in parts])
 
 
 def _search_block(
@@ -94,17 +96,17 @@ def _search_block(
 
         likeliest = np.argpartition(estimates, -k, axis=1)[:, -k:].ravel()
         likeliest = np.repeat(np.arange(len(some)), k), likeliest
-        to_beat = _exact_scores(wanted, vectors, likeliest).reshape(-1, k).min(axis=1) / lengths
+        to_beat = _exact_scores(wanted, vectors, *likeliest).reshape(-1, k).min(axis=1) / lengths
         may_beat = estimates + margin >= to_beat[:, None]
         may_beat[likeliest] = True
 
-        pairs = np.nonzero(may_beat)
-        scores = _exact_scores(wanted, vectors, pairs)
-        order = np.lexsort((ids[pairs[1]], -scores, pairs[0]))
-        order = order[~is_self[pairs][order]]
-        rows = pairs[0][order]
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        yield pa.table([query_ids[pairs[0][best]], ids[pairs[1][best]], scores[best]], _RESULT_SCHEMA)
+        rows, columns = np.nonzero(may_beat)
+        scores = _exact_scores(wanted, vectors, rows, columns)
+        order = np.lexsort((ids[columns], -scores, rows))
+        order = order[~is_self[rows, columns][order]]
+        ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        best = order[ranks < k]
+        yield pa.table([query_ids[rows[best]], ids[columns[best]], scores[best]], _RESULT_SCHEMA)
 
 
 def _block_of(n_blocks: int) -> Column:
@@ -173,8 +175,9 @@ class OneBitIndex:
         entries = entries.withColumn(tile[1], _block_of(n_index_blocks))
 
         def search(some: pa.Table, block: pa.Table) -> pa.Table:
-            found = _search_block(some, block, rotation, settings) if len(some) and len(block) else ()
-            return pa.concat_tables([_RESULT_SCHEMA.empty_table(), *found])
+            if not len(some) or not len(block):
+                return _RESULT_SCHEMA.empty_table()
+            return pa.concat_tables(_search_block(some, block, rotation, settings))
 
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (

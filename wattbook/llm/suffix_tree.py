@@ -30,6 +30,7 @@ from wattbook.scratch import pin, pin_and_measure
 # Words are lower-cased, so none can be mistaken for the token that ends a text.
 END = "END"
 _SLICE_BYTES = 4 << 20
+_SUMMARY = "doc_id long, n_tokens long, frequent_score double, lift double, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,9 @@ def _match(tokens: pa.ListArray, symbols: pa.Array, levels: list[_Level]) -> lis
     return matches
 
 
-def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+def _token_slices(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES):
             yield batch[rows], _tokens(batch["text"][rows])
@@ -237,10 +240,9 @@ class SuffixTreeModel:
             for rows, tokens in _token_slices(batches):
                 yield pa.record_batch({"doc_id": rows["doc_id"], **tree.summarise(tokens)})
 
-        schema = "doc_id long, n_tokens long, frequent_score double, lift double, rare array<string>"
         summaries = pin(
             docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-            .mapInArrow(summarise, schema)
+            .mapInArrow(summarise, _SUMMARY)
             .withColumn("row", F.monotonically_increasing_id())
         )
         known = (
@@ -252,15 +254,15 @@ class SuffixTreeModel:
                 F.sum(F.log10(F.col("count") + 1)).alias("rare_counts"),
             )
         )
-        n_rare, log_total = F.size("rare"), math.log10(self.n_tokens + self.n_distinct + 1)
-        base = F.col("frequent_score") + F.zeroifnull("rare_counts") - F.col("n_rare") * log_total
+        n_rare, log_total = F.col("n_rare"), math.log10(self.n_tokens + self.n_distinct + 1)
+        base = F.col("frequent_score") + F.zeroifnull("rare_counts") - n_rare * log_total
         return (
-            summaries.withColumn("n_rare", n_rare)
+            summaries.withColumn("n_rare", F.size("rare"))
             .join(known, "row", "left")
             .select(
                 "doc_id",
                 "n_tokens",
-                (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_rare_known")).alias("n_known"),
+                (F.col("n_tokens") - n_rare + F.zeroifnull("n_rare_known")).alias("n_known"),
                 base.alias("base_score"),
                 (base + F.col("lift")).alias("score"),
             )

@@ -71,7 +71,8 @@ class TokenEncoder:
         tokenizer.no_padding()
 
         def encode(texts: list[str]) -> list[list[int]]:
-            return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [text.ids for text in encoded]
 
         cache, end = PieceCache(encode, _CACHED_WORDS), np.array(self.end_id, id_type).tobytes()
 
@@ -161,7 +162,7 @@ class TokenStore:
 
         n_shards = math.ceil((n_bytes or 0) / layout.shard_text_bytes)
         n_shards = max(n_shards, self.spark.sparkContext.defaultParallelism)
-        ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
+        ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions(texts.columns)
         self._write_index(pin(self._write_shards(ordered, encoder, id_type, dictionary, layout)))
         manifest = {
             "id_type": id_type,
@@ -189,11 +190,11 @@ class TokenStore:
             compressor = zstandard.ZstdCompressor(
                 layout.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
             )
-            n_ids = n_bytes = 0
+            n_ids, n_bytes, width = 0, 0, np.dtype(id_type).itemsize
             with Folder(root).create(_shard_key(shard)) as file:
                 for batch in chain([first], batches):
                     frames = [
-                        (len(ids) // np.dtype(id_type).itemsize, file.write(compressor.compress(ids)))
+                        (len(ids) // width, file.write(compressor.compress(ids)))
                         for ids in serialise(batch["text"])
                     ]
                     lengths, sizes = np.array(frames, np.int64).T
@@ -240,15 +241,19 @@ class TokenStore:
             raise ValueError(f"{root} was written with another dictionary")
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            expand = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
             store = Folder(root)
+            decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+
+            def ids_in(frame: bytes) -> bytes:
+                stored = np.frombuffer(decompressor.decompress(frame), manifest["id_type"])
+                return stored.astype("<u4").tobytes()
+
             for run in chain.from_iterable(map(_adjacent_frames, batches)):
                 edges = offsets_of(run["n_bytes"].to_numpy())
                 with store.open(_shard_key(run["shard"][0].as_py())) as file:
                     frames = file.read_at(edges[-1], run["offset"][0].as_py())
-                stored = (expand(frames[start:stop]) for start, stop in pairwise(edges))
-                ids = [np.frombuffer(x, manifest["id_type"]).astype("<u4").tobytes() for x in stored]
-                yield run.select(["doc_id", "start"]).append_column("ids", pa.array(ids, pa.binary()))
+                ids = pa.array([ids_in(frames[start:stop]) for start, stop in pairwise(edges)])
+                yield run.select(["doc_id", "start"]).append_column("ids", ids)
 
         entries = self.index() if entries is None else entries
         stretches = entries.withColumn("stretch", F.floor(F.col("offset") / _READ_BYTES))
