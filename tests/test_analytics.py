@@ -1,9 +1,11 @@
 """Sketches, graph and model results against brute force and held-out accuracy."""
 
+import math
 import random
 import statistics
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.model import grouped
+from wattbook.analytics.battery import arbitrage_values
 from wattbook.analytics.forecast import forecast_rtm, spike_probabilities
 from wattbook.analytics.outliers import clip_outliers
 from wattbook.analytics.shapes import shape_clusters
@@ -20,7 +23,7 @@ from wattbook.feeds import PRICE_SCHEMA
 from wattbook.operators.components import connected_components
 from wattbook.queries import analytics
 from wattbook.queries.analytics_sql import PRICE_ZONES
-from wattbook.queries.common_sql import HIGHEST_HOURS, READINGS
+from wattbook.queries.common_sql import HIGHEST_HOURS, MEAN_HOURS, READINGS, REAL_HOURS
 from wattbook.sources.dataset import Dataset
 
 CUTOFF = analytics.FIRST_HELD_OUT_DAY
@@ -71,13 +74,13 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 def clipped(prices):
     remaining, passes = prices, 0
     while passes < 10 and len(set(remaining)) > 1:
-        mean, reach = statistics.fmean(remaining), 3.5 * statistics.pstdev(remaining)
+        mean, reach = statistics.mean(remaining), 3.5 * statistics.pstdev(remaining)
         kept = [price for price in remaining if abs(price - mean) <= reach]
         if kept == remaining:
             break
         remaining, passes = kept, passes + 1
     counts = (len(prices), len(prices) - len(remaining), passes)
-    return (*counts, statistics.fmean(remaining), min(remaining), max(remaining))
+    return (*counts, statistics.mean(remaining), min(remaining), max(remaining))
 
 
 def test_clipping_equals_brute_force(spark, data_dir):
@@ -85,20 +88,24 @@ def test_clipping_equals_brute_force(spark, data_dir):
     assert_same_rows(analytics.clip_price_outliers(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_array", [0, 3, 1_000])
-def test_groups_too_large_for_an_array_are_clipped_alike(spark, max_array):
+def test_clipping_endless_flat_and_absurd_groups(spark):
     groups = {
         "ENDLESS": [1.0, 2.0] * 40 + [10.0**power for power in range(1, 14)],
         "FLAT": [0.1] * 3,
         "FLAT_AFTERWARDS": [0.7] * 30 + [500.0],
         "BOTH_ENDS": [float(n % 9) for n in range(200)] + [-900.0, 40.0, 900.0],
+        "ONE_ABSURD": [float(n % 9) for n in range(200)] + [1e200, 90.0],
+        "LARGEST": [1e308, 1e308],
+        "BOTH_LARGEST": [-1e308, 1e308],
+        "NEARLY_EQUAL": [1e9] * 50 + [1e9 + 0.001],
+        "ZERO": [0.0, -0.0],
     }
     rows = [("x", node, date(2022, 11, 1), price) for node in groups for price in groups[node]]
     readings = spark.createDataFrame(
         rows, "iso string, node string, delivery_day date, price double"
     )
     assert_same_rows(
-        clip_outliers(readings, max_array),
+        clip_outliers(readings),
         [("x", node, "202211", *clipped(prices)) for node, prices in groups.items()],
     )
 
@@ -138,7 +145,58 @@ def test_pruning_loses_no_link_among_gappy_borderline_and_identical_nodes(spark,
     series |= {name: [7.0] * 23 for name in ("SHORT1", "SHORT2")}
     prices = hourly(spark, series)
     prices.toPandas().to_parquet(tmp_path / "stored_prices.parquet")
-    assert_same_table(price_zones(prices), run_sql(tmp_path, PRICE_ZONES))
+    assert_same_table(price_zones(prices, block_nodes=16), run_sql(tmp_path, PRICE_ZONES))
+
+
+def test_links_are_counted_exactly_in_a_zone_of_2000_unequal_nodes(spark):
+    number = F.col("id") % 2_000
+    prices = spark.range(2_000 * 24).select(
+        F.lit("dam").alias("curve"),
+        F.lit("east1").alias("iso"),
+        F.format_string("N%04d", number).alias("node"),
+        F.expr("make_timestamp_ntz(2022, 10, 1, id div 2000, 0, 0)").alias("hour_start"),
+        F.lit(0).alias("repeated_hour_flag"),
+        (number / 2_000).alias("price"),
+    )
+    expected = [
+        ("east1", f"N{n:04}", min(n, 1_000) + min(1_999 - n, 1_000), "N0000", 2_000)
+        for n in range(2_000)
+    ]
+    assert_same_rows(price_zones(prices), expected)
+
+
+def test_a_battery_earns_what_the_best_of_all_schedules_does(spark):
+    def best(prices):
+        return max(
+            sum(price * (-1, 0, 0.85)[1 - move] for price, move in zip(prices, moves))
+            for moves in product((-1, 0, 1), repeat=len(prices))
+            if sum(moves) == 0 and all(0 <= charge <= 4 for charge in accumulate(moves))
+        )
+
+    rng = random.Random(4)
+    series = {f"N{n}": [round(rng.uniform(-40, 90), 2) for _ in range(9)] for n in range(5)}
+    series |= {"FULL": [1.0] * 5 + [50.0] * 5, "NEGATIVE": [-10.0] * 4, "SINGLE": [-5.0]}
+    assert_same_rows(
+        arbitrage_values(hourly(spark, series)).select("node", "n_hours", "profit"),
+        [(node, len(prices), float(best(prices))) for node, prices in series.items()],
+    )
+
+
+def test_battery_values_of_whole_months(spark, data_dir):
+    sql = f"""WITH {MEAN_HOURS}, {REAL_HOURS}
+        SELECT curve, iso, node, strftime(hour_start, '%Y%m'), list(price ORDER BY hour_no)
+        FROM real_hours WHERE curve IN ('dam', 'rtm') GROUP BY ALL"""
+    expected = []
+    for *month, prices in (row.values() for row in run_sql(data_dir, sql).to_pylist()):
+        best = {0: 0}
+        for micros in (round(price * 10**6) for price in prices):
+            cash = {0: 0, 1: -100 * micros, -1: 85 * micros}
+            best = {
+                charge: max(best.get(charge - move, -math.inf) + cash[move] for move in cash)
+                for charge in range(5)
+            }
+        expected.append((*month, len(prices), (best[0] + 50) // 100 / 10**6))
+    assert_same_rows(analytics.battery_arbitrage_value(spark, data_dir), expected)
 
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, sample_dir):

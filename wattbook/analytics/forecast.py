@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattbook.feeds import ANCILLARY_CURVES, NODE, SPIKE_PRICE, STORED_HOUR
 from wattbook.functions.clock import midnight
+from wattbook.operators.partitioning import for_skewed_join
 from wattbook.operators.series import energy_hours, of_curves, priced
 from wattbook.scratch import pin, pin_and_measure
 
@@ -34,6 +35,22 @@ def _is_history(cutoff: date) -> Column:
     return F.col("hour_start") < midnight(F.lit(cutoff))
 
 
+def _premiums(evidence: DataFrame) -> DataFrame:
+    """The ``premium`` per node and time of day, from the broadest estimate to the narrowest."""
+
+    def pooled(*level: str) -> DataFrame:
+        return evidence.groupBy(*level).agg(*(F.sum(x).alias(x) for x in ("weight", "total")))
+
+    def shrunk(rows: DataFrame, *level: str) -> DataFrame:
+        total = F.col("total") + _PRIOR_WEIGHT * F.col("premium")
+        return rows.select(*level, (total / (F.col("weight") + _PRIOR_WEIGHT)).alias("premium"))
+
+    # One row for each of the 24 times of day.
+    overall = F.broadcast(shrunk(pooled("hour").withColumn("premium", F.lit(0.0)), "hour"))
+    markets = shrunk(pooled("iso", "hour").join(overall, "hour"), "iso", "hour")
+    return shrunk(evidence.join(for_skewed_join(markets), ["iso", "hour"]), *NODE, "hour")
+
+
 def forecast_rtm(prices: DataFrame, cutoff: date) -> DataFrame:
     """Predict each real-time price as its day-ahead price plus the usual premium at that hour.
 
@@ -43,27 +60,19 @@ def forecast_rtm(prices: DataFrame, cutoff: date) -> DataFrame:
     """
     hours = energy_hours(prices).dropna(subset="dam").withColumn("hour", F.hour("hour_start"))
     scale = _clamp(F.abs("dam"), *_SCALE_RANGE)
-    median = _clamp(F.median((F.col("rtm") - F.col("dam")) / scale), -1.0, 1.0)
+    observed = F.when(_is_history(cutoff), (F.col("rtm") - F.col("dam")) / scale)
+    weight = F.count(observed)
     evidence = pin(
-        hours.where(_is_history(cutoff))
-        .dropna(subset="rtm")
-        .groupBy(*NODE, "hour")
-        .agg(F.count("*").alias("weight"), (median * F.count("*")).alias("total"))
-    )
-
-    future = hours.where(~_is_history(cutoff)).withColumn("premium", F.lit(0.0))
-    shrunk = (F.col("total") + _PRIOR_WEIGHT * F.col("premium")) / (F.col("weight") + _PRIOR_WEIGHT)
-    for level in (["hour"], ["iso", "hour"], [*NODE, "hour"]):
-        pooled = evidence.groupBy(*level).agg(
-            F.sum("weight").alias("weight"), F.sum("total").alias("total")
-        )
-        future = (
-            future.join(pooled, level, "left")
-            .withColumn("premium", F.coalesce(shrunk, "premium"))
-            .drop("weight", "total")
+        hours.groupBy(*NODE, "hour").agg(
+            weight.alias("weight"), (_clamp(F.median(observed), -1.0, 1.0) * weight).alias("total")
         )
+    )
     predicted = F.round(F.col("dam") + F.col("premium") * scale, 6)
-    return future.select(*NODE, *STORED_HOUR, "dam", "rtm", predicted.alias("predicted"))
+    return (
+        hours.where(~_is_history(cutoff))
+        .join(_premiums(evidence), [*NODE, "hour"])
+        .select(*NODE, *STORED_HOUR, "dam", "rtm", predicted.alias("predicted"))
+    )
 
 
 def _spike_examples(prices: DataFrame, threshold: float) -> DataFrame:

@@ -1,102 +1,80 @@
 """Each node's ordinary price range, found by clipping outliers again and again.
 
-An ordinary node-month has some 3,000 prices and is clipped as one array. Groups are counted first,
-and any that is too large for that is clipped by repeated aggregation instead, to the same result.
+The readings are reduced once to their distinct prices with counts. What remains of a group is
+always a price range, so only the ranges go from pass to pass and no group is ever gathered.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.feeds import NODE
 from wattbook.functions.clock import month_of
 from wattbook.operators.columns import stack
+from wattbook.operators.partitioning import for_skewed_join
 from wattbook.scratch import pin, pin_and_measure
 
 DEVIATIONS = 3.5
 MAX_PASSES = 10
-MAX_PRICES_PER_ARRAY = 100_000
 
-_GROUP = [*NODE, "month"]
-_RESULT = {
-    "n_rows": "long",
-    "n_removed": "long",
-    "rounds": "int",
-    "mean_price": "double",
-    "min_price": "double",
-    "max_price": "double",
-}
+_GROUP = [*NODE, "calendar_month"]
 
 
-def _clip(prices: np.ndarray) -> tuple:
-    n_rows = len(prices)
-    for passes in range(MAX_PASSES + 1):
-        outlying = np.abs(prices - prices.mean()) > DEVIATIONS * prices.std()
-        if passes == MAX_PASSES or not outlying.any():
-            break
-        prices = prices[~outlying]
-    return n_rows, n_rows - len(prices), passes, prices.mean(), prices.min(), prices.max()
-
-
-def _clip_each(groups: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_clip, groups), columns=list(_RESULT))
-
+def _describe(prices: DataFrame) -> DataFrame:
+    """Per group: size, mean and extremes, and the range from ``low`` to ``high`` that may stay.
 
-def _clip_as_arrays(prices: DataFrame) -> DataFrame:
-    clip = F.pandas_udf(_clip_each, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
-    groups = prices.groupBy(*_GROUP).agg(F.collect_list("price").alias("prices"))
-    return groups.select(*_GROUP, clip("prices").alias("result")).select(*_GROUP, "result.*")
-
-
-def _clip_by_aggregation(prices: DataFrame, groups: DataFrame) -> DataFrame:
-    """What remains of a group is always a price range, so only the ranges go from pass to pass."""
-    lowest, highest = F.col("min_price"), F.col("max_price")
-    low = F.greatest(lowest, F.col("mean_price") - F.col("reach"))
-    high = F.least(highest, F.col("mean_price") + F.col("reach"))
-    has_outliers = (lowest < highest) & ((lowest < low) | (high < highest))
-
-    remaining = prices = pin(prices.join(groups, _GROUP).select("group_id", "price"))
-    finished = []
-    for passes in range(MAX_PASSES + 1):
-        stats = remaining.groupBy("group_id").agg(
-            F.count("*").alias("n_remaining"),
-            F.avg("price").alias("mean_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            (DEVIATIONS * F.stddev_pop("price")).alias("reach"),
+    The moments are those of the distances from the lowest price, in units of the largest
+    magnitude, so they neither overflow on absurd prices nor cancel out on nearly equal ones.
+    """
+    extremes = prices.groupBy(*_GROUP).agg(
+        F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    )
+    unit = F.coalesce(F.nullifzero(F.greatest(F.abs("min_price"), F.abs("max_price"))), F.lit(1.0))
+    lowest, count = F.col("min_price") / unit, F.col("count")
+    distance = F.col("price") / unit - lowest
+    moments = (
+        prices.join(for_skewed_join(extremes), _GROUP)
+        .groupBy(*extremes.columns)
+        .agg(
+            F.sum(count).alias("n_remaining"),
+            (F.sum(count * distance) / F.sum(count)).alias("first"),
+            (F.sum(count * distance * distance) / F.sum(count)).alias("second"),
         )
-        goes_on = has_outliers & F.lit(passes < MAX_PASSES)
-        stats, unfinished = pin_and_measure(stats, count=F.count_if(goes_on))
-        finished.append(stats.where(~goes_on).withColumn("rounds", F.lit(passes)))
-        if not unfinished["count"]:
-            break
-        ranges = stats.where(goes_on).select("group_id", low.alias("low"), high.alias("high"))
-        remaining = prices.join(ranges, "group_id").where("price BETWEEN low AND high")
-    return (
-        groups.join(stack(finished), "group_id")
-        .withColumn("n_removed", F.col("n_rows") - F.col("n_remaining"))
-        .select(*_GROUP, *_RESULT)
     )
+    mean = lowest + F.col("first")
+    reach = DEVIATIONS * F.sqrt(F.abs(F.col("second") - F.col("first") ** 2))
+    return moments.withColumns(
+        {"mean_price": mean * unit, "low": (mean - reach) * unit, "high": (mean + reach) * unit}
+    ).drop("first", "second")
 
 
-def clip_outliers(readings: DataFrame, max_array: int = MAX_PRICES_PER_ARRAY) -> DataFrame:
+def clip_outliers(readings: DataFrame) -> DataFrame:
     """Per node and month, drop prices beyond 3.5 deviations from the mean until none is left.
 
     At most ten passes are made; ``rounds`` counts those that dropped something. The mean and the
     extremes are those of the prices that remain.
     """
-    prices = readings.select(*NODE, F.trunc("delivery_day", "month").alias("month"), "price")
-    sizes = prices.groupBy(*_GROUP).agg(F.count("*").alias("n_rows"))
-    large = sizes.where(F.col("n_rows") > max_array)
-    large, found = pin_and_measure(
-        large.withColumn("group_id", F.monotonically_increasing_id()), count=F.count("*")
+    month = month_of(F.col("delivery_day")).alias("calendar_month")
+    remaining = prices = pin(readings.groupBy(*NODE, month, "price").count())
+    has_outliers = (F.col("min_price") < F.col("low")) | (F.col("high") < F.col("max_price"))
+    history = []
+    for passes in range(MAX_PASSES + 1):
+        groups, found = pin_and_measure(_describe(remaining), unfinished=F.count_if(has_outliers))
+        history.append(groups.withColumn("rounds", F.lit(passes)))
+        if not found["unfinished"]:
+            break
+        ranges = groups.where(has_outliers).select(*_GROUP, "low", "high")
+        remaining = prices.join(ranges, _GROUP).where("price BETWEEN low AND high")
+
+    in_the_end = ("mean_price", "min_price", "max_price")
+    return (
+        stack(history)
+        .groupBy(*_GROUP)
+        .agg(
+            F.max("n_remaining").alias("n_rows"),
+            (F.max("n_remaining") - F.min("n_remaining")).alias("n_removed"),
+            F.max("rounds").alias("rounds"),
+            *(F.max_by(name, "rounds").alias(name) for name in in_the_end),
+        )
     )
-    if found["count"]:
-        ordinary = prices.join(large, _GROUP, "left_anti")
-        clipped = _clip_as_arrays(ordinary).unionByName(_clip_by_aggregation(prices, large))
-    else:
-        clipped = _clip_as_arrays(prices)
-    return clipped.select(*NODE, month_of(F.col("month")).alias("calendar_month"), *_RESULT)

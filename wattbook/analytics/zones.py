@@ -1,129 +1,133 @@
 """Price zones: the nodes of a market that are chained together by nearly equal day-ahead prices.
 
-Two nodes are linked if they share enough hours and are close in most of them. The links are found
-exactly, but without comparing all pairs:
-
-1. Nodes with identical series are represented by one of them.
-2. A linked node can be far from its partner in only so many hours. It therefore looks for close
-   prices in somewhat more hours than that, choosing those in which its price is least common.
-3. Only the partners that it meets often enough there are compared in full.
+Two nodes are linked if they share enough hours and are close in most of them. Nodes with identical
+series are represented by one of them. A market's other nodes are dealt into blocks, and a task
+compares two blocks as matrices. It returns each node's number of links and a spanning forest, so
+no row is ever made for a pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.feeds import DAM, FLAG, NODE, STORED_HOUR
+from wattbook.feeds import DAM, FLAG, NODE
 from wattbook.operators.components import connected_components
+from wattbook.operators.partitioning import for_skewed_join, spread
 from wattbook.operators.series import highest_per_hour, of_curves
 from wattbook.scratch import pin
 
 MIN_SHARED_HOURS = 24
 MIN_CLOSE_PERCENT = 90
+BLOCK_NODES = 128
 
 # Differences below this round to at most 0.50 at six decimals.
 _CLOSE_BELOW = 0.5000005
-_PAIR = ("iso", "node", "other")
-
-
-def _is_close(price: Column, other: Column) -> Column:
-    return F.abs(price - other) < _CLOSE_BELOW
+_STRETCHES = 8
+_TILE = ("iso", "low", "high")
 
 
-def _band(price: Column) -> Column:
-    return F.floor(price / _CLOSE_BELOW)
+def _series(prices: DataFrame) -> DataFrame:
+    """Each node's numbered ``hours`` and their ``prices``. The calendar bounds these arrays."""
+    start = F.col("hour_start")
+    number = (F.unix_date(start.cast("date")) * 24 + F.hour(start)) * 2 + F.col(FLAG)
+    points = F.sort_array(F.collect_list(F.struct(number.alias("hour"), "price")))
+    return (
+        highest_per_hour(of_curves(prices, [DAM.name]))
+        .groupBy(*NODE)
+        .agg(points.alias("points"))
+        .select(*NODE, F.col("points.hour").alias("hours"), F.col("points.price").alias("prices"))
+    )
 
 
-def _describe_nodes(hourly: DataFrame) -> DataFrame:
+def _describe_nodes(series: DataFrame) -> DataFrame:
     """Each node's ``n_hours``, and the ``representative`` and number of its identical series."""
-    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), *STORED_HOUR, "price")) for seed in (1, 2))
-    nodes = hourly.groupBy(*NODE).agg(F.count("*").alias("n_hours"), F.array(*hashes).alias("hash"))
+    hashes = F.array(*(F.xxhash64(F.lit(seed), "hours", "prices") for seed in (1, 2)))
+    nodes = series.select(*NODE, F.size("hours").alias("n_hours"), hashes.alias("hash"))
     same_series = ["iso", "n_hours", "hash"]
     copies = nodes.groupBy(*same_series).agg(
         F.min("node").alias("representative"), F.count("*").alias("copies")
     )
-    return nodes.join(copies, same_series).drop("hash")
-
-
-def _candidates(points: DataFrame) -> DataFrame:
-    """Pairs that include every link. The node with fewer hours looks for the one with more."""
-    market_hours = points.groupBy("iso").agg(F.count_distinct(*STORED_HOUR).alias("market_hours"))
-    n_hours, price = F.col("n_hours"), F.col("price")
-    fewest_shared = F.greatest(F.lit(MIN_SHARED_HOURS), 2 * n_hours - F.col("market_hours"))
-    allowed_misses = n_hours - F.ceil(fewest_shared * MIN_CLOSE_PERCENT / 100)
-    n_probes = F.least(n_hours, allowed_misses + F.floor(allowed_misses / 2) + 1)
-
-    banded = points.withColumn("band", _band(price))
-    crowd = F.count("*").over(Window.partitionBy(*STORED_HOUR, "iso", "band"))
-    rarity = F.row_number().over(Window.partitionBy(*NODE).orderBy("crowd", *STORED_HOUR))
-    near_bands = F.sequence(_band(price - _CLOSE_BELOW), _band(price + _CLOSE_BELOW))
-    probes = (
-        banded.withColumn("crowd", crowd)
-        .withColumn("rarity", rarity)
-        .join(market_hours, "iso")
-        .where(F.col("rarity") <= n_probes)
-        .withColumn("needed", n_probes - allowed_misses)
-        .withColumn("band", F.explode(near_bands))
-    )
-    others = banded.withColumnsRenamed(
-        {"node": "other", "price": "other_price", "n_hours": "other_hours"}
-    )
-    is_fuller = (n_hours < F.col("other_hours")) | (
-        (n_hours == F.col("other_hours")) & (F.col("node") < F.col("other"))
-    )
+    return nodes.join(for_skewed_join(copies), same_series).drop("hash")
+
+
+def _price_matrix(tile: pa.Table) -> np.ndarray:
+    """A row per node and a column per hour that any of them has; NaN where a price is missing."""
+    hours, prices = (tile[name].combine_chunks() for name in ("hours", "prices"))
+    columns = hours.flatten().dictionary_encode()
+    matrix = np.full((len(tile), len(columns.dictionary)), np.nan)
+    matrix[hours.value_parent_indices(), columns.indices] = prices.flatten()
+    return matrix
+
+
+def _linked(matrix: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+    """Which of the ``others`` a row is linked to. One that can no longer qualify is given up."""
+    allowed_misses = np.count_nonzero(~np.isnan(matrix[row])) * (100 - MIN_CLOSE_PERCENT) // 100
+    close, far = np.zeros((2, len(others)), np.int64)
+    for stretch in np.array_split(matrix, _STRETCHES, axis=1):
+        gaps = np.abs(stretch[others] - stretch[row])
+        close += np.count_nonzero(gaps < _CLOSE_BELOW, axis=1)
+        far += np.count_nonzero(gaps >= _CLOSE_BELOW, axis=1)
+        possible = far <= allowed_misses
+        others, close, far = others[possible], close[possible], far[possible]
+    shared = close + far
+    return others[(shared >= MIN_SHARED_HOURS) & (100 * close >= MIN_CLOSE_PERCENT * shared)]
+
+
+def _compare_tile(tile: pa.Table) -> pa.Table:
+    """For each node with links in a tile: their number, and the smallest node that they reach."""
+    tile = tile.sort_by("node")
+    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+    matrix, is_diagonal = _price_matrix(tile), tile["low"][0] == tile["high"][0]
+    n_links, smallest = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for row in range(len(tile)):
+        linked = _linked(matrix, row, np.flatnonzero(is_diagonal | (blocks[:row] != blocks[row])))
+        n_links[row] += copies[linked].sum()
+        n_links[linked] += copies[row]
+        joined = smallest[np.append(linked, row)]
+        smallest[np.isin(smallest, joined)] = joined.min()
     return (
-        probes.join(others, [*STORED_HOUR, "iso", "band"])
-        .where(is_fuller & _is_close(price, F.col("other_price")))
-        .groupBy(*_PAIR, "needed")
-        .count()
-        .where(F.col("count") >= F.col("needed"))
-        .select(*_PAIR)
+        tile.select(list(NODE))
+        .append_column("n_links", pa.array(n_links))
+        .append_column("reaches", tile["node"].take(smallest))
+        .filter(n_links > 0)
     )
 
 
-def _links(points: DataFrame) -> DataFrame:
-    """The candidates that pass the full comparison, which moves a day of prices per row."""
-    hour_of_day = F.col("hour_of_day")
-    by_hour = (F.max(F.when(hour_of_day == hour, F.col("price"))) for hour in range(24))
-    days = (
-        points.withColumn("hour_of_day", F.hour("hour_start"))
-        .groupBy(*NODE, F.col("hour_start").cast("date").alias("day"), FLAG)
-        .agg(F.array(*by_hour).alias("prices"))
-    )
-    other_days = days.withColumnsRenamed({"node": "other", "prices": "other_prices"})
-    shared, close = F.col("shared"), F.col("close")
-    return (
-        _candidates(points)
-        .join(days, list(NODE))
-        .join(other_days, ["iso", "other", "day", FLAG])
-        .withColumn("verdicts", F.array_compact(F.zip_with("prices", "other_prices", _is_close)))
-        .groupBy(*_PAIR)
-        .agg(
-            F.sum(F.size("verdicts")).alias("shared"),
-            F.sum(F.size(F.array_remove("verdicts", False))).alias("close"),
-        )
-        .where((shared >= MIN_SHARED_HOURS) & (100 * close >= MIN_CLOSE_PERCENT * shared))
-        .select(*_PAIR)
+def _compare(nodes: DataFrame, series: DataFrame, block_nodes: int) -> DataFrame:
+    """Run `_compare_tile` on every two blocks of a market, and on each block alone."""
+    n_blocks = F.col("n_blocks")
+    markets = nodes.groupBy("iso").agg(F.ceil(F.count("*") / block_nodes).alias("n_blocks"))
+    tiles = (
+        nodes.join(for_skewed_join(markets), "iso")
+        .join(series, list(NODE))
+        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*_TILE, "block", "node", "copies", "hours", "prices")
     )
+    schema = "iso string, node string, n_links long, reaches string"
+    return spread(tiles, *_TILE).groupBy(*_TILE).applyInArrow(_compare_tile, schema)
+
 
+def price_zones(prices: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """Each node's number of links, its ``zone``, named after its smallest node, and its size.
 
-def price_zones(prices: DataFrame) -> DataFrame:
-    """Each node's number of links, its ``zone``, named after its smallest node, and its size."""
-    hourly = pin(highest_per_hour(of_curves(prices, [DAM.name])).drop("curve"))
-    nodes = pin(_describe_nodes(hourly))
+    A task holds the series of about twice ``block_nodes`` nodes; no result depends on that.
+    """
+    series = pin(_series(prices))
+    nodes = pin(_describe_nodes(series))
     can_link = F.col("n_hours") >= MIN_SHARED_HOURS
     compared = nodes.where(can_link & (F.col("node") == F.col("representative")))
-    links = pin(_links(hourly.join(compared.select(*NODE, "n_hours"), list(NODE))))
+    found = pin(_compare(compared, series, block_nodes))
 
-    both_ways = links.union(links.select("iso", "other", "node"))
-    outer_links = (
-        both_ways.join(compared, list(NODE))
-        .groupBy("iso", F.col("other").alias("representative"))
-        .agg(F.sum("copies").alias("outer_links"))
+    outer_links = found.groupBy("iso", F.col("node").alias("representative")).agg(
+        F.sum("n_links").alias("outer_links")
     )
-    components = connected_components(links, ["iso"], ("node", "other"))
-    n_links = F.coalesce("outer_links", F.lit(0)) + F.col("copies") - 1
+    components = connected_components(found, ["iso"], ("node", "reaches"))
+    n_links = F.zeroifnull("outer_links") + F.col("copies") - 1
     zone = F.coalesce("component", "representative")
     members = pin(
         nodes.join(outer_links, ["iso", "representative"], "left")
@@ -139,4 +143,5 @@ def price_zones(prices: DataFrame) -> DataFrame:
         )
     )
     sizes = members.groupBy("iso", "zone").agg(F.count("*").alias("zone_size"))
-    return members.join(sizes, ["iso", "zone"]).select(*members.columns, "zone_size")
+    sized = members.join(for_skewed_join(sizes), ["iso", "zone"])
+    return sized.select(*members.columns, "zone_size")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattbook.analytics import (
+    battery,
     forecast,
     hedging,
     outliers,
@@ -77,6 +78,11 @@ def rtm_on_dam_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return hedging.hedge_ratios(Dataset(spark, data_dir).stored_prices())
 
 
+def battery_arbitrage_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most that a four-hour battery could have earned at each node in each month."""
+    return battery.arbitrage_values(Dataset(spark, data_dir).stored_prices())
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the real-time interval prices per node and month."""
     return sketches.price_quantiles(Dataset(spark, data_dir).readings(RTM))
