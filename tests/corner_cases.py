@@ -130,6 +130,18 @@ def _report_file(rng, feed, day):
     return rng.choice(sound * 12 + barren)
 
 
+def _with_extras():
+    """Undated reports with added columns: numeric, textual, patchy, and in one member only."""
+    for feed, hours in ((DAM, ("1:00", "1:00", "2:00", "x")), (RTM, ("1,1", "1,2", "2,1", "x,1"))):
+        cells = zip(hours, ("10", "", "30", "5"), ("1.5, a ,7", "2,b,1e1", "NA,c,9", "4,d,1e999"))
+        rows = "".join(f"11/06/2022,{hour},A,{price},N,{extras}\n" for hour, price, extras in cells)
+        header = ",".join(feed.headers)
+        whole, moved = (f"{header},{more}\n{rows}" for more in ("price,Name,feed", "feed,x,price"))
+        yield f"{feed.key_prefix}/extras.csv", whole.encode()
+        yield f"{feed.key_prefix}/moved.zip", zipped({"a": whole, "b": moved})
+        yield f"{feed.key_prefix}/unfilled.zip", zipped({"a": whole, "b": "Load"})
+
+
 def _report_files(rng):
     files = []
     for iso in MARKETS:
@@ -147,7 +159,9 @@ def _report_files(rng):
                         days=rng.choice((0, 0, 1, 200))
                     )
                     files.append((iso, f"{feed.key_prefix}/{stem}{suffix}", arrival, content))
-        files.append((iso, f"{DAM.key_prefix}/2022/", datetime(2022, 1, 1), b""))
+        for key in (f"{DAM.key_prefix}/2022/", DAM.key_prefix, "notes//a.txt"):
+            files.append((iso, key, datetime(2022, 1, 1), b""))
+        files += [(iso, key, datetime(2022, 1, 1), content) for key, content in _with_extras()]
         files.append(
             (iso, "00019004/load_20221105_x.csv", datetime(2022, 11, 5), b"Hour,Load\n1,5\n")
         )

@@ -71,10 +71,11 @@ def _cell(text, kind):
 
 
 def _reading(row):
+    """What a valid row says, priced or not."""
     day = re.fullmatch(r"(\d\d?)/(\d\d?)/(\d{4})", row.delivery_date or "", re.ASCII)
     ending = str(row.hour_ending or row.delivery_hour).split(":")[0]
     name = row.node or row.ancillary_type
-    if not (day and name and re.fullmatch(r"\d\d?", ending)) or row.price is None:
+    if not (day and name and re.fullmatch(r"\d\d?", ending)):
         return None
     try:
         start = datetime(int(day[3]), int(day[1]), int(day[2]), int(ending) - 1)
@@ -137,7 +138,7 @@ class Report:
 
     @cached_property
     def readings(self):
-        return [reading for _, row in self.rows if (reading := _reading(row))]
+        return [found for _, row in self.rows if (found := _reading(row)) and row.price is not None]
 
 
 def all_objects(data_dir):
@@ -185,6 +186,38 @@ def prices(reports, lag=1):
     return rows
 
 
+def plain(report):
+    """What a report gives by itself: curve, node, hour, price, and an extra's name and values."""
+    if report.feed == "as":
+        priced = (row for row in _service_prices(report) if row[-1] is not None)
+        return [(curve, None, *hour, price, None, None, None) for curve, hour, price in priced]
+    lines = [line for _, member in report.csvs.values() for line in member]
+    names = {name for header, _ in report.csvs.values() for name in header}
+    kinds = {}
+    for name in names - set(filter(None, HEADERS[report.feed].split(","))):
+        cells = filter(None, (_cell(line.get(name), str) for line in lines))
+        kinds[name] = float if all(_cell(cell, float) is not None for cell in cells) else str
+    if report.feed == "rtm":
+        kinds = {name: kind for name, kind in kinds.items() if kind is float}
+    results = [
+        ((valid.name, *valid.hour), [row.price, *(_cell(line.get(x), kinds[x]) for x in kinds)])
+        for line, (_, row) in zip(lines, report.rows)
+        if (valid := _reading(row))
+    ]
+    if report.feed == "rtm":
+        columns = {
+            hour: [[cell for cell in column if cell is not None] for column in zip(*rows)]
+            for hour, rows in grouped(results).items()
+        }
+        results = [(hour, list(map(mean, cells))) for hour, cells in columns.items() if all(cells)]
+    return [
+        (report.feed, *hour, price, name, *((value, None) if kind is float else (None, value)))
+        for hour, (price, *values) in results
+        if None not in (price, *values)
+        for (name, kind), value in list(zip(kinds.items(), values)) or [((None, None), None)]
+    ]
+
+
 def key_of(curve, iso, node, month):
     return f"actuals/{curve}/{iso}/{node}/{month[:4]}/{node}_{curve}_{month}.csv.gz"
 

@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from tests import model
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, run_sql
 from wattbook.queries import files, publishing, steps, streams, transforms
+from wattbook.queries.common_sql import READINGS
 
 
 @pytest.fixture(scope="session")
@@ -130,12 +131,53 @@ def test_stream_report_ingest(spark, data_dir, reports):
     assert_same_rows(streams.stream_report_ingest(spark, data_dir), expected)
 
 
-def test_incremental_ingest_opens_each_days_first_file_in_its_first_run(spark, data_dir, reports):
-    opened = streams.incremental_ingest(spark, data_dir)
-    assert_same_rows(
-        opened.select("iso", "object_key", "unreadable", "n_rows", "batch_id"),
-        [(r.iso, r.object_key, bool(r.reason), len(r.readings), 0) for r in model.picked(reports)],
-    )
+@pytest.mark.parametrize("query", [streams.stream_merge_published, streams.incremental_ingest])
+def test_ingesting_into_published_history(spark, data_dir, reports, published, query):
+    after = published | model.merged(published, model.file_rows(model.picked(reports)))
+    old = {(key, *model.rounded(row)) for key, rows in published.items() for row in rows}
+    rows = {(key, *model.rounded(row)) for key, rows in after.items() for row in rows}
+    assert_same_rows(query(spark, data_dir), [(*row, row in old) for row in rows])
+
+
+def test_publish_from_stored_days(spark, data_dir, reports, published):
+    after = model.merged(published, model.file_rows(model.picked(reports)))
+    assert_same_rows(publishing.publish_from_stored_days(spark, data_dir), model.numbered(after))
+
+
+def test_transform_plain_reports(spark, data_dir, reports):
+    expected = [
+        (report.iso, report.object_key, *row) for report in reports for row in model.plain(report)
+    ]
+    assert_same_rows(files.transform_plain_reports(spark, data_dir), expected)
+
+
+def test_monthly_file_lineage(spark, data_dir, reports):
+    written = {row["object_key"]: row["modified_at"] for row in model.output_objects(data_dir)}
+    supplies = [
+        (key, report, {row[:2] for row in rows})
+        for report in model.picked(reports)
+        for key, rows in model.file_rows([report]).items()
+    ]
+    suppliers = Counter((key, hour) for key, _, hours in supplies for hour in hours)
+    expected = [
+        (
+            *(key, report.iso, report.object_key, report.day(), len(hours)),
+            sum(suppliers[key, hour] > 1 for hour in hours),
+            report.modified_at > written[key] if key in written else None,
+        )
+        for key, report, hours in supplies
+    ]
+    assert_same_rows(files.monthly_file_lineage(spark, data_dir), expected)
+
+
+def test_all_services_get_the_means_of_their_complete_hours(spark, data_dir):
+    means = rows_of(steps.complete_hours(spark, data_dir))
+    codes = ["NSPIN", "REGDN", "REGUP", "RRS"]
+    priced = run_sql(data_dir, f"WITH {READINGS} SELECT name FROM readings WHERE feed = 'as'")
+    codes += sorted(set(priced["name"].to_pylist()) - set(codes))
+    hours = model.grouped(((iso, day, *at), (code, mean)) for iso, day, code, *at, mean in means)
+    expected = [(*hour, *map(dict(cells).get, codes)) for hour, cells in hours.items()]
+    assert_same_rows(transforms.as_transform_all_services(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(

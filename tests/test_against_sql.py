@@ -70,7 +70,7 @@ SQL = {
     steps.first_file_per_day: steps_sql.FIRST_FILES,
     steps.union_by_name: steps_sql.STACKED_FEEDS,
     steps.derive_columns: steps_sql.DERIVED_COLUMNS,
-    steps.drop_null_rows: steps_sql.ALL_READINGS,
+    steps.drop_null_rows: steps_sql.ROWS_WITHOUT_NULLS,
     steps.hourly_mean: steps_sql.HOURLY_MEANS,
     steps.complete_hours: steps_sql.COMPLETE_SERVICE_MEANS,
     steps.pivot_services: steps_sql.PIVOTED_SERVICES,

@@ -46,7 +46,9 @@ def test_commands_on_the_monthly_files(run, tmp_path, line, expected):
 def test_commands_on_the_tables(spark, run, tmp_path):
     run("daily --input @in --tables @daily --feeds dam rtm --to 2022-11-30")
     assert spark.read.parquet(str(tmp_path / "daily/dam")).count() == 1
-    run("backfill --input @in --table @table --progress @progress")
+    run("monthly --tables @daily --output @out --feeds dam --months 202211 202212")
+    assert set(read_files(tmp_path / "out")) == {NOVEMBER}
+    run("backfill --input @in --table @table --progress @progress --buckets 4")
     run("refile --table @table")
     run("export --table @table --target @export")
     assert spark.read.csv(str(tmp_path / "export"), header=True).count() == 2

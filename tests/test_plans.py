@@ -1,9 +1,14 @@
 """Properties of the physical plans that decide whether a query holds up at scale."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tests.helpers import write_files
+from tests.reports import report
+from wattbook.feeds import AS
+from wattbook.plans.publish import publish
 from wattbook.queries import analytics, files, quality, steps, transforms
 
 SHUFFLES = {
@@ -60,3 +65,24 @@ def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, sample_d
         spark.conf.set("spark.sql.adaptive.enabled", True)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8_000
+
+
+def test_one_shuffle_of_pinned_hours_serves_both_merge_and_write(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr("wattbook.sinks.objects._in_every_task", lambda rows, _: rows.explain())
+    reports = write_files(tmp_path / "in", report(AS, date(2022, 11, 6), ("RRS", 1)))
+    publish(spark, reports, str(tmp_path / "out"))
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(output_key"]
+    assert not re.search("Window|ancillary_type", plan)
+
+
+def test_the_forecast_shuffles_only_its_summary_on_the_time_of_day_alone(spark, plan_of):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_of(analytics.rtm_price_forecast)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    on_hour = re.findall(r"Input \S+ (.*)\nArguments: hashpartitioning\(hour#\d+, \d", plan)
+    assert on_hour and not any("node" in columns for columns in on_hour)

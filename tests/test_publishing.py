@@ -11,10 +11,10 @@ from pyspark.errors import SparkRuntimeException
 from tests.helpers import assert_same_rows, file_versions, read_files, rows_of, write_files
 from tests.reports import gzipped, lines_of, monthly_key, report, report_key
 from wattbook.errors import RejectedInput
-from wattbook.feeds import AS, DAM, RTM, SERVICE_HUBS
+from wattbook.feeds import AS, DAM, FEEDS, RTM, SERVICE_HUBS
 from wattbook.operators.manifest import Days
 from wattbook.plans.backfill import backfill_by_month, backfill_range, rerun_days
-from wattbook.plans.daily import store_days
+from wattbook.plans.daily import publish_stored_days, store_days
 from wattbook.plans.landing import land_reports
 from wattbook.plans.publish import publish, publish_last_day
 from wattbook.sinks.price_table import PriceTable
@@ -195,6 +195,31 @@ def test_rerunning_a_daily_partition_replaces_only_that_day(spark, tmp_path, out
     assert file_versions(f"{out}/partition_date={DECEMBER}") == untouched
 
 
+def test_a_stored_day_stays_when_its_report_has_left_the_input(spark, tmp_path, out):
+    store_days(spark, write_files(tmp_path / "first", report(DAM, DAY, ("A", 1))), out, DAM)
+    before = file_versions(f"{out}/partition_date={DAY}")
+    later = write_files(tmp_path / "later", report(DAM, NEXT_DAY, ("A", 2)))
+    table, _ = store_days(spark, later, out, DAM)
+    assert_same_rows(table.read().select("partition_date", "dam"), [(DAY, 1.0), (NEXT_DAY, 2.0)])
+    assert file_versions(f"{out}/partition_date={DAY}") == before
+
+
+def test_months_published_from_stored_days_equal_those_from_the_reports(spark, tmp_path, out):
+    files = report(RTM, DAY, ("A", 10)) | report(RTM, NEXT_DAY, ("A", 20), delivered=DAY)
+    files |= report(DAM, DAY, ("A", 1), ("A", 1)) | report(AS, DECEMBER, ("RRS", 3))
+    reports, tables = write_files(tmp_path / "in", files), str(tmp_path / "tables")
+    publish(spark, reports, str(tmp_path / "direct"))
+    for feed, day in [(RTM, NEXT_DAY), (RTM, DAY), (DAM, DAY), (AS, DECEMBER)]:
+        store_days(spark, reports, f"{tables}/{feed.name}", feed, Days.of([day]))
+    write_files(reports, dict.fromkeys(files, ""))
+
+    publish_stored_days(spark, tables, out, FEEDS, ["202211"])
+    assert set(read_files(out)) == {monthly_key("dam", "A"), monthly_key("rtm", "A")}
+    assert lines_of(out, monthly_key("rtm", "A"))[1:] == ["0,15.0,2022-11-06 00:00:00"]
+    publish_stored_days(spark, tables, out)
+    assert read_files(out) == read_files(tmp_path / "direct")
+
+
 def test_markets_loaded_one_by_one_share_a_daily_table(spark, tmp_path, out):
     for iso in ("east1", "west2"):
         reports = write_files(tmp_path / iso, report(DAM, DAY, ("A", 1), iso=iso))
@@ -256,6 +281,20 @@ def test_a_backfill_that_dies_between_storing_and_marking_resumes(
     assert run(days=Days(DECEMBER), max_months=0) == ["202212", "202301"]
 
 
+def test_a_backfill_loads_a_marked_month_again_once_it_has_new_files(spark, tmp_path, out):
+    table, progress = PriceTable(spark, out), str(tmp_path / "progress")
+
+    def run(folder, files):
+        backfill_by_month(spark, write_files(tmp_path / folder, files), table, progress, [DAM])
+
+    run("in", report(DAM, DAY, ("A", 1)) | report(DAM, DECEMBER, ("A", 2)))
+    december = file_versions(f"{out}/curve=dam/year_month=202212")
+    run("in", report(DAM, NEXT_DAY, ("A", 3)))
+    run("other", report(DAM, DAY, ("A", 4), iso="west2"))
+    assert sorted(row.price for row in table.read().collect()) == [1, 2, 3, 4]
+    assert file_versions(f"{out}/curve=dam/year_month=202212") == december
+
+
 def test_landing_reports_the_files_that_it_skips(spark, tmp_path, out):
     files = report(DAM, DAY, ("A", "")) | {report_key(AS, DAY): b"\xff"}
     rows, rejected = land_reports(spark, write_files(tmp_path / "in", files), out)

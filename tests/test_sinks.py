@@ -20,14 +20,15 @@ from wattbook.sinks.gzip_csv import read_gzip_csv, write_gzip_csv
 from wattbook.sinks.keyed_csv import write_keyed_csv
 from wattbook.sinks.monthly_files import export_monthly_files
 from wattbook.sinks.price_table import PriceTable
+from wattbook.sinks.table import Table
 from wattbook.storage import Folder, to_uri
 
 HOUR = datetime(2022, 11, 6, 1)
 DAM_HEADER = "date,dam,repeated_hour_flag"
 
 
-def row(node, price, month="202211", hour=HOUR):
-    return ("dam", "east1", node, month, hour, 0, price)
+def row(node, price, month="202211", hour=HOUR, iso="east1"):
+    return ("dam", iso, node, month, hour, 0, price)
 
 
 def prices(spark, *rows):
@@ -36,7 +37,7 @@ def prices(spark, *rows):
 
 def table_of(spark, path, *rows):
     table = PriceTable(spark, str(path))
-    table.append(prices(spark, *rows))
+    table.replace(prices(spark, *rows))
     return table
 
 
@@ -59,9 +60,56 @@ def test_prices_equal_to_six_decimals_keep_the_stored_value(spark, tmp_path, exa
 
 def test_a_failed_write_leaves_the_table_intact(spark, tmp_path):
     table = table_of(spark, tmp_path, row("A", 1.0))
-    with pytest.raises(SparkRuntimeException):
-        table.replace(table.read().withColumn("price", F.raise_error("lost").cast("double")))
-    assert rows_of(table.read()) == [row("A", 1.0)]
+    before = read_files(tmp_path)
+    failing = table.read().withColumn("price", F.raise_error("lost").cast("double"))
+    for write in (table.replace, table.rewrite):
+        with pytest.raises(SparkRuntimeException):
+            write(failing, table.pin_changes(table.read())[1])
+        assert rows_of(table.read()) == [row("A", 1.0)]
+    assert before.items() <= read_files(tmp_path).items()
+
+
+def test_a_change_to_one_market_leaves_the_files_of_others_alone(spark, tmp_path):
+    stored = prices(spark, row("A", 1.0), row("A", 1.0, iso="west2"))
+    change = prices(spark, row("A", 2.0))
+    reading = change.withColumns({"received_at": F.col("hour_start")})
+    table, current = PriceTable(spark, f"{tmp_path}/a", 64), CurrentPrices(spark, f"{tmp_path}/b")
+    table.replace(stored)
+    current.seed(stored)
+    before = file_versions(tmp_path)
+
+    PriceTable(spark, f"{tmp_path}/a").merge(change)
+    current.upsert(reading.withColumnRenamed("hour_start", "date"))
+    unchanged = [key for key, _ in file_versions(tmp_path).items() & before.items()]
+    for name in ("a", "b"):
+        (key,) = (key for key in unchanged if key.startswith(name) and key.endswith(".parquet"))
+        assert spark.read.parquet(f"{tmp_path}/{key}").first().iso == "west2"
+    assert table.read().count() == 3
+    assert_same_rows(current.read().select("iso", "price"), [("east1", 2.0), ("west2", 1.0)])
+
+
+def test_a_crash_in_the_swap_loses_nothing_and_the_next_write_finishes_it(
+    spark, tmp_path, monkeypatch
+):
+    table = table_of(spark, tmp_path, row("A", 1.0), row("B", 1.0, "202210"))
+
+    def empty_the_partitions_and_die(self, rows, partitions, layout, overwrite=Table._overwrite):
+        overwrite(self, rows.limit(0), partitions, layout)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_overwrite", empty_the_partitions_and_die)
+        table.merge(prices(spark, row("A", 2.0)))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+    restarted, merged = PriceTable(spark, str(tmp_path)), [row("A", 1.0), row("A", 2.0)]
+    assert_same_rows(restarted.read(), [*merged, row("B", 1.0, "202210")])
+    assert_same_rows(restarted.read([("dam", "202211")]), merged)
+    restarted.merge(prices(spark, row("A", 3.0)))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path)).select("node", "price"),
+        [("A", 1.0), ("A", 2.0), ("A", 3.0), ("B", 1.0)],
+    )
 
 
 def test_refiling_empties_a_month_and_then_moves_nothing(spark, tmp_path):

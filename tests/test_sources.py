@@ -2,19 +2,22 @@
 
 import gzip
 import os
+import tracemalloc
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of, write_files, zipped
+from tests.helpers import assert_same_rows, read_files, rows_of, write_files, zipped
 from tests.model import grouped
 from wattbook.feeds import DAM
 from wattbook.operators.manifest import Days, PickRule, pick_files, with_feed
+from wattbook.sinks.objects import restore_snapshot
+from wattbook.sources import unpack
 from wattbook.sources.inferred import scan_with_inferred_schema
-from wattbook.sources.objects import list_objects, walk_objects
-from wattbook.sources.reports import LARGE_FILE_BYTES, is_data_row, list_reports, scan_reports
-from wattbook.sources.unpack import ROWS_PER_BLOCK
+from wattbook.sources.objects import list_objects, walk_objects, with_content
+from wattbook.sources.reports import is_data_row, list_reports, scan_reports
 
 HEADER = "DeliveryDate,HourEnding,SettlementPoint,SettlementPointPrice,DSTFlag"
 ROW = "11/06/2022,01:00,007,20.5,N"
@@ -34,6 +37,7 @@ FILES = {
     "short_rows.csv": (f'{HEADER}\n1,2,"a,b"\n{ROW}\n1\n', ["a,b", "007", None]),
     "short_and_blank.csv": ("SettlementPoint,x\n\n\nA\n \nB,1\n\nC\nD,2", ["A", "B", "C", "D"]),
     "twice.csv": ("SettlementPoint,SettlementPoint\nfirst,second\n", ["first"]),
+    "long_cells.csv": (f"{'h' * 200_000},SettlementPoint\n{'c' * 2_000_000},A\n", ["A"]),
     "other_columns.csv": ("Hour,Load\n1,5\n2,6\n", [None, None]),
     "members.zip": (zipped({"a/data.txt": SOUND, "b": "x,SettlementPoint\n1,B"}), ["007", "B"]),
     "header_only.csv": (HEADER, []),
@@ -52,8 +56,10 @@ FILES = {
 }
 
 
-def scan(spark, root):
-    return scan_reports(with_feed(list_reports(spark, str(root), market="east1")))
+def scan(spark, root, **options):
+    """Sizes are withheld: no result may depend on them."""
+    files = with_feed(list_reports(spark, str(root), market="east1"))
+    return scan_reports(files.withColumn("size_bytes", F.lit(None).cast("long")), **options)
 
 
 @pytest.fixture(scope="module")
@@ -76,11 +82,10 @@ def test_reading_a_report(scanned, name):
 
 
 def test_a_large_file_is_read_whole_and_shared_among_tasks(spark, tmp_path):
-    count = 25 * ROWS_PER_BLOCK + 1
+    count = 25 * unpack.ROWS_PER_BLOCK + 1
     text = HEADER + "".join(f"\n11/06/2022,01:00,A,{n},N" for n in range(1, count + 1))
-    assert len(text) > LARGE_FILE_BYTES
     files = {f"{DAM.key_prefix}/a.zip": zipped({"a": text}), f"{DAM.key_prefix}/a.csv": text}
-    scanned = scan(spark, write_files(tmp_path, files)).where(is_data_row())
+    scanned = scan(spark, write_files(tmp_path, files), share_rows=True).where(is_data_row())
     rows = rows_of(scanned.select("member", F.spark_partition_id(), "position", "price"))
     for member in ("a", None):
         assert sorted(row[2:] for row in rows if row[0] == member) == [
@@ -107,6 +112,46 @@ def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
     assert_same_rows(listing.select("object_key"), [(key,) for key in keys])
 
 
+def test_a_hundred_folders_are_listed_by_several_tasks(spark, tmp_path):
+    root = write_files(tmp_path / "root", {f"a/b/{number}/file": "" for number in range(100)})
+    seen_by = write_files(tmp_path / "tasks", {})
+
+    def wanted(path):
+        if path.endswith("file"):
+            open(f"{seen_by}/{TaskContext.get().taskAttemptId()}", "w").close()
+        return True
+
+    assert walk_objects(spark, root, wanted).count() == 100
+    assert len(read_files(seen_by)) > min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_keys_that_no_file_system_can_hold_are_restored_and_listed(spark, tmp_path):
+    keys = ["a", "a/", "a//b", "a/b", "/c", "../d", "e/./f", "風" * 200, "g.wattbook-file", "h/i"]
+    snapshot = spark.createDataFrame(zip(keys, map(str.encode, keys)), ["object_key", "content"])
+    root = str(tmp_path / "root")
+    inventory = restore_snapshot(snapshot, root, F.col("object_key"))
+    for objects in (inventory, list_objects(spark, root)):
+        assert_same_rows(with_content(objects).select(snapshot.columns), snapshot)
+    assert {"root/a/b", "root/h/i"} < read_files(tmp_path).keys()
+    assert all(path.startswith("root/") for path in read_files(tmp_path))
+
+
+def test_an_archive_is_unpacked_one_member_at_a_time():
+    member = "x\n" + f"{'y' * 999}\n" * 1_000
+    archive = zipped({str(number): member for number in range(40)})
+    tracemalloc.start()
+    n_rows = sum(len(block.cells[0]) for block in unpack._file_blocks(archive, unpack.ZIP, [""]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_rows == 40_000 and peak < 8 * len(member)
+
+
+def test_only_the_given_texts_are_missing_values(spark, tmp_path):
+    files = list_objects(spark, write_files(tmp_path, {"a": "node,x\nNA,1\n,2\n"}))
+    blocks = unpack.unpack_files(files, F.lit(unpack.PLAIN), ["object_key"], missing=[""])
+    assert blocks.first().cells[0] == ["NA", None]
+
+
 def test_arrival_times_are_on_the_market_clock(spark, tmp_path):
     write_files(tmp_path, {"a": ""})
     arrival = datetime(2022, 11, 7, 6, tzinfo=timezone.utc).timestamp()

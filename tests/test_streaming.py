@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, file_versions, rows_of, write_files
-from tests.reports import lines_of, monthly_key, report, report_key
+from tests.reports import gzipped, lines_of, monthly_key, report, report_key
 from wattbook.feeds import AS, DAM, RTM
+from wattbook.plans.publish import publish
 from wattbook.sinks.price_table import PriceTable
+from wattbook.streaming import ingest
 from wattbook.streaming.alerts import SpreadAlerts
 from wattbook.streaming.ingest import ReportIngest
+from wattbook.streaming.job import Filing
 from wattbook.streaming.prices import CompleteServiceHours, DamMerge, LatestPrices, RtmHourly
 
 DAY, NEXT_DAY, DECEMBER = date(2022, 11, 6), date(2022, 11, 7), date(2022, 12, 1)
@@ -24,9 +27,9 @@ class Inbox:
         origin = "iso string, partition_date date, received_at timestamp_ntz"
         self.schema = f"{origin}, {feed.loaded_schema}"
 
-    def add(self, *rows, day=DAY, minute=0):
+    def add(self, *rows, day=DAY, minute=0, iso="east1"):
         """Deliver rows of hour ending, name and price, and return the stream."""
-        origin = ("east1", day, datetime(2023, 1, 1, 0, minute), f"{day:%m/%d/%Y}")
+        origin = (iso, day, datetime(2023, 1, 1, 0, minute), f"{day:%m/%d/%Y}")
         full = [
             (
                 *origin,
@@ -56,18 +59,30 @@ def catch_up_after_a_crash(job, *streams):
     job.catch_up(*streams)
 
 
-def test_a_late_interval_changes_its_mean_once_and_touches_no_other_day(spark, tmp_path):
+def test_a_late_interval_changes_its_mean_once_and_touches_no_other_day_or_market(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, RTM), RtmHourly(spark, str(tmp_path / "job"))
     inbox.add((1, "A", 10), (1, "A", 20))
+    inbox.add((1, "A", 7), iso="west2")
     job.catch_up(inbox.add((1, "A", 5), day=DECEMBER))
-    december = file_versions(tmp_path / f"job/hours/delivery_day={DECEMBER}")
+    before = set(job.table.read().inputFiles())
 
     catch_up_after_a_crash(job, inbox.add((1, "A", 60)))
     assert_same_rows(
-        job.table.read().select("delivery_day", "rtm", "n_rows", "min_price", "max_price"),
-        [(DAY, 30.0, 3, 10.0, 60.0), (DECEMBER, 5.0, 1, 5.0, 5.0)],
+        job.table.read().select("period", "rtm", "n_rows", "min_price", "max_price"),
+        [(DAY, 30.0, 3, 10.0, 60.0), (DAY, 7.0, 1, 7.0, 7.0), (DECEMBER, 5.0, 1, 5.0, 5.0)],
     )
-    assert december and file_versions(tmp_path / f"job/hours/delivery_day={DECEMBER}") == december
+    untouched = before & set(job.table.read().inputFiles())
+    assert_same_rows(spark.read.parquet(*untouched).select("rtm"), [(7.0,), (5.0,)])
+
+
+def test_the_stored_state_does_not_grow_with_the_number_of_batches(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, RTM), RtmHourly(spark, str(tmp_path / "job"))
+    for price in range(4):
+        job.catch_up(inbox.add((1, "A", price)))
+        assert sum(key.endswith(".parquet") for key in file_versions(tmp_path / "job")) == 1
+    assert rows_of(job.table.read().select("rtm", "n_rows")) == [(1.5, 4)]
+    with pytest.raises(ValueError, match="was started with"):
+        RtmHourly(spark, str(tmp_path / "job"), Filing(by_month=True))
 
 
 def test_complete_hours_are_withdrawn_and_restored_as_services_arrive(spark, tmp_path):
@@ -133,3 +148,28 @@ def test_a_smaller_key_that_comes_late_replaces_the_earlier_file(spark, tmp_path
     assert lines_of(out, monthly_key("dam", "A"))[1:] == []
     opened = job.files.read().groupBy("batch_id", "unreadable").count()
     assert sorted(rows_of(opened)) == [(0, False, 4), (1, False, 2), (2, True, 1)]
+
+
+def test_ingest_keeps_every_row_that_it_did_not_add_itself(spark, tmp_path, monkeypatch):
+    reports, key = tmp_path / "in", monthly_key("dam", "A")
+    history = ["2022-11-01 00:00:00,1.0,0", "2022-11-06 00:00:00,2.0,0"]
+    out = write_files(tmp_path / "out", {key: gzipped("date,dam,repeated_hour_flag", *history)})
+    job = ReportIngest(spark, str(tmp_path / "job"), out)
+
+    def prices():
+        return [float(line.split(",")[1]) for line in lines_of(out, key)[1:]]
+
+    def write_and_die(rows, root, write=ingest.write_monthly_files):
+        write(rows, root)
+        raise RuntimeError("simulated crash")
+
+    stream = job.watch(write_files(reports, report(DAM, DAY, ("A", 2), ("A", 3), name="m")))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ingest, "write_monthly_files", write_and_die)
+        job.catch_up(stream)
+    job.catch_up(stream)
+    assert prices() == [1, 2, 3]
+
+    publish(spark, write_files(tmp_path / "other", report(DAM, NEXT_DAY, ("A", 5))), out, [DAM])
+    job.catch_up(job.watch(write_files(reports, report(DAM, DAY, ("A", 4)))))
+    assert prices() == [1, 2, 4, 5]

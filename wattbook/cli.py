@@ -15,7 +15,7 @@ from wattbook.audits.series import MAX_LAG_MINUTES, freshness
 from wattbook.feeds import FEEDS, FIRST_DAY, Feed
 from wattbook.operators.manifest import FIRST_FILE, Days, PickRule
 from wattbook.plans.backfill import backfill_by_month
-from wattbook.plans.daily import store_days
+from wattbook.plans.daily import publish_stored_days, store_days
 from wattbook.plans.maintenance import import_files, promote_staged, refile_by_hour, repair_files
 from wattbook.plans.publish import Publication, publish, publish_last_day
 from wattbook.queries import analytics, files, publishing, quality, steps, streams, transforms
@@ -23,6 +23,7 @@ from wattbook.scratch import pin_and_measure
 from wattbook.session import build_session
 from wattbook.sinks.gzip_csv import write_gzip_csv
 from wattbook.sinks.price_table import PriceTable
+from wattbook.sinks.table import MARKET_BUCKETS
 from wattbook.sources.monthly_files import published_prices
 from wattbook.sources.reports import list_reports
 from wattbook.streaming.ingest import ReportIngest
@@ -79,12 +80,18 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
         store_days(spark, reports, f"{args.tables}/{feed.name}", feed, _days(args), **options)
 
 
+def _monthly(spark: SparkSession, args: Namespace) -> None:
+    """Merge the days that the daily command has stored into the monthly files."""
+    merge = publish_stored_days(spark, args.tables, args.output, _feeds(args), args.months)
+    log.info("wrote %d monthly files", merge.files().count())
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Fill the price table month by month; run it again to go on after a stop."""
     left = backfill_by_month(
         spark,
         _reports(spark, args),
-        PriceTable(spark, args.table),
+        PriceTable(spark, args.table, args.buckets),
         args.progress,
         _feeds(args),
         _days(args),
@@ -97,7 +104,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Fold the reports that are new since the last call into the monthly files."""
-    job = ReportIngest(spark, args.progress, args.output)
+    job = ReportIngest(spark, args.progress, args.output, args.buckets)
     job.catch_up(job.watch(args.input, args.market))
 
 
@@ -114,7 +121,7 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Merge the monthly files into the price table."""
-    import_files(args.output, PriceTable(spark, args.table))
+    import_files(args.output, PriceTable(spark, args.table, args.buckets))
 
 
 def _freshness(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +156,7 @@ _PATHS = {
     "input": "root of the report files, with a folder per market",
     "output": "root of the monthly files",
     "table": "folder of the price table",
-    "tables": "folder for the daily tables",
+    "tables": "folder of the daily tables",
     "progress": "folder in which the job keeps its progress",
     "target": "folder of the export",
     "data": "folder of the dataset's Parquet tables",
@@ -157,10 +164,15 @@ _PATHS = {
 _MARKET_HELP = "the input root is the bucket of this one market"
 
 
-def _report_options() -> ArgumentParser:
+def _feed_options() -> ArgumentParser:
     options, names = ArgumentParser(add_help=False), [feed.name for feed in FEEDS]
-    options.add_argument("--market", help=_MARKET_HELP)
     options.add_argument("--feeds", nargs="+", choices=names, default=names)
+    return options
+
+
+def _report_options() -> ArgumentParser:
+    options = _feed_options()
+    options.add_argument("--market", help=_MARKET_HELP)
     options.add_argument(
         "--lag-days", type=int, default=FIRST_FILE.lag_days, help="from key date to partition date"
     )
@@ -204,19 +216,27 @@ def build_parser() -> ArgumentParser:
     reports, days, clock = _report_options(), _day_options(), _clock_options()
     account = ArgumentParser(add_help=False)
     account.add_argument("--account", help="new folder for tables of what was skipped and written")
+    buckets = ArgumentParser(add_help=False)
+    buckets.add_argument(
+        "--buckets", type=int, default=MARKET_BUCKETS, help="buckets of markets in a new table"
+    )
     add(_publish, ["input", "output"], reports, days, account)
     add(_nightly, ["input", "output"], reports, clock, account)
     add(_daily, ["input", "tables"], reports, days)
-    add(_backfill, ["input", "table", "progress"], reports, days).add_argument(
+    add(_monthly, ["tables", "output"], _feed_options()).add_argument(
+        "--months", nargs="+", help="partition months as yyyyMM; default all"
+    )
+    add(_backfill, ["input", "table", "progress"], reports, days, buckets).add_argument(
         "--max-months", type=int, help="stop after this many months"
     )
-    add(_ingest, ["input", "output", "progress"]).add_argument("--market", help=_MARKET_HELP)
+    ingest = add(_ingest, ["input", "output", "progress"], buckets)
+    ingest.add_argument("--market", help=_MARKET_HELP)
     add(_repair, ["output"])
     add(_promote, ["output"])
     add(_freshness, ["output"], clock).add_argument(
         "--max-lag-minutes", type=int, default=MAX_LAG_MINUTES
     )
-    add(_import, ["output", "table"])
+    add(_import, ["output", "table"], buckets)
     add(_refile, ["table"])
     add(_export, ["table", "target"])
     query = add(_query, ["data"])

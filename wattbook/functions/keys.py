@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ _DOTTED_DATE_FIELD = 4
 # Leaves room for curve, month and suffix within the usual 255-byte limit on a file name.
 MAX_NODE_BYTES = 200
 
+# Marks in a path that are no part of its object's key.
+_MARK = ".wattbook-"
+_LITERAL, _ODD, _FILE, _CONTINUED = (_MARK + kind for kind in ("text", "name", "file", "more/"))
+_MAX_SEGMENT_BYTES = 240
+
 
 def feed_of(key: Column) -> Column:
     """The name of the feed whose prefix starts the key, or null."""
@@ -78,3 +85,29 @@ def canonical_key(key: Column) -> Column:
     file_name = F.substring_index(key, "/", -1)
     target = F.concat_ws("/", F.lit(PUBLISHED_ROOT), F.slice(segments, 2, 4), file_name)
     return F.when(F.size(segments) >= 5, target)
+
+
+def path_of_key(key: Column, is_also_folder: Column | None = None) -> Column:
+    """Where a file system can hold an object. Ordinary keys are their own paths.
+
+    Object stores also allow empty segments, as in folder markers, ``.`` and ``..``, very long
+    names, and a key that is the folder of other keys. These get marks that `key_of_path` removes.
+    """
+
+    def holdable(segment: Column) -> Column:
+        cut = F.regexp_replace(segment, r"(?s)(.{50})(?=.)", f"$1{_CONTINUED}")
+        return (
+            F.when(segment.isin("", ".", ".."), F.concat(segment, F.lit(_ODD)))
+            .when(F.octet_length(segment) > _MAX_SEGMENT_BYTES, cut)
+            .otherwise(segment)
+        )
+
+    segments = F.split(F.replace(key, F.lit(_MARK), F.lit(_LITERAL)), "/")
+    path = F.array_join(F.transform(segments, holdable), "/")
+    return path if is_also_folder is None else F.concat_ws("", path, F.when(is_also_folder, _FILE))
+
+
+def key_of_path(path: Column) -> Column:
+    """Undo `path_of_key`."""
+    unmarked = F.regexp_replace(path, "|".join(map(re.escape, (_ODD, _FILE, _CONTINUED))), "")
+    return F.replace(unmarked, F.lit(_LITERAL), F.lit(_MARK))

@@ -44,6 +44,10 @@ def price_sums(price: Column) -> tuple[Column, Column, Column]:
     A plain floating-point sum can land on either side of a rounding tie, and a rerun would
     then publish a second price for the hour. Whole micro-dollars add up exactly, so they are
     summed apart from whatever remains of each price. The third aggregate is the count.
+
+    The sum is exact while every price is below 100 million dollars and their magnitudes total
+    less than 9 billion. Beyond that the mean is still right to the precision of a double, but its
+    last digits may depend on row order.
     """
     micros = F.when(F.abs(price) < _LARGEST_IN_MICROS, F.rint(price * _MICROS)).otherwise(0.0)
     return F.sum(micros), F.sum(price - micros / _MICROS), F.count(price)

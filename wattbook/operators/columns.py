@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import chain, count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# The default limit on columns that come from the data. Planning slows down badly beyond it.
 MAX_COLUMNS = 2_000
 
 
@@ -22,11 +24,21 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-def collect_for_columns(descriptions: DataFrame) -> list[Row]:
+def drop_nulls(rows: DataFrame, *, but: Sequence[str] = ()) -> DataFrame:
+    """The rows that have a value in every column, ``but`` for some. NaN is no value."""
+    checked = [(quoted(name), kind) for name, kind in rows.dtypes if name not in but]
+    is_missing = (
+        cell.isNull() | F.isnan(cell) if kind in ("float", "double") else cell.isNull()
+        for cell, kind in checked
+    )
+    return rows.where(~reduce(or_, is_missing, F.lit(False)))
+
+
+def collect_for_columns(descriptions: DataFrame, max_columns: int) -> list[Row]:
     """Fetch one row per future column. Fails, rather than leave any out, if there are too many."""
-    rows = descriptions.limit(MAX_COLUMNS + 1).collect()
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"the result would have more than {MAX_COLUMNS} columns")
+    rows = descriptions.limit(max_columns + 1).collect()
+    if len(rows) > max_columns:
+        raise ValueError(f"the result would have more than {max_columns} columns")
     return rows
 
 

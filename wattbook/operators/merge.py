@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from wattbook.functions.prices import round_price
 
 
-def merge_rows(old: DataFrame, new: DataFrame, *, exact: bool = False) -> DataFrame:
+def merge_rows(
+    old: DataFrame, new: DataFrame, *, exact: bool = False, partition_by: str | None = None
+) -> DataFrame:
     """The distinct rows of two tables of the same columns, marked ``in_old`` and ``in_new``.
 
     This is no keyed update: a corrected ``price`` is another row and stands beside the old one.
     Prices are equal if they agree to six decimals, or with ``exact`` only if they are identical;
     nulls are equal. Of equal prices the old one is kept, so merging again changes nothing.
+
+    With ``partition_by``, the merge's one shuffle is on that column alone, so that a following
+    step can use it too. Repeats then no longer collapse before it; remove them first.
     """
     others = [name for name in new.columns if name != "price"]
     price, is_old = F.col("price"), F.col("is_old")
     both = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
+    if partition_by:
+        both = both.repartition(partition_by)
     return (
         both.withColumn("compared", price if exact else round_price(price))
         .groupBy(*others, "compared")
@@ -28,10 +35,3 @@ def merge_rows(old: DataFrame, new: DataFrame, *, exact: bool = False) -> DataFr
         )
         .drop("compared")
     )
-
-
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each row once, with prices compared to six decimals: a merge into nothing."""
-    others = [name for name in rows.columns if name != "price"]
-    distinct = rows.groupBy(*others, round_price(F.col("price")).alias("compared"))
-    return distinct.agg(F.min("price").alias("price")).select(*rows.columns)

@@ -91,20 +91,23 @@ def fault() -> Column:
     )
 
 
-def valid_rows(raw: DataFrame) -> DataFrame:
-    """The valid rows among rows in the raw layout, priced or not."""
-    return parse_rows(raw).where(is_valid())
-
-
-def to_readings(raw: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The readings among rows in the raw layout.
-
-    With ``strict``, a malformed date, hour or flag fails the query instead of being skipped.
-    """
-    keep = is_reading()
+def _filtered(raw: DataFrame, keep: Column, strict: bool) -> DataFrame:
     if strict:
         message = F.concat_ws(
             " ", F.lit("malformed report row:"), fault(), F.to_json(F.struct(*RAW_TYPES))
         )
         keep = F.when(fault().isin(*MALFORMED), F.raise_error(message)).otherwise(keep)
     return parse_rows(raw).where(keep)
+
+
+def valid_rows(raw: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The valid rows among rows in the raw layout, priced or not.
+
+    With ``strict``, a malformed date, hour or flag fails the query instead of being skipped.
+    """
+    return _filtered(raw, is_valid(), strict)
+
+
+def to_readings(raw: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The readings among rows in the raw layout; see `valid_rows` for ``strict``."""
+    return _filtered(raw, is_reading(), strict)

@@ -14,6 +14,7 @@ from wattbook.feeds import (
     ENERGY_CURVES,
     FEEDS,
     FLAG,
+    HOUR,
     NODE,
     PRICE_COLUMNS,
     RTM,
@@ -44,30 +45,79 @@ def fan_out_hubs(rows: DataFrame, hubs: Sequence[str] = SERVICE_HUBS) -> DataFra
     return rows.withColumn("node", F.explode(F.lit(list(hubs))))
 
 
-def _as_price_rows(rows: DataFrame) -> DataFrame:
+def _dam_hours(readings: DataFrame) -> DataFrame:
+    return with_partition_month(readings).select(*NODE, "year_month", *HOUR, "price").distinct()
+
+
+def _ancillary_hours(readings: DataFrame) -> DataFrame:
+    return with_partition_month(as_hours(readings)).drop("partition_date")
+
+
+def _rtm_hours(readings: DataFrame) -> DataFrame:
+    return hourly_means(with_partition_month(readings), [*NODE, "year_month"])
+
+
+def feed_hours(readings: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The prices of several feeds in their smallest form, from which `price_rows` follow cheaply.
+
+    Energy rows are distinct, and an ancillary hour is still one row with a column per curve.
+    """
+    rules = {DAM: _dam_hours, AS: _ancillary_hours, RTM: _rtm_hours}
+    return stack(
+        rules[feed](_of_feed(readings, feed)).withColumn("feed", F.lit(feed.name)) for feed in feeds
+    )
+
+
+def _of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.where(F.col("feed") == feed.name)
+
+
+def _as_price_rows(hours: DataFrame, feed: Feed) -> DataFrame:
+    if feed == AS:
+        rows = fan_out_hubs(unpivot_curves(hours.drop("price")))
+    else:
+        rows = hours.withColumn("curve", F.lit(feed.name))
     return rows.withColumnRenamed("date", "hour_start").select(*PRICE_COLUMNS)
 
 
+def price_rows(hours: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """`feed_hours` as price rows."""
+    return stack(_as_price_rows(_of_feed(hours, feed), feed) for feed in feeds)
+
+
+def series_months(hours: DataFrame) -> DataFrame:
+    """The series and months that `feed_hours` have prices for, found without fanning hours out."""
+    node = F.col("node") if "node" in hours.columns else F.lit(None).cast("string").alias("node")
+    return with_series(hours.select("feed", "iso", node, "year_month").distinct())
+
+
+def with_series(rows: DataFrame) -> DataFrame:
+    """Repeat rows of ``feed`` and ``node`` for each ``curve`` and ``node`` that they feed."""
+    is_ancillary = F.col("feed") == AS.name
+    curves = F.when(is_ancillary, F.lit(list(ANCILLARY_CURVES))).otherwise(F.array("feed"))
+    nodes = F.when(is_ancillary, F.lit(list(SERVICE_HUBS))).otherwise(F.array("node"))
+    return rows.withColumn("curve", F.explode(curves)).withColumn("node", F.explode(nodes))
+
+
 def dam_prices(readings: DataFrame) -> DataFrame:
     """Day-ahead readings as price rows, unchanged."""
-    return _as_price_rows(with_partition_month(readings).withColumn("curve", F.lit(DAM.name)))
+    return _as_price_rows(with_partition_month(readings), DAM)
 
 
 def as_prices(readings: DataFrame) -> DataFrame:
     """Ancillary readings as price rows: each complete hour gives four curves at five hubs."""
-    return _as_price_rows(fan_out_hubs(unpivot_curves(with_partition_month(as_hours(readings)))))
+    return _as_price_rows(_ancillary_hours(readings), AS)
 
 
 def rtm_prices(readings: DataFrame) -> DataFrame:
     """Real-time readings as price rows. An hour split over a month's reports gets one mean."""
-    means = hourly_means(with_partition_month(readings), [*NODE, "year_month"])
-    return _as_price_rows(means.withColumn("curve", F.lit(RTM.name)))
+    return _as_price_rows(_rtm_hours(readings), RTM)
 
 
 def to_prices(readings: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Readings of several feeds as price rows, each by its own feed's rule."""
-    rules = {DAM.name: dam_prices, AS.name: as_prices, RTM.name: rtm_prices}
-    return stack(rules[feed.name](readings.where(F.col("feed") == feed.name)) for feed in feeds)
+    rules = {DAM: dam_prices, AS: as_prices, RTM: rtm_prices}
+    return stack(rules[feed](_of_feed(readings, feed)) for feed in feeds)
 
 
 def rounded(rows: DataFrame) -> DataFrame:

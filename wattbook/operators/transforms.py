@@ -8,26 +8,37 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from wattbook.feeds import AS, DAM, FLAG, HOUR, MARKET_DAY, RAW_TYPES, RTM, SERVICE_CURVES
-from wattbook.functions.prices import mean_price, round_price
-from wattbook.operators.columns import collect_for_columns, quoted, unique_names
-from wattbook.operators.rows import to_raw_layout, to_readings
+from wattbook.feeds import AS, DAM, FLAG, HOUR, MARKET_DAY, RTM, SERVICE_CURVES, Feed
+from wattbook.functions.prices import is_priced, mean_price, round_price
+from wattbook.operators.columns import (
+    MAX_COLUMNS,
+    collect_for_columns,
+    drop_nulls,
+    quoted,
+    unique_names,
+)
+from wattbook.operators.rows import to_raw_layout, to_readings, valid_rows
+
+
+def _finite(number: Column) -> Column:
+    return F.when(is_priced(number), number.cast("double"))
 
 
 def hourly_means(readings: DataFrame, by: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """The mean ``price`` per hour and ``by`` columns, to six decimals.
 
     Every reading counts, repeats too, and a partial hour is averaged as it stands. The numeric
-    columns in ``also`` are averaged alongside.
+    columns in ``also`` are averaged alongside, each over its finite values.
     """
     means = readings.groupBy(*by, *HOUR).agg(
         mean_price(F.col("price")).alias("price"),
-        *(F.avg(F.nanvl(quoted(name), F.lit(None))).alias(name) for name in also),
+        *(mean_price(_finite(quoted(name))).alias(name) for name in also),
     )
-    return means.withColumn("price", round_price(F.col("price")))
+    return means.withColumns({name: round_price(quoted(name)) for name in ("price", *also)})
 
 
 def complete_hours(service_means: DataFrame, day: Sequence[str] = MARKET_DAY) -> DataFrame:
@@ -72,39 +83,92 @@ def as_hours(readings: DataFrame, day: Sequence[str] = MARKET_DAY) -> DataFrame:
     return pivot_services(complete_hours(means, day), day=day)
 
 
+def _split_columns(rows: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, str]]:
+    """The rows in the raw layout, and for each column beyond the feed's the name that it has there.
+
+    These stand-in names keep the caller's columns apart from all that a transform works with.
+    """
+    own = {field.loaded for field in feed.fields if field.header not in rows.columns}
+    own.update(feed.headers)
+    extras = {name: f"extra_{n}" for n, name in enumerate(rows.columns) if name not in own}
+    renamed = rows.toDF(*(extras.get(name, name) for name in rows.columns))
+    return to_raw_layout(renamed, feed), extras
+
+
+def _restore_names(result: DataFrame, extras: Mapping[str, str]) -> DataFrame:
+    """Undo the stand-in names. A name that the result itself uses gets a number."""
+    given = {stand_in: name for name, stand_in in extras.items() if stand_in in result.columns}
+    names = unique_names(given.values(), taken=set(result.columns) - given.keys())
+    return result.toDF(*(names[given[name]] if name in given else name for name in result.columns))
+
+
+def _keys(
+    extras: Mapping[str, str], named: Sequence[str] | None, usual: Sequence[str]
+) -> list[str]:
+    """The stand-ins of the ``named`` columns, or else of those ``usual`` ones that are there."""
+    names = [name for name in usual if name in extras] if named is None else named
+    return [extras[name] for name in names]
+
+
 def transform_dam(rows: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Day-ahead report rows as hourly node prices. Columns beyond the feed's pass through."""
-    raw = to_raw_layout(rows, DAM)
-    extra = [name for name in raw.columns if name not in RAW_TYPES and name != "feed"]
-    return dam_hours(to_readings(raw, strict=strict), keep=extra)
+    """Day-ahead report rows as hourly node prices.
+
+    Columns beyond the feed's pass through, and a row that lacks any value is dropped.
+    """
+    raw, extras = _split_columns(rows, DAM)
+    hours = dam_hours(to_readings(raw, strict=strict), keep=list(extras.values()))
+    return _restore_names(drop_nulls(hours, but=(*HOUR, "node", DAM.name)), extras)
 
 
 def transform_as(
-    rows: DataFrame, *, day: Sequence[str] = MARKET_DAY, strict: bool = False
+    rows: DataFrame, *, day: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
-    """Ancillary report rows as complete hours. ``day`` names the columns that identify a day."""
-    return as_hours(to_readings(to_raw_layout(rows, AS), strict=strict), day)
+    """Ancillary report rows as complete hours.
+
+    ``day`` names the columns that identify a day: by default ``iso`` and ``partition_date``, as
+    far as they are there. Without any, the rows are one day's report.
+    """
+    raw, extras = _split_columns(rows, AS)
+    hours = as_hours(to_readings(raw, strict=strict), _keys(extras, day, MARKET_DAY))
+    return _restore_names(hours, extras)
 
 
 def transform_as_all_services(
-    rows: DataFrame, *, day: Sequence[str] = MARKET_DAY, strict: bool = False
+    rows: DataFrame,
+    *,
+    day: Sequence[str] | None = None,
+    strict: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Like `transform_as`, with a further column for every other service code found.
 
-    Such a column is named after its code, with a number added if that name is taken.
+    Such a column is named after its code, with a number added if that name is taken. More than
+    ``max_columns`` codes are an error.
     """
-    readings = to_readings(to_raw_layout(rows, AS), strict=strict)
-    found = collect_for_columns(readings.select("ancillary_type").distinct())
+    raw, extras = _split_columns(rows, AS)
+    readings, day = to_readings(raw, strict=strict), _keys(extras, day, MARKET_DAY)
+    found = collect_for_columns(readings.select("ancillary_type").distinct(), max_columns)
     others = sorted({row.ancillary_type for row in found} - SERVICE_CURVES.keys())
-    names = unique_names(others, taken=[*day, *HOUR, *SERVICE_CURVES.values()])
+    day_names = [name for name, stand_in in extras.items() if stand_in in day]
+    names = unique_names(others, taken=[*day, *day_names, *HOUR, *SERVICE_CURVES.values()])
     means = hourly_means(readings, [*day, "ancillary_type"])
-    return pivot_services(complete_hours(means, day), {**SERVICE_CURVES, **names}, day)
+    hours = pivot_services(complete_hours(means, day), {**SERVICE_CURVES, **names}, day)
+    return _restore_names(hours, extras)
 
 
 def transform_rtm(
-    rows: DataFrame, *, by: Sequence[str] = ("iso",), also: Sequence[str] = (), strict: bool = False
+    rows: DataFrame, *, by: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
-    """Real-time interval rows as one mean price per node and hour; see `hourly_means`."""
-    readings = to_readings(to_raw_layout(rows, RTM), strict=strict)
-    means = hourly_means(readings, [*by, "node"], also)
-    return means.select(*by, "node", FLAG, F.col("price").alias("rtm"), "date", *map(quoted, also))
+    """Real-time interval rows as one mean price per node, hour and ``by`` columns.
+
+    ``by`` defaults to ``iso``, if that is there. Every other numeric column beyond the feed's is
+    averaged too, over all valid rows, and an hour that lacks any mean is dropped.
+    """
+    raw, extras = _split_columns(rows, RTM)
+    by = _keys(extras, by, ["iso"])
+    others = (raw.schema[name] for name in extras.values() if name not in by)
+    also = [field.name for field in others if isinstance(field.dataType, NumericType)]
+    valid = valid_rows(raw, strict=strict).withColumn("price", _finite(F.col("price")))
+    means = hourly_means(valid, [*by, "node"], also).dropna(subset=["price", *also])
+    hours = means.select(*by, "node", FLAG, F.col("price").alias(RTM.name), "date", *also)
+    return _restore_names(hours, extras)

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattbook.feeds import FEEDS, Feed
-from wattbook.operators.manifest import ALL_DAYS, FEED_DAY, FIRST_FILE, Days, PickRule, pick_files
+from wattbook.operators.manifest import (
+    ALL_DAYS,
+    FEED_DAY,
+    FILE,
+    FIRST_FILE,
+    Days,
+    PickRule,
+    pick_files,
+)
 from wattbook.operators.series import to_prices
 from wattbook.plans.load import Load, load_reports
 from wattbook.plans.publish import publish
-from wattbook.scratch import pin_and_measure, scratch_scope
+from wattbook.scratch import pin, scratch_scope
 from wattbook.sinks.price_table import PriceTable
 from wattbook.sources.reports import report_objects
 from wattbook.storage import Folder, qualify
@@ -79,6 +87,13 @@ def rerun_days(
     )
 
 
+def _month_marks(files: DataFrame, settings: str) -> dict[str, bytes]:
+    """Per month, the ``settings`` with the number of its files and a fingerprint of them."""
+    fingerprint = F.bit_xor(F.xxhash64(*FILE, "size_bytes", "modified_at"))
+    months = files.groupBy("year_month").agg(F.count("*"), fingerprint).collect()
+    return {month: f"{settings} {count} {digest}".encode() for month, count, digest in months}
+
+
 def backfill_by_month(
     spark: SparkSession,
     reports: str | DataFrame,
@@ -96,19 +111,17 @@ def backfill_by_month(
 
     A month is marked under ``progress_root`` only after it is stored. One that was stored but not
     marked is merged again, which changes nothing. No mean spans two months, so the result does
-    not depend on where runs stop. A mark counts only for the feeds, days and rule that made it.
+    not depend on where runs stop. A mark counts only for the files, rule and table that made it,
+    so a month is loaded again once it has gained a report or a market.
 
     What was skipped is kept beside the marks. ``max_months`` ends the run early, to fit a
     maintenance window. Returns the months left.
     """
     progress = Folder(qualify(spark, progress_root))
-    mark = repr((sorted(feed.name for feed in feeds), days, rule, table.folder.uri)).encode()
     with scratch_scope():
-        files, found = pin_and_measure(
-            pick_files(report_objects(spark, reports, feeds), feeds, days, rule),
-            months=F.collect_set("year_month"),
-        )
-        open_months = sorted(m for m in found["months"] if progress.read(f"{m}.done") != mark)
+        files = pin(pick_files(report_objects(spark, reports, feeds), feeds, days, rule))
+        marks = _month_marks(files, repr((days, rule, table.folder.uri)))
+        open_months = sorted(m for m in marks if progress.read(f"{m}.done") != marks[m])
         due = open_months[:max_months]
         for start in range(0, len(due), months_per_step):
             months = due[start : start + months_per_step]
@@ -116,5 +129,5 @@ def backfill_by_month(
                 step = files.where(F.col("year_month").isin(months))
                 _merge_files(step, table, feeds, strict).save_skipped(progress.uri)
             for month in months:
-                progress.write(f"{month}.done", mark)
+                progress.write(f"{month}.done", marks[month])
     return open_months[len(due) :]

@@ -9,8 +9,8 @@ from wattbook.feeds import DAM, NODE, STORED_HOUR
 from wattbook.functions.clock import month_of
 from wattbook.operators.revisions import latest_arrivals
 from wattbook.operators.series import highest_per_hour
-from wattbook.scratch import pin_and_measure, scratch_scope
-from wattbook.sinks.table import Table
+from wattbook.scratch import scratch_scope
+from wattbook.sinks.table import MARKET_BUCKETS, MarketTable
 
 _KEY = (*NODE, *STORED_HOUR)
 _SCHEMA = (
@@ -23,15 +23,15 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("calendar_month", month_of(F.col("hour_start")))
 
 
-class CurrentPrices(Table):
+class CurrentPrices(MarketTable):
     """One day-ahead price per node and hour, with the arrival that set it.
 
     ``action`` says what that arrival did: ``inserted``, ``updated`` or ``unchanged``. A seeded
     row that no report has reached is ``kept``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, ["calendar_month"], _KEY)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = MARKET_BUCKETS):
+        super().__init__(spark, path, _SCHEMA, ["calendar_month"], _KEY, buckets)
 
     def seed(self, prices: DataFrame) -> None:
         """Start from a price table, taking the highest day-ahead price of each hour."""
@@ -46,13 +46,10 @@ class CurrentPrices(Table):
         """
         winners = latest_arrivals(readings.withColumnRenamed("date", "hour_start"), _KEY)
         with scratch_scope():
-            winners, found = pin_and_measure(
-                _with_month(winners).select(
-                    *_KEY, "calendar_month", F.struct("received_at", "price").alias("new")
-                ),
-                months=F.collect_set(F.struct("calendar_month")),
+            winners, partitions = self.pin_changes(
+                _with_month(winners.select(*_KEY, F.struct("received_at", "price").alias("new")))
             )
-            both = self.read(found["months"]).join(winners, [*_KEY, "calendar_month"], "full")
+            both = self.read(partitions).join(winners, [*_KEY, "calendar_month"], "full")
             # A null sorts first within a struct, so any arrival beats a seeded or absent row.
             wins = F.col("new") > F.struct("received_at", "price")
             action = (
@@ -65,4 +62,4 @@ class CurrentPrices(Table):
                 name: F.when(wins, value).otherwise(F.col(name))
                 for name, value in {**won, "action": action}.items()
             }
-            self.replace(both.withColumns(after))
+            self.rewrite(both.withColumns(after), partitions)

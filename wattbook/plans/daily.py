@@ -1,19 +1,39 @@
-"""Daily partitions: each day's report of one feed, read and stored under its day."""
+"""The two-stage job: store each day's report once, then publish months from the stored days."""
 
 from __future__ import annotations
 
-from datetime import date
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattbook.feeds import AS, DAM, HOUR, MARKET_DAY, RTM, Feed
+from wattbook.feeds import ANCILLARY_CURVES, AS, DAM, FEEDS, FLAG, HOUR, MARKET_DAY, RTM, Feed
+from wattbook.operators.columns import stack
 from wattbook.operators.manifest import ALL_DAYS, FIRST_FILE, Days, PickRule, pick_files
+from wattbook.operators.rows import to_raw_layout, to_readings
+from wattbook.operators.series import feed_hours, with_partition_month
 from wattbook.operators.transforms import as_hours, dam_hours
 from wattbook.plans.load import Load, load_reports
+from wattbook.plans.publish import publish_hours
+from wattbook.sinks.monthly_files import FileMerge
 from wattbook.sinks.table import Layout, Table
 from wattbook.sources.reports import report_objects
 
+log = logging.getLogger(__name__)
+
+_DAILY_COLUMNS = {
+    DAM: f"date timestamp_ntz, node string, dam double, {FLAG} int",
+    AS: f"date timestamp_ntz, {FLAG} int, {' double, '.join(ANCILLARY_CURVES)} double",
+    RTM: RTM.loaded_schema,
+}
+
+
+def daily_table(spark: SparkSession, path: str, feed: Feed) -> Table:
+    """A feed's table of stored days."""
+    schema = f"iso string, partition_date date, {_DAILY_COLUMNS[feed]}"
+    return Table(spark, path, schema, ["partition_date"], [*HOUR, "iso"] if feed == AS else [])
+
 
 def daily_rows(load: Load, feed: Feed) -> DataFrame:
     """What a feed's daily partitions hold.
@@ -39,20 +59,47 @@ def store_days(
     rule: PickRule = FIRST_FILE,
     strict: bool = False,
 ) -> tuple[Table, Load]:
-    """Read a feed's reports for ``days`` and replace exactly those days of its daily table.
+    """Read a feed's reports for ``days``, and replace the days of the markets that have one.
 
-    ``reports`` is an input root or an object table. A stored day whose report no longer gives rows
-    is left empty, but markets that do not occur in ``reports`` keep their rows.
+    ``reports`` is an input root or an object table. A stored day whose report now gives no rows
+    is emptied, but one whose report has left the input stays as it is.
     """
-    objects = report_objects(spark, reports, [feed])
-    files = pick_files(objects, [feed], days, rule)
-    load = load_reports(files, strict=strict, check_rows=feed != RTM)
-    rows = daily_rows(load, feed)
-    sort_by, layout = ([*HOUR, "iso"], Layout.ORDERED) if feed == AS else ([], Layout.BALANCED)
-    table = Table(spark, table_path, rows.schema, ["partition_date"], sort_by)
-
-    rerun = {(day,) for day in map(date.fromisoformat, table.leading_values()) if day in days}
-    other_markets = table.read(rerun).join(objects.select("iso").distinct(), "iso", "left_anti")
-    written = table.replace(rows.unionByName(other_markets), layout)
-    table.replace_with_nothing(rerun - written)
+    files = pick_files(report_objects(spark, reports, [feed]), [feed], days, rule)
+    load = load_reports(files, strict=strict, as_delivered=feed == RTM)
+    table, partitions = daily_table(spark, table_path, feed), [(day,) for day in load.days]
+    others = table.read(partitions).join(load.files(), list(MARKET_DAY), "left_anti")
+    layout = Layout.ORDERED if feed == AS else Layout.BALANCED
+    table.rewrite(daily_rows(load, feed).unionByName(others), partitions, layout)
     return table, load
+
+
+def _stored_hours(days: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's stored days in the form of `feed_hours`."""
+    if feed == RTM:
+        return feed_hours(to_readings(to_raw_layout(days, RTM)), [RTM])
+    hours = days.drop("partition_date").withColumnRenamed(DAM.name, "price")
+    return hours.distinct().withColumn("feed", F.lit(feed.name))
+
+
+def publish_stored_days(
+    spark: SparkSession,
+    tables_root: str,
+    output_root: str,
+    feeds: Sequence[Feed] = FEEDS,
+    months: Sequence[str] | None = None,
+) -> FileMerge:
+    """Merge the stored days of ``months`` (``yyyyMM``), or of all, into the monthly files.
+
+    ``tables_root`` holds a daily table named after each feed. No report is opened, and the result
+    is that of publishing the same days straight from their reports.
+    """
+    hours = []
+    for feed in feeds:
+        table = daily_table(spark, f"{tables_root}/{feed.name}", feed)
+        if not table.folder.exists():
+            log.warning("there are no stored days at %s", table.folder.uri)
+        days = with_partition_month(table.read())
+        if months is not None:
+            days = days.where(F.col("year_month").isin(list(months)))
+        hours.append(_stored_hours(days, feed))
+    return publish_hours(stack(hours), output_root, feeds)

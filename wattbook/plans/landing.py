@@ -1,4 +1,4 @@
-"""Side tables for investigations: every raw row with its origin, and every row that is dropped."""
+"""Side tables for investigations: what each report holds and gives, and the rows dropped."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from wattbook.feeds import FEEDS, RAW_TYPES
 from wattbook.functions.prices import is_priced
+from wattbook.operators.extras import transform_files
 from wattbook.operators.manifest import with_feed
 from wattbook.operators.rows import fault, parse_rows
+from wattbook.scratch import pin_and_measure
 from wattbook.sources.reports import (
     REPORT_FILE,
     is_data_row,
@@ -18,6 +20,7 @@ from wattbook.sources.reports import (
     report_objects,
     report_packing,
     scan_reports,
+    unpack_reports,
 )
 from wattbook.storage import Folder, qualify
 
@@ -52,6 +55,16 @@ def land_reports(
     return stored.where(F.col("kind") == "row").select(*REPORT_FILE, "member", *RAW_TYPES), rejected
 
 
+def transform_reports(spark: SparkSession, reports: str | DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`transform_files` for every report of every feed, dated or not, and the unreadable files."""
+    files = with_feed(report_objects(spark, reports, FEEDS)).where(report_packing().isNotNull())
+    blocks, found = pin_and_measure(unpack_reports(files), rejected=F.count_if(is_rejection()))
+    if found["rejected"]:
+        log.warning("skipped %d unreadable files", found["rejected"])
+    rejected = blocks.where(is_rejection()).select(*REPORT_FILE, "reason", "message")
+    return transform_files(blocks), rejected
+
+
 def quarantine_rows(raw: DataFrame, table_path: str) -> DataFrame:
     """Store the loaded rows that are no readings, with the ``reason``, as a new table."""
     rejected = parse_rows(raw).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +20,19 @@ from wattbook.sources.reports import REPORT_FILE, is_data_row, is_rejection, sca
 log = logging.getLogger(__name__)
 
 DATED_FILE = (*REPORT_FILE, "partition_date")
+_PARSED_CELLS = ("delivery_date", "hour_ending", "delivery_hour", "delivery_interval", "dst_flag")
 
 
 @dataclass(frozen=True)
 class Load:
-    """The pinned content of a run's report files, good and bad."""
+    """The pinned content of a run's report files, good and bad, and their ``days``."""
 
     scanned: DataFrame
     n_rows: int
+    days: list[date]
 
     def raw_rows(self) -> DataFrame:
-        """Every row of every readable file, in the raw layout."""
+        """Every row of every readable file in the raw layout, if loaded ``as_delivered``."""
         return self.scanned.where(is_data_row()).select(*DATED_FILE, "member", *RAW_TYPES)
 
     def readings(self) -> DataFrame:
@@ -62,29 +65,38 @@ class Load:
             table.replace(rows)
 
 
-def load_reports(files: DataFrame, *, strict: bool = False, check_rows: bool = True) -> Load:
+def load_reports(files: DataFrame, *, strict: bool = False, as_delivered: bool = False) -> Load:
     """Read the files of a manifest.
 
     Unreadable files and malformed rows are skipped, logged and kept in the result. With
-    ``strict`` they raise `RejectedInput` instead, before the job has written anything. A job
-    that passes rows on as they are turns ``check_rows`` off.
+    ``strict`` they raise `RejectedInput` instead, before the job has written anything.
+
+    A job that passes rows on ``as_delivered`` is not stopped by malformed ones, and only such a
+    job keeps the raw dates, hours and flags of good rows.
     """
-    problems = {"unreadable files": is_rejection()}
-    if check_rows:
-        problems["malformed rows"] = is_data_row() & F.col("fault").isin(*MALFORMED)
+    is_bad = F.col("fault").isNotNull()
+    problems = {
+        "unreadable files": is_rejection(),
+        "malformed rows": is_data_row() & F.col("fault").isin(*MALFORMED),
+    }
     case = F.format_string("%s/%s (%s)", "iso", "object_key", F.coalesce("message", "fault"))
     tallies = {
         what: F.struct(F.count_if(applies), F.min(F.when(applies, case)))
         for what, applies in problems.items()
     }
     rows = parse_rows(scan_reports(files, DATED_FILE)).withColumn("fault", fault())
+    if not as_delivered:
+        rows = rows.withColumns({name: F.when(is_bad, F.col(name)) for name in _PARSED_CELLS})
     scanned, found = pin_and_measure(
-        rows.drop("delivery_day", "hour_beginning", "name"), n_rows=F.count("position"), **tallies
+        rows.drop("delivery_day", "hour_beginning", "name"),
+        n_rows=F.count("position"),
+        days=F.collect_set("partition_date"),
+        **tallies,
     )
     for what in problems:
         count, example = found[what]
-        if count and strict:
+        if count and strict and not (as_delivered and what == "malformed rows"):
             raise RejectedInput(f"{count} {what}, for example {example}")
         if count:
-            log.warning("skipped %d %s, for example %s", count, what, example)
-    return Load(scanned, found["n_rows"])
+            log.warning("%d %s give no prices, for example %s", count, what, example)
+    return Load(scanned, found["n_rows"], sorted(found["days"]))

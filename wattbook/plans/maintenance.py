@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wattbook.feeds import SERIES, SERIES_MONTH
 from wattbook.functions.clock import month_of
-from wattbook.functions.keys import MONTHLY_SUFFIX, canonical_key
+from wattbook.functions.keys import MONTHLY_SUFFIX, canonical_key, path_of_key
 from wattbook.operators.columns import stack
-from wattbook.scratch import pin, pin_and_measure, scratch_scope
+from wattbook.scratch import pin, pin_and_measure
 from wattbook.sinks.monthly_files import file_order, write_monthly_files
 from wattbook.sinks.objects import copy_objects
 from wattbook.sinks.price_table import PriceTable
@@ -71,7 +71,7 @@ def promote_staged(
     key, target = F.col("object_key"), F.col("output_key")
     files, counts = pin_and_measure(
         objects.where(key.endswith(MONTHLY_SUFFIX)).select(
-            key, "modified_at", canonical_key(key).alias("output_key")
+            key, "path", "modified_at", canonical_key(key).alias("output_key")
         ),
         too_short=F.count_if(target.isNull()),
     )
@@ -79,7 +79,7 @@ def promote_staged(
         log.warning("skipped %d staged files whose key has too few segments", counts["too_short"])
 
     is_staged = key != target
-    newest = F.max(F.when(is_staged, F.struct("modified_at", key)))
+    newest = F.max(F.when(is_staged, F.struct("modified_at", key, "path")))
     winners = (
         files.dropna(subset="output_key")
         .groupBy("output_key")
@@ -87,24 +87,24 @@ def promote_staged(
             newest["object_key"].alias("source_key"),
             F.count_if(is_staged).alias("n_sources"),
             F.bool_or(~is_staged).alias("replaced"),
+            newest["path"].alias("source_path"),
         )
         .where(F.col("n_sources") > 0)
     )
-    source = {"root": F.lit(qualify(spark, root)), "path": F.col("source_key")}
+    source = {"root": F.lit(qualify(spark, root)), "path": F.col("source_path")}
     blocks = unpack_files(winners.withColumns(source), F.lit(GZIP), winners.columns)
     broken = F.raise_error(F.concat(F.lit("cannot read "), "source_key", F.lit(": "), "message"))
     block_rows = F.coalesce(F.array_size(F.get("cells", 0)), F.lit(0))
     n_rows = F.sum(F.when(F.col("reason").isNull(), block_rows).otherwise(broken))
     promoted = pin(blocks.groupBy(*winners.columns).agg(n_rows.alias("n_rows")))
 
-    copy_objects(promoted.withColumns(source), root, target)
-    return promoted, files.where(target.isNull()).select(key)
+    copy_objects(promoted.withColumns(source), root, path_of_key(target))
+    return promoted.drop("source_path"), files.where(target.isNull()).select(key)
 
 
 def import_files(root: str, table: PriceTable) -> None:
     """Merge the monthly files under ``root`` into the price table, without touching any report."""
-    with scratch_scope():
-        table.merge(pin(published_prices(table.spark, root)), exact=True)
+    table.merge(published_prices(table.spark, root), exact=True)
 
 
 def refile_by_hour(table: PriceTable) -> DataFrame:
@@ -114,13 +114,9 @@ def refile_by_hour(table: PriceTable) -> DataFrame:
     ``moved_in`` and ``rows_after``.
     """
     rows = table.read().withColumn("own_month", month_of(F.col("hour_start")))
-    moves, before = pin_and_measure(
-        rows.groupBy(*SERIES_MONTH, "own_month").count(),
-        partitions=F.collect_set(F.struct(*table.partition_by)),
-    )
+    moves, partitions = table.pin_changes(rows.groupBy(*SERIES_MONTH, "own_month").count())
     refiled = rows.drop("year_month").withColumnRenamed("own_month", "year_month").distinct()
-    written = table.replace(refiled)
-    table.replace_with_nothing(set(before["partitions"]) - written)
+    table.rewrite(refiled, partitions)
 
     moved = F.when(F.col("own_month") != F.col("year_month"), F.col("count"))
     left = moves.select(

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wattbook.feeds import FEEDS, Feed
 from wattbook.functions.clock import on_market_clock
 from wattbook.operators.manifest import ALL_DAYS, FIRST_FILE, Days, PickRule, pick_files
-from wattbook.operators.series import to_prices
+from wattbook.operators.series import feed_hours, price_rows, series_months
 from wattbook.plans.load import Load, load_reports
-from wattbook.sinks.monthly_files import FileMerge, merge_monthly_files
+from wattbook.scratch import pin
+from wattbook.sinks.monthly_files import FileMerge, Targets, merge_monthly_files
 from wattbook.sources.reports import report_objects
 
 
@@ -31,6 +32,15 @@ class Publication:
         self.merge.files().write.parquet(f"{folder}/written_files")
 
 
+def publish_hours(
+    hours: DataFrame, output_root: str, feeds: Sequence[Feed] = FEEDS, *, exact: bool = False
+) -> FileMerge:
+    """Merge `feed_hours` into the monthly files. They are computed once, and fanned out once."""
+    hours = pin(hours)
+    targets = Targets(series_months(hours))
+    return merge_monthly_files(price_rows(hours, feeds), output_root, exact=exact, targets=targets)
+
+
 def publish(
     spark: SparkSession,
     reports: str | DataFrame,
@@ -47,11 +57,13 @@ def publish(
     ``reports`` is an input root with a folder per market, or an object table. All markets, feeds
     and days go through one plan, and running it again changes no row. See `load_reports` for
     ``strict`` and `merge_rows` for ``exact``.
+
+    The account is backed by scratch tables. A long-lived session calls this in a `scratch_scope`.
     """
     files = pick_files(report_objects(spark, reports, feeds), feeds, days, rule)
     load = load_reports(files, strict=strict)
-    prices = to_prices(load.readings(), feeds)
-    return Publication(load, merge_monthly_files(prices, output_root, exact=exact))
+    hours = feed_hours(load.readings(), feeds)
+    return Publication(load, publish_hours(hours, output_root, feeds, exact=exact))
 
 
 def publish_last_day(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattbook.audits import files as audits
+from wattbook.audits.lineage import file_lineage
 from wattbook.feeds import HOUR, SERIES_MONTH
 from wattbook.operators.manifest import FILE, mark_picked
 from wattbook.plans import landing, maintenance
@@ -22,9 +23,7 @@ from wattbook.sources.reports import list_reports
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input object with its feed, its dates and whether a daily run takes it."""
     bucket = input_bucket(Dataset(spark, data_dir))
-    # Folder markers are restored as folders, which a listing does not show as objects.
-    markers = bucket.inventory.where(F.col("object_key").endswith("/"))
-    return mark_picked(list_reports(spark, bucket.root).unionByName(markers)).select(
+    return mark_picked(list_reports(spark, bucket.root)).select(
         *FILE, "feed", "size_bytes", "file_date", "partition_date", "year_month", "picked"
     )
 
@@ -36,6 +35,12 @@ def land_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def transform_plain_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report transformed by itself, with the columns that its source has added."""
+    results, _ = landing.transform_reports(spark, Dataset(spark, data_dir).report_files())
+    return results
+
+
 def scan_reports_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every CSV and ZIP file, stacked by column name, with inferred types."""
     return scan_with_inferred_schema(Dataset(spark, data_dir).report_files())
@@ -77,6 +82,12 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(data.report_files(), data.monthly_files())
 
 
+def monthly_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that feed each monthly file, and whether they arrived after it was written."""
+    data = Dataset(spark, data_dir)
+    return file_lineage(data.report_files(), data.monthly_files())
+
+
 def read_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All published monthly files as one long price table."""
     root = output_bucket(Dataset(spark, data_dir)).root

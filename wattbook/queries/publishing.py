@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattbook.feeds import AS, DAM, HOUR, RTM, SERIES_MONTH, STORED_HOUR, Feed
+from wattbook.feeds import AS, DAM, FEEDS, HOUR, RTM, SERIES_MONTH, STORED_HOUR, Feed
 from wattbook.functions.prices import round_price
-from wattbook.operators.manifest import PickRule
+from wattbook.operators.manifest import Days, PickRule
 from wattbook.operators.series import rounded
 from wattbook.plans.backfill import backfill_by_month, backfill_range, rerun_days
-from wattbook.plans.daily import store_days
-from wattbook.plans.publish import Publication, publish, publish_last_day
+from wattbook.plans.daily import publish_stored_days, store_days
+from wattbook.plans.publish import publish, publish_last_day
 from wattbook.queries.workspace import input_bucket, output_bucket
 from wattbook.scratch import scratch_folder
+from wattbook.sinks.monthly_files import FileMerge
 from wattbook.sinks.price_table import PriceTable
 from wattbook.sources.dataset import Dataset
 from wattbook.sources.monthly_files import list_monthly_files, scan_monthly_files
+from wattbook.sources.reports import list_reports
 
 RUN_TIME = datetime(2022, 11, 7)
 BACKFILL_RANGE = (date(2022, 11, 6), date(2023, 1, 1))
@@ -53,14 +55,14 @@ def rtm_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, data_dir, RTM)
 
 
-def _written_rows(run: Publication) -> DataFrame:
-    return run.merge.read_back().select("output_key", "position", *HOUR, "price")
+def _written_rows(merge: FileMerge) -> DataFrame:
+    return merge.read_back().select("output_key", "position", *HOUR, "price")
 
 
 def _publish(spark: SparkSession, data_dir: str, feed: Feed, exact: bool = False) -> DataFrame:
     data = Dataset(spark, data_dir)
     run = publish(spark, input_bucket(data).root, output_bucket(data).root, [feed], exact=exact)
-    return _written_rows(run)
+    return _written_rows(run.merge)
 
 
 def dam_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,20 @@ def rtm_publish_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = input_bucket(Dataset(spark, data_dir))
     rule = PickRule(lag_days=0, all_files=True)
     run = publish(spark, reports.root, scratch_folder(spark), [RTM], rule=rule)
-    return rounded(_written_rows(run))
+    return rounded(_written_rows(run.merge))
+
+
+def publish_from_stored_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all feeds' days in two runs, the later days first, and publish from the tables alone.
+
+    Returns every row of the monthly files that were written.
+    """
+    data, tables = Dataset(spark, data_dir), scratch_folder(spark)
+    reports, cut = list_reports(spark, input_bucket(data).root, FEEDS), RUN_TIME.date()
+    for days in (Days(first=cut), Days(last=cut - timedelta(days=1))):
+        for feed in FEEDS:
+            store_days(spark, reports, f"{tables}/{feed.name}", feed, days)
+    return rounded(_written_rows(publish_stored_days(spark, tables, output_bucket(data).root)))
 
 
 def publish_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

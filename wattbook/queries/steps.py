@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattbook.feeds import AS, DAM, HOUR, MARKET_DAY, NODE, RTM, SERIES_MONTH
+from wattbook.feeds import AS, DAM, FEEDS, HOUR, MARKET_DAY, NODE, RTM, SERIES_MONTH
 from wattbook.functions import keys
 from wattbook.operators import manifest, merge, series, transforms
+from wattbook.operators.columns import drop_nulls, stack
 from wattbook.operators.manifest import FILE
-from wattbook.operators.rows import parse_rows
+from wattbook.operators.rows import parse_rows, to_raw_layout
 from wattbook.queries.workspace import input_bucket, output_bucket
 from wattbook.scratch import scratch_folder
 from wattbook.sinks.keyed_csv import write_keyed_csv
@@ -24,7 +25,7 @@ _ORIGIN = ("feed", "iso", "report_id")
 
 
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and size of every file in the output bucket."""
+    """The key and size of every object in the output bucket."""
     root = output_bucket(Dataset(spark, data_dir)).root
     return objects.list_objects(spark, root).select("object_key", "size_bytes")
 
@@ -105,8 +106,9 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings: the loaded rows in which no value is missing or malformed."""
-    return Dataset(spark, data_dir).readings().select(*_ORIGIN, "name", *HOUR, "price")
+    """The loaded rows that have no null or NaN in any column of their feed, in the raw layout."""
+    data = Dataset(spark, data_dir)
+    return stack(to_raw_layout(drop_nulls(data.loaded(feed)), feed) for feed in FEEDS)
 
 
 def _service_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,7 @@ def days_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows without their repeats."""
-    return merge.distinct_rows(Dataset(spark, data_dir).stored_prices())
+    return Dataset(spark, data_dir).stored_prices().distinct()
 
 
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +185,7 @@ def sink_keyed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     types = dict(hours.drop(*MARKET_DAY).dtypes)
     blocks = unpack.unpack_files(
-        objects.list_objects(spark, root), F.lit(unpack.GZIP), ["object_key"]
+        objects.list_objects(spark, root), F.lit(unpack.GZIP), ["object_key"], missing=[""]
     )
     cells = unpack.explode_blocks(blocks, {name: unpack.cells_under(F.lit(name)) for name in types})
     return cells.select("object_key", *(F.col(name).cast(kind) for name, kind in types.items()))

@@ -12,14 +12,9 @@ from wattbook.queries.common_sql import (
     SERVICE_HOURS,
 )
 
-OUTPUT_FILES = """
-SELECT object_key, octet_length(content) AS size_bytes
-FROM monthly_files WHERE NOT ends_with(object_key, '/')
-"""
+OUTPUT_FILES = "SELECT object_key, octet_length(content) AS size_bytes FROM monthly_files"
 
-REPORT_BYTES = """
-SELECT iso, object_key, content FROM report_files WHERE NOT ends_with(object_key, '/')
-"""
+REPORT_BYTES = "SELECT iso, object_key, content FROM report_files"
 
 KEY_DATES = f"""
 WITH {MANIFEST} SELECT iso, object_key, file_date, partition_date, year_month FROM manifest
@@ -45,14 +40,19 @@ SELECT feed, iso, report_id, delivery_day,
 FROM parsed
 """
 
-ALL_READINGS = f"""
-WITH {READINGS} SELECT feed, iso, report_id, name, date, repeated_hour_flag, price FROM readings
+ROWS_WITHOUT_NULLS = f"""
+WITH {RAW_ROWS}
+SELECT * FROM raw_rows
+WHERE delivery_date IS NOT NULL AND dst_flag IS NOT NULL AND NOT isnan(price)
+    AND coalesce(node, ancillary_type) IS NOT NULL
+    AND (hour_ending IS NOT NULL OR (delivery_hour IS NOT NULL AND delivery_interval IS NOT NULL))
 """
 
 HOURLY_MEANS = f"""
 WITH {READINGS}
 SELECT iso, node, partition_date, date, repeated_hour_flag, {MEAN} AS price,
-    avg(delivery_interval) AS delivery_interval
+    round(sum(delivery_interval) * 1000000 / count(delivery_interval)) / 1000000
+        AS delivery_interval
 FROM readings WHERE feed = 'rtm' GROUP BY ALL
 """
 
@@ -68,10 +68,7 @@ HOURS_AT_HUBS = f"WITH {SERVICE_HOURS} SELECT *, unnest({FIVE_HUBS}) AS node FRO
 
 PRICES_BY_MONTH = f"WITH {NEW_PRICES} SELECT * FROM new_prices"
 
-DISTINCT_ROWS = """
-SELECT * REPLACE (min(price) AS price) FROM stored_prices
-GROUP BY curve, iso, node, year_month, hour_start, repeated_hour_flag, round(price, 6)
-"""
+DISTINCT_ROWS = "SELECT DISTINCT * FROM stored_prices"
 
 OLD_AND_NEW_ROWS = f"""
 WITH {NEW_PRICES}

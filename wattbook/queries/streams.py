@@ -1,19 +1,31 @@
-"""The streaming jobs, each fed a dataset's history in three runs with restarts between."""
+"""The streaming jobs, each fed a dataset's history in several runs with restarts between."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattbook.feeds import AS, DAM, RTM
+from wattbook.feeds import AS, DAM, HOUR, NODE, RTM
+from wattbook.operators.merge import merge_rows
 from wattbook.operators.series import of_curves, rounded
-from wattbook.queries.workspace import input_bucket, price_table
+from wattbook.queries.workspace import key_in_market, output_bucket, price_table
 from wattbook.scratch import scratch_folder
+from wattbook.sinks.objects import restore_snapshot
 from wattbook.sources.dataset import Dataset
-from wattbook.sources.monthly_files import FILE_ROW, read_monthly_files
+from wattbook.sources.monthly_files import (
+    FILE_ROW,
+    monthly_files_among,
+    read_monthly_files,
+    scan_monthly_files,
+)
 from wattbook.streaming.alerts import SpreadAlerts
 from wattbook.streaming.ingest import ReportIngest
+from wattbook.streaming.job import Filing
 from wattbook.streaming.prices import CompleteServiceHours, DamMerge, LatestPrices, RtmHourly
-from wattbook.streaming.replay import replay
+from wattbook.streaming.replay import replay, time_spans
+
+# Each of a replay's batches spans weeks.
+_BY_MONTH = Filing(by_month=True)
 
 
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +35,30 @@ def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(read_monthly_files(spark, job.output_root).select(*FILE_ROW))
 
 
+def _rows_after(job: ReportIngest, data: Dataset) -> DataFrame:
+    """Every monthly file's distinct rows, and whether the dataset's file already held each."""
+    before = scan_monthly_files(monthly_files_among(data.monthly_files())).select(*FILE_ROW)
+    after = read_monthly_files(job.spark, job.output_root).select(*FILE_ROW)
+    rows = merge_rows(before, after).where("in_new")
+    return rounded(rows.select(*FILE_ROW, F.col("in_old").alias("is_old")))
+
+
+def stream_merge_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly files' rows after all report files have streamed into the published history."""
+    data = Dataset(spark, data_dir)
+    job = ReportIngest(spark, scratch_folder(spark), output_bucket(data).root)
+    replay(job, data.report_files(), arrival="modified_at")
+    return _rows_after(job, data)
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that a watch on the input root takes in; its second look finds nothing new."""
-    input_root = input_bucket(Dataset(spark, data_dir)).root
-    job = ReportIngest(spark, scratch_folder(spark), scratch_folder(spark))
-    for _ in range(2):
+    """The same by a watch on an input folder, in which the reports arrive in two waves."""
+    data, input_root = Dataset(spark, data_dir), scratch_folder(spark)
+    job = ReportIngest(spark, scratch_folder(spark), output_bucket(data).root)
+    for in_wave in time_spans(data.report_files(), arrival="modified_at", runs=2):
+        restore_snapshot(data.report_files(), input_root, key_in_market(), only=in_wave)
         job.catch_up(job.watch(input_root))
-    return job.files.read()
+    return _rows_after(job, data)
 
 
 def stream_dam_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +71,16 @@ def stream_dam_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rtm_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly real-time means after all intervals have streamed in."""
-    job = RtmHourly(spark, scratch_folder(spark))
+    job = RtmHourly(spark, scratch_folder(spark), _BY_MONTH)
     replay(job, Dataset(spark, data_dir).loaded(RTM))
-    return job.table.read().drop("delivery_day")
+    return job.table.read().select(*NODE, *HOUR, "rtm", "n_rows", "min_price", "max_price")
 
 
 def stream_as_complete_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete ancillary hours after all service prices have streamed in."""
-    job = CompleteServiceHours(spark, scratch_folder(spark))
+    job = CompleteServiceHours(spark, scratch_folder(spark), _BY_MONTH)
     replay(job, Dataset(spark, data_dir).loaded(AS))
-    return job.table.read()
+    return job.table.read().drop("period")
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +93,6 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts raised while the day-ahead and real-time rows streamed in."""
     data = Dataset(spark, data_dir)
-    job = SpreadAlerts(spark, scratch_folder(spark))
+    job = SpreadAlerts(spark, scratch_folder(spark), filing=_BY_MONTH)
     replay(job, data.loaded(DAM), data.loaded(RTM))
     return job.table.read().drop("batch_id")

@@ -31,7 +31,8 @@ def as_transform_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rtm_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real-time intervals as one mean price per node and hour."""
-    return Dataset(spark, data_dir).loaded(RTM).transform(transforms.transform_rtm)
+    rows = Dataset(spark, data_dir).loaded(RTM).drop("report_id")
+    return rows.transform(transforms.transform_rtm)
 
 
 def dam_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:

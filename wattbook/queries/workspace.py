@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.scratch import scratch_folder
@@ -20,11 +20,15 @@ class Bucket(NamedTuple):
     inventory: DataFrame
 
 
+def key_in_market() -> Column:
+    """A report's key under an input root, which has a folder per market."""
+    return F.concat_ws("/", "iso", "object_key")
+
+
 def input_bucket(data: Dataset) -> Bucket:
     """The report files, in a folder per market."""
     root = scratch_folder(data.spark)
-    path = F.concat_ws("/", "iso", "object_key")
-    return Bucket(root, restore_snapshot(data.report_files(), root, path))
+    return Bucket(root, restore_snapshot(data.report_files(), root, key_in_market()))
 
 
 def output_bucket(data: Dataset) -> Bucket:
@@ -36,5 +40,5 @@ def output_bucket(data: Dataset) -> Bucket:
 def price_table(data: Dataset) -> PriceTable:
     """The stored prices."""
     table = PriceTable(data.spark, scratch_folder(data.spark))
-    table.append(data.stored_prices())
+    table.replace(data.stored_prices())
     return table

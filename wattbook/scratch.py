@@ -35,7 +35,10 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that lasts until the enclosing `scratch_scope`, or the process, ends."""
-    return _scope.get().enter_context(shared_folder(spark).temporary_subfolder())
+    shared = shared_folder(spark)
+    name, remove = shared.new_subfolder("wattbook")
+    _scope.get().callback(remove)
+    return f"{shared.uri}/{name}"
 
 
 @contextmanager

@@ -94,17 +94,21 @@ class FileMerge:
         return scan_monthly_files(locate(self.targets.keys, self.root)).where(is_data_row())
 
 
-def merge_monthly_files(prices: DataFrame, root: str, *, exact: bool = False) -> FileMerge:
+def merge_monthly_files(
+    prices: DataFrame, root: str, *, exact: bool = False, targets: Targets | None = None
+) -> FileMerge:
     """Merge price rows into their monthly files by the rules of `merge_rows`.
 
     Only files that get rows are opened. All of them are read and pinned before the first is
     written, so an unreadable file stops the run with nothing changed, and a retried task never
-    reads a file that this run has replaced. ``prices`` is read twice, once for its keys alone.
+    reads a file that this run has replaced. One shuffle, on the key, serves both the merge and
+    the write, so ``prices`` should be free of repeats. Unless its ``targets`` are given, it is
+    read once more for them.
     """
-    targets = Targets(prices)
+    targets = targets or Targets(prices)
     old = pin(scan_monthly_files(locate(targets.keys, root)).select(*FILE_ROW, "file_exists"))
     old_rows = old.dropna(subset="date").select(*FILE_ROW)
-    merged = merge_rows(old_rows, to_file_rows(prices), exact=exact)
+    merged = merge_rows(old_rows, to_file_rows(prices), exact=exact, partition_by="output_key")
     write_monthly_files(merged, root)
     return FileMerge(root, targets, old, merged)
 

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.functions.keys import path_of_key
 from wattbook.operators.partitioning import spread
 from wattbook.sources.objects import LOCATION_COLUMNS, object_bytes
 from wattbook.storage import Folder, qualify
@@ -34,7 +35,7 @@ def _in_every_task(rows: DataFrame, write: Callable[[Iterable[pa.RecordBatch]],
 
 
 def copy_objects(objects: DataFrame, root: str, target: Column) -> None:
-    """Copy each object's bytes to its ``target`` key. A key that ends in a slash is a folder."""
+    """Copy each object's bytes to its ``target`` path under ``root``."""
     root = qualify(objects.sparkSession, root)
 
     def write(batches: Iterable[pa.RecordBatch]) -> None:
@@ -43,25 +44,33 @@ def copy_objects(objects: DataFrame, root: str, target: Column) -> None:
             for key, content in zip(batch["target"].to_pylist(), object_bytes(batch)):
                 if content is None:
                     raise FileNotFoundError(f"the source of {key} no longer exists")
-                if key.endswith("/"):
-                    folder.make_folder(key.removesuffix("/"))
-                else:
-                    folder.write(key, content)
+                folder.write(key, content)
 
     location = [name for name in LOCATION_COLUMNS if name in objects.columns]
     copies = objects.select(target.alias("target"), *location)
     Folder(root).make_folder("")
-    _in_every_task(copies if "content" in location else spread(copies, "target"), write)
+    _in_every_task(spread(copies, "target"), write)
 
 
-def restore_snapshot(snapshot: DataFrame, root: str, path: Column) -> DataFrame:
-    """Write a snapshot's objects to their ``path`` under ``root`` and return their listing.
+def restore_snapshot(
+    snapshot: DataFrame, root: str, key: Column, only: Column | None = None
+) -> DataFrame:
+    """Write a snapshot's objects, or ``only`` some, under ``root`` and return their listing.
 
-    The listing keeps the snapshot's ``modified_at``, which most stores do not let a writer set.
+    Each lies at the `path_of_key` of its ``key``. The listing keeps the snapshot's
+    ``modified_at``, which most stores do not let a writer set.
     """
-    copy_objects(snapshot, root, path)
-    location = {"root": F.lit(qualify(snapshot.sparkSession, root)), "path": path}
-    return snapshot.withColumns(location).drop("content")
+    segments = F.split(key, "/")
+    folders_above = F.transform(segments, lambda _, n: F.array_join(F.slice(segments, 1, n), "/"))
+    folders = snapshot.select(F.explode(folders_above).alias("folder")).distinct()
+    placed = (
+        (snapshot if only is None else snapshot.where(only))
+        .join(folders, key == F.col("folder"), "left")
+        .withColumn("path", path_of_key(key, F.col("folder").isNotNull()))
+    )
+    copy_objects(placed, root, F.col("path"))
+    located = placed.withColumn("root", F.lit(qualify(snapshot.sparkSession, root)))
+    return located.drop("content", "folder")
 
 
 def _texts_by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:

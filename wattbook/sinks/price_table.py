@@ -3,35 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattbook.feeds import NODE, PRICE_COLUMNS, PRICE_SCHEMA, SERIES_MONTH, STORED_HOUR
 from wattbook.operators.merge import merge_rows
-from wattbook.scratch import pin_and_measure, scratch_scope
-from wattbook.sinks.table import Table
+from wattbook.scratch import scratch_scope
+from wattbook.sinks.table import MARKET_BUCKETS, MarketTable
 
 
-class PriceTable(Table):
-    """Price rows, partitioned by curve and month and sorted by series and hour."""
+class PriceTable(MarketTable):
+    """Price rows, partitioned by curve, month and market bucket, and sorted by series and hour."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, PRICE_SCHEMA, ("curve", "year_month"), (*NODE, *STORED_HOUR))
+    def __init__(self, spark: SparkSession, path: str, buckets: int = MARKET_BUCKETS):
+        order = (*NODE, *STORED_HOUR)
+        super().__init__(spark, path, PRICE_SCHEMA, ("curve", "year_month"), order, buckets)
 
     def merge(self, prices: DataFrame, *, exact: bool = False) -> None:
-        """Merge price rows in by the rules of `merge_rows`.
+        """Merge price rows in by the rules of `merge_rows`. They are computed once.
 
         A series and month that gets no rows keeps its own as they are, repeats included, and a
-        partition that gets none is neither read nor rewritten. ``prices`` is read twice, once for
-        its keys alone.
+        partition that gets none is neither read nor rewritten.
         """
-        new = prices.select(*PRICE_COLUMNS)
         with scratch_scope():
-            touched, found = pin_and_measure(
-                new.select(*SERIES_MONTH).distinct(),
-                partitions=F.collect_set(F.struct(*self.partition_by)),
-            )
-            stored = self.read(found["partitions"])
+            new, partitions = self.pin_changes(prices.select(*PRICE_COLUMNS))
+            touched, stored = new.select(*SERIES_MONTH).distinct(), self.read(partitions)
             old = stored.join(touched, list(SERIES_MONTH), "left_semi")
             untouched = stored.join(touched, list(SERIES_MONTH), "left_anti")
             merged = merge_rows(old, new, exact=exact).select(*PRICE_COLUMNS)
-            self.replace(merged.unionByName(untouched))
+            self.rewrite(merged.unionByName(untouched), partitions)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattbook.scratch import pin_and_measure
 from wattbook.storage import Folder, qualify
 
 Partition = tuple
+MARKET_BUCKETS = 16
+
 _WHOLE_TABLE: Partition = ()
+_SWAP, _BUCKETS = "_swap.json", "_buckets"
 
 
 class Layout(Enum):
@@ -27,8 +32,9 @@ class Layout(Enum):
 class Table:
     """A Parquet folder with a declared schema. It allows one writer at a time.
 
-    A partition is a tuple of values for the leading ``partition_by`` columns. These are curves
-    and calendar periods, so a list of partitions stays short however large the table grows.
+    A partition is a tuple of values for the leading ``partition_by`` columns. These are curves,
+    calendar periods and a fixed number of buckets, so a list of partitions stays short however
+    large the table grows.
     """
 
     def __init__(
@@ -54,51 +60,132 @@ class Table:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def has(self, partition: Partition) -> bool:
-        return self.folder.exists(self._key(partition))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with any partition column that the table derives itself."""
+        return rows
 
-    def leading_values(self) -> list[str]:
-        """The stored values of the first partition column, as text."""
-        prefix = f"{self.partition_by[0]}="
-        names = (child.base_name for child in self.folder.children())
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    def _partitions_seen(self) -> Column:
+        return F.collect_set(F.struct(*self.partition_by)).alias("partitions")
 
-    def read(self, partitions: Iterable[Partition] = (_WHOLE_TABLE,)) -> DataFrame:
-        """The whole table, or some partitions without listing the others. May be empty."""
-        paths = [f"{self.folder.uri}/{self._key(part)}" for part in partitions if self.has(part)]
-        if not paths:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        return reader.parquet(*paths).select(*self.schema.names)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as they are, without a shuffle: the way to fill a table for the first time."""
-        writer = rows.select(*self.schema.names).write
-        writer.parquet(self.folder.uri, mode="append", partitionBy=list(self.partition_by))
-
-    def replace(self, rows: DataFrame, layout: Layout = Layout.BALANCED) -> set[Partition]:
-        """Replace the partitions that ``rows`` have rows for, and return which these are.
-
-        Spark stages the new files and swaps them in only once every task has succeeded, so
-        ``rows`` may be computed from this table.
-        """
-        rows = rows.select(*self.schema.names)
+    def _lies_in(self, partitions: Sequence[Partition]) -> Column:
+        values = F.array(*(F.col(name).cast("string") for name in self.partition_by))
+        prefixes = (F.slice(values, 1, length) for length in range(len(self.partition_by) + 1))
+        wanted = ["/".join(map(str, partition)) for partition in partitions]
+        return F.greatest(*(F.array_join(prefix, "/").isin(wanted) for prefix in prefixes))
+
+    def _unfinished_swap(self) -> tuple[DataFrame, list[Partition]] | None:
+        """The staged rows and the partitions of a `rewrite` that was cut short."""
+        if not (swap := json.loads(self.folder.read(_SWAP) or "{}")):
+            return None
+        staged = self.spark.read.schema(self.schema).parquet(f"{self.folder.uri}/{swap['rows']}")
+        return staged, list(map(tuple, swap["partitions"]))
+
+    def _finish_swap(self, layout: Layout) -> None:
+        if swap := self._unfinished_swap():
+            self._overwrite(*swap, layout)
+            self.folder.write(_SWAP, b"{}")
+
+    def _overwrite(self, rows: DataFrame, also: Iterable[Partition], layout: Layout) -> None:
         order = [*self.partition_by, *self.sort_by]
         if layout is Layout.ORDERED:
             rows = rows.repartitionByRange(*order)
         elif layout is Layout.BALANCED:
             rows = rows.hint("rebalance", *self.partition_by)
-        written = Observation()
+        seen = Observation()
         (
-            rows.observe(written, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
+            rows.observe(seen, self._partitions_seen())
             .sortWithinPartitions(*order)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder.uri, mode="overwrite", partitionBy=list(self.partition_by))
         )
-        return set(map(tuple, written.get["partitions"]))
-
-    def replace_with_nothing(self, partitions: Iterable[Partition]) -> None:
-        """Write partitions as empty, which `replace` cannot express."""
-        for partition in partitions:
+        without_rows = set(map(self._key, also)) - set(map(self._key, seen.get["partitions"]))
+        for key in filter(self.folder.exists, without_rows):
             no_rows = self._no_rows().drop(*self.partition_by)
-            no_rows.write.parquet(f"{self.folder.uri}/{self._key(partition)}", mode="overwrite")
+            no_rows.write.parquet(f"{self.folder.uri}/{key}", mode="overwrite")
+
+    def has(self, partition: Partition) -> bool:
+        return self.folder.exists(self._key(partition))
+
+    def read(self, partitions: Iterable[Partition] = (_WHOLE_TABLE,)) -> DataFrame:
+        """The whole table, or some partitions without listing the others. May be empty."""
+        partitions, stored = list(partitions), self._no_rows()
+        if paths := [f"{self.folder.uri}/{self._key(one)}" for one in partitions if self.has(one)]:
+            reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
+            stored = reader.parquet(*paths).select(*self.schema.names)
+        if swap := self._unfinished_swap():
+            staged, swapped = swap
+            stored = stored.where(~self._lies_in(swapped))
+            return stored.unionByName(staged.where(self._lies_in(partitions)))
+        return stored
+
+    def pin_changes(self, rows: DataFrame) -> tuple[DataFrame, list[Partition]]:
+        """Pin rows that are meant for this table, and say which partitions they touch."""
+        pinned, found = pin_and_measure(self._placed(rows), partitions=self._partitions_seen())
+        return pinned.select(*rows.columns), list(map(tuple, found["partitions"]))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] = (),
+        layout: Layout = Layout.BALANCED,
+    ) -> None:
+        """Make ``rows`` the content of the partitions that they lie in, and of ``partitions``.
+
+        This is for rows that can be computed again. Spark swaps new files in only once every task
+        has succeeded, but an application that dies during that swap can leave a partition empty.
+        """
+        self._finish_swap(layout)
+        self._overwrite(self._placed(rows).select(*self.schema.names), partitions, layout)
+
+    def rewrite(
+        self, rows: DataFrame, partitions: Sequence[Partition], layout: Layout = Layout.BALANCED
+    ) -> None:
+        """Like `replace`, for rows that are computed from those ``partitions`` themselves.
+
+        The rows are first staged inside the table's folder, and the swap is noted there. If the
+        application dies after that, readers see the staged rows and the next write finishes it.
+        """
+        self._finish_swap(layout)
+        rows = self._placed(rows).select(*self.schema.names)
+        if not any(map(self.has, partitions)):
+            return self._overwrite(rows, (), layout)
+        name, remove_staged = self.folder.new_subfolder("_staged")
+        staged, seen = f"{name}/rows", Observation()
+        try:
+            rows.observe(seen, self._partitions_seen()).write.parquet(f"{self.folder.uri}/{staged}")
+        except BaseException:
+            remove_staged()
+            raise
+        swap = {"rows": staged, "partitions": list({*partitions, *seen.get["partitions"]})}
+        self.folder.write(_SWAP, json.dumps(swap, default=str).encode())
+        self._finish_swap(layout)
+        remove_staged()
+
+
+class MarketTable(Table):
+    """A table whose partitions are split further by a hash of the market, ``iso``.
+
+    A change to one market then leaves the files of the other buckets alone. ``buckets`` counts
+    only for a new table; the number is stored with it. Readers and writers never see the column.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        buckets: int = MARKET_BUCKETS,
+    ):
+        super().__init__(spark, path, f"{schema}, bucket int", (*partition_by, "bucket"), sort_by)
+        self._buckets_if_new = buckets
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self.folder.exists(_BUCKETS):
+            self.folder.write(_BUCKETS, str(self._buckets_if_new).encode())
+        buckets = int(self.folder.read(_BUCKETS))
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("iso"), F.lit(buckets)).cast("int"))
+
+    def read(self, partitions: Iterable[Partition] = (_WHOLE_TABLE,)) -> DataFrame:
+        return super().read(partitions).drop("bucket")

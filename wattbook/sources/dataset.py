@@ -26,14 +26,7 @@ class Dataset:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _snapshot(self, name: str, schema: str) -> DataFrame:
-        """Unpacking costs far more than scanning, so a table of few splits is dealt out first."""
-        objects = self._table(name, schema).withColumn(
-            "size_bytes", F.length("content").cast("long")
-        )
-        cores = self.spark.sparkContext.defaultParallelism
-        if objects.rdd.getNumPartitions() < 2 * cores:
-            return objects.repartition(cores, "object_key")
-        return objects
+        return self._table(name, schema).withColumn("size_bytes", F.length("content").cast("long"))
 
     def loaded(self, feed: Feed) -> DataFrame:
         """A feed's report rows as they were loaded, under the feed's own column names."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.delivery import cell_number
-from wattbook.operators.columns import collect_for_columns, unique_names
+from wattbook.operators.columns import MAX_COLUMNS, collect_for_columns, unique_names
 from wattbook.operators.manifest import FILE
 from wattbook.scratch import pin
 from wattbook.sources.reports import is_data_row, report_packing, unpack_reports
@@ -27,25 +27,26 @@ def _type_needed(cell: Column) -> Column:
     )
 
 
-def _column_types(blocks: DataFrame) -> dict[str, str]:
+def _column_types(blocks: DataFrame, max_columns: int) -> dict[str, str]:
     """The type of each header, judged by all its cells in all files, in header order."""
     columns = blocks.select(F.posexplode(F.arrays_zip("header", "cells")).alias("place", "column"))
     needed = F.array_max(F.transform(F.array_distinct("column.cells"), _type_needed))
     found = columns.groupBy(F.col("column.header").alias("header")).agg(
         F.min("place").alias("place"), F.coalesce(F.max(needed), F.lit(2)).alias("needed")
     )
-    ordered = sorted(collect_for_columns(found), key=lambda row: (row.place, row.header))
+    described = collect_for_columns(found, max_columns)
+    ordered = sorted(described, key=lambda row: (row.place, row.header))
     return {row.header: _TYPES[row.needed] for row in ordered}
 
 
-def scan_with_inferred_schema(objects: DataFrame) -> DataFrame:
+def scan_with_inferred_schema(objects: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """All rows of all readable CSV and ZIP files, with a column for every header found.
 
     Rows start with their ``iso``, ``object_key`` and ``member``. A column is null in the rows
-    of files that lack it.
+    of files that lack it. More than ``max_columns`` headers are an error.
     """
     blocks = pin(unpack_reports(objects.where(report_packing().isNotNull()), FILE))
-    types = _column_types(blocks)
+    types = _column_types(blocks, max_columns)
     names = unique_names(types, taken=_ORIGIN)
     slots = {f"cell_{index}": header for index, header in enumerate(types)}
     columns = {slot: cells_under(F.lit(header), types[header]) for slot, header in slots.items()}

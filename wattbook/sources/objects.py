@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import market_time
+from wattbook.functions.keys import key_of_path
 from wattbook.operators.columns import stack
 from wattbook.operators.partitioning import spread
 from wattbook.scratch import pin_and_measure
@@ -25,6 +26,7 @@ from wattbook.storage import Folder, qualify
 LOCATION_COLUMNS = ("root", "path", "content")
 FOLDERS_PER_TASK = 2_000
 
+_FIRST_BUDGET, _BUDGET_GROWTH = 8, 32
 _ENTRY_SCHEMA = "path string, size_bytes long, modified_second long"
 _ENTRY_TYPES = {"path": pa.string(), "size_bytes": pa.int64(), "modified_second": pa.int64()}
 _ENTRIES_PER_BATCH = 10_000
@@ -71,16 +73,17 @@ def walk_objects(
 ) -> DataFrame:
     """List the objects under ``root`` whose path, and every folder above it, is ``wanted``.
 
-    A task lists a bounded number of folders and hands the rest back to be dealt out again, so
-    one huge subtree is shared like any other. The listing is pinned: a retried stage sees the
-    same files even if new ones have arrived meanwhile.
+    One task opens the top few folders, and what it finds is dealt out to all. Each of those lists
+    a bounded number, which grows to ``folders_per_task``, and hands the rest back to be dealt out
+    again, so one huge subtree is shared like any other. The listing is pinned: a retried stage
+    sees the same files even if new ones have arrived meanwhile.
     """
     root = qualify(spark, root)
-    walk = partial(_walk, root=root, wanted=wanted, budget=folders_per_task)
     is_folder = F.col("size_bytes").isNull()
     pending = spark.range(0, 1, numPartitions=1).select(F.lit("").alias("path"))
-    found = []
+    found, budget = [], _FIRST_BUDGET
     while True:
+        walk = partial(_walk, root=root, wanted=wanted, budget=min(budget, folders_per_task))
         entries, counts = pin_and_measure(
             pending.mapInArrow(walk, _ENTRY_SCHEMA), pending=F.count_if(is_folder)
         )
@@ -88,8 +91,9 @@ def walk_objects(
         if not counts["pending"]:
             break
         pending = spread(entries.where(is_folder).select("path"), "path")
+        budget *= _BUDGET_GROWTH
     return stack(found).select(
-        F.col("path").alias("object_key"),
+        key_of_path(F.col("path")).alias("object_key"),
         "size_bytes",
         market_time(F.col("modified_second")).alias("modified_at"),
         F.lit(root).alias("root"),

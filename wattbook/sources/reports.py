@@ -13,7 +13,6 @@ from wattbook.sources.unpack import PLAIN, ZIP, cells_under, explode_blocks, unp
 from wattbook.storage import Folder, qualify
 
 REPORT_FILE = ("iso", "object_key", "feed")
-LARGE_FILE_BYTES = 4 << 20
 
 
 def list_reports(
@@ -60,15 +59,10 @@ def report_packing() -> Column:
 def unpack_reports(files: DataFrame, keep: Sequence[str] = REPORT_FILE) -> DataFrame:
     """Report files as blocks of text cells; see `unpack_files`.
 
-    A file is split by one task, but the blocks of a large one are then dealt out, as typing and
-    checking its rows is most of the work. Those of other files are not shuffled, and each feed's
-    come out together, so that once stored, a reader of one feed can skip the others.
+    Each feed's blocks come out together, so that once stored, a reader of one feed can skip the
+    others.
     """
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    order = ["feed"] if "feed" in keep else []
-    ordinary = unpack_files(files.where(~is_large), report_packing(), keep, order)
-    large = unpack_files(files.where(is_large), report_packing(), keep)
-    return ordinary.unionByName(large.hint("rebalance"))
+    return unpack_files(files, report_packing(), keep, ["feed"] if "feed" in keep else [])
 
 
 def _header_of(column: str) -> Column:
@@ -89,13 +83,19 @@ def to_raw_rows(blocks: DataFrame) -> DataFrame:
     return explode_blocks(blocks, columns)
 
 
-def scan_reports(files: DataFrame, keep: Sequence[str] = REPORT_FILE) -> DataFrame:
+def scan_reports(
+    files: DataFrame, keep: Sequence[str] = REPORT_FILE, *, share_rows: bool = False
+) -> DataFrame:
     """Read report files of any feeds into the raw layout, in one pass.
 
     A file without rows leaves a placeholder for which `is_data_row` is false; if the file is
     unreadable, the placeholder has a ``reason`` and a ``message``.
+
+    A file is split by one task. If there are few and huge files, ``share_rows`` deals their rows
+    out for typing and checking, which is most of the work, at the price of a shuffle.
     """
-    return to_raw_rows(unpack_reports(files, keep)).drop("header")
+    blocks = unpack_reports(files, keep)
+    return to_raw_rows(blocks.hint("rebalance") if share_rows else blocks).drop("header")
 
 
 def is_data_row() -> Column:

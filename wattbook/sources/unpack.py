@@ -12,8 +12,11 @@ import csv
 import gzip
 import io
 import re
+import sys
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -40,7 +43,7 @@ _BLOCK_SCHEMA = (
     " reason string, message string"
 )
 _BYTES_PER_BATCH = 4 << 20
-_PARSER_BYTES = 64 << 20
+_MAX_PARSER_BYTES = 1 << 30
 _QUOTED_CELL = re.compile(rb'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*("?)')
 
 
@@ -55,26 +58,31 @@ class _Block(NamedTuple):
     message: str | None = None
 
 
-def _members(content: bytes, packing: str) -> list[tuple[str | None, bytes]]:
-    """The CSV documents in a file, with their names if it is a ZIP archive."""
-    if packing == PLAIN:
-        return [(None, content)]
+@contextmanager
+def _unpacking() -> Iterator[None]:
     try:
-        if packing == GZIP:
-            return [(None, gzip.decompress(content))]
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = [(entry.filename, archive.read(entry)) for entry in archive.infolist()]
+        yield
     except MemoryError:
         raise
     except Exception as error:
         # Each codec has its own error types, and the bytes are already in memory.
         raise UnreadableFile(BAD_ARCHIVE, f"cannot unpack: {error!r}") from error
-    if not members:
+
+
+def _members(content: bytes, packing: str) -> list[tuple[str | None, Callable[[], bytes]]]:
+    """A way to unpack each CSV document of a file, with its name if it is in a ZIP archive."""
+    if packing == PLAIN:
+        return [(None, lambda: content)]
+    if packing == GZIP:
+        return [(None, partial(gzip.decompress, content))]
+    with _unpacking():
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    if not archive.infolist():
         raise UnreadableFile(BAD_ARCHIVE, "the archive has no members")
-    return members
+    return [(entry.filename, partial(archive.read, entry)) for entry in archive.infolist()]
 
 
-def _split(document: bytes, width: int) -> pa.Table:
+def _split(document: bytes, width: int, missing: Sequence[str]) -> pa.Table:
     """All lines of a CSV as ``width`` text columns.
 
     Arrow can only skip a short row, so those are padded, read apart and put back in their place.
@@ -87,34 +95,47 @@ def _split(document: bytes, width: int) -> pa.Table:
         return "skip" if row.actual_columns < width else "error"
 
     names = [str(index) for index in range(width)]
+    block_size = min(len(document) + 1, _MAX_PARSER_BYTES)
     table = arrow_csv.read_csv(
         pa.BufferReader(document),
-        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=_PARSER_BYTES),
+        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=block_size),
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_ragged),
         arrow_csv.ConvertOptions(
             column_types=dict.fromkeys(names, pa.string()),
-            null_values=MISSING_TEXTS,
+            null_values=missing,
             strings_can_be_null=True,
         ),
     )
     if not any(skipped.values()):
         return table
-    short = _split("".join(skipped.values()).encode(), width)
+    short = _split("".join(skipped.values()).encode(), width, missing)
     full_places = np.delete(np.arange(table.num_rows + len(skipped)), list(skipped))
     places = np.append(full_places, [place for place, line in skipped.items() if line])
     return pa.concat_tables([table, short]).take(places.argsort())
 
 
-def _csv_blocks(member: str | None, document: bytes) -> list[_Block]:
-    document = document.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+def _header(document: bytes) -> list[str]:
+    """Check that a CSV can be split, without making a copy of it, and return its first line."""
+    stretches = iter(partial(io.BytesIO(document).read, _BYTES_PER_BATCH), b"")
+    if not sum(len(text.strip()) for text in codecs.iterdecode(stretches, "utf-8")):
+        raise ValueError("there is no header line")
+    if any(not cell[1] for cell in _QUOTED_CELL.finditer(document)):
+        raise ValueError("a quote is left open")
+    csv.field_size_limit(sys.maxsize)
+    return next(csv.reader(io.TextIOWrapper(io.BytesIO(document), "utf-8", newline="")))
+
+
+def _csv_blocks(
+    member: str | None, unpack: Callable[[], bytes], missing: Sequence[str]
+) -> list[_Block]:
+    with _unpacking():
+        document = unpack().removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n") + b"\n"
     try:
-        if not document.decode().strip():
-            raise ValueError("there is no header line")
-        if b"" in _QUOTED_CELL.findall(document):
-            raise ValueError("a quote is left open")
-        header = next(csv.reader(io.TextIOWrapper(io.BytesIO(document), "utf-8", newline="")))
-        rows = _split(document + b"\n", len(header)).slice(1)
+        header = _header(document)
+        rows = _split(document, len(header), missing).slice(1)
     except (ValueError, csv.Error) as error:
+        if "straddles" in str(error):
+            raise OverflowError(f"a CSV row is longer than {_MAX_PARSER_BYTES} bytes") from error
         raise UnreadableFile(BAD_CSV, f"{member}: {error}" if member else str(error)) from error
     parts = rows.to_batches(ROWS_PER_BLOCK)
     starts = accumulate((part.num_rows for part in parts), initial=0)
@@ -122,16 +143,26 @@ def _csv_blocks(member: str | None, document: bytes) -> list[_Block]:
     return blocks or [_Block(member, header)]
 
 
-def _file_blocks(content: bytes | None, packing: str | None) -> list[_Block]:
-    """A file's blocks, at least one. One bad member loses the whole file."""
+def _file_blocks(
+    content: bytes | None, packing: str | None, missing: Sequence[str]
+) -> Iterator[_Block]:
+    """A file's blocks, at least one, with only one member unpacked at a time.
+
+    One bad member loses the whole file, so the later ones are tried before the first is given out.
+    """
     if content is None:
-        return [_Block(reason=MISSING, message="the file does not exist")]
-    if packing is None:
-        return [_Block()]
-    try:
-        return [block for member in _members(content, packing) for block in _csv_blocks(*member)]
-    except UnreadableFile as error:
-        return [_Block(reason=error.reason, message=str(error))]
+        yield _Block(reason=MISSING, message="the file does not exist")
+    elif packing is None:
+        yield _Block()
+    else:
+        try:
+            members = _members(content, packing)
+            for member in members[1:]:
+                _csv_blocks(*member, missing)
+            for member in members:
+                yield from _csv_blocks(*member, missing)
+        except UnreadableFile as error:
+            yield _Block(reason=error.reason, message=str(error))
 
 
 def _nest(values: pa.Array, sizes: Iterable[int]) -> pa.ListArray:
@@ -154,14 +185,20 @@ def _to_batch(files: pa.RecordBatch, blocks: list[_Block]) -> pa.RecordBatch:
 
 
 def unpack_files(
-    files: DataFrame, packing: Column, keep: Sequence[str], order: Sequence[str] = ()
+    files: DataFrame,
+    packing: Column,
+    keep: Sequence[str],
+    order: Sequence[str] = (),
+    missing: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
     """Read an object table into blocks of cells, each with its file's ``keep`` columns.
 
     ``packing`` is `PLAIN`, `ZIP`, `GZIP`, or null for a file that holds no CSV. Every file gives
-    at least one block; that of an unreadable file has a ``reason`` and a ``message``. A task
-    holds one file at a time and opens a listing's files in ``order``. Storage errors fail it, so
-    that Spark tries again.
+    at least one block; that of an unreadable file has a ``reason`` and a ``message``. Cells
+    that spell one of the ``missing`` texts are null.
+
+    Unpacking costs far more than listing or scanning, so the files are dealt out first. A task
+    opens its own one at a time, in ``order``. Storage errors fail it, so that Spark tries again.
     """
     keep = list(keep)
 
@@ -169,7 +206,7 @@ def unpack_files(
         for batch in batches:
             owners, blocks, size = [], [], 0
             for index, file in enumerate(zip(object_bytes(batch), batch["packing"].to_pylist())):
-                for block in _file_blocks(*file):
+                for block in _file_blocks(*file, missing):
                     if size >= _BYTES_PER_BATCH:
                         yield _to_batch(batch.select(keep).take(owners), blocks)
                         owners, blocks, size = [], [], 0
@@ -180,10 +217,11 @@ def unpack_files(
                 yield _to_batch(batch.select(keep).take(owners), blocks)
 
     location = [name for name in LOCATION_COLUMNS if name in files.columns]
-    files = files.select(*keep, *location, packing.alias("packing"))
-    if "content" not in location:
-        files = spread(files, "path").sortWithinPartitions(*order, "path")
-    return files.mapInArrow(unpack, f"{files.select(*keep).schema.toDDL()}, {_BLOCK_SCHEMA}")
+    return (
+        spread(files.select(*keep, *location, packing.alias("packing")), *keep)
+        .sortWithinPartitions(*order, *keep)
+        .mapInArrow(unpack, f"{files.select(*keep).schema.toDDL()}, {_BLOCK_SCHEMA}")
+    )
 
 
 def cells_under(header: Column, sql_type: str = "string") -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from urllib.parse import urlsplit
 
@@ -104,13 +104,13 @@ class Folder:
                 self._store.delete_file(draft)
             raise
 
-    @contextmanager
-    def temporary_subfolder(self) -> Iterator[str]:
-        """Make a uniquely named subfolder, yield its URI and remove it afterwards."""
-        name = f"wattbook-{uuid.uuid4().hex}"
+    def new_subfolder(self, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Make a uniquely named subfolder. Returns its name, and a function that removes it."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
         self.make_folder(name)
-        try:
-            yield f"{self.uri}/{name}"
-        finally:
+
+        def remove() -> None:
             with suppress(OSError):
                 self._store.delete_dir(self._path(name))
+
+        return name, remove

@@ -12,7 +12,7 @@ from wattbook.operators.partitioning import spread
 from wattbook.operators.rows import to_raw_layout, to_readings
 from wattbook.scratch import pin
 from wattbook.sinks.table import Layout, Table
-from wattbook.streaming.job import Journal, StreamJob
+from wattbook.streaming.job import Filing, StreamJob, Totals
 
 ALERT_SPREAD = 100.0
 
@@ -30,11 +30,17 @@ class SpreadAlerts(StreamJob):
     consumer can follow the table by ``batch_id``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, threshold: float = ALERT_SPREAD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        threshold: float = ALERT_SPREAD,
+        filing: Filing = Filing(),
+    ):
         super().__init__(spark, root)
-        self.threshold = threshold
-        quotes = f"{_SLOT_SCHEMA}, feed string, price double, delivery_day date"
-        self._quotes = Journal(spark, f"{self.root}/quotes", quotes, "delivery_day", ["feed"])
+        self.threshold, self.filing = threshold, self.fix(filing)
+        quote = f"feed string, {_SLOT_SCHEMA}, price double"
+        self._quotes = Totals(spark, f"{self.root}/quotes", quote, "since long", filing.buckets)
         alerts = f"{_SLOT_SCHEMA}, rtm double, dam double, spread double, batch_id long"
         self.table = Table(spark, f"{self.root}/alerts", alerts, ["batch_id"])
 
@@ -46,7 +52,9 @@ class SpreadAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Pair only prices that are far from the other feed's extremes in their hour."""
-        quotes = self._quotes.read(self._quotes.record(to_readings(batch), batch_id))
+        dated = to_readings(batch).select("*", self.filing.period("delivery_day"))
+        arrived = dated.select(*self._quotes.key, F.lit(batch_id).alias("since"))
+        quotes = self._quotes.read(self._quotes.fold(arrived, batch_id, {"since": F.min}))
         extremes = [
             extreme(F.when(F.col("feed") == feed.name, F.col("price"))).alias(f"{feed.name}_{end}")
             for feed in (DAM, RTM)
@@ -54,7 +62,7 @@ class SpreadAlerts(StreamJob):
         ]
         alerting_hours = pin(
             quotes.groupBy(*_NODE_HOUR)
-            .agg(*extremes, F.max("batch_id").alias("last_batch"))
+            .agg(*extremes, F.max("since").alias("last_batch"))
             .where(F.col("last_batch") == batch_id)
             .where(self._is_wide("rtm_high", "dam_low") | self._is_wide("rtm_low", "dam_high"))
         )
@@ -66,7 +74,7 @@ class SpreadAlerts(StreamJob):
                 .join(alerting_hours, _NODE_HOUR)
                 .where(F.greatest(*ends))
                 .groupBy(*_NODE_HOUR, *detail, F.col("price").alias(feed.name))
-                .agg(F.min("batch_id").alias(f"{feed.name}_since"))
+                .agg(F.min("since").alias(f"{feed.name}_since"))
             )
 
         # The salt shares out the alerts of an hour that was corrected very often on both sides.
@@ -80,4 +88,4 @@ class SpreadAlerts(StreamJob):
             .where(self._is_wide("rtm", "dam") & (F.col("batch_id") == batch_id))
             .withColumn("spread", round_price(F.col("rtm") - F.col("dam")))
         )
-        self.table.replace(alerts, Layout.AS_COMPUTED)
+        self.table.replace(alerts, layout=Layout.AS_COMPUTED)

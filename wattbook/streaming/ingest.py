@@ -2,94 +2,135 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattbook.feeds import FEEDS
-from wattbook.functions.keys import is_safe_segment
+from wattbook.feeds import AS, ENERGY_CURVES, FEEDS, HOUR
+from wattbook.functions.keys import monthly_key_parts
+from wattbook.functions.prices import round_price
 from wattbook.operators.columns import stack
 from wattbook.operators.manifest import FEED_DAY, FILE, pick_files
-from wattbook.operators.merge import distinct_rows
-from wattbook.operators.series import to_prices, with_partition_month
+from wattbook.operators.series import feed_hours, price_rows, series_months, with_partition_month
 from wattbook.plans.load import load_reports
-from wattbook.scratch import pin_and_measure, scratch_scope
+from wattbook.scratch import pin, scratch_scope
 from wattbook.sinks.monthly_files import Targets, to_file_rows, write_monthly_files
-from wattbook.sinks.table import Partition
+from wattbook.sinks.table import MARKET_BUCKETS, MarketTable, Partition
+from wattbook.sources.monthly_files import FILE_ROW, locate, scan_monthly_files
 from wattbook.sources.reports import list_reports
 from wattbook.storage import Folder
-from wattbook.streaming.job import Journal, StreamJob
+from wattbook.streaming.job import StreamJob
+
+_FEED_MONTH = ["iso", "feed", "year_month"]
+_HOUR_SCHEMA = "date timestamp_ntz, repeated_hour_flag int, price double"
+
+
+def _with_feed_month(file_rows: DataFrame) -> DataFrame:
+    parts = monthly_key_parts(F.col("output_key"))
+    feed = F.when(parts["curve"].isin(*ENERGY_CURVES), parts["curve"]).otherwise(AS.name)
+    return file_rows.withColumns({**parts, "feed": feed})
 
-log = logging.getLogger(__name__)
 
-_FILE_SCHEMA = "iso string, object_key string, feed string, partition_date date, year_month string"
-_READING_SCHEMA = (
-    "node string, ancillary_type string, date timestamp_ntz, repeated_hour_flag int, price double"
-)
+def _reconcile(found: DataFrame, added: DataFrame, due: DataFrame) -> DataFrame:
+    """The distinct rows that files hold or are due, and whether each ``stays`` and ``is_added``.
+
+    A row that is found but was not added by this job is someone else's, and always stays.
+    """
+    origin, price = F.col("origin"), F.col("price")
+    sides = {"found": found, "added": added, "due": due}
+    is_foreign = F.col("found") & ~F.col("added")
+    return (
+        stack(rows.select(*FILE_ROW, F.lit(name).alias("origin")) for name, rows in sides.items())
+        .groupBy("output_key", *HOUR, round_price(price))
+        .agg(
+            F.coalesce(F.min(F.when(origin == "found", price)), F.min(price)).alias("price"),
+            *(F.bool_or(origin == name).alias(name) for name in sides),
+        )
+        .where(F.col("found") | F.col("due"))
+        .withColumns({"stays": is_foreign | F.col("due"), "is_added": ~is_foreign})
+        .select(*FILE_ROW, "stays", "is_added")
+    )
 
 
 class ReportIngest(StreamJob):
-    """Keeps the monthly files under ``output_root`` equal to what all reports so far would give.
+    """Merges what all reports so far give into the monthly files under ``output_root``.
 
     It takes a stream of object rows, listings or snapshots. A file is opened only if it becomes
-    its day's first, and only once. Its market, feed and month are then published anew, so a
-    smaller key that comes late replaces the earlier file's rows. This job must be the only writer
-    of its output root. ``files`` records every file opened, and whether it was unreadable.
+    its day's first, and only once. Its market, feed and month are then published anew. The job
+    records which rows it has added, and a smaller key that comes late or a changed mean replaces
+    only those. Rows that were there before, or that another job merges in between runs, stay.
+
+    ``files`` records every file opened, and whether it was unreadable. A batch reads and rewrites
+    only the months, feeds and market buckets of its own files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, output_root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, output_root: str, buckets: int = MARKET_BUCKETS
+    ):
         super().__init__(spark, root)
         self.output_root = output_root
-        files = f"{_FILE_SCHEMA}, unreadable boolean, n_rows long"
-        self.files = Journal(spark, f"{self.root}/files", files, "year_month")
-        readings = f"{_FILE_SCHEMA}, {_READING_SCHEMA}"
-        self._readings = Journal(spark, f"{self.root}/readings", readings, "year_month", ["feed"])
+
+        def table(name: str, columns: str) -> MarketTable:
+            schema = f"iso string, feed string, year_month string, {columns}"
+            path, partition_by = f"{self.root}/{name}", ["year_month", "feed"]
+            return MarketTable(spark, path, schema, partition_by, buckets=buckets)
+
+        opened = "object_key string, unreadable boolean, n_rows long, batch_id long"
+        self.files = table("files", f"partition_date date, {opened}")
+        named = "node string, ancillary_type string"
+        self._readings = table("readings", f"partition_date date, {named}, {_HOUR_SCHEMA}")
+        self._added = table("added", f"output_key string, {_HOUR_SCHEMA}")
 
     def watch(self, input_root: str, market: str | None = None) -> DataFrame:
         """Note the files that are new under ``input_root``, and return the stream of all noted.
 
         Spark's own file stream never delivers an empty file, which here can be its day's first.
+        New means absent from the last listing; a file that is noted twice does no harm.
         """
         inbox = Folder(f"{self.root}/inbox")
         inbox.make_folder("")
         with scratch_scope():
             listing = list_reports(self.spark, input_root, FEEDS, market)
-            noted = self.spark.read.schema(listing.schema).parquet(inbox.uri)
-            new = listing.join(noted, [*FILE, "size_bytes", "modified_at"], "left_anti")
+            last = MarketTable(self.spark, f"{self.root}/listing", listing.schema.toDDL(), [])
+            new = listing.join(last.read(), [*FILE, "size_bytes", "modified_at"], "left_anti")
             if not new.isEmpty():
                 new.write.parquet(inbox.uri, mode="append")
+                last.replace(listing.unionByName(last.read().join(listing, "iso", "left_anti")))
         return self.spark.readStream.schema(listing.schema).parquet(inbox.uri)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.files.read().where(F.col("batch_id") < batch_id)
+        arrived, partitions = self.files.pin_changes(pick_files(batch))
+        earlier = self.files.read(partitions).where(F.col("batch_id") < batch_id)
         firsts = earlier.groupBy(*FEED_DAY).agg(F.min("object_key").alias("first_key"))
         is_first = F.col("first_key").isNull() | (F.col("object_key") <= F.col("first_key"))
-        load = load_reports(pick_files(batch).join(firsts, list(FEED_DAY), "left").where(is_first))
-        if unsafe := load.readings().where(~is_safe_segment(F.col("node"))).count():
-            log.warning("left out %d prices of nodes not safe for a key", unsafe)
-        self._readings.record(with_partition_month(load.readings()), batch_id)
-        if months := self.files.record(with_partition_month(load.files()), batch_id):
-            self._republish(months, batch_id)
-
-    def _republish(self, months: set[Partition], batch_id: int) -> None:
-        rank = F.row_number().over(
-            Window.partitionBy(*FEED_DAY).orderBy("object_key", F.desc("batch_id"))
-        )
-        month = ["iso", "feed", "year_month"]
-        seen = self.files.read(months)
-        touched = seen.where(F.col("batch_id") == batch_id).select(*month).distinct()
-        files, counts = pin_and_measure(
-            seen.join(touched, month, "left_semi").withColumn("is_first", rank == 1),
-            displaced=F.count_if(~F.col("is_first")),
+        load = load_reports(arrived.join(firsts, list(FEED_DAY), "left").where(is_first))
+        if not load.days:
+            return
+        opened, partitions = self.files.pin_changes(with_partition_month(load.files()))
+
+        other_days = self._readings.read(partitions).join(opened, list(FEED_DAY), "left_anti")
+        readings = with_partition_month(load.readings())
+        self._readings.rewrite(stack([other_days, readings]), partitions)
+        self._republish(opened.select(*_FEED_MONTH).distinct(), partitions)
+        earlier = self.files.read(partitions).where(F.col("batch_id") < batch_id)
+        opened = opened.withColumn("batch_id", F.lit(batch_id))
+        self.files.rewrite(stack([earlier, opened]), partitions)
+
+    def _republish(self, months: DataFrame, partitions: list[Partition]) -> None:
+        """Rows count as added before they are written and until they are seen to be gone.
+
+        A replay therefore tells them from all other rows, whichever files were already replaced.
+        """
+        readings, added = self._readings.read(partitions), self._added.read(partitions)
+        hours = pin(feed_hours(readings.join(months, _FEED_MONTH, "left_semi")))
+        added_here = added.join(months, _FEED_MONTH, "left_semi")
+        keys = Targets(series_months(hours)).keys.union(added_here.select("output_key")).distinct()
+        found = scan_monthly_files(locate(keys, self.output_root))
+        rows = pin(_reconcile(found, added_here, to_file_rows(price_rows(hours))))
+
+        added_elsewhere = added.join(months, _FEED_MONTH, "left_anti")
+        self._added.rewrite(
+            stack([added_elsewhere, _with_feed_month(rows.where("is_added"))]), partitions
         )
-        readings = self._readings.read(months)
-
-        def prices_of(chosen: DataFrame) -> DataFrame:
-            return to_prices(readings.join(chosen, [*FILE, "batch_id"], "left_semi"))
-
-        rows = to_file_rows(distinct_rows(prices_of(files.where("is_first"))))
-        if counts["displaced"]:
-            # A monthly file that only a displaced report fed is left with its header.
-            rows = stack([rows, Targets(prices_of(files.where(~F.col("is_first")))).keys])
-        write_monthly_files(rows, self.output_root)
+        # A withdrawn row writes no line, but still has its file rewritten.
+        date = F.when(F.col("stays"), F.col("date"))
+        write_monthly_files(rows.withColumn("date", date), self.output_root)

@@ -3,15 +3,34 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from wattbook.operators.columns import stack
 from wattbook.scratch import scratch_scope
-from wattbook.sinks.table import Partition, Table
-from wattbook.storage import qualify
+from wattbook.sinks.table import MARKET_BUCKETS, MarketTable, Partition
+from wattbook.storage import Folder, qualify
+
+
+@dataclass(frozen=True)
+class Filing:
+    """How a job's tables are partitioned: by day or by month, and into ``buckets`` of markets.
+
+    A late row rewrites one bucket of one period. Days suit a live stream; months suit a replay of
+    history whose batches span weeks. No result depends on it, but it is fixed for a job's life.
+    """
+
+    by_month: bool = False
+    buckets: int = MARKET_BUCKETS
+
+    def period(self, day: str) -> Column:
+        """The first day of the period that the column ``day`` lies in."""
+        return (F.trunc(day, "month") if self.by_month else F.col(day)).alias("period")
 
 
 class StreamJob(ABC):
@@ -27,6 +46,15 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = qualify(spark, root)
 
+    def fix(self, filing: Filing) -> Filing:
+        """Note how a new job files its state, or check that a restarted one does so alike."""
+        folder, wanted = Folder(self.root), repr(filing).encode()
+        if (noted := folder.read("filing")) is None:
+            folder.write("filing", wanted)
+        elif noted != wanted:
+            raise ValueError(f"{self.root} was started with {noted.decode()}")
+        return filing
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the streaming query."""
         return stream
@@ -56,19 +84,37 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
 
-class Journal(Table):
-    """What each batch brought, filed by calendar period.
+class Totals(MarketTable):
+    """Aggregates over all batches so far, one row per ``key``, filed by ``period`` and market.
 
     A row counts however late it comes, so no watermark could ever clear a state store. The state
-    lives here instead: a batch touches only its own periods, and a replay overwrites its own entry.
+    lives here instead. A batch reads and rewrites only the partitions that it has rows for, so
+    its cost does not grow with the number of batches before it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, period: str, sort_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, path, f"{schema}, batch_id long", (period, "batch_id"), sort_by)
-
-    def record(self, rows: DataFrame, batch_id: int) -> set[Partition]:
-        """Store a batch's rows and return the periods that they touch, ready for `read`."""
-        written = self.replace(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        return {partition[:1] for partition in written}
+    def __init__(self, spark: SparkSession, path: str, key: str, values: str, buckets: int):
+        self.key = [*StructType.fromDDL(key).names, "period"]
+        schema = f"{key}, {values}, batch_id long, period date"
+        super().__init__(spark, path, schema, ["period"], self.key, buckets)
+
+    def fold(
+        self,
+        partial: DataFrame,
+        batch_id: int,
+        combine: Mapping[str, Callable[[Column], Column]],
+        derived: Mapping[str, Column] | None = None,
+    ) -> list[Partition]:
+        """``combine`` a batch's aggregates with the stored ones; return the partitions touched.
+
+        A stored row remembers the last batch that changed it, so a replay leaves it as it is.
+        """
+        partial, partitions = self.pin_changes(partial)
+        is_folded = F.col("batch_id") == batch_id
+        values = (
+            F.coalesce(F.max(F.when(is_folded, F.col(name))), total(F.col(name))).alias(name)
+            for name, total in combine.items()
+        )
+        last_batch = F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id")
+        totals = stack([self.read(partitions), partial]).groupBy(*self.key).agg(*values, last_batch)
+        self.rewrite(totals.withColumns(derived or {}), partitions)
+        return partitions

@@ -14,20 +14,21 @@ from wattbook.operators.rows import to_raw_layout, to_readings
 from wattbook.operators.series import dam_prices, unpivot_curves
 from wattbook.operators.transforms import complete_hours, pivot_services
 from wattbook.sinks.price_table import PriceTable
-from wattbook.sinks.table import Layout, Table
-from wattbook.streaming.job import Journal, StreamJob
+from wattbook.sinks.table import Layout, MarketTable, Table
+from wattbook.streaming.job import Filing, StreamJob, Totals
 
 _HOUR_SCHEMA = "date timestamp_ntz, repeated_hour_flag int"
 _SUMS_SCHEMA = "micros double, remainder double, n_rows long"
-_SUMS = ("micros", "remainder", "n_rows")
+_SUMS = dict.fromkeys(("micros", "remainder", "n_rows"), F.sum)
+_EXTREMES = {"min_price": F.min, "max_price": F.max}
 
 
 def _batch_sums() -> Sequence[Column]:
     return [total.alias(name) for name, total in zip(_SUMS, price_sums(F.col("price")))]
 
 
-def _mean_over_batches() -> Column:
-    return round_price(mean_of_sums(*map(F.sum, _SUMS)))
+def _mean() -> Column:
+    return round_price(mean_of_sums(*map(F.col, _SUMS)))
 
 
 class DamMerge(StreamJob):
@@ -44,29 +45,21 @@ class DamMerge(StreamJob):
 class RtmHourly(StreamJob):
     """Keeps each node's hourly real-time mean, count and extremes current in ``table``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, filing: Filing = Filing()):
         super().__init__(spark, root)
+        self.filing = self.fix(filing)
         key = f"iso string, node string, {_HOUR_SCHEMA}"
-        rest = "min_price double, max_price double, delivery_day date"
-        self._sums = Journal(
-            spark, f"{self.root}/sums", f"{key}, {_SUMS_SCHEMA}, {rest}", "delivery_day"
-        )
-        schema = f"{key}, rtm double, n_rows long, {rest}"
-        self.table = Table(spark, f"{self.root}/hours", schema, ["delivery_day"], (*NODE, *HOUR))
+        values = f"rtm double, {_SUMS_SCHEMA}, min_price double, max_price double"
+        self.table = Totals(spark, f"{self.root}/hours", key, values, filing.buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = (*NODE, *HOUR, "delivery_day")
-        sums = to_readings(to_raw_layout(batch, RTM)).groupBy(*key).agg(
-            *_batch_sums(), F.min("price").alias("min_price"), F.max("price").alias("max_price")
-        )
-        days = self._sums.record(sums, batch_id)
-        hours = self._sums.read(days).groupBy(*key).agg(
-            _mean_over_batches().alias("rtm"),
-            F.sum("n_rows").alias("n_rows"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
+        extremes = (extreme("price").alias(name) for name, extreme in _EXTREMES.items())
+        sums = (
+            to_readings(to_raw_layout(batch, RTM))
+            .groupBy(*NODE, *HOUR, self.filing.period("delivery_day"))
+            .agg(*_batch_sums(), *extremes)
         )
-        self.table.replace(hours)
+        self.table.fold(sums, batch_id, _SUMS | _EXTREMES, {"rtm": _mean()})
 
 
 class CompleteServiceHours(StreamJob):
@@ -76,21 +69,25 @@ class CompleteServiceHours(StreamJob):
     hours that no longer qualify are withdrawn.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, filing: Filing = Filing()):
         super().__init__(spark, root)
-        key = f"iso string, partition_date date, {_HOUR_SCHEMA}"
-        sums = f"{key}, ancillary_type string, {_SUMS_SCHEMA}"
-        self._sums = Journal(spark, f"{self.root}/sums", sums, "partition_date")
-        schema = f"{key}, curve string, price double"
-        self.table = Table(spark, f"{self.root}/hours", schema, ["partition_date"], ("iso", *HOUR))
+        self.filing = self.fix(filing)
+        hour = f"iso string, partition_date date, {_HOUR_SCHEMA}"
+        service = f"{hour}, ancillary_type string"
+        self._sums = Totals(spark, f"{self.root}/sums", service, _SUMS_SCHEMA, filing.buckets)
+        schema = f"{hour}, curve string, price double, period date"
+        self.table = MarketTable(
+            spark, f"{self.root}/hours", schema, ["period"], (*MARKET_DAY, *HOUR), filing.buckets
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = (*MARKET_DAY, *HOUR, "ancillary_type")
-        sums = to_readings(to_raw_layout(batch, AS)).groupBy(*key).agg(*_batch_sums())
-        days = self._sums.record(sums, batch_id)
-        means = self._sums.read(days).groupBy(*key).agg(_mean_over_batches().alias("price"))
-        written = self.table.replace(unpivot_curves(pivot_services(complete_hours(means))))
-        self.table.replace_with_nothing(days - written)
+        period = self.filing.period("partition_date")
+        readings = to_readings(to_raw_layout(batch, AS))
+        sums = readings.groupBy(*MARKET_DAY, *HOUR, "ancillary_type", period).agg(*_batch_sums())
+        partitions = self._sums.fold(sums, batch_id, _SUMS)
+        means = self._sums.read(partitions).withColumn("price", _mean())
+        hours = unpivot_curves(pivot_services(complete_hours(means)))
+        self.table.replace(hours.select("*", period), partitions)
 
 
 class LatestPrices(StreamJob):
@@ -117,4 +114,4 @@ class LatestPrices(StreamJob):
         return board.select("feed", *NODE, "newest.*", "n_rows")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch, Layout.AS_COMPUTED)
+        self.table.replace(batch, layout=Layout.AS_COMPUTED)

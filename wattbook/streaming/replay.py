@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import wall_time
@@ -11,22 +13,25 @@ from wattbook.scratch import scratch_folder, scratch_scope
 from wattbook.streaming.job import StreamJob
 
 
+def time_spans(*tables: DataFrame, arrival: str, runs: int = 3) -> list[Column]:
+    """Conditions that cut the rows of ``tables`` into equal spans of their ``arrival`` times."""
+    times = stack(table.select(arrival) for table in tables)
+    first, last = times.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return []
+    starts = (first + (last - first) * run / runs for run in range(runs))
+    begun = [F.col(arrival) >= wall_time(start) for start in starts]
+    return [own & ~following for own, following in pairwise([*begun, F.lit(False)])]
+
+
 def replay(job: StreamJob, *tables: DataFrame, arrival: str = "received_at", runs: int = 3) -> None:
     """Feed ``tables``, one per stream of a new ``job``, to it in ``runs`` equal spans of time.
 
     The job stops after each span, and starts from its saved progress for the next.
     """
-    times = stack(table.select(arrival) for table in tables)
-    first, last = times.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
-    cuts = [wall_time(first + (last - first) * run / runs) for run in range(runs)]
     with scratch_scope():
         inboxes = [scratch_folder(job.spark) for _ in tables]
-        for start, end in zip(cuts, [*cuts[1:], None]):
-            in_span = F.col(arrival) >= start
-            if end is not None:
-                in_span &= F.col(arrival) < end
+        for in_span in time_spans(*tables, arrival=arrival, runs=runs):
             streams = []
             for table, inbox in zip(tables, inboxes):
                 table.where(in_span).write.parquet(inbox, mode="append")
