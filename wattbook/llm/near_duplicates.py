@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from wattbook.llm.batches import map_slices, offsets_of
 from wattbook.llm.expressions import whole_text
 from wattbook.llm.minhash import SignatureLayout, shingle_sets
+from wattbook.llm.tables import lookup_table
 from wattbook.operators.components import connected_components
+from wattbook.operators.partitioning import for_skewed_join
 from wattbook.scratch import pin, pin_and_measure
 
 _SLICE_BYTES = 1 << 19
@@ -82,11 +84,11 @@ def _neighbourhoods(representatives: DataFrame, layout: SignatureLayout) -> Data
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return entries.join(leaders, "key").select("leader", "doc_id").distinct()
+    return entries.join(for_skewed_join(leaders), "key").select("leader", "doc_id").distinct()
 
 
-def _close_signatures(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
-    return np.count_nonzero(left[:, None, :] != right[None, :, :], axis=2) <= radius
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(left[:, None, :] != right[None, :, :], axis=2)
 
 
 def _merge_confirmed(
@@ -117,7 +119,7 @@ def _tile_links(tile: pa.Table, similarity: Similarity, layout: SignatureLayout)
     signatures, blocks = layout.unpack(tile["signature"]), tile["block"].to_numpy()
     left, right = blocks == tile["low"][0].as_py(), blocks == tile["high"][0].as_py()
     close = np.zeros((len(tile), len(tile)), bool)
-    close[np.ix_(left, right)] = _close_signatures(signatures[left], signatures[right], layout.radius)
+    close[np.ix_(left, right)] = _distances(signatures[left], signatures[right]) <= layout.radius
     groups = tile["group"].to_numpy()
     close = np.triu(close | close.T) & (groups[:, None] != groups)
     involved = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
@@ -170,8 +172,9 @@ def _probe_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each neighbourhood's members into blocks, of which the first is the probe."""
     weight = F.col("n_shingles") + similarity.block_shingles // similarity.block_docs
     members = members.withColumn("weight", F.least(weight, F.lit(similarity.block_shingles)))
-    sizes = members.groupBy("leader").agg(_blocks_for(F.sum("weight"), similarity).alias("n_blocks"))
-    return members.join(sizes, "leader").withColumns(
+    n_blocks = _blocks_for(F.sum("weight"), similarity)
+    sizes = members.groupBy("leader").agg(n_blocks.alias("n_blocks"))
+    return members.join(for_skewed_join(sizes), "leader").withColumns(
         {"block": _block_among(F.col("n_blocks")), "n_probes": F.lit(1), "group": F.col("doc_id")}
     )
 
@@ -196,7 +199,7 @@ def _straggler_blocks(members: DataFrame, groups: DataFrame, similarity: Similar
     )
     n_probes, n_bulk = F.col("n_probes"), F.col("n_bulk")
     block = F.when(F.col("group") == F.col("bulk"), n_probes + _block_among(n_bulk))
-    return members.join(sizes, "leader").withColumns(
+    return members.join(for_skewed_join(sizes), "leader").withColumns(
         {"block": block.otherwise(_block_among(n_probes)), "n_blocks": n_probes + n_bulk}
     )
 
@@ -229,11 +232,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
     neighbours = pin(_neighbourhoods(representatives, layout))
-    candidates = pin(
-        texts.join(neighbours.select("doc_id").distinct(), "doc_id").withColumn(
-            "signature", sketch["signature"]
-        )
-    )
+    wanted = lookup_table(neighbours.select("doc_id").distinct())
+    candidates = pin(texts.join(wanted, "doc_id").withColumn("signature", sketch["signature"]))
     sized = neighbours.join(representatives.select("doc_id", "n_shingles"), "doc_id")
     unprobed = F.col("block") > 0
     members, counts = pin_and_measure(_probe_blocks(sized, similarity), left=F.count_if(unprobed))
