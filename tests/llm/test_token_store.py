@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import random
 import zlib
 from pathlib import Path
 
@@ -19,7 +20,8 @@ from tests.llm.corpus import Prose, frame
 from wattbook.llm import recipe
 from wattbook.llm.piece_cache import PieceCache
 from wattbook.llm.queries import stored_token_ids
-from wattbook.llm.token_store import StoreLayout, TokenEncoder, TokenStore
+from wattbook.llm.token_encoder import TokenEncoder
+from wattbook.llm.token_store import StoreLayout, TokenStore
 
 
 def expected_rows(encoder, rows):
@@ -52,6 +54,14 @@ def test_ids_read_back_as_the_tokenizer_gives_them(spark, corpus_dir, documents)
     assert_same_rows(stored_token_ids(spark, corpus_dir), expected)
 
 
+def test_word_by_word_encoding_equals_whole_texts_on_random_characters():
+    rng, alphabet = random.Random(1), [*map(chr, range(0x180)), *"aeiou .,'" * 30, "\u0301", "'s"]
+    texts = ["".join(rng.choices(alphabet, k=200)) for _ in range(500)]
+    encoder = recipe.word_bpe()
+    expected = [ids for _, _, ids in expected_rows(encoder, enumerate(texts))]
+    assert list(encoder.serialiser("<u4")(pa.array(texts))) == expected
+
+
 def test_a_frame_opens_alone_and_gains_from_the_dictionary(spark, root, short_texts):
     files = read_files(root)
     manifest = json.loads(files["manifest.json"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattbook.llm.byte_bpe import ByteBpe
-from wattbook.llm.token_store import TokenEncoder
+from wattbook.llm.token_encoder import TokenEncoder
 
 # The curated domains and their sources. Every other source is a crawl of the web.
 CURATED_SOURCES = {

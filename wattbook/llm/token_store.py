@@ -16,10 +16,9 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,66 +26,17 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wattbook.llm.batches import offsets_of, slices, split_words
+from wattbook.llm.batches import offsets_of
 from wattbook.llm.expressions import whole_text
-from wattbook.llm.piece_cache import PieceCache
+from wattbook.llm.token_encoder import TokenEncoder
 from wattbook.operators.partitioning import spread
 from wattbook.scratch import pin
 from wattbook.storage import Folder, qualify
 
 _DICTIONARY, _MANIFEST = "dictionary.zdict", "manifest.json"
 _INDEX_SCHEMA = "doc_id long, start long, n_tokens long, shard int, offset long, n_bytes long"
-_SLICE_BYTES = 6 << 20
 _READ_BYTES = 4 << 20
-_CACHED_WORDS = 1 << 20
-
-
-@dataclass(frozen=True)
-class TokenEncoder:
-    """A file of the ``tokenizers`` library, and the id that ends each document.
-
-    Set ``word_by_word`` for a tokenizer that drops white space and never looks across it. Each
-    distinct word is then encoded once per task, to the same ids in a fraction of the time.
-    """
-
-    definition: str
-    end_id: int
-    word_by_word: bool = False
-
-    @classmethod
-    def from_file(cls, path: str | Path, end_id: int, word_by_word: bool = False) -> TokenEncoder:
-        return cls(Path(path).read_text("utf-8"), end_id, word_by_word)
-
-    def id_type(self) -> str:
-        """The narrowest NumPy type that holds every id."""
-        ids = Tokenizer.from_str(self.definition).get_vocab().values()
-        return "<u2" if max(*ids, self.end_id) < 1 << 16 else "<u4"
-
-    def serialiser(self, id_type: str) -> Callable[[pa.Array], Iterator[bytes]]:
-        """A function from texts to their serialised ids."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: list[str]) -> list[list[int]]:
-            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [text.ids for text in encoded]
-
-        cache, end = PieceCache(encode, _CACHED_WORDS), np.array(self.end_id, id_type).tobytes()
-
-        def serialise(texts: pa.Array) -> Iterator[bytes]:
-            for rows in slices(texts, _SLICE_BYTES if self.word_by_word else _SLICE_BYTES // 16):
-                if self.word_by_word:
-                    ids = cache.encode(split_words(texts[rows]))
-                else:
-                    ids = pa.array(encode(texts[rows].to_pylist()), pa.list_(pa.int32()))
-                values = ids.values.to_numpy().astype(id_type)
-                for start, stop in pairwise(ids.offsets.to_numpy()):
-                    yield values[start:stop].tobytes() + end
-
-        return serialise
 
 
 @dataclass(frozen=True)
@@ -144,7 +94,7 @@ class TokenStore:
         folder = Folder(self.root)
         if folder.children():
             raise FileExistsError(f"{self.root} is not empty")
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
         is_short = F.octet_length("text") <= layout.sample_doc_bytes
         n_short, n_bytes = texts.agg(F.count_if(is_short), F.sum(F.octet_length("text"))).first()
 
@@ -153,6 +103,7 @@ class TokenStore:
             texts.where(is_short & (F.pmod(draw, max(1, n_short)) < layout.sample_docs))
             .orderBy(draw)
             .limit(layout.sample_docs)
+            .select(whole_text().alias("text"))
             .toArrow()
         )
         id_type = encoder.id_type()
@@ -210,7 +161,7 @@ class TokenStore:
                     )
                     n_ids, n_bytes = n_ids + lengths.sum(), n_bytes + sizes.sum()
 
-        return ordered.mapInArrow(write, _INDEX_SCHEMA)
+        return ordered.withColumn("text", whole_text()).mapInArrow(write, _INDEX_SCHEMA)
 
     def _write_index(self, entries: DataFrame) -> None:
         """Make ``start`` global. The running total and its broadcast have one row per shard."""
