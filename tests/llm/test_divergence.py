@@ -66,7 +66,7 @@ def test_clean_documents_stay_and_junk_goes(verdicts, is_clean):
 def test_histograms_and_their_distance(spark):
     row = spark.range(1).select(
         class_counts(F.lit("Ab é風 12,\n#€")),
-        word_counts(F.lit("a b a c A"), F.lit(["a", "x", "b"])),
+        word_counts(F.lit("a b. a bc A"), F.lit(["a", "(", "b."]), F.lit(5)),
         *(
             jensen_shannon_distance(F.lit(left), F.lit(right))
             for left, right in [([1, 3], [2, 6]), ([1, 0], [0, 5]), ([1, 0], [1, 1]), ([0], [1])]

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattbook.llm.expressions import array_sum, let, spare_name, whole_text, words_of
+from wattbook.llm.expressions import array_sum, let, spare_name, words_of
 from wattbook.llm.tables import lookup_table
 from wattbook.scratch import pin
 
 # Spaces and small or caseless letters: nearly all of a text, and its first two classes.
-_PLAIN_ASCII, _PLAIN = "[ a-z]+", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_PLAIN = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_PLAIN_LATIN = f"[ {''.join(filter(str.islower, map(chr, range(256))))}]+"
 # The next classes: capitals, digits, breaks and tabs, stops and commas, and other punctuation.
 _MARKED = (r"\p{Lu}\p{Lt}", r"\p{N}", r"\x09-\x0D", ".,。、，", r"\p{P}&&[^.,。、，]")
 _N_CLASSES = len(_MARKED) + 3
@@ -41,7 +42,7 @@ class DivergenceLimits:
 
 
 def _with_remainder(counts: Column, total: Column) -> Column:
-    return let(counts, lambda known: F.array_append(known, total - array_sum(known, "int")))
+    return let(counts, lambda known: F.concat(known, F.array(total - array_sum(known))))
 
 
 def class_counts(text: Column) -> Column:
@@ -49,26 +50,26 @@ def class_counts(text: Column) -> Column:
 
     def counts(marked: Column) -> Column:
         spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        letters = F.length(text) - F.length(marked) - spaces
         others = (F.regexp_count(marked, F.lit(f"[{members}]")) for members in _MARKED)
-        return F.array(spaces, letters, *others)
+        return F.concat(
+            _with_remainder(F.array(spaces), F.length(text) - F.length(marked)),
+            _with_remainder(F.array(*others), F.length(marked)),
+        )
 
-    # The cheap ASCII pass leaves few characters for the slow Unicode classes.
-    not_plain = F.regexp_replace(F.regexp_replace(text, _PLAIN_ASCII, ""), _PLAIN, "")
-    return _with_remainder(let(not_plain, counts), F.length(text))
+    # A class of listed characters is a table lookup, and leaves few for the slow Unicode classes.
+    return let(F.regexp_replace(F.regexp_replace(text, _PLAIN_LATIN, ""), _PLAIN, ""), counts)
 
 
-def word_counts(text: Column, common: Column) -> Column:
+def word_counts(text: Column, common: Column, n_words: Column) -> Column:
     """The occurrences of each ``common`` word, and last those of all other words."""
 
-    def counts(words: Column) -> Column:
-        def of_each(hits: Column) -> Column:
-            return F.transform(common, lambda one: F.size(hits) - F.size(F.array_remove(hits, one)))
-
-        found = F.filter(words, lambda word: F.array_contains(common, word))
-        return _with_remainder(let(found, of_each), F.size(words))
+    def of_each(hits: Column) -> Column:
+        return F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
 
-    return let(words_of(text), counts)
+    escaped = F.regexp_replace(F.array_join(common, " "), r"\p{Punct}", r"\\$0")
+    pattern = F.format_string(r"\s(%s)(?!\S)", F.replace(escaped, F.lit(" "), F.lit("|")))
+    hits = F.regexp_extract_all(F.concat(F.lit(" "), text), pattern, 1)
+    return _with_remainder(let(hits, of_each), n_words)
 
 
 def _shares(counts: Column) -> Column:
@@ -95,8 +96,7 @@ def fit_profiles(docs: DataFrame, n_common: int = 20, min_chars: int = 100) -> D
     ``word_counts`` belong to the ``n_common`` most frequent ``common_words`` and then to all
     other words. Documents without a language share one profile, which has no common words.
     """
-    texts = docs.select("lang", whole_text().alias("text"))
-    texts = texts.where(F.length("text") >= max(1, min_chars))
+    texts = docs.select("lang", "text").where(F.substring("text", max(1, min_chars), 1) != "")
     # Rounding bounds a median's state at 1,001 counters, however many documents there are.
     medians = (F.median(F.round(F.col("shares")[i], 3)) for i in range(_N_CLASSES))
     classes = (
@@ -143,17 +143,22 @@ def _test(counts: Column, profile: Column, limit: float, min_size: int, factor:
 
 
 def judge_divergence(
-    docs: DataFrame, profiles: DataFrame, limits: DivergenceLimits = DivergenceLimits()
+    docs: DataFrame,
+    profiles: DataFrame,
+    limits: DivergenceLimits = DivergenceLimits(),
+    n_words: Column | None = None,
 ) -> DataFrame:
     """Add ``class_distance``, ``word_distance`` and ``diverges`` to rows of ``text`` and ``lang``.
 
     A distance is null, and no reason to reject, if the text is null, empty or too short for it,
     or if its language has no such profile. Each row is judged alone and on its whole text, so
     repeated rows get equal results and an empty table stays empty. Other columns pass through,
-    except that these three replace any of the same name.
+    except that these three replace any of the same name. A caller that has counted each text's
+    words already passes them as ``n_words``.
     """
     name, tests = spare_name(docs, "profile"), spare_name(docs, "tests")
-    profile, text = F.col(name), whole_text()
+    profile, text = F.col(name), F.col("text")
+    n_words = F.size(words_of(text)) if n_words is None else n_words
     by_class = _test(
         class_counts(text),
         profile["class_shares"],
@@ -162,7 +167,7 @@ def judge_divergence(
         limits.chance_factor,
     )
     by_word = _test(
-        word_counts(text, profile["common_words"]),
+        word_counts(text, profile["common_words"], n_words),
         profile["word_counts"],
         limits.max_word_distance,
         limits.min_words,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattbook.llm import recipe
 from wattbook.llm.divergence import fit_profiles, judge_divergence
-from wattbook.llm.expressions import array_sum, whole_text
+from wattbook.llm.expressions import array_sum
 from wattbook.llm.language_id import fit_filters
 from wattbook.llm.line_windows import remove_repeated_lines
 from wattbook.llm.mixing import Mixture, mix
@@ -37,21 +37,18 @@ def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     n_words = F.col("n_words")
     failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
-    return (
-        judge_divergence(docs, fit_profiles(docs))
-        .select("*", F.inline(F.array(text_statistics(whole_text()))))
-        .select(
-            "doc_id",
-            "n_words",
-            "word_chars",
-            "n_symbols",
-            "n_dup_lines",
-            "n_repeat_words",
-            failed.alias("base_failed"),
-            (~failed & ~F.col("diverges")).alias("kept"),
-            "class_distance",
-            "word_distance",
-        )
+    counted = docs.select("*", F.inline(F.array(text_statistics(F.col("text")))))
+    return judge_divergence(counted, fit_profiles(docs), n_words=n_words).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & ~F.col("diverges")).alias("kept"),
+        "class_distance",
+        "word_distance",
     )
 
 

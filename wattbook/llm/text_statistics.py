@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattbook.llm.expressions import WORD, array_sum, indices, let, lines_of, words_of
+from wattbook.llm.expressions import WORD, array_sum, let, lines_of, words_of
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
@@ -15,18 +15,30 @@ def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_positions(values: Column) -> Column:
-    """The ascending positions of the values that occur more than once."""
+def _repeated_positions(hashes: Column) -> Column:
+    """The ascending positions of the hashes that occur more than once.
 
-    def with_equal_neighbour(ranked: Column) -> Column:
-        return F.filter(
-            ranked,
-            lambda item, rank: (item["value"] == F.get(ranked, rank - 1)["value"])
-            | (item["value"] == F.get(ranked, rank + 1)["value"]),
-        )
+    Positions take the place of the lowest bits, so a sort of plain numbers brings equal hashes
+    together. That is several times faster than sorting structs.
+    """
+
+    def positions(mask: Column) -> Column:
+        def are_equal(one: Column, other: Column) -> Column:
+            full = [hashes[item.bitwiseAND(mask).cast("int")] for item in (one, other)]
+            return (one.bitwiseOR(mask) == other.bitwiseOR(mask)) & (full[0] == full[1])
+
+        def with_equal_neighbour(ranked: Column) -> Column:
+            return F.filter(
+                ranked,
+                lambda item, rank: are_equal(item, F.get(ranked, rank - 1))
+                | are_equal(item, F.get(ranked, rank + 1)),
+            )
 
-    items = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at")))
-    return F.sort_array(let(F.sort_array(items), with_equal_neighbour)["at"])
+        items = F.transform(hashes, lambda value, at: value.bitwiseOR(mask) - mask + at)
+        repeated = let(F.sort_array(items), with_equal_neighbour)
+        return F.sort_array(F.transform(repeated, lambda item: item.bitwiseAND(mask)))
+
+    return let(F.pow(2, F.ceil(F.log2(F.size(hashes) + 1))).cast("long") - 1, positions)
 
 
 def _n_covered(starts: Column) -> Column:
@@ -36,13 +48,20 @@ def _n_covered(starts: Column) -> Column:
     )
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of every five words, from those of their first, third and fourth pair."""
+
+    def from_pairs(pairs: Column) -> Column:
+        firsts = F.slice(pairs, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
+        return F.transform(firsts, lambda pair, at: F.xxhash64(pair, pairs[at + 2], pairs[at + 3]))
+
+    following = F.slice(words, 2, F.size(words))
+    return let(F.zip_with(words, following, lambda one, other: F.xxhash64(one, other)), from_pairs)
+
+
 def _n_repeat_words(words: Column) -> Column:
-    hashes = F.transform(
-        indices(F.size(words) - _WINDOW_WORDS + 1),
-        lambda start: F.xxhash64(F.slice(words, start + 1, _WINDOW_WORDS)),
-    )
     return let(
-        hashes,
+        _window_hashes(words),
         lambda windows: F.when(_n_repeats(windows) == 0, 0).otherwise(
             let(_repeated_positions(windows), _n_covered)
         ),
@@ -50,13 +69,14 @@ def _n_repeat_words(words: Column) -> Column:
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of five counts, all 0 for an empty text. The cost is n log n in its length.
+    """A struct of five counts, all 0 for a null or empty text. They cost n log n in its length.
 
     - ``n_words``, and ``word_chars``, the code points in them
     - ``n_symbols``: characters that are typical of markup and decoration
     - ``n_dup_lines``: lines with a word that equal an earlier line
     - ``n_repeat_words``: words in five-word windows that occur twice or more, the first included
     """
+    text = F.coalesce(text, F.lit(""))
     worded_lines = F.filter(lines_of(text), lambda line: line.rlike(WORD))
 
     def counts(words: Column) -> Column:
