@@ -84,13 +84,15 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Every row stays; a null text is empty. The three columns replace any of the same name.
     """
-    bpe, ids = recipe.multilingual_bpe(), F.col("token_ids")
-    return bpe.encode(docs).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("long"),
-            "round_trip": bpe.decode(ids) == whole_text().cast("binary"),
-        }
-    )
+    encoded = recipe.multilingual_bpe().round_trip(_packed(docs, "text"))
+    added = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trip": F.col("decoded") == whole_text().cast("binary"),
+    }
+    others = (name for name in docs.columns if name.lower() not in added)
+    kept = (F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in others)
+    return encoded.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
 STAGES = [

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wattbook.llm.batches import offsets_of, slices
 from wattbook.llm.expressions import spare_name, whole_text
 from wattbook.llm.piece_cache import PieceCache
+from wattbook.operators.partitioning import for_skewed_join
 
 # The split pattern that the public byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,6 +34,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LOOKAHEAD = 3
 _SLICE_BYTES = 2 << 20
 _CACHED_PIECES = 1 << 18
+_PIECE_LISTS = pa.list_(pa.string())
+
+# Batches of texts, and of the scans of those that were cut into chunks.
+_Scanned = Iterator[tuple[pa.Array, pa.Array]]
 
 
 @dataclass(frozen=True)
@@ -64,7 +69,7 @@ class PreTokeniser:
     """Cuts texts into the pieces of `SPLIT_PATTERN`, whole or from the scans of their chunks."""
 
     def __init__(self, chunking: Chunking):
-        self._chunking, self._newer = chunking, _newer_characters()
+        self.chunking, self._newer = chunking, _newer_characters()
         self._pattern = regex.compile(SPLIT_PATTERN)
 
     def _as_scanned(self, text: str) -> str:
@@ -74,7 +79,7 @@ class PreTokeniser:
         return "".join("\ufffd" if char in self._newer else char for char in text)
 
     def chunks(self, text: str) -> list[str]:
-        size, overlap = self._chunking.size, self._chunking.overlap
+        size, overlap = self.chunking.size, self.chunking.overlap
         return [text[start : start + size + overlap] for start in range(0, len(text), size)]
 
     def scan(self, chunk: str) -> list[int]:
@@ -95,7 +100,7 @@ class PreTokeniser:
         """
         scanned, ends = self._as_scanned(text), [0]
         for number, lengths in enumerate(scans):
-            found = number * self._chunking.size + offsets_of(lengths)
+            found = number * self.chunking.size + offsets_of(lengths)
             if found[-1] < len(text):
                 found = found[found <= found[-1] - _LOOKAHEAD]
             while len(found) and ends[-1] < found[-1]:
@@ -129,6 +134,16 @@ def _scan_chunks(texts: DataFrame, splitter: PreTokeniser) -> DataFrame:
     )
 
 
+def _with_scans(docs: DataFrame, splitter: PreTokeniser) -> tuple[DataFrame, str]:
+    """Add a column of the scans of each text that is longer than a chunk, and give its name."""
+    key, scans = spare_name(docs, "key"), spare_name(docs, "scans")
+    is_long = F.zeroifnull(F.octet_length("text")) > splitter.chunking.size
+    long = docs.where(is_long).withColumn(key, F.unhex(F.sha2("text", 256)))
+    scanned = _scan_chunks(long.select(key, whole_text()).toDF("key", "text"), splitter)
+    long = long.join(for_skewed_join(scanned.toDF(key, scans)), key).drop(key)
+    return docs.where(~is_long).unionByName(long, allowMissingColumns=True), scans
+
+
 @dataclass(frozen=True)
 class ByteBpe:
     """A vocabulary: the rank, which is also the id, of every token's bytes."""
@@ -141,60 +156,75 @@ class ByteBpe:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-        """Add ``token_ids``, the ids of each row's whole ``text``, without special tokens.
-
-        A null or empty text has none. A text that fits one chunk is never shuffled. Rows are
-        encoded alone and need no id, so repeated rows get equal ids and an empty table stays
-        empty. Other columns pass through, except one named ``token_ids``.
-        """
-        ranks, splitter = self.ranks, PreTokeniser(chunking)
+    def _encoder(self, splitter: PreTokeniser) -> Callable[[_Scanned], Iterator[pa.ListArray]]:
+        ranks = self.ranks
 
         def pieces(text: pa.Scalar, scans: pa.ListScalar) -> list[str]:
             if not scans.is_valid:
                 return splitter.split(text.as_py())
             return splitter.stitch(text.as_py(), [scan.values.to_numpy() for scan in scans])
 
-        @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def encode(batches: _Scanned) -> Iterator[pa.Array]:
             merge = _encoding("(?s).+", ranks).encode_ordinary
             cache = PieceCache(lambda new: list(map(merge, new)), _CACHED_PIECES)
             for texts, scans in batches:
                 for rows in slices(texts, _SLICE_BYTES):
-                    split = pa.array(map(pieces, texts[rows], scans[rows]), pa.list_(pa.string()))
-                    yield cache.encode(split)
+                    split = map(pieces, texts[rows], scans[rows])
+                    yield cache.encode(pa.array(split, _PIECE_LISTS, size=len(texts[rows])))
 
-        text, key, scans = whole_text(), spare_name(docs, "key"), spare_name(docs, "scans")
-        is_long = F.length(text) > chunking.size
-        long = docs.where(is_long).withColumn(key, F.unhex(F.sha2(text, 256)))
-        scanned = _scan_chunks(long.select(F.col(key).alias("key"), text.alias("text")), splitter)
-        return (
-            docs.where(~is_long)
-            .unionByName(long.join(scanned.toDF(key, scans), key), allowMissingColumns=True)
-            .withColumn("token_ids", encode(text, scans))
-            .drop(key, scans)
-        )
-
-    def decode(self, token_ids: Column) -> Column:
-        """The tokens' bytes end to end. Null gives null, and an unknown or null id is an error.
+        return encode
 
-        The result is binary, because ids that are cut from a text can end inside a character.
-        """
+    def _decoder(self) -> Callable[[pa.ListArray], pa.Array]:
         tokens: list[bytes | None] = [None] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             tokens[rank] = token
         by_id = pa.array(tokens, pa.binary())
 
-        @F.arrow_udf("binary")
-        def decode(ids: pa.Array) -> pa.Array:
-            def joined(row: pa.ListScalar) -> bytes | None:
-                if not row.is_valid:
-                    return None
-                found = by_id.take(row.values)
-                if found.null_count:
-                    raise ValueError("an id is null or not in the vocabulary")
-                return found.buffers()[2][: found.total_values_length].to_pybytes()
+        def joined(ids: pa.ListScalar) -> bytes | None:
+            if not ids.is_valid:
+                return None
+            found = by_id.take(ids.values)
+            if found.null_count:
+                raise ValueError("an id is null or not in the vocabulary")
+            return found.buffers()[2][: found.total_values_length].to_pybytes()
 
+        def decode(ids: pa.Array) -> pa.Array:
             return pa.array(map(joined, ids), pa.binary(), size=len(ids))
 
-        return decode(token_ids)
+        return decode
+
+    def encode(self, docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+        """Add ``token_ids``, the ids of each row's whole ``text``, without special tokens.
+
+        A null or empty text has none. A text that fits one chunk is never shuffled. Rows are
+        encoded alone and need no id, so repeated rows get equal ids and an empty table stays
+        empty. Other columns pass through, except one named ``token_ids``.
+        """
+        splitter = PreTokeniser(chunking)
+        rows, scans = _with_scans(docs, splitter)
+        encode = F.arrow_udf(self._encoder(splitter), "array<int>")
+        return rows.withColumn("token_ids", encode(whole_text(), scans)).drop(scans)
+
+    def decode(self, token_ids: Column) -> Column:
+        """The tokens' bytes end to end. Null gives null, and an unknown or null id is an error.
+
+        The result is binary, because ids that are cut from a text can end inside a character.
+        """
+        return F.arrow_udf(self._decoder(), "binary")(token_ids)
+
+    def round_trip(self, docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+        """`encode`, and add what the ids `decode` to as ``decoded``, in one Python worker."""
+        splitter = PreTokeniser(chunking)
+        encode, decode = self._encoder(splitter), self._decoder()
+
+        @F.arrow_udf("token_ids array<int>, decoded binary")
+        def there_and_back(batches: _Scanned) -> Iterator[pa.Array]:
+            for ids in encode(batches):
+                yield pa.StructArray.from_arrays([ids, decode(ids)], ["token_ids", "decoded"])
+
+        (rows, scans), both = _with_scans(docs, splitter), spare_name(docs, "both")
+        return (
+            rows.withColumn(both, there_and_back(whole_text(), scans))
+            .withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")})
+            .drop(scans, both)
+        )

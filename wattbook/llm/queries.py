@@ -119,10 +119,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    bpe, ids = recipe.multilingual_bpe(), F.col("token_ids")
-    return bpe.encode(read_table(spark, data_dir, "documents")).select(
+    docs, ids = read_table(spark, data_dir, "documents"), F.col("token_ids")
+    return recipe.multilingual_bpe().round_trip(docs).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
