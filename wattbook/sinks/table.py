@@ -183,6 +183,8 @@ class MarketTable(Table):
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         if not self.folder.exists(_BUCKETS):
+            if self.folder.children():
+                raise ValueError(f"{self.folder.uri} holds no table that is split by market")
             self.folder.write(_BUCKETS, str(self._buckets_if_new).encode())
         buckets = int(self.folder.read(_BUCKETS))
         return rows.withColumn("bucket", F.pmod(F.xxhash64("iso"), F.lit(buckets)).cast("int"))

@@ -37,7 +37,7 @@ def list_reports(
         _, in_market, key = path.partition("/")
         return bool(in_market) and (not key or key.startswith(prefixes))
 
-    market_and_key = F.split("path", "/", 2)
+    market_and_key = F.split("object_key", "/", 2)
     return walk_objects(spark, root, wanted).withColumns(
         {"iso": market_and_key[0], "object_key": F.get(market_and_key, 1)}
     )
