@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage is a function of a session, the documents that the stage before kept, and the corpus
-folder. All but the last return the columns that they were given. An empty table passes through
-every stage, and columns beyond those of ``documents`` are carried along whatever their names.
+folder. All but the last return the columns that they were given, whatever their names. Every stage
+works on whole texts of any length, and passes an empty table on.
 """
 
 from __future__ import annotations

@@ -177,6 +177,7 @@ class LanguageFilters:
             return map_slices(predict_slice, texts, _SLICE_BYTES)
 
         name = spare_name(docs, "prediction")
+        # Marked so that the optimiser does not run it a second time for a caller's filter.
         return (
             docs.withColumn(name, predict.asNondeterministic()(whole_text()))
             .withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")})
