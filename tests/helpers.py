@@ -2,6 +2,7 @@
 
 import io
 import math
+import sys
 import zipfile
 from pathlib import Path
 
@@ -10,16 +11,24 @@ from pyspark.sql import DataFrame
 
 from wattbook.session import build_session
 
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts a chmod process for every local file.
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+)
+
 
 def start_session(checkpoint_dir):
     """A session that retries a failed task once, in a time zone that no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(checkpoint_dir))
