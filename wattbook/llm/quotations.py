@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattbook.llm.expressions import indices, let, spare_name, whole_text
 from wattbook.llm.tables import with_offset
+from wattbook.operators.columns import stack
 from wattbook.operators.partitioning import for_skewed_join
 from wattbook.scratch import pin, pin_and_measure
 
@@ -97,21 +98,33 @@ def _parents(passages: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:
-    """Add each reply's ``root`` and ``depth``. Every pass doubles the distance climbed."""
-    paths = pin(replies.withColumns({"root": F.col("parent_id"), "depth": F.lit(1).cast("long")}))
+    """Add each reply's ``root`` and ``depth``.
+
+    Every pass doubles the distance climbed, and takes only the replies that are not at the top.
+    """
+    replies, climbs = pin(replies), F.col("climbs")
+    not_roots = replies.select(F.col("id").alias("parent_id"), F.lit(True).alias("climbs"))
+    paths = replies.join(not_roots, "parent_id", "left").withColumns(
+        {
+            "root": F.col("parent_id"),
+            "depth": F.lit(1).cast("long"),
+            "climbs": climbs.isNotNull(),
+        }
+    )
+    arrived = []
     while True:
-        above = paths.select(
-            F.col("id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("climb")
-        )
-        paths, counts = pin_and_measure(paths.join(above, "root", "left"), moved=F.count("higher"))
-        paths = paths.select(
-            "id",
-            "parent_id",
-            F.coalesce("higher", "root").alias("root"),
-            (F.col("depth") + F.zeroifnull("climb")).alias("depth"),
+        paths, counts = pin_and_measure(paths, climbing=F.count_if(climbs))
+        if not counts["climbing"]:
+            return stack([*arrived, paths]).drop("climbs")
+        above = stack([*arrived, paths]).select("id", "root", "depth", "climbs")
+        arrived.append(paths.where(~climbs))
+        paths = (
+            paths.where(climbs)
+            .drop("climbs")
+            .join(above.toDF("root", "higher", "further", "climbs"), "root")
+            .withColumns({"root": F.col("higher"), "depth": F.col("depth") + F.col("further")})
+            .drop("higher", "further")
         )
-        if not counts["moved"]:
-            return paths
 
 
 def link_quotations(messages: DataFrame, min_chars: int = 16) -> DataFrame:
