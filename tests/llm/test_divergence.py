@@ -11,9 +11,11 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import Prose, assert_no_python, frame, words
 from wattbook.llm.divergence import (
     class_counts,
+    common_words,
     fit_profiles,
     jensen_shannon_distance,
     judge_divergence,
+    with_histograms,
     word_counts,
 )
 from wattbook.llm.queries import divergence_quality
@@ -28,10 +30,16 @@ def verdicts(spark, corpus_dir):
 
 
 @pytest.fixture(scope="module")
-def profiles(spark):
+def judge(spark):
+    """Judges other documents by the profile of a made-up language."""
     prose = Prose(1)
     rows = [(number, prose.text(300)) for number in range(20)] + [(20, "### " * 500)]
-    return pin(fit_profiles(frame(spark, rows)))
+    common = common_words(frame(spark, rows))
+    profiles = fit_profiles(with_histograms(frame(spark, rows), common))
+    for step in (common, profiles):
+        assert_no_python(step)
+    profiles = pin(profiles)
+    return lambda docs: judge_divergence(with_histograms(docs, common), profiles)
 
 
 def counts(text):
@@ -76,23 +84,24 @@ def test_histograms_and_their_distance(spark):
     assert_same_rows(row, [([2, 3, 1, 2, 1, 1, 1, 1], [2, 0, 1, 2], 0.0, 1.0, halfway, None)])
 
 
-def test_each_histogram_catches_its_own_junk_unless_the_text_is_too_short(spark, profiles):
+def test_each_histogram_catches_its_own_junk_unless_the_text_is_too_short(spark, judge):
     clean = Prose(1).text(400)
     texts = [clean, clean.upper(), Prose(2).text(400), "### ### ###", None, ""]
     rows = [*enumerate(texts), (6, clean.upper(), "unseen"), (None, clean, None)]
-    judged = {row.doc_id: row for row in judge_divergence(frame(spark, rows), profiles).collect()}
+    judged = {row.doc_id: row for row in judge(frame(spark, rows)).collect()}
     assert {doc_id for doc_id, row in judged.items() if row.diverges} == {1, 2}
     assert judged[1].class_distance > 0.8 and judged[2].class_distance < 0.1
     for guarded in (3, 4, 5, 6, None):
         assert judged[guarded][-3:] == (None, None, False)
 
 
-def test_repeated_rows_and_clashing_columns(spark, profiles):
-    names = ["profile", "Tests", "class_shares", "a.b", "diverges"]
+def test_repeated_rows_and_clashing_columns(spark, judge):
+    names = ["profile", "Language", "class_shares", "a.b", "diverges"]
     docs = frame(spark, [(1, "short")] * 2).withColumns(dict.fromkeys(names, F.lit("mine")))
-    judged = judge_divergence(docs, profiles)
+    judged = judge(docs)
     assert [row[5:10] for row in rows_of(judged)] == [(*["mine"] * 4, False)] * 2
 
 
 def test_an_empty_table(spark):
-    assert judge_divergence(frame(spark, []), fit_profiles(frame(spark, []))).isEmpty()
+    measured = with_histograms(frame(spark, []), common_words(frame(spark, [])))
+    assert judge_divergence(measured, fit_profiles(measured)).isEmpty()

@@ -3,6 +3,9 @@
 Prose of one language uses capitals, digits and punctuation, and its most common words, in steady
 proportions. Shouting, markup, tables and keyword lists do not. Both histograms are compared with
 the language's profile by Jensen-Shannon distance, with built-in expressions only.
+
+Texts are read twice, for `common_words` and `with_histograms`. Profiles and verdicts need only
+the histograms, and the profiles may come from another, trusted corpus with the same common words.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from pyspark.sql import functions as F
 
 from wattbook.llm.expressions import array_sum, let, spare_name, words_of
 from wattbook.llm.tables import lookup_table
-from wattbook.scratch import pin
 
 # Spaces and small or caseless letters: nearly all of a text, and its first two classes.
 _PLAIN = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
@@ -89,42 +91,63 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(array_sum(terms, "double")))
 
 
-def fit_profiles(docs: DataFrame, n_common: int = 20, min_chars: int = 100) -> DataFrame:
-    """One profile per ``lang``, from all of its texts that have ``min_chars`` characters.
+def common_words(docs: DataFrame, n_common: int = 20) -> DataFrame:
+    """Per ``lang`` other than null, the most frequent ``words`` of all its texts."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return (
+        docs.where(F.col("lang").isNotNull())
+        .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+        .groupBy("lang", "word")
+        .count()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= n_common)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+    )
+
+
+def _beside_language(rows: DataFrame, languages: DataFrame, name: str) -> DataFrame:
+    """Add the row of ``languages`` that has each row's ``lang``, as the struct ``name``."""
+    packed = lookup_table(languages.select(F.struct("*").alias(name)))
+    return rows.join(packed, F.col("lang").eqNullSafe(F.col(name)["lang"]), "left")
+
 
-    ``class_shares`` are medians over documents, so a minority of junk does not move them.
-    ``word_counts`` belong to the ``n_common`` most frequent ``common_words`` and then to all
-    other words. Documents without a language share one profile, which has no common words.
+def with_histograms(docs: DataFrame, common: DataFrame, n_words: Column | None = None) -> DataFrame:
+    """Add the ``class_counts`` and ``word_counts`` of each whole ``text``, or replace them.
+
+    Both are null for a null text, and the second for a ``lang`` without `common_words`. A caller
+    that has counted each text's words already passes them as ``n_words``.
     """
-    texts = docs.select("lang", "text").where(F.substring("text", max(1, min_chars), 1) != "")
+    name, text = spare_name(docs, "language"), F.col("text")
+    n_words = F.size(words_of(text)) if n_words is None else n_words
+    histograms = {
+        "class_counts": class_counts(text),
+        "word_counts": word_counts(text, F.col(name)["words"], n_words),
+    }
+    of_texts = {column: F.when(text.isNotNull(), counts) for column, counts in histograms.items()}
+    return _beside_language(docs, common, name).withColumns(of_texts).drop(name)
+
+
+def fit_profiles(measured: DataFrame, min_chars: int = 100) -> DataFrame:
+    """One profile per ``lang``, from all rows `with_histograms` that have ``min_chars`` characters.
+
+    ``class_shares`` are medians over documents, so a minority of junk does not move them, and
+    ``word_counts`` are totals. Documents without a language share one profile, without words.
+    """
+    measured = measured.where(array_sum(F.col("class_counts")) >= min_chars)
     # Rounding bounds a median's state at 1,001 counters, however many documents there are.
     medians = (F.median(F.round(F.col("shares")[i], 3)) for i in range(_N_CLASSES))
     classes = (
-        texts.select("lang", let(class_counts(F.col("text")), _shares).alias("shares"))
+        measured.select("lang", _shares(F.col("class_counts")).alias("shares"))
         .groupBy("lang")
         .agg(F.array(*medians).alias("class_shares"))
     )
-
-    vocabulary = pin(
-        texts.where(F.col("lang").isNotNull())
-        .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     words = (
-        vocabulary.withColumn("rank", rank)
-        .where(F.col("rank") <= n_common)
+        measured.select("lang", F.posexplode("word_counts").alias("word", "count"))
+        .groupBy("lang", "word")
+        .agg(F.sum("count").alias("count"))
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-        .join(vocabulary.groupBy("lang").agg(F.sum("count").alias("total")), "lang")
-        .select(
-            "lang",
-            F.col("top.word").alias("common_words"),
-            F.array_append("top.count", F.col("total") - array_sum(F.col("top.count"))).alias(
-                "word_counts"
-            ),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("word", "count")))["count"].alias("word_counts"))
     )
     return classes.join(words, "lang", "left")
 
@@ -143,48 +166,33 @@ def _test(counts: Column, profile: Column, limit: float, min_size: int, factor:
 
 
 def judge_divergence(
-    docs: DataFrame,
-    profiles: DataFrame,
-    limits: DivergenceLimits = DivergenceLimits(),
-    n_words: Column | None = None,
+    measured: DataFrame, profiles: DataFrame, limits: DivergenceLimits = DivergenceLimits()
 ) -> DataFrame:
-    """Add ``class_distance``, ``word_distance`` and ``diverges`` to rows of ``text`` and ``lang``.
+    """Add ``class_distance``, ``word_distance`` and ``diverges`` to rows `with_histograms`.
 
     A distance is null, and no reason to reject, if the text is null, empty or too short for it,
     or if its language has no such profile. Each row is judged alone and on its whole text, so
     repeated rows get equal results and an empty table stays empty. Other columns pass through,
-    except that these three replace any of the same name. A caller that has counted each text's
-    words already passes them as ``n_words``.
+    except that these three replace any of the same name.
     """
-    name, tests = spare_name(docs, "profile"), spare_name(docs, "tests")
-    profile, text = F.col(name), F.col("text")
-    n_words = F.size(words_of(text)) if n_words is None else n_words
+    name = spare_name(measured, "profile")
     by_class = _test(
-        class_counts(text),
-        profile["class_shares"],
+        F.col("class_counts"),
+        F.col(name)["class_shares"],
         limits.max_class_distance,
         limits.min_chars,
         limits.chance_factor,
     )
     by_word = _test(
-        word_counts(text, profile["common_words"], n_words),
-        profile["word_counts"],
+        F.col("word_counts"),
+        F.col(name)["word_counts"],
         limits.max_word_distance,
         limits.min_words,
         limits.chance_factor,
     )
-    packed = lookup_table(profiles.select(F.struct("*").alias(name)))
-    classes, words = F.col(tests)[0], F.col(tests)[1]
-    return (
-        docs.join(packed, F.col("lang").eqNullSafe(profile["lang"]), "left")
-        # A generator keeps the optimiser from copying the tests into each column that uses them.
-        .withColumn(tests, F.explode(F.array(F.array(by_class, by_word))))
-        .withColumns(
-            {
-                "class_distance": classes["distance"],
-                "word_distance": words["distance"],
-                "diverges": classes["too_far"] | words["too_far"],
-            }
-        )
-        .drop(name, tests)
-    )
+    verdict = {
+        "class_distance": by_class["distance"],
+        "word_distance": by_word["distance"],
+        "diverges": by_class["too_far"] | by_word["too_far"],
+    }
+    return _beside_language(measured, profiles, name).withColumns(verdict).drop(name)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattbook.llm import recipe
-from wattbook.llm.divergence import fit_profiles, judge_divergence
+from wattbook.llm.divergence import common_words, fit_profiles, judge_divergence, with_histograms
 from wattbook.llm.expressions import array_sum
 from wattbook.llm.language_id import fit_filters
 from wattbook.llm.line_windows import remove_repeated_lines
@@ -16,7 +16,7 @@ from wattbook.llm.neighbours import OneBitIndex, SearchSettings
 from wattbook.llm.suffix_tree import SuffixTreeModel
 from wattbook.llm.text_statistics import text_statistics
 from wattbook.llm.token_store import TokenStore
-from wattbook.scratch import scratch_folder
+from wattbook.scratch import pin, scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,7 +38,8 @@ def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     n_words = F.col("n_words")
     failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
     counted = docs.select("*", F.inline(F.array(text_statistics(F.col("text")))))
-    return judge_divergence(counted, fit_profiles(docs), n_words=n_words).select(
+    measured = pin(with_histograms(counted, common_words(docs), n_words).drop("text"))
+    return judge_divergence(measured, fit_profiles(measured)).select(
         "doc_id",
         "n_words",
         "word_chars",
