@@ -69,3 +69,11 @@ def test_an_empty_table(spark):
     filters = fit_filters(frame(spark, []))
     assert filters.predict(frame(spark, [])).isEmpty()
     assert rows_of(filters.predict(frame(spark, [(1, "text")])))[0][-2:] == ("und", 0.0)
+
+
+def test_a_long_text_has_no_made_up_ngrams_where_it_is_cut(spark):
+    # Made-up texts: one word over and over, so the long ones hold no n-gram that the short lacks.
+    filters = fit_filters(frame(spark, [(0, "abcdef " * 3)]))
+    texts = ["abcdef " * 200_000, "abcdef" + " 1" * 600_000 + " abcdef"]
+    scores = filters.predict(frame(spark, enumerate(texts))).select("score").collect()
+    assert [row.score for row in scores] == [1.0, 1.0]

@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.llm.batches import map_slices, scramble, slices
+from wattbook.llm.batches import map_slices, offsets_of, scramble, slices
 from wattbook.llm.expressions import spare_name, whole_text
 from wattbook.scratch import pin
 
 UNDETERMINED = "und"
 _SLICE_BYTES = 1 << 18
+_STRETCH_CHARS = 1 << 19
 _SPACE = ord(" ")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -46,32 +47,42 @@ class FilterSettings:
     max_languages: int = 256
 
 
-def _letter_stream(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of lower-cased texts with single spaces around words, and their texts."""
+def _letter_stretches(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The code points of lower-cased, padded texts with spaces for non-letters, and their texts."""
     padded = [f" {text.lower()} " for text in texts]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(texts)), [len(text) for text in padded])
-    folded = np.full(points.max() + 1, _SPACE, np.uint64)
-    for point in np.flatnonzero(np.bincount(points)):
-        if unicodedata.category(chr(point))[0] in "LM":
-            folded[point] = point
-    points = folded[points]
-    kept = points != _SPACE
-    kept[1:] |= kept[:-1] | (owners[1:] != owners[:-1])
-    kept[0] = True
-    return points[kept], owners[kept]
+    joined, edges = "".join(padded), offsets_of([len(text) for text in padded])
+    for start in range(0, len(joined), _STRETCH_CHARS):
+        stretch = joined[start : start + _STRETCH_CHARS]
+        points = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
+        folded = np.full(points.max() + 1, _SPACE, np.uint64)
+        for point in np.flatnonzero(np.bincount(points)):
+            if unicodedata.category(chr(point))[0] in "LM":
+                folded[point] = point
+        lengths = np.diff(edges.clip(start, start + len(stretch)))
+        yield folded[points], np.repeat(np.arange(len(texts)), lengths)
 
 
 def _ngrams(texts: list[str], orders: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of all n-grams with the numbers of their texts, a bounded stretch at a time."""
-    for start in range(0, max(map(len, texts)), _SLICE_BYTES):
-        points, owners = _letter_stream([text[start : start + _SLICE_BYTES] for text in texts])
+    """Hashes of all n-grams with the numbers of their texts, a bounded stretch at a time.
+
+    A run of spaces counts as one. Each stretch starts with the end of the one before, so no
+    n-gram depends on where a long text is cut.
+    """
+    tail = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for stretch in _letter_stretches(texts):
+        points, owners = map(np.concatenate, zip(tail, stretch))
+        kept = points != _SPACE
+        kept[1:] |= kept[:-1] | (owners[1:] != owners[:-1])
+        kept[0] = True
+        points, owners = points[kept], owners[kept]
         hashes = np.zeros(len(points) + 1, np.uint64)
         for order in range(1, min(max(orders), len(points)) + 1):
             hashes = hashes[:-1] * _STEP + points[order - 1 :]
             if order in orders:
-                within_text = owners[order - 1 :] == owners[: len(hashes)]
-                yield scramble(hashes[within_text]), owners[order - 1 :][within_text]
+                is_new = owners[order - 1 :] == owners[: len(hashes)]
+                is_new[: max(0, len(tail[0]) - order + 1)] = False
+                yield scramble(hashes[is_new]), owners[order - 1 :][is_new]
+        tail = points[-max(orders) :], owners[-max(orders) :]
 
 
 def _slots(hashes: np.ndarray, settings: FilterSettings) -> Iterator[np.ndarray]:
