@@ -115,3 +115,19 @@ def test_no_training_text_repeated_rows_null_ids_and_clashing_columns(spark):
     scored = model.score(docs.withColumns(dict.fromkeys(["row", "token", "score"], F.lit("mine"))))
     assert_same_rows(scored, [(1, 3, 0, 0.0, 0.0), (1, 3, 0, 0.0, 0.0), (None, 1, 0, 0.0, 0.0)])
     assert model.score(frame(spark, [])).isEmpty()
+
+
+def test_a_context_seen_five_times_counts_among_millions_of_tokens(spark):
+    rare = ["a m x", "b m y"] * 5
+    filler = spark.range(600).select(F.repeat(F.lit("z "), 10_000).alias("text"))
+    model = SuffixTreeModel.fit(filler.union(frame(spark, enumerate(rare)).select("text")))
+
+    plain = PlainTree(rare)
+    plain.counts.update({("z",): 6_000_000, (END,): 600})
+    plain.denominator += 6_000_600 + 1
+    texts = ["a m x", "a m y"]
+    assert ("a", "m") in plain.states
+    assert_same_rows(
+        model.score(frame(spark, enumerate(texts))).select("doc_id", "score"),
+        [(doc_id, plain.score(tokens_of(text), 3)) for doc_id, text in enumerate(texts)],
+    )

@@ -6,8 +6,7 @@ and what follows it diverges from what follows its suffix. A token is predicted
 state that its history ends in, smoothed with the shorter ones.
 
 All counts are exact and cover all training texts. The vocabulary grows with the corpus and stays
-a table. The rest of the tree holds only sequences with a minimum share of the corpus, of which
-there are at most ``1 / min_share`` per length, so it can travel to every task.
+a table. The rest of the tree holds every sequence that occurs ``min_count`` times.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ _SUMMARY = "doc_id long, n_tokens long, frequent_score double, lift double, rare
 class TreeSettings:
     """How a tree is grown.
 
-    A sequence is frequent if it occurs ``min_count`` times and at ``min_share`` of all positions.
+    A sequence is frequent if it occurs ``min_count`` times, however large the corpus is.
     A context of up to ``max_depth`` tokens is retained if its count times its Kullback-Leibler
     divergence from its suffix exceeds ``min_gain`` nats per frequent successor. Each of those
     gives up ``discount`` of a count, which goes to the suffix along with all rarer successors.
@@ -45,13 +44,12 @@ class TreeSettings:
 
     max_depth: int = 3
     min_count: int = 5
-    min_share: float = 1e-6
     min_gain: float = 3.0
     discount: float = 0.9
 
     def __post_init__(self) -> None:
-        if not 0 < self.discount < self.min_count or self.min_share <= 0:
-            raise ValueError("min_share and discount must be positive, and discount < min_count")
+        if not 0 < self.discount < self.min_count:
+            raise ValueError("discount must be positive and less than min_count")
 
 
 class _Level(NamedTuple):
@@ -214,7 +212,7 @@ class SuffixTreeModel:
             _count_tokens(texts), tokens=F.sum("count"), distinct=F.count("*")
         )
         n_tokens, n_distinct = size["tokens"] or 0, size["distinct"]
-        least = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
+        least = settings.min_count
         frequent = vocabulary.where(F.col("count") >= least).toArrow().sort_by("token")
         symbols, counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
         levels = [_Level(np.zeros_like(counts), np.zeros_like(counts), counts)]
