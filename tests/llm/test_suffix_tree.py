@@ -131,3 +131,28 @@ def test_a_context_seen_five_times_counts_among_millions_of_tokens(spark):
         model.score(frame(spark, enumerate(texts))).select("doc_id", "score"),
         [(doc_id, plain.score(tokens_of(text), 3)) for doc_id, text in enumerate(texts)],
     )
+
+
+@pytest.mark.parametrize("shared_bytes", [0, 20_000])
+def test_a_tree_too_large_to_share_is_joined_and_scores_the_same(
+    spark, documents, monkeypatch, shared_bytes
+):
+    docs = frame(spark, documents)
+    collected, to_arrow = [], type(docs).toArrow
+
+    def recorded(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", recorded)
+        model = SuffixTreeModel.fit(docs.where("doc_id % 7 != 0"), shared_bytes=shared_bytes)
+    assert max(table.nbytes for table in collected) <= 2 * shared_bytes + 1_000
+    assert len(model.common.sequences) < model.weights.where("lift != 0").count() / 2
+
+    plain = PlainTree(row.text for row in documents if row.doc_id % 7)
+    texts = [(row.doc_id, tokens_of(row.text)) for row in documents]
+    assert_same_rows(
+        model.score(docs).select("doc_id", "base_score", "score"),
+        [(doc_id, plain.score(tokens, 0), plain.score(tokens, 3)) for doc_id, tokens in texts],
+    )

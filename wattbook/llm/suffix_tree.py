@@ -5,8 +5,10 @@ distribution over the whole vocabulary. A longer context becomes a state only if
 and what follows it diverges from what follows its suffix. A token is predicted by the longest
 state that its history ends in, smoothed with the shorter ones.
 
-All counts are exact and cover all training texts. The vocabulary grows with the corpus and stays
-a table. The rest of the tree holds every sequence that occurs ``min_count`` times.
+All counts are exact and cover all training texts. The tree grows with the corpus, so it is built
+and kept in tables. A text's score is a sum of weights, one for each sequence of the tree in it.
+The commonest weights travel to every task and the others are joined. Bloom filters spare the
+shuffles most sequences that cannot matter; what they let pass by mistake costs only time.
 """
 
 from __future__ import annotations
@@ -14,22 +16,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.llm.batches import offsets_of, slices, split_words
+from wattbook.llm.batches import offsets_of, scramble, slices, split_words
 from wattbook.llm.expressions import whole_text
+from wattbook.operators.columns import stack
 from wattbook.scratch import pin, pin_and_measure
 
 # Words are lower-cased, so none can be mistaken for the token that ends a text.
 END = "END"
 _SLICE_BYTES = 4 << 20
-_SUMMARY = "doc_id long, n_tokens long, frequent_score double, lift double, rare array<string>"
+_SUMMARY = (
+    "doc_id long, n_tokens long, known double, log_count double, lift double, rest array<string>"
+)
+_WEIGHTS = ("known", "log_count", "lift")
 
 
 @dataclass(frozen=True)
@@ -52,175 +59,272 @@ class TreeSettings:
             raise ValueError("discount must be positive and less than min_count")
 
 
-class _Level(NamedTuple):
-    """The frequent sequences of one length, each as two sequences of the level before."""
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    encoded = words.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return pd.util.hash_array(distinct, categorize=False)[encoded.indices.to_numpy()]
 
-    prefix: np.ndarray
-    suffix: np.ndarray
-    count: np.ndarray
 
+def _sequence_hashes(sequences: pa.Array) -> np.ndarray:
+    """Per sequence, the sum of its words' hashes, each scrambled with its place."""
+    words = pc.split_pattern(sequences, " ")
+    offsets = words.offsets.to_numpy()
+    places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+    terms = scramble(_word_hashes(words.values) + places.astype(np.uint64))
+    return np.add.reduceat(terms, offsets[:-1])
 
-class _States(NamedTuple):
-    """The contexts of one length: which are states, and their smoothed distributions."""
 
-    retained: np.ndarray
-    to_suffix: np.ndarray
-    successor_share: np.ndarray
+def _slots(hashes: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per hash, its block of a Bloom filter and its three bits in that block."""
+    bits = np.zeros_like(hashes)
+    for shift in (46, 52, 58):
+        bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
+    return (hashes % np.uint64(n_blocks)).view(np.int64), bits.view(np.int64)
 
 
-def _tokens(texts: pa.Array) -> pa.ListArray:
-    return split_words(pc.binary_join_element_wise(pc.ascii_lower(texts), END, " "))
+def _bloom_filter(sequences: DataFrame, n_rows: int, max_bytes: int) -> np.ndarray:
+    """Blocks of 64 bits that let every ``sequence`` pass, and the fewer others the more room."""
+    n_blocks = max(1, min(n_rows // 3, max_bytes // 8))
 
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = _slots(_sequence_hashes(batch["sequence"]), n_blocks)
+            yield pa.record_batch(list(slots), ["block", "bits"])
 
-def _positions(values: pa.Array | np.ndarray, among: pa.Array | np.ndarray) -> np.ndarray:
-    return pc.index_in(pa.array(values), pa.array(among)).fill_null(-1).to_numpy()
+    located = sequences.select("sequence").mapInArrow(locate, "block long, bits long")
+    filled = located.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+    blocks = np.zeros(n_blocks, np.int64)
+    blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
+    return blocks
 
 
-def _pair_keys(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    return prefix.astype(np.int64) << 32 | suffix
+class _Tokens:
+    """The tokens of some texts, laid end to end. A sequence is a run of them joined by blanks."""
 
+    def __init__(self, texts: pa.Array) -> None:
+        tokens = split_words(pc.binary_join_element_wise(pc.ascii_lower(texts), END, " "))
+        self.values, self.offsets = tokens.values, tokens.offsets.to_numpy()
+        self.text_of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.offsets))
 
-def _extensions(sequences: np.ndarray, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent sequences overlap to a longer one within a text, and its key."""
-    extends = sequences >= 0
-    extends[1:] &= sequences[:-1] >= 0
-    extends[tokens.offsets.to_numpy()[:-1]] = False
-    at = np.flatnonzero(extends)
-    return at, _pair_keys(sequences[at - 1], sequences[at])
+    def hashes(self, longest: int) -> Iterator[np.ndarray]:
+        """Per length, what `_sequence_hashes` gives for the sequence that starts at each token."""
+        words = _word_hashes(self.values)
+        sums = np.zeros(len(words) + 1, np.uint64)
+        for place in range(longest):
+            sums = sums[:-1] + scramble(words[place:] + np.uint64(place))
+            yield sums
 
+    def sequences(self, starts_one: np.ndarray, length: int) -> tuple[np.ndarray, pa.Array]:
+        """The text and words of each sequence that starts at a mark and stays within its text."""
+        at = np.flatnonzero(starts_one)
+        at = at[self.text_of[at] == self.text_of[at + length - 1]]
+        words = (self.values.take(at + place) for place in range(length))
+        return self.text_of[at], pc.binary_join_element_wise(*words, " ")
 
-def _match(tokens: pa.ListArray, symbols: pa.Array, levels: list[_Level]) -> list[np.ndarray]:
-    """Per length, the number of the frequent sequence that ends at each position, or -1."""
-    matches = [_positions(tokens.values, symbols)]
-    for level in levels[1:]:
-        at, keys = _extensions(matches[-1], tokens)
-        longer = np.full_like(matches[-1], -1)
-        longer[at] = _positions(keys, _pair_keys(level.prefix, level.suffix))
-        matches.append(longer)
-    return matches
 
+def _passes(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
+    blocks, bits = _slots(hashes, len(bloom))
+    return bloom[blocks] & bits == bits
 
-def _token_slices(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+
+def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Tokens]]:
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES):
-            yield batch[rows], _tokens(batch["text"][rows])
+            yield batch[rows], _Tokens(batch["text"][rows])
 
 
-def _counted(values: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(pc.value_counts(values).flatten(), ["item", "count"])
+def _count_sequences(texts: DataFrame, length: int, shorter: np.ndarray | None = None) -> DataFrame:
+    """Count all tokens, or the longer sequences whose prefix and suffix pass ``shorter``.
 
+    Both parts of a frequent sequence are frequent, so a filter of those loses none.
+    """
 
-def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_counted(tokens.values) for _, tokens in _token_slices(batches))
+        for _, tokens in _token_slices(batches):
+            found = tokens.values
+            if shorter is not None:
+                *_, hashes = tokens.hashes(length - 1)
+                passes = _passes(hashes, shorter)
+                _, found = tokens.sequences(passes[:-1] & passes[1:], length)
+            yield pa.record_batch(pc.value_counts(found).flatten(), ["sequence", "count"])
 
-    partial = texts.mapInArrow(count, "item string, count long")
-    return partial.groupBy(F.col("item").alias("token")).agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(count, "sequence string, count long")
+    totals = partial.groupBy("sequence").agg(F.sum("count").alias("count"))
+    return totals.withColumn("length", F.lit(length))
 
 
-def _next_level(texts: DataFrame, symbols: pa.Array, levels: list[_Level], least: int) -> _Level:
-    """Count the sequences that are one token longer. Both parts of a frequent one are frequent."""
+def _words(sequence: str, count: Column) -> Column:
+    """The first ``count`` words of a sequence, or the last ones if ``count`` is negative."""
+    return F.call_function("substring_index", F.col(sequence), F.lit(" "), count)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _token_slices(batches):
-            yield _counted(pa.array(_extensions(_match(tokens, symbols, levels)[-1], tokens)[1]))
-
-    partial = texts.mapInArrow(count, "item long, count long")
-    totals = partial.groupBy("item").agg(F.sum("count").alias("count"))
-    frequent = totals.where(F.col("count") >= least).toArrow().sort_by("item")
-    keys = frequent["item"].to_numpy()
-    return _Level(keys >> 32, keys & 0xFFFFFFFF, frequent["count"].to_numpy())
-
-
-def _select_states(levels: list[_Level], n_tokens: int, settings: TreeSettings) -> list[_States]:
-    """Test every context, longest first, so that each state's suffixes are states as well."""
-    context_counts = [np.array([n_tokens]), *(level.count for level in levels)]
-    shares = [level.count / counts[level.prefix] for level, counts in zip(levels, context_counts)]
-    selected, needed = [], np.zeros(0, np.int64)
-    for depth in range(len(levels) - 1, 0, -1):
-        contexts, successors = levels[depth - 1], levels[depth]
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(successors.prefix, values, len(contexts.count))
-
-        own, inherited = shares[depth], shares[depth - 1][successors.suffix]
-        own_rest, inherited_rest = (np.maximum(1 - per_context(p), 1e-12) for p in (own, inherited))
-        divergence = per_context(own * np.log(own / inherited))
-        divergence = divergence + own_rest * np.log(own_rest / inherited_rest)
-        retained = contexts.count * divergence > settings.min_gain * per_context(np.ones_like(own))
-        retained[needed] = True
-        needed = contexts.suffix[retained]
-        smoothed = own * (1 - settings.discount / successors.count)
-        selected.insert(0, _States(retained, 1 - per_context(smoothed), smoothed))
-    return selected
 
+def _successors(frequent: DataFrame) -> DataFrame:
+    """The sequences of several tokens, with their ``context``, ``context_count`` and ``suffix``."""
+    length = F.col("length")
+    contexts = frequent.select("sequence", "count").toDF("context", "context_count")
+    return (
+        frequent.where(length > 1)
+        .withColumn("context", _words("sequence", length - 1))
+        .join(contexts, "context")
+        .withColumn("suffix", _words("sequence", 1 - length))
+    )
 
-@dataclass(frozen=True)
-class _Tree:
-    """The frequent part of a model. ``root`` holds the unigram probabilities of the symbols."""
 
-    symbols: pa.Array
-    root: np.ndarray
-    levels: list[_Level]
-    states: list[_States]
+def _select_states(successors: DataFrame, root: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The contexts that diverge and all their suffixes, each with the share it leaves its suffix.
+
+    ``root`` has each frequent token and its share of the corpus.
+    """
+    own, inherited = F.col("count") / F.col("context_count"), F.col("inherited")
+    shares = root.union(successors.select("sequence", own)).toDF("suffix", "inherited")
+    own_rest, inherited_rest = (F.greatest(1 - F.sum(p), F.lit(1e-12)) for p in (own, inherited))
+    divergence = F.sum(own * F.log(own / inherited)) + own_rest * F.log(own_rest / inherited_rest)
+    total, n_successors = F.col("context_count"), F.count("*")
+    contexts = pin(
+        successors.join(shares, "suffix")
+        .groupBy("context", "context_count", "length")
+        .agg(
+            (total * divergence > settings.min_gain * n_successors).alias("diverges"),
+            ((total - F.sum("count") + settings.discount * n_successors) / total).alias("left"),
+        )
+    )
+    suffixes = F.transform(
+        F.sequence(F.lit(1), F.col("length") - 1), lambda count: _words("context", -count)
+    )
+    retained = contexts.where("diverges").select(F.explode(suffixes).alias("context")).distinct()
+    return contexts.join(retained, "context", "semi").select("context", "context_count", "left")
+
+
+def _weights(
+    root: DataFrame, states: DataFrame, successors: DataFrame, longest: int, discount: float
+) -> DataFrame:
+    """What each occurrence of a ``sequence`` adds to a text's totals.
+
+    A token of ``root`` is ``known`` and brings its ``log_count``. ``lift`` is the log10 of how much
+    likelier the states find the text than the root does: a state scales whatever follows by the
+    share that it leaves its suffix, and a frequent successor makes up for that with its own.
+    """
+    count = F.col("count")
+
+    def lifts(rows: DataFrame, factor: Column) -> DataFrame:
+        return rows.select("sequence", "count", F.lit(0.0), F.lit(0.0), F.log10(factor))
+
+    parts = [
+        root.select("sequence", "count", F.lit(1.0), F.log10(count + 1), F.lit(0.0)),
+        lifts(states.toDF("sequence", "count", "left"), F.col("left")),
+    ]
+    level, passed_on = root, F.col("left") * F.col("inherited")
+    probability = (count - discount) / F.col("context_count") + passed_on
+    for length in range(2, longest + 1):
+        level = pin(
+            successors.where(F.col("length") == length)
+            .join(states.select("context", "left"), "context")
+            .join(level.select("sequence", "probability").toDF("suffix", "inherited"), "suffix")
+            .select("sequence", "count", probability, probability / passed_on)
+            .toDF("sequence", "count", "probability", "factor")
+        )
+        parts.append(lifts(level, F.col("factor")))
+    return (
+        stack([part.toDF("sequence", "count", *_WEIGHTS) for part in parts])
+        .groupBy("sequence", "count")
+        .agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
+    )
+
 
-    def summarise(self, tokens: pa.ListArray) -> dict[str, pa.Array | np.ndarray]:
-        """Per text, all that can be said without the counts of its rare tokens.
+def _commonest(weights: DataFrame, max_bytes: int) -> pa.Table:
+    """The rows with the highest counts, in whole bands of counts that fit ``max_bytes``."""
+    band = F.floor(8 * F.log2("count"))
+    row_bytes = F.octet_length("sequence") + 8 * (1 + len(_WEIGHTS))
+    sizes = sorted(weights.groupBy(band).agg(F.sum(row_bytes)).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    too_low = next((low for (low, _), total in zip(sizes, totals) if total > max_bytes), -1)
+    return weights.where(band > too_low).select("sequence", *_WEIGHTS).toArrow()
 
-        ``lift`` is the log10 of how much likelier the states find the text than the root does.
-        A state passes a rare token on to the root, so that needs none of these counts.
-        """
-        matches = _match(tokens, self.symbols, self.levels)
-        is_rare = matches[0] < 0
-        at_root = np.append(self.root, 1.0)[matches[0]]
-        probability = at_root.copy()
-        for states, contexts, successors in zip(self.states, matches, matches[1:]):
-            at = np.flatnonzero(np.append(states.retained, False)[contexts[:-1]]) + 1
-            own = np.append(states.successor_share, 0.0)[successors[at]]
-            probability[at] = own + states.to_suffix[contexts[at - 1]] * probability[at]
-
-        offsets = tokens.offsets.to_numpy()
-        rare_offsets = offsets_of(is_rare)[offsets]
+
+@dataclass(frozen=True)
+class _CommonPart:
+    """What every task gets: the commonest sequences, their weights, and a filter of the tree."""
+
+    sequences: pa.Array
+    weights: dict[str, np.ndarray]
+    bloom: np.ndarray
+    longest: int
+
+    def summarise(self, tokens: _Tokens) -> dict[str, pa.Array | np.ndarray]:
+        """Per text, the sums of these weights, and the ``rest`` of what may be in the tree."""
+        found = [
+            tokens.sequences(_passes(hashes, self.bloom), length)
+            for length, hashes in enumerate(tokens.hashes(self.longest), 1)
+        ]
+        texts = np.concatenate([texts for texts, _ in found])
+        sequences = pa.chunked_array([sequences for _, sequences in found])
+        at = pc.index_in(sequences, self.sequences).fill_null(-1).to_numpy()
+        n_texts, is_rest = len(tokens.offsets) - 1, at < 0
+        common_texts, common, rest_texts = texts[~is_rest], at[~is_rest], texts[is_rest]
+        rest = sequences.filter(is_rest).take(np.argsort(rest_texts, kind="stable"))
+        rest_offsets = offsets_of(np.bincount(rest_texts, minlength=n_texts))
         return {
-            "n_tokens": np.diff(offsets).astype(np.int64),
-            "frequent_score": np.add.reduceat(np.log10(at_root), offsets[:-1]),
-            "lift": np.add.reduceat(np.log10(probability / at_root), offsets[:-1]),
-            "rare": pa.ListArray.from_arrays(rare_offsets, tokens.values.filter(is_rare)),
+            "n_tokens": np.diff(tokens.offsets).astype(np.int64),
+            **{
+                name: np.bincount(common_texts, values[common], n_texts).astype(np.float64)
+                for name, values in self.weights.items()
+            },
+            "rest": pa.ListArray.from_arrays(rest_offsets, rest.combine_chunks()),
         }
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model. ``vocabulary`` has the ``count`` of every training ``token``."""
+    """A fitted model. ``weights`` has every training token, state and successor of a state."""
 
-    vocabulary: DataFrame
+    weights: DataFrame
     n_tokens: int
     n_distinct: int
-    tree: _Tree
+    common: _CommonPart
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
+    def fit(
+        cls, docs: DataFrame, settings: TreeSettings = TreeSettings(), shared_bytes: int = 16 << 20
+    ) -> SuffixTreeModel:
         """Learn from every ``text``, in one pass per sequence length.
 
         Tokens are the words with A to Z lower-cased, then `END`. A null text is empty, repeated
         rows count again, and with no rows at all every token is the one unknown token.
+
+        ``shared_bytes`` bounds each filter and the weights that travel to every task. It affects
+        only speed, not the model or its scores.
         """
-        texts = docs.select(whole_text().alias("text"))
+        texts, count = docs.select(whole_text().alias("text")), F.col("count")
+        is_frequent = count >= settings.min_count
         vocabulary, size = pin_and_measure(
-            _count_tokens(texts), tokens=F.sum("count"), distinct=F.count("*")
+            _count_sequences(texts, 1),
+            tokens=F.sum("count"),
+            distinct=F.count("*"),
+            n_rows=F.count_if(is_frequent),
         )
         n_tokens, n_distinct = size["tokens"] or 0, size["distinct"]
-        least = settings.min_count
-        frequent = vocabulary.where(F.col("count") >= least).toArrow().sort_by("token")
-        symbols, counts = frequent["token"].combine_chunks(), frequent["count"].to_numpy()
-        levels = [_Level(np.zeros_like(counts), np.zeros_like(counts), counts)]
-        while len(levels) <= settings.max_depth and len(levels[-1].count):
-            levels = [*levels, _next_level(texts, symbols, levels, least)]
-        root = (counts + 1) / (n_tokens + n_distinct + 1)
-        tree = _Tree(symbols, root, levels, _select_states(levels, n_tokens, settings))
-        return cls(vocabulary, n_tokens, n_distinct, tree)
+        levels = [vocabulary.where(is_frequent)]
+        while len(levels) <= settings.max_depth and size["n_rows"]:
+            shorter = _bloom_filter(levels[-1], size["n_rows"], shared_bytes)
+            counted = _count_sequences(texts, len(levels) + 1, shorter)
+            level, size = pin_and_measure(counted.where(is_frequent), n_rows=F.count("*"))
+            levels.append(level)
+
+        successors = pin(_successors(stack(levels)))
+        shares = levels[0].select("sequence", count / n_tokens)
+        states = pin(_select_states(successors, shares, settings))
+        root = vocabulary.withColumn("probability", (count + 1) / (n_tokens + n_distinct + 1))
+        weights, size = pin_and_measure(
+            _weights(root, states, successors, len(levels), settings.discount), n_rows=F.count("*")
+        )
+        commonest = _commonest(weights, shared_bytes)
+        common = _CommonPart(
+            commonest["sequence"].combine_chunks(),
+            {name: commonest[name].to_numpy() for name in _WEIGHTS},
+            _bloom_filter(weights, size["n_rows"], shared_bytes),
+            len(levels),
+        )
+        return cls(weights, n_tokens, n_distinct, common)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -230,38 +334,31 @@ class SuffixTreeModel:
         just `END`. Rows with a repeated or null id are each scored alone. Only ``doc_id`` and
         ``text`` are read, and an empty table gives an empty result.
 
-        Only rare tokens are joined to the vocabulary, so no frequent word becomes a hot key.
+        Only the rarer sequences are joined to their weights, so no common one becomes a hot key.
         """
-        tree = self.tree
+        common = self.common
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, tokens in _token_slices(batches):
-                yield pa.record_batch({"doc_id": rows["doc_id"], **tree.summarise(tokens)})
+                yield pa.record_batch({"doc_id": rows["doc_id"], **common.summarise(tokens)})
 
         summaries = pin(
             docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
             .mapInArrow(summarise, _SUMMARY)
             .withColumn("row", F.monotonically_increasing_id())
         )
-        known = (
-            summaries.select("row", F.explode("rare").alias("token"))
-            .join(self.vocabulary, "token")
+        joined = (
+            summaries.select("row", F.explode("rest").alias("sequence"))
+            .join(self.weights, "sequence")
             .groupBy("row")
-            .agg(
-                F.count("*").alias("n_rare_known"),
-                F.sum(F.log10(F.col("count") + 1)).alias("rare_counts"),
-            )
+            .agg(*(F.sum(name).alias(f"rest_{name}") for name in _WEIGHTS))
         )
-        n_rare, log_total = F.col("n_rare"), math.log10(self.n_tokens + self.n_distinct + 1)
-        base = F.col("frequent_score") + F.zeroifnull("rare_counts") - n_rare * log_total
-        return (
-            summaries.withColumn("n_rare", F.size("rare"))
-            .join(known, "row", "left")
-            .select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_tokens") - n_rare + F.zeroifnull("n_rare_known")).alias("n_known"),
-                base.alias("base_score"),
-                (base + F.col("lift")).alias("score"),
-            )
+        known, log_count, lift = (F.col(name) + F.zeroifnull(f"rest_{name}") for name in _WEIGHTS)
+        base = log_count - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
+        return summaries.join(joined, "row", "left").select(
+            "doc_id",
+            "n_tokens",
+            known.cast("long").alias("n_known"),
+            base.alias("base_score"),
+            (base + lift).alias("score"),
         )
