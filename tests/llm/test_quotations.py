@@ -89,3 +89,56 @@ def test_a_long_chain_finds_its_root(spark):
 
 def test_an_empty_table(spark):
     assert link_quotations(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def thread(name, start, *texts):
+    """Rows for made-up turns, each of which quotes the whole message before it."""
+    rows, quoted = [], ""
+    for number, text in enumerate(texts):
+        rows.append((f"{name}{number}", start + number, text + quoted))
+        quoted = ("\n" + text + quoted).replace("\n", "\n> ")
+    return rows
+
+
+def parents_of(spark, rows):
+    linked = link_quotations(spark.createDataFrame(rows, SCHEMA))
+    return dict(linked.select("message_id", "parent_id").collect())
+
+
+def test_nested_quotes_tell_the_holders_of_a_passage_apart(spark):
+    # These turns are made up for the test.
+    stock, again = "Please restart the meter.", "That did not help at all."
+    rows = [
+        *thread("a", 0, "The north meter is stuck.", stock, again, "Replace it."),
+        *thread("b", 10, "The south meter is dark.\nIt also hums.", stock, again, "Call us."),
+        *thread("copy", 20, "The north meter is stuck.", stock, again),
+        *thread("c", 30, LONG.replace("fine", "late"), LONG, "Good."),
+        *thread("d", 40, LONG.replace("fine", "lost"), LONG, "Better."),
+        ("trimmed", 50, f"Odd.\n> {stock}\n>> It also hums."),
+        ("gap", 51, f"Hm.\n> {again}\n>>> It also hums."),
+        ("orphan", 52, f"So?\n> A reply that was lost.\n>> {stock}\n>>> It also hums."),
+        ("bare", 53, f"Which?\n> {stock}"),
+        ("footer", 54, FOOTER),
+        *thread("both", 60, f"{stock}\n\n{FOOTER}", "Done."),
+        ("signed", 70, f"{stock}\n\nKim\n\nRoom 4"),
+        ("to signed", 71, f"Will do.\n> {stock}\n>\n> Kim"),
+        ("part", 80, f"{stock}\n{FOOTER}"),
+        *thread("e", 81, "The east meter is wet.", f"{stock}\n{FOOTER}\nLee"),
+        ("cut", 83, f"Right.\n> {stock}\n> {FOOTER}\n>> The east meter is wet."),
+    ]
+    expected = {"a2": "a1", "a3": "a2", "b2": "b1", "b3": "b2", "c2": "c1", "d2": "d1"}
+    expected |= {"trimmed": "b1", "gap": "b2", "orphan": "b1", "copy2": "a1", "bare": "a1"}
+    expected |= {"both1": "both0", "to signed": "signed", "cut": "e1"}
+    parents = parents_of(spark, rows)
+    assert {name: parents[name] for name in expected} == expected
+
+
+def test_shared_passages_lead_to_the_message_that_has_them_all(spark):
+    # These messages are made up for the test.
+    rows = [
+        ("answer", 1, ANSWER),
+        ("footer", 2, FOOTER),
+        ("both", 3, f"{ANSWER}\nMore tomorrow.\n{FOOTER}"),
+        ("reply", 4, f"Thanks.\n> {ANSWER}\n> {FOOTER}"),
+    ]
+    assert parents_of(spark, rows)["reply"] == "both"

@@ -1,8 +1,9 @@
 """Rebuilding conversations from what messages quote, with built-in expressions only.
 
 Mail and forum dumps often lack reply headers, but a reply repeats its parent behind ``>``, and
-the parent's parent behind ``>>``. Each quoted passage is hashed and joined to the earliest
-message that has it as its own text. The best match is the parent, and the quotes are removed.
+the parent's parent behind ``>>``. Each quoted passage is hashed and joined to the messages that
+have it as their own text. If there are several, the nested quotes tell them apart. The best match
+is the parent, and the quotes are removed.
 """
 
 from __future__ import annotations
@@ -42,9 +43,10 @@ def _lines(text: Column) -> Column:
 
 
 def _passages(lines: Column) -> Column:
-    """The ``level``, ``hash`` and ``chars`` of every line, and of every paragraph of several.
+    """The ``level``, ``hash`` and ``chars`` of every distinct line, paragraph and whole level.
 
     Paragraphs match quotes that were wrapped anew, and lines match quotes that were trimmed.
+    A whole level matches a message of which other messages have each paragraph too.
     """
 
     def edges(step: int) -> Column:
@@ -63,10 +65,22 @@ def _passages(lines: Column) -> Column:
         words = F.array_join(F.slice(lines, first + 1, last - first + 1)["words"], " ")
         return F.when(last > first, passage(lines[first]["level"], words))
 
+    def wholes(filled: Column) -> Column:
+        def whole(level: Column) -> Column:
+            words = F.filter(filled, lambda line: line["level"] == level)["words"]
+            return passage(level, F.array_join(words, " "))
+
+        return F.transform(F.array_distinct(filled["level"]), whole)
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: ~one.eqNullSafe(F.get(ordered, at - 1)))
+
     singles = F.transform(
         lines, lambda line: F.when(line["words"] != "", passage(line["level"], line["words"]))
     )
-    return F.array_compact(F.concat(singles, F.zip_with(edges(-1), edges(1), paragraph)))
+    levels = let(F.filter(lines, lambda line: line["words"] != ""), wholes)
+    found = F.concat(singles, F.zip_with(edges(-1), edges(1), paragraph), levels)
+    return let(F.sort_array(F.array_compact(found)), without_repeats)
 
 
 def _parse(text: Column) -> Column:
@@ -77,24 +91,158 @@ def _parse(text: Column) -> Column:
     return let(_lines(text), parts)
 
 
-def _parents(passages: DataFrame, min_chars: int) -> DataFrame:
-    """The ``parent_id`` of each message ``id`` that quotes an earlier message."""
-    originals = (
-        passages.where(F.col("level") == 0)
-        .groupBy("hash")
-        .agg(F.min("message").alias("original"), F.max("message").alias("latest"))
+def _holder_groups(holders: DataFrame) -> DataFrame:
+    """One row per ``key``, however many messages hold it.
+
+    ``original`` is the earliest holder and ``second`` the next. Keys with the same holders have
+    the same ``group``, and ``differ`` says whether any two of those quote different things.
+    """
+    member = F.col("message.message_id")
+    group = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), member)).alias(seed) for seed in "ab"))
+    groups = pin(
+        holders.groupBy("key").agg(
+            F.min("message").alias("original"),
+            F.count("*").alias("n_holders"),
+            group.alias("group"),
+            (F.min("quoting") != F.max("quoting")).alias("differ"),
+        )
+    )
+    seconds = (
+        holders.join(groups.where(F.col("n_holders") > 1).select("key", "original"), "key")
+        .where(F.col("message") > F.col("original"))
+        .select("key", "message")
+    )
+    seconds = for_skewed_join(seconds).groupBy("key").agg(F.min("message").alias("second"))
+    return for_skewed_join(groups.join(seconds, "key", "left"))
+
+
+def _joint_holders(matches: DataFrame, holders: DataFrame) -> DataFrame:
+    """For quotes made only of shared passages, the earliest message that has them all.
+
+    Each distinct set of passages is searched once, among the holders of its rarest.
+    """
+    holders = holders.select("key", "message", F.col("message.message_id").alias("holder"))
+    rarest_first = F.sort_array(F.collect_list(F.when(F.col("tied"), F.struct("n_holders", "key"))))
+    is_split = F.bool_and("tied") & F.bool_or("counts") & (F.min("original") != F.max("original"))
+    quotes = pin(
+        matches.groupBy("message", "level")
+        .agg(rarest_first["key"].alias("keys"), is_split.alias("split"))
+        .where("split")
+        .withColumn("set", F.md5(F.array_join(F.transform("keys", lambda key: F.hex(key)), "")))
+    )
+    sets = quotes.select("set", "keys").distinct()
+    earliest = (
+        sets.select("set", F.col("keys")[0].alias("key"), F.size("keys").alias("size"))
+        .join(holders, "key")
+        .drop("key")
+        .join(sets.select("set", F.explode("keys").alias("key")), "set")
+        .join(holders.select("key", "holder"), ["key", "holder"], "semi")
+        .groupBy("set", "size", "message")
+        .count()
+        .where(F.col("count") == F.col("size"))
+        .groupBy("set")
+        .agg(F.min("message").alias("original"))
     )
-    identifies = (F.col("chars") >= min_chars) | (F.col("original") == F.col("latest"))
     return (
-        passages.where(F.col("level") > 0)
-        .join(for_skewed_join(originals), "hash")
-        .where(identifies & (F.col("original") < F.col("message")))
-        .groupBy(F.col("message.message_id").alias("id"), "level", "original")
-        .agg(F.sum("chars").alias("chars"))
+        quotes.join(for_skewed_join(earliest), "set")
+        .where(F.col("original") < F.col("message"))
+        .select(F.col("message.message_id").alias("id"), "level", "original")
+    )
+
+
+def _candidates(messages: DataFrame, min_chars: int) -> DataFrame:
+    """Each earlier ``original`` that a message ``id`` may be quoting at a ``level``.
+
+    A passage stands for its earliest holder. While it has several, every pass adds the next nested
+    quote to its key, which leaves the holders that quote the same. Passages with the same holders
+    go on as one group, so the lines of a long copy are not paired with all the lines it quotes.
+    """
+    level, reached, message = F.col("level"), F.col("reached"), F.col("message")
+    identified, quote = message["message_id"].alias("id"), F.col("quote")
+    quoted = F.filter("passages", lambda passage: passage["level"] > 0)
+    quotes = messages.select(identified, quoted.alias("quotes"))
+    passages = (
+        messages.withColumn("quoting", F.xxhash64(quoted))
+        .withColumn("deepest", F.array_max("passages.level"))
+        .select("message", "quoting", "deepest", F.inline("passages"))
+        .withColumns({"key": F.col("hash"), "reached": level})
+    )
+    holders = passages.where(level == 0).select("key", "message", "quoting")
+    claims = passages.where(level > 0).drop("quoting")
+
+    def key_with_quote(below: Column) -> Column:
+        parts = F.concat_ws(" ", "group.a", "group.b", below, F.hex(quote["hash"]))
+        return F.unhex(F.md5(parts)).alias("key")
+
+    is_tied = (F.col("second") < message).eqNullSafe(True)
+    is_open = is_tied & F.col("differ") & (reached < F.col("deepest"))
+    identifies = (F.col("chars") >= min_chars) | ((F.col("n_holders") == 1) & (reached == level))
+    claim, found = ["message", "level", "reached", "deepest", "group"], []
+    while True:
+        groups = _holder_groups(holders)
+        matches, counts = pin_and_measure(
+            claims.join(groups, "key")
+            .where(F.col("original") < message)
+            .withColumns({"tied": is_tied, "open": is_open, "counts": identifies})
+            .withColumn("key", F.when(is_tied, F.col("key")))
+            .drop("hash", "second", "differ"),
+            open=F.count_if("open"),
+        )
+        if not found:
+            found.append(_joint_holders(matches, holders))
+        found.append(matches.where("counts").select(identified, "level", "original"))
+        if not counts["open"]:
+            return stack(found)
+        unsettled = matches.where("open")
+        next_level = F.array_min(F.filter("quotes.level", lambda deeper: deeper > reached))
+        claims = (
+            unsettled.groupBy(*claim)
+            .agg(F.max("chars").alias("chars"))
+            .select("*", identified)
+            .join(quotes, "id")
+            .withColumn("reached", next_level)
+            .select(*claim, "chars", F.explode("quotes").alias("quote"))
+            .where(quote["level"] == reached)
+            .select("*", key_with_quote(reached - level))
+            .drop("group", "quote")
+        )
+        wanted = groups.join(unsettled.select("group").distinct(), "group", "semi")
+        holders = pin(
+            holders.join(wanted.select("key", "group"), "key")
+            .select("group", "message", "quoting", identified)
+            .distinct()
+            .join(quotes, "id")
+            .select("group", "message", "quoting", F.explode("quotes").alias("quote"))
+            .select(key_with_quote(quote["level"]), "message", "quoting")
+        )
+
+
+def _parents(messages: DataFrame, min_chars: int) -> DataFrame:
+    """The ``parent_id`` of each message ``id`` that quotes an earlier message."""
+    level, chars, of_reply = F.col("level"), F.col("chars"), Window.partitionBy("id")
+    candidates = pin(
+        _candidates(messages, min_chars)
+        .distinct()
+        .withColumn("shallowest", F.min(level).over(of_reply))
+        .where(level == F.col("shallowest"))
+        .select("id", "shallowest", "original", F.col("original.message_id").alias("parent_id"))
+        .withColumn("contested", F.count("*").over(of_reply) > 1)
+    )
+    passages = messages.select(F.col("message.message_id").alias("id"), F.inline("passages"))
+    held, is_own = passages.toDF("parent_id", "below", "hash", "chars"), F.col("below") == 0
+    winners = (
+        candidates.where("contested")
+        .join(held, "parent_id")
+        .withColumn("level", F.col("shallowest") + F.col("below"))
+        .join(passages, ["id", "level", "hash"], "semi")
+        .groupBy("id", "original")
+        .agg(F.sum(F.when(is_own, chars)).alias("own"), F.sum(chars).alias("with_nested"))
+        .withColumn("confirmed", F.col("with_nested") > F.col("own"))
         .groupBy("id")
-        .agg(F.max(F.struct(-F.col("level"), "chars", "original")).alias("best"))
+        .agg(F.max(F.struct("confirmed", "own", "with_nested", "original")).alias("best"))
         .select("id", F.col("best.original.message_id").alias("parent_id"))
     )
+    return stack([candidates.where(~F.col("contested")).select("id", "parent_id"), winners])
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:
@@ -136,9 +284,13 @@ def link_quotations(messages: DataFrame, min_chars: int = 16) -> DataFrame:
     A conversation is never gathered into one row or task.
 
     The parent is the earlier message that is quoted at the shallowest level, so a reply to a lost
-    message hangs on the next ancestor. Ties go to the most quoted characters, then to the latest.
-    A passage shorter than ``min_chars`` counts only if a single message has it. ``sent_at`` may be
-    of any ordered type; null is earliest and equal times go by id.
+    message hangs on the next ancestor. Of several messages with the same passage, those that quote
+    what the reply has nested in it are meant, and the earliest where the nested quotes leave a tie.
+    If passages point to different messages, one that a nested quote confirms wins, then the most
+    quoted characters, the most nested ones, and the latest. ``sent_at`` may be of any ordered type;
+    null is earliest and equal times go by id.
+
+    A passage shorter than ``min_chars`` counts only if a single message has it.
 
     A null text is empty, and a message that quotes nothing known starts a conversation. Of rows
     that repeat an id the earliest counts, and rows without an id are left out. Other columns pass
@@ -156,7 +308,8 @@ def link_quotations(messages: DataFrame, min_chars: int = 16) -> DataFrame:
         .drop(copy)
     )
     passages = messages.select(
-        F.struct("sent_at", "message_id").alias("message"), F.inline(F.col(parsed)["passages"])
+        F.struct("sent_at", "message_id").alias("message"),
+        F.col(parsed)["passages"].alias("passages"),
     )
     replies = _with_roots(_parents(passages, min_chars)).select(F.struct("*").alias(reply))
     link = F.col(reply)
