@@ -133,6 +133,19 @@ def test_nested_quotes_tell_the_holders_of_a_passage_apart(spark):
     assert {name: parents[name] for name in expected} == expected
 
 
+def test_a_short_passage_links_unless_several_earlier_messages_fit(spark):
+    # These turns are made up for the test.
+    rows = [
+        *thread("a", 0, "Shall I send the north prices?", "Yes, please.", "North is sent."),
+        *thread("b", 10, "Shall I send the south prices?", "Yes, please.", "South is sent."),
+        *thread("c", 20, "Ready?", "Almost."),
+        ("later", 30, "Ready?"),
+        ("vague", 31, "Which?\n> Yes, please."),
+    ]
+    parents = parents_of(spark, rows)
+    assert [parents[name] for name in ("a2", "b2", "c1", "vague")] == ["a1", "b1", "c0", None]
+
+
 def test_shared_passages_lead_to_the_message_that_has_them_all(spark):
     # These messages are made up for the test.
     rows = [

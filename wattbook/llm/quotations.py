@@ -176,7 +176,7 @@ def _candidates(messages: DataFrame, min_chars: int) -> DataFrame:
 
     is_tied = (F.col("second") < message).eqNullSafe(True)
     is_open = is_tied & F.col("differ") & (reached < F.col("deepest"))
-    identifies = (F.col("chars") >= min_chars) | ((F.col("n_holders") == 1) & (reached == level))
+    identifies = (F.col("chars") >= min_chars) | ~is_tied
     claim, found = ["message", "level", "reached", "deepest", "group"], []
     while True:
         groups = _holder_groups(holders)
@@ -290,7 +290,8 @@ def link_quotations(messages: DataFrame, min_chars: int = 16) -> DataFrame:
     quoted characters, the most nested ones, and the latest. ``sent_at`` may be of any ordered type;
     null is earliest and equal times go by id.
 
-    A passage shorter than ``min_chars`` counts only if a single message has it.
+    A passage shorter than ``min_chars`` counts only if, alone or with its nested quotes, it fits a
+    single earlier message.
 
     A null text is empty, and a message that quotes nothing known starts a conversation. Of rows
     that repeat an id the earliest counts, and rows without an id are left out. Other columns pass
