@@ -36,3 +36,18 @@ def data_dir(request, tmp_path_factory):
 def sample_dir():
     """A dataset with enough history to learn from."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch, capsys):
+    """The physical plans of all that is written during the test, pinned tables included."""
+    frames, plans = type(spark.range(0)), []
+    write = frames.write
+
+    def recorded(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write.fget(rows)
+
+    monkeypatch.setattr(frames, "write", property(recorded))
+    return plans

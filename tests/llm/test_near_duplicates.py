@@ -15,6 +15,7 @@ from wattbook.llm.minhash import SignatureLayout, shingle_sets
 from wattbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from wattbook.llm.queries import near_duplicates
 from wattbook.llm.queries_sql import NEAR_DUPLICATE_GROUPS
+from wattbook.scratch import pin
 
 
 def numbers(start, stop):
@@ -87,3 +88,11 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
+
+
+def test_dropping_copies_broadcasts_nothing_but_one_bit_filter(spark, written_plans):
+    docs = frame(spark, [(doc_id, numbers(0, 100 + doc_id // 2)) for doc_id in range(12)])
+    kept = pin(drop_near_duplicates(docs, Similarity(block_docs=2)))
+    assert_same_rows(kept.select("doc_id"), [(0,)])
+    (plan,) = [plan for plan in written_plans if "BroadcastExchange" in plan]
+    assert plan.count("BroadcastExchange") == 1 and "bit_or" in plan

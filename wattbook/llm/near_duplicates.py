@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from wattbook.llm.batches import map_slices, offsets_of
 from wattbook.llm.expressions import whole_text
 from wattbook.llm.minhash import SignatureLayout, shingle_sets
-from wattbook.llm.tables import lookup_table
+from wattbook.llm.tables import rows_with_ids
 from wattbook.operators.components import connected_components
-from wattbook.operators.partitioning import for_skewed_join
+from wattbook.operators.partitioning import for_skewed_join, shuffled
 from wattbook.scratch import pin, pin_and_measure
 
 _SLICE_BYTES = 1 << 19
@@ -84,7 +84,8 @@ def _neighbourhoods(representatives: DataFrame, layout: SignatureLayout) -> Data
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return entries.join(for_skewed_join(leaders), "key").select("leader", "doc_id").distinct()
+    members = shuffled(entries).join(for_skewed_join(leaders), "key")
+    return members.select("leader", "doc_id").distinct()
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -142,7 +143,7 @@ def _links(
     block = F.col("block")
     n_partners = F.when(block < F.col("n_probes"), F.col("n_blocks")).otherwise(F.col("n_probes"))
     return (
-        members.join(candidates, "doc_id")
+        members.join(shuffled(candidates), "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             "leader",
@@ -174,7 +175,7 @@ def _probe_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.withColumn("weight", F.least(weight, F.lit(similarity.block_shingles)))
     n_blocks = _blocks_for(F.sum("weight"), similarity)
     sizes = members.groupBy("leader").agg(n_blocks.alias("n_blocks"))
-    return members.join(for_skewed_join(sizes), "leader").withColumns(
+    return shuffled(members).join(for_skewed_join(sizes), "leader").withColumns(
         {"block": _block_among(F.col("n_blocks")), "n_probes": F.lit(1), "group": F.col("doc_id")}
     )
 
@@ -182,7 +183,7 @@ def _probe_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _straggler_blocks(members: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the members into new blocks, with those outside the heaviest group as the probes."""
     members = pin(
-        members.join(groups, F.col("doc_id") == F.col("vertex"), "left").select(
+        members.join(shuffled(groups), F.col("doc_id") == F.col("vertex"), "left").select(
             "leader", "doc_id", "weight", F.coalesce("component", "doc_id").alias("group")
         )
     )
@@ -199,7 +200,7 @@ def _straggler_blocks(members: DataFrame, groups: DataFrame, similarity: Similar
     )
     n_probes, n_bulk = F.col("n_probes"), F.col("n_bulk")
     block = F.when(F.col("group") == F.col("bulk"), n_probes + _block_among(n_bulk))
-    return members.join(for_skewed_join(sizes), "leader").withColumns(
+    return shuffled(members).join(for_skewed_join(sizes), "leader").withColumns(
         {"block": block.otherwise(_block_among(n_probes)), "n_blocks": n_probes + n_bulk}
     )
 
@@ -226,15 +227,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         worded.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id"))
     )
     copies = (
-        worded.select("digest", F.col("doc_id").alias("vertex"))
+        shuffled(worded.select("digest", F.col("doc_id").alias("vertex")))
         .join(representatives.select("digest", F.col("doc_id").alias("component")), "digest")
         .drop("digest")
     )
 
     neighbours = pin(_neighbourhoods(representatives, layout))
-    wanted = lookup_table(neighbours.select("doc_id").distinct())
-    candidates = pin(texts.join(wanted, "doc_id").withColumn("signature", sketch["signature"]))
-    sized = neighbours.join(representatives.select("doc_id", "n_shingles"), "doc_id")
+    wanted = rows_with_ids(texts, neighbours, "doc_id")
+    candidates = pin(wanted.withColumn("signature", sketch["signature"]))
+    sized = neighbours.join(shuffled(representatives.select("doc_id", "n_shingles")), "doc_id")
     unprobed = F.col("block") > 0
     members, counts = pin_and_measure(_probe_blocks(sized, similarity), left=F.count_if(unprobed))
     groups = _components(copies.unionByName(_links(members, candidates, similarity, layout)))
@@ -246,7 +247,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     return (
         sketches.groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"))
-        .join(groups, F.col("doc_id") == F.col("vertex"), "left")
+        .join(shuffled(groups), F.col("doc_id") == F.col("vertex"), "left")
         .select(
             "doc_id",
             "n_shingles",
@@ -262,5 +263,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows that repeat an id and its text are kept once. Rows without an id stay.
     """
     dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept"))
-    kept = docs.join(dropped.select("doc_id"), "doc_id", "left_anti")
+    kept = docs.join(shuffled(dropped.select("doc_id")), "doc_id", "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]).to(docs.schema)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook.llm.expressions import spare_name
+from wattbook.operators.partitioning import shuffled
 from wattbook.scratch import pin, pin_and_measure
 
 MAX_BROADCAST_BYTES = 32 << 20
+_FILTER_WORDS = 1 << 18
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -19,6 +21,22 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(pinned) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else pinned
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``ids``, however many those are.
+
+    Only a bit filter of bounded size is broadcast. It spares most other rows the shuffle, and
+    the join removes those that it lets pass by mistake.
+    """
+    word, bits, hashed = spare_name(rows, "word"), spare_name(rows, "bits"), F.xxhash64(key)
+    place = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    shift = F.shiftrightunsigned(hashed, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shift)
+    marks = ids.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    is_marked = (place == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0)
+    likely = rows.join(F.broadcast(marks), is_marked, "semi")
+    return likely.join(shuffled(ids.select(key).distinct()), key, "semi")
+
+
 def with_offset(
     rows: DataFrame, name: str, group: str, order: Sequence[str], size: str
 ) -> DataFrame:

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.operators.partitioning import for_skewed_join
+from wattbook.operators.partitioning import for_skewed_join, shuffled
 from wattbook.scratch import pin, pin_and_measure
 
 
 def _large_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Re-attach each vertex's larger neighbours to its smallest neighbour, if that is smaller."""
     parents = edges.groupBy(*scope, F.col("high").alias("low")).agg(F.min("low").alias("parent"))
-    return edges.join(for_skewed_join(parents), [*scope, "low"], "left").select(
+    return shuffled(edges).join(for_skewed_join(parents), [*scope, "low"], "left").select(
         *scope,
         "high",
         F.coalesce("parent", "low").alias("low"),
@@ -30,7 +30,7 @@ def _small_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Attach each vertex and its smaller neighbours to the smallest of them."""
     parents = edges.groupBy(*scope, "high").agg(F.min("low").alias("parent"))
     moves = F.col("low") != F.col("parent")
-    return edges.join(for_skewed_join(parents), [*scope, "high"]).select(
+    return shuffled(edges).join(for_skewed_join(parents), [*scope, "high"]).select(
         *scope,
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("parent").alias("low"),
