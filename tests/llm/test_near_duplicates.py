@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, assert_same_table, run_sql
 from tests.llm.corpus import ODD_TEXTS, components, frame, shingles
+from wattbook.llm import tables
 from wattbook.llm.minhash import SignatureLayout, shingle_sets
 from wattbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from wattbook.llm.queries import near_duplicates
@@ -96,3 +97,10 @@ def test_dropping_copies_broadcasts_nothing_but_one_bit_filter(spark, written_pl
     assert_same_rows(kept.select("doc_id"), [(0,)])
     (plan,) = [plan for plan in written_plans if "BroadcastExchange" in plan]
     assert plan.count("BroadcastExchange") == 1 and "bit_or" in plan
+
+
+def test_a_full_bit_filter_still_picks_exactly_the_wanted_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "_FILTER_WORDS", 1)
+    wanted = spark.range(0, 900, 3)
+    picked = tables.rows_with_ids(spark.range(900), wanted.union(wanted), "id")
+    assert_same_rows(picked, [(number,) for number in range(0, 900, 3)])
