@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import frame, lowered_words
 from tests.model import grouped
+from wattbook.llm import suffix_tree
 from wattbook.llm.queries import suffix_tree_scores
 from wattbook.llm.suffix_tree import END, SuffixTreeModel, TreeSettings
+from wattbook.storage import Folder
 
 
 def tokens_of(text):
@@ -156,3 +158,21 @@ def test_a_tree_too_large_to_share_is_joined_and_scores_the_same(
         model.score(docs).select("doc_id", "base_score", "score"),
         [(doc_id, plain.score(tokens, 0), plain.score(tokens, 3)) for doc_id, tokens in texts],
     )
+
+
+def test_sequences_travel_in_parcels_and_only_the_weights_stay_on_disk(
+    spark, documents, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(suffix_tree, "_BUCKET_TOKENS", 3_000)
+    monkeypatch.setattr(suffix_tree, "_BUCKET_TEXT_BYTES", 10_000)
+    monkeypatch.setattr("wattbook.scratch.shared_folder", lambda _: Folder(tmp_path.as_uri()))
+    some = documents[:200]
+    docs = frame(spark, some)
+    model = SuffixTreeModel.fit(docs, shared_bytes=2_000)
+    assert [path.name for path in tmp_path.glob("*/*")] == ["weights"]
+
+    plain = PlainTree(row.text for row in some)
+    assert_same_rows(
+        model.score(docs).select("doc_id", "score"),
+        [(row.doc_id, plain.score(tokens_of(row.text), 3)) for row in some],
+    )

@@ -9,6 +9,7 @@ All counts are exact and cover all training texts. The tree grows with the corpu
 and kept in tables. A text's score is a sum of weights, one for each sequence of the tree in it.
 The commonest weights travel to every task and the others are joined. Bloom filters spare the
 shuffles most sequences that cannot matter; what they let pass by mistake costs only time.
+The others cross them in compressed parcels, to buckets whose number grows with the texts.
 """
 
 from __future__ import annotations
@@ -16,26 +17,31 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.llm.batches import offsets_of, scramble, slices, split_words
 from wattbook.llm.expressions import whole_text
+from wattbook.llm.parcels import PARCEL_SCHEMA, bucket_of, pack, unpack
 from wattbook.operators.columns import stack
-from wattbook.scratch import pin, pin_and_measure
+from wattbook.operators.partitioning import shuffled
+from wattbook.scratch import pin, pin_and_measure, releasing_shuffles, scratch_folder, scratch_scope
 
 # Words are lower-cased, so none can be mistaken for the token that ends a text.
 END = "END"
 _SLICE_BYTES = 4 << 20
-_SUMMARY = (
-    "doc_id long, n_tokens long, known double, log_count double, lift double, rest array<string>"
-)
+_BUCKET_TOKENS = 1 << 19
+_BUCKET_TEXT_BYTES = 4 << 20
+_SUMS = "run long, place long, known double, log_count double, lift double"
+_SUMMARY_OR_PARCEL = f"{_SUMS}, n_tokens long, doc_id long, {PARCEL_SCHEMA}"
 _WEIGHTS = ("known", "log_count", "lift")
 
 
@@ -115,11 +121,11 @@ class _Tokens:
             yield sums
 
     def sequences(self, starts_one: np.ndarray, length: int) -> tuple[np.ndarray, pa.Array]:
-        """The text and words of each sequence that starts at a mark and stays within its text."""
+        """The start and words of each sequence that starts at a mark and stays within its text."""
         at = np.flatnonzero(starts_one)
         at = at[self.text_of[at] == self.text_of[at + length - 1]]
         words = (self.values.take(at + place) for place in range(length))
-        return self.text_of[at], pc.binary_join_element_wise(*words, " ")
+        return at, pc.binary_join_element_wise(*words, " ")
 
 
 def _passes(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
@@ -133,24 +139,44 @@ def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             yield batch[rows], _Tokens(batch["text"][rows])
 
 
-def _count_sequences(texts: DataFrame, length: int, shorter: np.ndarray | None = None) -> DataFrame:
-    """Count all tokens, or the longer sequences whose prefix and suffix pass ``shorter``.
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in _token_slices(batches):
+            yield pa.record_batch(pc.value_counts(tokens.values).flatten(), ["sequence", "count"])
+
+    partial = texts.mapInArrow(count, "sequence string, count long")
+    totals = partial.groupBy("sequence").agg(F.sum("count").alias("count"))
+    return totals.withColumn("length", F.lit(1))
+
+
+def _frequent_sequences(
+    texts: DataFrame, length: int, shorter: np.ndarray, min_count: int, n_buckets: int
+) -> DataFrame:
+    """The frequent sequences, counted among those whose prefix and suffix pass ``shorter``.
 
     Both parts of a frequent sequence are frequent, so a filter of those loses none.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens in _token_slices(batches):
-            found = tokens.values
-            if shorter is not None:
-                *_, hashes = tokens.hashes(length - 1)
-                passes = _passes(hashes, shorter)
-                _, found = tokens.sequences(passes[:-1] & passes[1:], length)
-            yield pa.record_batch(pc.value_counts(found).flatten(), ["sequence", "count"])
-
-    partial = texts.mapInArrow(count, "sequence string, count long")
-    totals = partial.groupBy("sequence").agg(F.sum("count").alias("count"))
-    return totals.withColumn("length", F.lit(length))
+            *_, parts, hashes = tokens.hashes(length)
+            passes = _passes(parts, shorter)
+            at, found = tokens.sequences(passes[:-1] & passes[1:], length)
+            distinct = found.dictionary_encode()
+            numbers, buckets = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), int)
+            buckets[numbers] = bucket_of(hashes[at], n_buckets)
+            yield pa.record_batch(pack(buckets, distinct.dictionary, np.bincount(numbers)))
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        sequences, counts = unpack(parcels)
+        distinct = sequences.dictionary_encode()
+        totals = np.bincount(distinct.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+        counted = pa.table({"sequence": distinct.dictionary, "count": totals})
+        return counted.filter(totals >= min_count)
+
+    buckets = texts.mapInArrow(count, PARCEL_SCHEMA).groupBy("bucket")
+    frequent = buckets.applyInArrow(add_up, "sequence string, count long")
+    return frequent.withColumn("length", F.lit(length))
 
 
 def _words(sequence: str, count: Column) -> Column:
@@ -165,7 +191,7 @@ def _successors(frequent: DataFrame) -> DataFrame:
     return (
         frequent.where(length > 1)
         .withColumn("context", _words("sequence", length - 1))
-        .join(contexts, "context")
+        .join(shuffled(contexts), "context")
         .withColumn("suffix", _words("sequence", 1 - length))
     )
 
@@ -181,7 +207,7 @@ def _select_states(successors: DataFrame, root: DataFrame, settings: TreeSetting
     divergence = F.sum(own * F.log(own / inherited)) + own_rest * F.log(own_rest / inherited_rest)
     total, n_successors = F.col("context_count"), F.count("*")
     contexts = pin(
-        successors.join(shares, "suffix")
+        successors.join(shuffled(shares), "suffix")
         .groupBy("context", "context_count", "length")
         .agg(
             (total * divergence > settings.min_gain * n_successors).alias("diverges"),
@@ -192,7 +218,8 @@ def _select_states(successors: DataFrame, root: DataFrame, settings: TreeSetting
         F.sequence(F.lit(1), F.col("length") - 1), lambda count: _words("context", -count)
     )
     retained = contexts.where("diverges").select(F.explode(suffixes).alias("context")).distinct()
-    return contexts.join(retained, "context", "semi").select("context", "context_count", "left")
+    states = contexts.join(shuffled(retained), "context", "semi")
+    return states.select("context", "context_count", "left")
 
 
 def _weights(
@@ -216,10 +243,11 @@ def _weights(
     level, passed_on = root, F.col("left") * F.col("inherited")
     probability = (count - discount) / F.col("context_count") + passed_on
     for length in range(2, longest + 1):
+        shorter = level.select("sequence", "probability").toDF("suffix", "inherited")
         level = pin(
             successors.where(F.col("length") == length)
-            .join(states.select("context", "left"), "context")
-            .join(level.select("sequence", "probability").toDF("suffix", "inherited"), "suffix")
+            .join(shuffled(states.select("context", "left")), "context")
+            .join(shuffled(shorter), "suffix")
             .select("sequence", "count", probability, probability / passed_on)
             .toDF("sequence", "count", "probability", "factor")
         )
@@ -231,6 +259,83 @@ def _weights(
     )
 
 
+def _grow(
+    texts: DataFrame, settings: TreeSettings, shared_bytes: int
+) -> tuple[DataFrame, int, int, int]:
+    """The `_weights`, the numbers of all and of distinct tokens, and the longest length counted."""
+    count = F.col("count")
+    is_frequent = count >= settings.min_count
+    vocabulary, size = pin_and_measure(
+        _count_tokens(texts),
+        tokens=F.sum("count"),
+        distinct=F.count("*"),
+        n_rows=F.count_if(is_frequent),
+    )
+    n_tokens, n_distinct = size["tokens"] or 0, size["distinct"]
+    levels, n_buckets = [vocabulary.where(is_frequent)], 1 + n_tokens // _BUCKET_TOKENS
+    while len(levels) <= settings.max_depth and size["n_rows"]:
+        shorter = _bloom_filter(levels[-1], size["n_rows"], shared_bytes)
+        level, size = pin_and_measure(
+            _frequent_sequences(texts, len(levels) + 1, shorter, settings.min_count, n_buckets),
+            n_rows=F.count("*"),
+        )
+        levels.append(level)
+
+    successors = pin(_successors(stack(levels)))
+    shares = levels[0].select("sequence", count / n_tokens)
+    states = pin(_select_states(successors, shares, settings))
+    root = vocabulary.withColumn("probability", (count + 1) / (n_tokens + n_distinct + 1))
+    weights = _weights(root, states, successors, len(levels), settings.discount)
+    return weights, n_tokens, n_distinct, len(levels)
+
+
+def _sums_of_parcels(parcels: DataFrame, weights: DataFrame, n_buckets: int) -> DataFrame:
+    """Per ``run`` of texts and ``place`` in it, the weights of the sequences that it has sent."""
+
+    @F.arrow_udf("long")
+    def bucket(sequences: pa.Array) -> pa.Array:
+        return pa.array(bucket_of(_sequence_hashes(sequences), n_buckets))
+
+    def look_up(asked: pa.Table, tree: pa.Table) -> pa.Table:
+        sequences, places = unpack(asked)
+        at = pc.index_in(sequences, tree["sequence"]).fill_null(len(tree)).to_numpy()
+        values = np.stack([np.append(tree[name].to_numpy(), 0.0) for name in _WEIGHTS])
+        compress, answers = zstandard.ZstdCompressor(level=1).compress, []
+        for own, (start, stop) in zip(places, pairwise(offsets_of(list(map(len, places))))):
+            sums = np.stack([np.bincount(own, one) for one in values[:, at[start:stop]]], axis=1)
+            filled = np.flatnonzero(sums)
+            steps = np.diff(filled, prepend=0).astype("<u4")
+            answers.append((compress(steps), compress(sums.ravel()[filled])))
+        return pa.table(
+            {
+                "run": asked["run"],
+                "steps": pa.array([steps for steps, _ in answers], pa.binary()),
+                "sums": pa.array([sums for _, sums in answers], pa.binary()),
+            }
+        )
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        decompress, width = zstandard.ZstdDecompressor().decompress, len(_WEIGHTS)
+        steps, sums = (
+            [np.frombuffer(decompress(packed), kind) for packed in answers[name].to_pylist()]
+            for name, kind in (("steps", "<u4"), ("sums", np.float64))
+        )
+        cells = np.concatenate([np.cumsum(one, dtype=np.int64) for one in steps])
+        places = np.arange(cells.max(initial=0) // width + 1)
+        totals = np.bincount(cells, np.concatenate(sums), len(places) * width).astype(np.float64)
+        run = np.full(len(places), answers["run"][0].as_py())
+        return pa.table([run, places, *totals.reshape(-1, width).T], ["run", "place", *_WEIGHTS])
+
+    tree = weights.select(bucket("sequence").alias("bucket"), "sequence", *_WEIGHTS)
+    return (
+        parcels.groupBy("bucket")
+        .cogroup(tree.groupBy("bucket"))
+        .applyInArrow(look_up, "run long, steps binary, sums binary")
+        .groupBy("run")
+        .applyInArrow(add_up, _SUMS)
+    )
+
+
 def _commonest(weights: DataFrame, max_bytes: int) -> pa.Table:
     """The rows with the highest counts, in whole bands of counts that fit ``max_bytes``."""
     band = F.floor(8 * F.log2("count"))
@@ -246,31 +351,38 @@ class _CommonPart:
     """What every task gets: the commonest sequences, their weights, and a filter of the tree."""
 
     sequences: pa.Array
+    hashes: pd.Index
     weights: dict[str, np.ndarray]
     bloom: np.ndarray
     longest: int
 
-    def summarise(self, tokens: _Tokens) -> dict[str, pa.Array | np.ndarray]:
-        """Per text, the sums of these weights, and the ``rest`` of what may be in the tree."""
-        found = [
-            tokens.sequences(_passes(hashes, self.bloom), length)
-            for length, hashes in enumerate(tokens.hashes(self.longest), 1)
-        ]
-        texts = np.concatenate([texts for texts, _ in found])
-        sequences = pa.chunked_array([sequences for _, sequences in found])
-        at = pc.index_in(sequences, self.sequences).fill_null(-1).to_numpy()
-        n_texts, is_rest = len(tokens.offsets) - 1, at < 0
-        common_texts, common, rest_texts = texts[~is_rest], at[~is_rest], texts[is_rest]
-        rest = sequences.filter(is_rest).take(np.argsort(rest_texts, kind="stable"))
-        rest_offsets = offsets_of(np.bincount(rest_texts, minlength=n_texts))
-        return {
-            "n_tokens": np.diff(tokens.offsets).astype(np.int64),
-            **{
-                name: np.bincount(common_texts, values[common], n_texts).astype(np.float64)
-                for name, values in self.weights.items()
-            },
-            "rest": pa.ListArray.from_arrays(rest_offsets, rest.combine_chunks()),
-        }
+    def summarise(self, tokens: _Tokens, n_buckets: int) -> tuple[pa.Table, pa.Table]:
+        """Per text, the sums of these weights; and parcels of the rest that may be in the tree."""
+        n_texts, rests = len(tokens.offsets) - 1, []
+        sums = {name: np.zeros(n_texts) for name in _WEIGHTS}
+        for length, hashes in enumerate(tokens.hashes(self.longest), 1):
+            starts, sequences = tokens.sequences(_passes(hashes, self.bloom), length)
+            texts, hashes = tokens.text_of[starts], hashes[starts]
+            at = self._find(sequences, hashes)
+            is_rest = at < 0
+            for name, values in self.weights.items():
+                sums[name] += np.bincount(texts[~is_rest], values[at[~is_rest]], n_texts)
+            rests.append((hashes[is_rest], sequences.filter(is_rest), texts[is_rest]))
+        hashes, sequences, texts = zip(*rests)
+        buckets = bucket_of(np.concatenate(hashes), n_buckets)
+        n_tokens = np.diff(tokens.offsets).astype(np.int64)
+        return (
+            pa.table({"place": np.arange(n_texts), **sums, "n_tokens": n_tokens}),
+            pa.table(pack(buckets, pa.concat_arrays(sequences), np.concatenate(texts))),
+        )
+
+    def _find(self, sequences: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each sequence's place among the commonest, or -1. A hash finds it, its words confirm."""
+        at = self.hashes.get_indexer(hashes)
+        hits = np.flatnonzero(at >= 0)
+        differs = pc.not_equal(sequences.take(hits), self.sequences.take(at[hits]))
+        at[hits[differs.to_numpy(zero_copy_only=False)]] = -1
+        return at
 
 
 @dataclass(frozen=True)
@@ -294,36 +406,20 @@ class SuffixTreeModel:
         ``shared_bytes`` bounds each filter and the weights that travel to every task. It affects
         only speed, not the model or its scores.
         """
-        texts, count = docs.select(whole_text().alias("text")), F.col("count")
-        is_frequent = count >= settings.min_count
-        vocabulary, size = pin_and_measure(
-            _count_sequences(texts, 1),
-            tokens=F.sum("count"),
-            distinct=F.count("*"),
-            n_rows=F.count_if(is_frequent),
-        )
-        n_tokens, n_distinct = size["tokens"] or 0, size["distinct"]
-        levels = [vocabulary.where(is_frequent)]
-        while len(levels) <= settings.max_depth and size["n_rows"]:
-            shorter = _bloom_filter(levels[-1], size["n_rows"], shared_bytes)
-            counted = _count_sequences(texts, len(levels) + 1, shorter)
-            level, size = pin_and_measure(counted.where(is_frequent), n_rows=F.count("*"))
-            levels.append(level)
-
-        successors = pin(_successors(stack(levels)))
-        shares = levels[0].select("sequence", count / n_tokens)
-        states = pin(_select_states(successors, shares, settings))
-        root = vocabulary.withColumn("probability", (count + 1) / (n_tokens + n_distinct + 1))
-        weights, size = pin_and_measure(
-            _weights(root, states, successors, len(levels), settings.discount), n_rows=F.count("*")
-        )
-        commonest = _commonest(weights, shared_bytes)
-        common = _CommonPart(
-            commonest["sequence"].combine_chunks(),
-            {name: commonest[name].to_numpy() for name in _WEIGHTS},
-            _bloom_filter(weights, size["n_rows"], shared_bytes),
-            len(levels),
-        )
+        spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+        path = f"{scratch_folder(spark)}/weights"
+        with releasing_shuffles(spark):
+            with scratch_scope():
+                grown, n_tokens, n_distinct, longest = _grow(texts, settings, shared_bytes)
+                grown.write.parquet(path, compression="zstd")
+            weights = spark.read.schema(grown.schema).parquet(path)
+            commonest = _commonest(weights, shared_bytes)
+            bloom = _bloom_filter(weights, weights.count(), shared_bytes)
+        sequences = commonest["sequence"].combine_chunks()
+        # Of two sequences with one hash, the second is left to the join.
+        hashes, firsts = np.unique(_sequence_hashes(sequences), return_index=True)
+        values = {name: commonest[name].to_numpy()[firsts] for name in _WEIGHTS}
+        common = _CommonPart(sequences.take(firsts), pd.Index(hashes), values, bloom, longest)
         return cls(weights, n_tokens, n_distinct, common)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -337,25 +433,28 @@ class SuffixTreeModel:
         Only the rarer sequences are joined to their weights, so no common one becomes a hot key.
         """
         common = self.common
+        (n_bytes,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+        n_buckets = 1 + max(n_bytes // _BUCKET_TEXT_BYTES, self.weights.count() // _BUCKET_TOKENS)
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, tokens in _token_slices(batches):
-                yield pa.record_batch({"doc_id": rows["doc_id"], **common.summarise(tokens)})
-
-        summaries = pin(
-            docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-            .mapInArrow(summarise, _SUMMARY)
-            .withColumn("row", F.monotonically_increasing_id())
-        )
-        joined = (
-            summaries.select("row", F.explode("rest").alias("sequence"))
-            .join(self.weights, "sequence")
-            .groupBy("row")
-            .agg(*(F.sum(name).alias(f"rest_{name}") for name in _WEIGHTS))
+            first_run = TaskContext.get().partitionId() << 32
+            for run, (rows, tokens) in enumerate(_token_slices(batches), first_run):
+                sums, parcels = common.summarise(tokens, n_buckets)
+                sums = sums.append_column("doc_id", rows["doc_id"])
+                both = pa.concat_tables([sums, parcels], promote_options="default")
+                yield from both.add_column(0, "run", pa.repeat(run, len(both))).to_batches()
+
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        pinned = pin(texts.mapInArrow(summarise, _SUMMARY_OR_PARCEL))
+        is_parcel = F.col("bucket").isNotNull()
+        summaries = pinned.where(~is_parcel)
+        parcels = pinned.where(is_parcel).select("run", "bucket", "sequences", "numbers")
+        joined = _sums_of_parcels(parcels, self.weights, n_buckets).withColumnsRenamed(
+            {name: f"rest_{name}" for name in _WEIGHTS}
         )
         known, log_count, lift = (F.col(name) + F.zeroifnull(f"rest_{name}") for name in _WEIGHTS)
         base = log_count - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
-        return summaries.join(joined, "row", "left").select(
+        return summaries.join(shuffled(joined), ["run", "place"], "left").select(
             "doc_id",
             "n_tokens",
             known.cast("long").alias("n_known"),
