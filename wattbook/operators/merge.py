@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.prices import round_price
+from wattbook.operators.partitioning import in_bounded_tasks
 
 
 def merge_rows(
-    old: DataFrame, new: DataFrame, *, exact: bool = False, partition_by: str | None = None
+    old: DataFrame,
+    new: DataFrame,
+    *,
+    exact: bool = False,
+    partition_by: str | Sequence[str] | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """The distinct rows of two tables of the same columns, marked ``in_old`` and ``in_new``.
 
@@ -17,14 +25,16 @@ def merge_rows(
     Prices are equal if they agree to six decimals, or with ``exact`` only if they are identical;
     nulls are equal. Of equal prices the old one is kept, so merging again changes nothing.
 
-    With ``partition_by``, the merge's one shuffle is on that column alone, so that a following
-    step can use it too. Repeats then no longer collapse before it; remove them first.
+    With ``partition_by``, the merge's one shuffle is on those columns alone, so that a following
+    step can use it too. Repeats then no longer collapse before it. Its tasks are sized for
+    ``n_rows`` in both tables together, which are counted if no figure is given.
     """
     others = [name for name in new.columns if name != "price"]
     price, is_old = F.col("price"), F.col("is_old")
     both = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
     if partition_by:
-        both = both.repartition(partition_by)
+        key = [partition_by] if isinstance(partition_by, str) else partition_by
+        both = in_bounded_tasks(both, *key, n_rows=n_rows)
     return (
         both.withColumn("compared", price if exact else round_price(price))
         .groupBy(*others, "compared")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattbook.feeds import AS, DAM, FEEDS, HOUR, RTM, SERIES_MONTH, STORED_HOUR, Feed
 from wattbook.functions.prices import round_price
 from wattbook.operators.manifest import Days, PickRule
+from wattbook.operators.partitioning import in_bounded_tasks
 from wattbook.operators.series import rounded
 from wattbook.plans.backfill import backfill_by_month, backfill_range, rerun_days
 from wattbook.plans.daily import publish_stored_days, store_days
@@ -157,7 +158,7 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill_by_month(spark, reports, table, progress, max_months=1)
     backfill_by_month(spark, reports, table, progress)
     return (
-        table.read()
+        in_bounded_tasks(table.read(), *SERIES_MONTH)
         .groupBy(*SERIES_MONTH)
         .agg(
             F.count("*").alias("n_rows"),

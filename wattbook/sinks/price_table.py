@@ -28,5 +28,7 @@ class PriceTable(MarketTable):
             touched, stored = new.select(*SERIES_MONTH).distinct(), self.read(partitions)
             old = stored.join(touched, list(SERIES_MONTH), "left_semi")
             untouched = stored.join(touched, list(SERIES_MONTH), "left_anti")
-            merged = merge_rows(old, new, exact=exact).select(*PRICE_COLUMNS)
-            self.rewrite(merged.unionByName(untouched), partitions)
+            n_rows = new.unionByName(stored).count()
+            merged = merge_rows(old, new, exact=exact, partition_by=SERIES_MONTH, n_rows=n_rows)
+            rows = merged.select(*PRICE_COLUMNS).unionByName(untouched)
+            self.rewrite(rows, partitions, n_rows=n_rows)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattbook.operators.columns import quoted
+from wattbook.operators.partitioning import tasks_for
 from wattbook.scratch import pin_and_measure
 from wattbook.storage import Folder, qualify
 
@@ -80,11 +82,22 @@ class Table:
         staged = self.spark.read.schema(self.schema).parquet(f"{self.folder.uri}/{swap['rows']}")
         return staged, list(map(tuple, swap["partitions"]))
 
-    def _finish_swap(self, layout: Layout) -> None:
+    def _finish_swap(self, layout: Layout, n_rows: int = 0) -> None:
         if swap := self._unfinished_swap():
-            self._overwrite(*swap, layout)
+            self._write(*swap, layout, n_rows)
             self.folder.write(_SWAP, b"{}")
 
+    def _write(
+        self, rows: DataFrame, also: Iterable[Partition], layout: Layout, n_rows: int
+    ) -> None:
+        tasks = tasks_for(self.spark, n_rows)
+        if layout is not Layout.AS_COMPUTED and tasks > tasks_for(self.spark, 0):
+            # The hash lets a range end among rows that are equal in their order.
+            tie = F.xxhash64(*map(quoted, rows.columns))
+            rows = rows.repartitionByRange(tasks, *self.partition_by, *self.sort_by, tie)
+            layout = Layout.AS_COMPUTED
+        self._overwrite(rows, also, layout)
+
     def _overwrite(self, rows: DataFrame, also: Iterable[Partition], layout: Layout) -> None:
         order = [*self.partition_by, *self.sort_by]
         if layout is Layout.ORDERED:
@@ -128,17 +141,23 @@ class Table:
         rows: DataFrame,
         partitions: Iterable[Partition] = (),
         layout: Layout = Layout.BALANCED,
+        n_rows: int = 0,
     ) -> None:
         """Make ``rows`` the content of the partitions that they lie in, and of ``partitions``.
 
         This is for rows that can be computed again. Spark swaps new files in only once every task
         has succeeded, but an application that dies during that swap can leave a partition empty.
+        With a rough ``n_rows``, the tasks of a large write are sized by rows instead of bytes.
         """
         self._finish_swap(layout)
-        self._overwrite(self._placed(rows).select(*self.schema.names), partitions, layout)
+        self._write(self._placed(rows).select(*self.schema.names), partitions, layout, n_rows)
 
     def rewrite(
-        self, rows: DataFrame, partitions: Sequence[Partition], layout: Layout = Layout.BALANCED
+        self,
+        rows: DataFrame,
+        partitions: Sequence[Partition],
+        layout: Layout = Layout.BALANCED,
+        n_rows: int = 0,
     ) -> None:
         """Like `replace`, for rows that are computed from those ``partitions`` themselves.
 
@@ -148,17 +167,18 @@ class Table:
         self._finish_swap(layout)
         rows = self._placed(rows).select(*self.schema.names)
         if not any(map(self.has, partitions)):
-            return self._overwrite(rows, (), layout)
+            return self._write(rows, (), layout, n_rows)
         name, remove_staged = self.folder.new_subfolder("_staged")
         staged, seen = f"{name}/rows", Observation()
+        rows = rows.observe(seen, self._partitions_seen(), F.count("*").alias("n_rows"))
         try:
-            rows.observe(seen, self._partitions_seen()).write.parquet(f"{self.folder.uri}/{staged}")
+            rows.write.parquet(f"{self.folder.uri}/{staged}")
         except BaseException:
             remove_staged()
             raise
         swap = {"rows": staged, "partitions": list({*partitions, *seen.get["partitions"]})}
         self.folder.write(_SWAP, json.dumps(swap, default=str).encode())
-        self._finish_swap(layout)
+        self._finish_swap(layout, seen.get["n_rows"])
         remove_staged()
 
 
