@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattbook.feeds import FLAG, NODE, RTM, SERIES_MONTH
 from wattbook.functions.keys import PUBLISHED_ROOT, is_safe_segment, output_key
 from wattbook.operators.merge import merge_rows
+from wattbook.operators.partitioning import in_bounded_tasks
 from wattbook.scratch import pin, pin_and_measure
 from wattbook.sinks.objects import write_keyed_files
 from wattbook.sources.monthly_files import FILE_ROW, locate, scan_monthly_files
@@ -30,10 +31,11 @@ def _header_of(key: str) -> str:
     return f"{FLAG},{curve},date" if curve == RTM.name else f"date,{curve},{FLAG}"
 
 
-def write_monthly_files(rows: DataFrame, root: str) -> None:
+def write_monthly_files(rows: DataFrame, root: str, *, dealt: bool = False) -> None:
     """Replace the monthly files that ``rows`` name by exactly these rows, sorted.
 
     A row without a ``date`` writes no line; alone it gives a file with only a header.
+    Unless the rows are already ``dealt`` out by their key alone, they are counted first.
     """
     date, flag = F.col("date").cast("string"), F.col(FLAG).cast("string")
     price = F.coalesce(F.col("price").cast("string"), F.lit(""))
@@ -43,7 +45,8 @@ def write_monthly_files(rows: DataFrame, root: str) -> None:
         .when(is_reversed, F.concat_ws(",", flag, price, date))
         .otherwise(F.concat_ws(",", date, price, flag))
     )
-    write_keyed_files(rows.select(*FILE_ROW), root, _header_of, line, file_order())
+    rows = rows if dealt else in_bounded_tasks(rows, "output_key")
+    write_keyed_files(rows.select(*FILE_ROW), root, _header_of, line, file_order(), dealt=True)
 
 
 def _with_output_key(rows: DataFrame) -> DataFrame:
@@ -95,21 +98,29 @@ class FileMerge:
 
 
 def merge_monthly_files(
-    prices: DataFrame, root: str, *, exact: bool = False, targets: Targets | None = None
+    prices: DataFrame,
+    root: str,
+    *,
+    exact: bool = False,
+    targets: Targets | None = None,
+    n_rows: int | None = None,
 ) -> FileMerge:
     """Merge price rows into their monthly files by the rules of `merge_rows`.
 
     Only files that get rows are opened. All of them are read and pinned before the first is
     written, so an unreadable file stops the run with nothing changed, and a retried task never
     reads a file that this run has replaced. One shuffle, on the key, serves both the merge and
-    the write, so ``prices`` should be free of repeats. Unless its ``targets`` are given, it is
-    read once more for them.
+    the write, so ``prices`` should be free of repeats. Unless its ``targets`` and a rough
+    ``n_rows`` are given, it is read once more for each.
     """
     targets = targets or Targets(prices)
     old = pin(scan_monthly_files(locate(targets.keys, root)).select(*FILE_ROW, "file_exists"))
     old_rows = old.dropna(subset="date").select(*FILE_ROW)
-    merged = merge_rows(old_rows, to_file_rows(prices), exact=exact, partition_by="output_key")
-    write_monthly_files(merged, root)
+    n_rows = old_rows.count() + (prices.count() if n_rows is None else n_rows)
+    merged = merge_rows(
+        old_rows, to_file_rows(prices), exact=exact, partition_by="output_key", n_rows=n_rows
+    )
+    write_monthly_files(merged, root, dealt=True)
     return FileMerge(root, targets, old, merged)
 
 

@@ -89,11 +89,13 @@ def write_keyed_files(
     header_of: Callable[[str], str],
     line: Column,
     order: Sequence[Column],
+    dealt: bool = False,
 ) -> None:
     """Write one gzip text file per ``output_key``: its header, then each row's ``line``.
 
     A row whose line is null only makes sure that its file exists. Spark sorts the rows and they
-    stream into the file batch by batch, so no file has to fit into memory.
+    stream into the file batch by batch, so no file has to fit into memory. Rows that are already
+    ``dealt`` out by their key alone are not shuffled again.
     """
     root = qualify(rows.sparkSession, root)
 
@@ -109,7 +111,7 @@ def write_keyed_files(
                     file.write(text)
 
     ended = F.coalesce(F.concat(line, F.lit("\n")), F.lit(""))
-    in_order = rows.repartition("output_key").sortWithinPartitions(
+    in_order = (rows if dealt else rows.repartition("output_key")).sortWithinPartitions(
         F.xxhash64("output_key"), "output_key", *order
     )
     _in_every_task(in_order.select("output_key", ended.alias("line")), write)
