@@ -26,6 +26,7 @@ from wattbook.feeds import (
 from wattbook.functions.clock import SECONDS_PER_HOUR, instant_of, month_of
 from wattbook.functions.prices import is_priced, mean_price, round_price
 from wattbook.operators.columns import stack
+from wattbook.operators.partitioning import in_bounded_tasks, tasks_for
 from wattbook.operators.transforms import as_hours, hourly_means
 
 
@@ -80,9 +81,22 @@ def _as_price_rows(hours: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumnRenamed("date", "hour_start").select(*PRICE_COLUMNS)
 
 
-def price_rows(hours: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """`feed_hours` as price rows."""
-    return stack(_as_price_rows(_of_feed(hours, feed), feed) for feed in feeds)
+def price_rows(hours: DataFrame, feeds: Sequence[Feed] = FEEDS, n_rows: int = 0) -> DataFrame:
+    """`feed_hours` as price rows.
+
+    If ``n_rows`` of them are too many for a task per core, the ancillary hours are dealt out
+    before each becomes twenty rows.
+    """
+    by_feed, spark = {feed: _of_feed(hours, feed) for feed in feeds}, hours.sparkSession
+    if AS in by_feed and tasks_for(spark, n_rows) > tasks_for(spark, 0):
+        by_feed[AS] = in_bounded_tasks(by_feed[AS], "iso", "year_month", n_rows=n_rows)
+    return stack(_as_price_rows(by_feed[feed], feed) for feed in feeds)
+
+
+def count_price_rows(hours: DataFrame) -> int:
+    """How many `price_rows` follow from `feed_hours`, found without fanning hours out."""
+    copies = F.when(F.col("feed") == AS.name, len(ANCILLARY_CURVES) * len(SERVICE_HUBS))
+    return hours.agg(F.zeroifnull(F.sum(copies.otherwise(1)))).first()[0]
 
 
 def series_months(hours: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattbook.feeds import FEEDS, Feed
 from wattbook.functions.clock import on_market_clock
 from wattbook.operators.manifest import ALL_DAYS, FIRST_FILE, Days, PickRule, pick_files
-from wattbook.operators.series import feed_hours, price_rows, series_months
+from wattbook.operators.series import count_price_rows, feed_hours, price_rows, series_months
 from wattbook.plans.load import Load, load_reports
 from wattbook.scratch import pin
 from wattbook.sinks.monthly_files import FileMerge, Targets, merge_monthly_files
@@ -37,8 +37,9 @@ def publish_hours(
 ) -> FileMerge:
     """Merge `feed_hours` into the monthly files. They are computed once, and fanned out once."""
     hours = pin(hours)
-    targets = Targets(series_months(hours))
-    return merge_monthly_files(price_rows(hours, feeds), output_root, exact=exact, targets=targets)
+    targets, n_rows = Targets(series_months(hours)), count_price_rows(hours)
+    prices = price_rows(hours, feeds, n_rows)
+    return merge_monthly_files(prices, output_root, exact=exact, targets=targets, n_rows=n_rows)
 
 
 def publish(
