@@ -10,7 +10,14 @@ from wattbook.functions.keys import monthly_key_parts
 from wattbook.functions.prices import round_price
 from wattbook.operators.columns import stack
 from wattbook.operators.manifest import FEED_DAY, FILE, pick_files
-from wattbook.operators.series import feed_hours, price_rows, series_months, with_partition_month
+from wattbook.operators.partitioning import in_bounded_tasks
+from wattbook.operators.series import (
+    count_price_rows,
+    feed_hours,
+    price_rows,
+    series_months,
+    with_partition_month,
+)
 from wattbook.plans.load import load_reports
 from wattbook.scratch import pin, scratch_scope
 from wattbook.sinks.monthly_files import Targets, to_file_rows, write_monthly_files
@@ -30,7 +37,7 @@ def _with_feed_month(file_rows: DataFrame) -> DataFrame:
     return file_rows.withColumns({**parts, "feed": feed})
 
 
-def _reconcile(found: DataFrame, added: DataFrame, due: DataFrame) -> DataFrame:
+def _reconcile(found: DataFrame, added: DataFrame, due: DataFrame, n_rows: int) -> DataFrame:
     """The distinct rows that files hold or are due, and whether each ``stays`` and ``is_added``.
 
     A row that is found but was not added by this job is someone else's, and always stays.
@@ -38,8 +45,9 @@ def _reconcile(found: DataFrame, added: DataFrame, due: DataFrame) -> DataFrame:
     origin, price = F.col("origin"), F.col("price")
     sides = {"found": found, "added": added, "due": due}
     is_foreign = F.col("found") & ~F.col("added")
+    marked = (rows.select(*FILE_ROW, F.lit(name).alias("origin")) for name, rows in sides.items())
     return (
-        stack(rows.select(*FILE_ROW, F.lit(name).alias("origin")) for name, rows in sides.items())
+        in_bounded_tasks(stack(marked), "output_key", n_rows=n_rows)
         .groupBy("output_key", *HOUR, round_price(price))
         .agg(
             F.coalesce(F.min(F.when(origin == "found", price)), F.min(price)).alias("price"),
@@ -124,8 +132,11 @@ class ReportIngest(StreamJob):
         hours = pin(feed_hours(readings.join(months, _FEED_MONTH, "left_semi")))
         added_here = added.join(months, _FEED_MONTH, "left_semi")
         keys = Targets(series_months(hours)).keys.union(added_here.select("output_key")).distinct()
-        found = scan_monthly_files(locate(keys, self.output_root))
-        rows = pin(_reconcile(found, added_here, to_file_rows(price_rows(hours))))
+        found = pin(scan_monthly_files(locate(keys, self.output_root)).select(*FILE_ROW))
+        n_due = count_price_rows(hours)
+        n_rows = n_due + stack([found, added]).count()
+        due = to_file_rows(price_rows(hours, n_rows=n_due))
+        rows = pin(_reconcile(found, added_here, due, n_rows))
 
         added_elsewhere = added.join(months, _FEED_MONTH, "left_anti")
         self._added.rewrite(
