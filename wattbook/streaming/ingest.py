@@ -139,9 +139,8 @@ class ReportIngest(StreamJob):
         rows = pin(_reconcile(found, added_here, due, n_rows))
 
         added_elsewhere = added.join(months, _FEED_MONTH, "left_anti")
-        self._added.rewrite(
-            stack([added_elsewhere, _with_feed_month(rows.where("is_added"))]), partitions
-        )
+        now_added = stack([added_elsewhere, _with_feed_month(rows.where("is_added"))])
+        self._added.rewrite(now_added, partitions, n_rows=n_rows)
         # A withdrawn row writes no line, but still has its file rewritten.
         date = F.when(F.col("stays"), F.col("date"))
         write_monthly_files(rows.withColumn("date", date), self.output_root)
