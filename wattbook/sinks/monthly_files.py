@@ -127,5 +127,6 @@ def merge_monthly_files(
 def export_monthly_files(prices: DataFrame, root: str) -> Targets:
     """Write each series and month's distinct rows as its file, replacing any that exists."""
     targets = Targets(prices)
-    write_monthly_files(to_file_rows(prices.distinct()), root)
+    rows = in_bounded_tasks(to_file_rows(prices), "output_key", n_rows=prices.count())
+    write_monthly_files(rows.distinct(), root, dealt=True)
     return targets
