@@ -11,6 +11,7 @@ from wattbook.feeds import SERIES, SERIES_MONTH
 from wattbook.functions.clock import month_of
 from wattbook.functions.keys import MONTHLY_SUFFIX, canonical_key, path_of_key
 from wattbook.operators.columns import stack
+from wattbook.operators.partitioning import in_bounded_tasks
 from wattbook.scratch import pin, pin_and_measure
 from wattbook.sinks.monthly_files import file_order, write_monthly_files
 from wattbook.sinks.objects import copy_objects
@@ -115,8 +116,10 @@ def refile_by_hour(table: PriceTable) -> DataFrame:
     """
     rows = table.read().withColumn("own_month", month_of(F.col("hour_start")))
     moves, partitions = table.pin_changes(rows.groupBy(*SERIES_MONTH, "own_month").count())
-    refiled = rows.drop("year_month").withColumnRenamed("own_month", "year_month").distinct()
-    table.rewrite(refiled, partitions)
+    refiled = rows.drop("year_month").withColumnRenamed("own_month", "year_month")
+    n_rows = moves.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    refiled = in_bounded_tasks(refiled, *SERIES_MONTH, n_rows=n_rows).distinct()
+    table.rewrite(refiled, partitions, n_rows=n_rows)
 
     moved = F.when(F.col("own_month") != F.col("year_month"), F.col("count"))
     left = moves.select(

@@ -40,5 +40,6 @@ def output_bucket(data: Dataset) -> Bucket:
 def price_table(data: Dataset) -> PriceTable:
     """The stored prices."""
     table = PriceTable(data.spark, scratch_folder(data.spark))
-    table.replace(data.stored_prices())
+    prices = data.stored_prices()
+    table.replace(prices, n_rows=prices.count())
     return table
