@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattbook.feeds import DAM, HOUR, NODE, RTM, Feed
 from wattbook.functions.prices import round_price
 from wattbook.operators.columns import stack
-from wattbook.operators.partitioning import spread
+from wattbook.operators.partitioning import in_bounded_tasks, spread
 from wattbook.operators.rows import to_raw_layout, to_readings
 from wattbook.scratch import pin
 from wattbook.sinks.table import Layout, Table
@@ -18,6 +18,7 @@ ALERT_SPREAD = 100.0
 
 _SALTS = 16
 _NODE_HOUR = [*HOUR, *NODE]
+_NODE_PERIOD = [*NODE, "period"]
 _SLOT_SCHEMA = (
     "iso string, node string, date timestamp_ntz, repeated_hour_flag int, delivery_interval int"
 )
@@ -54,33 +55,38 @@ class SpreadAlerts(StreamJob):
         """Pair only prices that are far from the other feed's extremes in their hour."""
         dated = to_readings(batch).select("*", self.filing.period("delivery_day"))
         arrived = dated.select(*self._quotes.key, F.lit(batch_id).alias("since"))
-        quotes = self._quotes.read(self._quotes.fold(arrived, batch_id, {"since": F.min}))
-        extremes = [
-            extreme(F.when(F.col("feed") == feed.name, F.col("price"))).alias(f"{feed.name}_{end}")
+        partitions = self._quotes.fold(arrived, batch_id, {"since": F.min}, together=_NODE_PERIOD)
+        hour = Window.partitionBy(*_NODE_PERIOD, *HOUR)
+        extremes = {
+            f"{feed.name}_{end}": extreme(F.when(F.col("feed") == feed.name, F.col("price")))
             for feed in (DAM, RTM)
             for end, extreme in (("low", F.min), ("high", F.max))
-        ]
-        alerting_hours = pin(
-            quotes.groupBy(*_NODE_HOUR)
-            .agg(*extremes, F.max("since").alias("last_batch"))
+        }
+        of_hour = {**extremes, "last_batch": F.max("since")}
+
+        def is_far_from(other: Feed) -> Column:
+            ends = (self._is_wide("price", f"{other.name}_{end}") for end in ("low", "high"))
+            return F.greatest(*ends)
+
+        far = pin(
+            in_bounded_tasks(self._quotes.read(partitions), *_NODE_PERIOD)
+            .withColumns({name: value.over(hour) for name, value in of_hour.items()})
             .where(F.col("last_batch") == batch_id)
-            .where(self._is_wide("rtm_high", "dam_low") | self._is_wide("rtm_low", "dam_high"))
+            .where(F.when(F.col("feed") == RTM.name, is_far_from(DAM)).otherwise(is_far_from(RTM)))
+            .drop(*of_hour)
         )
 
-        def outliers(feed: Feed, other: Feed, *detail: str) -> DataFrame:
-            ends = (self._is_wide("price", f"{other.name}_{end}") for end in ("low", "high"))
+        def outliers(feed: Feed, *detail: str) -> DataFrame:
             return (
-                quotes.where(F.col("feed") == feed.name)
-                .join(alerting_hours, _NODE_HOUR)
-                .where(F.greatest(*ends))
+                far.where(F.col("feed") == feed.name)
                 .groupBy(*_NODE_HOUR, *detail, F.col("price").alias(feed.name))
                 .agg(F.min("since").alias(f"{feed.name}_since"))
             )
 
         # The salt shares out the alerts of an hour that was corrected very often on both sides.
-        rtm = outliers(RTM, DAM, "delivery_interval")
+        rtm = outliers(RTM, "delivery_interval")
         rtm = rtm.withColumn("salt", F.pmod(F.hash("rtm"), F.lit(_SALTS)))
-        dam = outliers(DAM, RTM).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        dam = outliers(DAM).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
         alerts = (
             spread(rtm, *_NODE_HOUR, "salt")
             .join(dam, [*_NODE_HOUR, "salt"])

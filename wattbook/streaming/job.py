@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattbook.operators.columns import stack
+from wattbook.operators.partitioning import in_bounded_tasks
 from wattbook.scratch import scratch_scope
 from wattbook.sinks.table import MARKET_BUCKETS, MarketTable, Partition
 from wattbook.storage import Folder, qualify
@@ -103,10 +104,12 @@ class Totals(MarketTable):
         batch_id: int,
         combine: Mapping[str, Callable[[Column], Column]],
         derived: Mapping[str, Column] | None = None,
+        together: Sequence[str] = (),
     ) -> list[Partition]:
         """``combine`` a batch's aggregates with the stored ones; return the partitions touched.
 
         A stored row remembers the last batch that changed it, so a replay leaves it as it is.
+        Rows that agree in the key columns ``together`` stay side by side, and so compress well.
         """
         partial, partitions = self.pin_changes(partial)
         is_folded = F.col("batch_id") == batch_id
@@ -115,6 +118,9 @@ class Totals(MarketTable):
             for name, total in combine.items()
         )
         last_batch = F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id")
-        totals = stack([self.read(partitions), partial]).groupBy(*self.key).agg(*values, last_batch)
-        self.rewrite(totals.withColumns(derived or {}), partitions)
+        both = stack([self.read(partitions), partial])
+        n_rows = both.count()
+        both = in_bounded_tasks(both, *(together or self.key), n_rows=n_rows)
+        totals = both.groupBy(*self.key).agg(*values, last_batch)
+        self.rewrite(totals.withColumns(derived or {}), partitions, n_rows=n_rows)
         return partitions
