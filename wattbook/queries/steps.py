@@ -12,6 +12,7 @@ from wattbook.functions import keys
 from wattbook.operators import manifest, merge, series, transforms
 from wattbook.operators.columns import drop_nulls, stack
 from wattbook.operators.manifest import FILE
+from wattbook.operators.partitioning import in_bounded_tasks
 from wattbook.operators.rows import parse_rows, to_raw_layout
 from wattbook.queries.workspace import input_bucket, output_bucket
 from wattbook.scratch import scratch_folder
@@ -149,7 +150,7 @@ def days_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows without their repeats."""
-    return Dataset(spark, data_dir).stored_prices().distinct()
+    return in_bounded_tasks(Dataset(spark, data_dir).stored_prices(), *SERIES_MONTH).distinct()
 
 
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
