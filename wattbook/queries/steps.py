@@ -174,7 +174,8 @@ def sort_within_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stored rows, each with the position that it has in its monthly file."""
     rows = Dataset(spark, data_dir).stored_prices().withColumnRenamed("hour_start", "date")
     in_file = Window.partitionBy(*SERIES_MONTH).orderBy(*file_order())
-    return rows.distinct().withColumn("position", F.row_number().over(in_file))
+    distinct = in_bounded_tasks(rows, *SERIES_MONTH).distinct()
+    return distinct.withColumn("position", F.row_number().over(in_file))
 
 
 def sink_keyed_files(spark: SparkSession, data_dir: str) -> DataFrame:
