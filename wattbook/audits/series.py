@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattbook.feeds import ANCILLARY_CURVES, FIRST_DAY, FLAG, SERIES, SERVICE_HUBS, STORED_HOUR
 from wattbook.functions import clock
 from wattbook.functions.prices import is_priced
+from wattbook.operators.partitioning import in_bounded_tasks
 from wattbook.operators.series import on_real_hours, priced
 from wattbook.scratch import pin
 
@@ -80,7 +81,7 @@ def gaps(prices: DataFrame) -> DataFrame:
 def conflicts(prices: DataFrame) -> DataFrame:
     """The series-hours for which merges have left more than one price."""
     hour = [*SERIES, *STORED_HOUR]
-    rows = priced(prices)
+    rows = in_bounded_tasks(priced(prices), *hour)
     # Conflicts are rare, so the costly distinct counts are taken only where the extremes differ.
     disputed = pin(
         rows.groupBy(*hour)
