@@ -46,7 +46,7 @@ def arbitrage_values(
     """
     in_order = F.sort_array(F.collect_list(F.struct("hour_no", "price")))["price"]
     return (
-        on_real_hours(mean_per_hour(of_curves(prices, ENERGY_CURVES)))
+        on_real_hours(mean_per_hour(of_curves(prices, ENERGY_CURVES), SERIES))
         .groupBy(*SERIES, month_of(F.col("hour_start")).alias("calendar_month"))
         .agg(
             F.count("*").alias("n_hours"),

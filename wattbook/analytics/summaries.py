@@ -72,7 +72,7 @@ def block_averages(prices: DataFrame) -> DataFrame:
         .otherwise("weekend_peak")
     )
     return (
-        mean_per_hour(prices)
+        mean_per_hour(prices, SERIES)
         .groupBy(*SERIES, month_of(hour_start).alias("calendar_month"), block.alias("block"))
         .agg(F.count("*").alias("n_hours"), F.avg("price").alias("mean_price"))
     )
@@ -81,7 +81,7 @@ def block_averages(prices: DataFrame) -> DataFrame:
 def calendar_rollup(prices: DataFrame) -> DataFrame:
     """Each series by day, month and year. Hours are summed into days once, and days from there."""
     days = (
-        mean_per_hour(prices)
+        mean_per_hour(prices, SERIES)
         .groupBy(*SERIES, F.col("hour_start").cast("date").alias("day"))
         .agg(
             F.count("*").alias("n_hours"),

@@ -155,9 +155,16 @@ def curves_side_by_side(prices: DataFrame, keys: Sequence[str], curves: Sequence
     return prices.groupBy(*keys).agg(*columns)
 
 
-def mean_per_hour(prices: DataFrame) -> DataFrame:
-    """One price per series and hour: the mean of its distinct prices, to six decimals."""
-    distinct = priced(prices).select(*SERIES, *STORED_HOUR, "price").distinct()
+def mean_per_hour(
+    prices: DataFrame, together: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
+    """One price per series and hour: the mean of its distinct prices, to six decimals.
+
+    Rows that agree in the series or hour columns ``together`` share a task, so that one shuffle
+    serves this step and the next. See `in_bounded_tasks` for ``n_rows``.
+    """
+    rows = priced(prices).select(*SERIES, *STORED_HOUR, "price")
+    distinct = in_bounded_tasks(rows, *(together or rows.columns), n_rows=n_rows).distinct()
     means = distinct.groupBy(*SERIES, *STORED_HOUR).agg(mean_price(F.col("price")).alias("price"))
     return rounded(means)
 
