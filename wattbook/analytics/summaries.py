@@ -30,11 +30,12 @@ _SATURDAY = 5
 
 def price_matrix(prices: DataFrame, service_hub: str = SERVICE_HUBS[0]) -> DataFrame:
     """One row per node and hour with its two energy prices and the market's four service prices."""
-    energy = mean_per_hour(of_curves(prices, ENERGY_CURVES))
-    services = mean_per_hour(
-        of_curves(prices, ANCILLARY_CURVES).where(F.col("node") == service_hub)
-    )
     market_hour = ["iso", *STORED_HOUR]
+    energy = of_curves(prices, ENERGY_CURVES)
+    services = of_curves(prices, ANCILLARY_CURVES).where(F.col("node") == service_hub)
+    # Both sides are dealt out alike, so the join needs no shuffle of its own.
+    n_rows = energy.union(services).count()
+    energy, services = (mean_per_hour(side, market_hour, n_rows) for side in (energy, services))
     return (
         curves_side_by_side(energy, [*NODE, *STORED_HOUR], ENERGY_CURVES)
         .join(curves_side_by_side(services, market_hour, ANCILLARY_CURVES), market_hour, "left")
