@@ -17,9 +17,10 @@ from wattbook.scratch import pin
 MAX_LAG_MINUTES = 60
 
 
-def _priced_real_hours(prices: DataFrame) -> DataFrame:
+def _priced_real_hours(prices: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One row per series and hour, so the calendar bounds a series however often it was stored."""
-    return on_real_hours(priced(prices).select(*SERIES, *STORED_HOUR).distinct())
+    hours = priced(prices).select(*SERIES, *STORED_HOUR)
+    return on_real_hours(in_bounded_tasks(hours, *hours.columns, n_rows=n_rows).distinct())
 
 
 def monthly_coverage(prices: DataFrame, last: date, first: date = FIRST_DAY) -> DataFrame:
@@ -67,7 +68,9 @@ def freshness(
 def gaps(prices: DataFrame) -> DataFrame:
     """The runs of unpriced real hours inside each series, with the priced hours around them."""
     timeline = Window.partitionBy(*SERIES).orderBy("hour_no")
-    neighbours = _priced_real_hours(prices).select(
+    n_rows = prices.count()
+    hours = in_bounded_tasks(_priced_real_hours(prices, n_rows), *SERIES, n_rows=n_rows)
+    neighbours = hours.select(
         *SERIES,
         F.col("hour_start").alias("before_hour"),
         F.col(FLAG).alias("before_flag"),
