@@ -25,8 +25,9 @@ def hub_basis(prices: DataFrame) -> DataFrame:
     """
     energy = of_curves(prices, ENERGY_CURVES)
     is_hub = F.col("node").startswith(HUB_PREFIX)
+    market_hour, n_rows = [*STORED_HOUR, "curve", "iso"], energy.count()
     hubs = (
-        mean_per_hour(energy.where(is_hub))
+        mean_per_hour(energy.where(is_hub), market_hour, n_rows)
         .withColumnsRenamed({"node": "hub", "price": "hub_price"})
         .withColumn("calendar_month", month_of(F.col("hour_start")))
     )
@@ -35,8 +36,8 @@ def hub_basis(prices: DataFrame) -> DataFrame:
     )
     is_meaningful = (F.count("*") >= MIN_HOURS) & _varies("price") & _varies("hub_price")
     return (
-        mean_per_hour(energy.where(~is_hub))
-        .join(hubs.hint("merge"), [*STORED_HOUR, "curve", "iso"])
+        mean_per_hour(energy.where(~is_hub), market_hour, n_rows)
+        .join(hubs.hint("merge"), market_hour)
         .groupBy(*SERIES, "hub", "calendar_month")
         .agg(
             F.count("*").alias("n_hours"),
