@@ -171,7 +171,8 @@ def mean_per_hour(
 
 def highest_per_hour(prices: DataFrame) -> DataFrame:
     """One price per series and hour: the highest stored."""
-    return priced(prices).groupBy(*SERIES, *STORED_HOUR).agg(F.max("price").alias("price"))
+    rows = in_bounded_tasks(priced(prices), *SERIES)
+    return rows.groupBy(*SERIES, *STORED_HOUR).agg(F.max("price").alias("price"))
 
 
 def energy_hours(prices: DataFrame) -> DataFrame:
