@@ -23,6 +23,7 @@ SHUFFLES = {
     analytics.dam_rtm_daily_spread: 2,
     analytics.top_price_hours: 2,
     analytics.rolling_price_stats: 3,
+    analytics.fill_missing_hours: 1,
 }
 
 

@@ -96,7 +96,7 @@ def fill_short_gaps(prices: DataFrame, longest_gap: int = 3) -> DataFrame:
     """One price per series and hour, with gaps of up to ``longest_gap`` hours interpolated."""
     timeline = Window.partitionBy(*SERIES).orderBy("hour_no")
     distance = F.lead("hour_no").over(timeline) - F.col("hour_no")
-    spans = on_real_hours(mean_per_hour(prices)).withColumns(
+    spans = on_real_hours(mean_per_hour(prices, SERIES)).withColumns(
         {
             "span": F.when(distance <= longest_gap + 1, distance).otherwise(1),
             "next_price": F.lead("price").over(timeline),
