@@ -126,3 +126,12 @@ def test_a_full_cache_forgets_pieces_but_encodes_them_alike():
         ids = cache.encode(pa.array(texts, pa.list_(pa.string())))
         assert ids.to_pylist() == [list("".join(pieces).encode()) for pieces in texts]
     assert asked == ["a", "bc", "d", "e", "f", "f", ""]
+
+
+def test_a_lookup_needs_no_hash_table_of_the_whole_cache():
+    cache = PieceCache(lambda pieces: [[int(piece)] for piece in pieces], capacity=10**6)
+    cache.encode(pa.array([list(map(str, range(200_000)))]))
+    pool = pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    assert cache.encode(pa.array([["7", "200000", "7"], []])).to_pylist() == [[7, 200_000, 7], []]
+    assert pool.total_bytes_allocated() - before < 8 << 20

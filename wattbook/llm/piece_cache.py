@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _ID_LISTS = pa.list_(pa.int32())
 _PIECES_PER_CALL = 10_000
@@ -17,11 +19,21 @@ class PieceCache:
         self._encode, self._capacity = encode, capacity
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the cache has each piece, or -1. Only these pieces go into a hash table."""
+        found = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1, np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        return places
+
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The token ids of texts that are given as lists of pieces."""
         n_known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, texts.flatten()]).dictionary_encode()
-        pieces = numbered.dictionary
+        numbered = texts.flatten().dictionary_encode()
+        places = self._places_of(numbered.dictionary)
+        is_new = places < 0
+        places[is_new] = n_known + np.arange(is_new.sum())
+        pieces = pa.concat_arrays([self._pieces, numbered.dictionary.filter(is_new)])
         new_ids = [
             pa.array(self._encode(pieces[start : start + _PIECES_PER_CALL].to_pylist()), _ID_LISTS)
             for start in range(n_known, len(pieces), _PIECES_PER_CALL)
@@ -31,5 +43,5 @@ class PieceCache:
         n_kept = len(pieces) if len(pieces) <= self._capacity else self._capacity // 2
         self._pieces, self._ids = pieces[:n_kept], ids[:n_kept]
 
-        by_piece = ids.take(numbered.indices[n_known:])
+        by_piece = ids.take(places[numbered.indices.to_numpy()])
         return pa.ListArray.from_arrays(by_piece.offsets.take(texts.offsets), by_piece.values)

@@ -96,6 +96,7 @@ class TokenEncoder:
             for rows in slices(texts, _SLICE_BYTES):
                 ids = cache.encode(split_words(texts[rows]))
                 values = ids.values.to_numpy().astype(id_type)
+                pa.default_memory_pool().release_unused()
                 for start, stop in pairwise(ids.offsets.to_numpy()):
                     yield values[start:stop].tobytes() + end.tobytes()
 

@@ -137,13 +137,15 @@ class TokenStore:
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is None:
                 return
+            # An iterator lets go of the first batch once it is written; a list would keep it.
+            batches, first = chain(iter([first]), batches), None
             serialise, shard = encoder.serialiser(id_type), TaskContext.get().partitionId()
             compressor = zstandard.ZstdCompressor(
                 layout.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
             )
             n_ids, n_bytes, width = 0, 0, np.dtype(id_type).itemsize
             with Folder(root).create(_shard_key(shard)) as file:
-                for batch in chain([first], batches):
+                for batch in batches:
                     frames = [
                         (len(ids) // width, file.write(compressor.compress(ids)))
                         for ids in serialise(batch["text"])
