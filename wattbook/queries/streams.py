@@ -9,7 +9,7 @@ from wattbook.feeds import AS, DAM, HOUR, NODE, RTM
 from wattbook.operators.merge import merge_rows
 from wattbook.operators.series import of_curves, rounded
 from wattbook.queries.workspace import key_in_market, output_bucket, price_table
-from wattbook.scratch import scratch_folder
+from wattbook.scratch import pin, scratch_folder
 from wattbook.sinks.objects import restore_snapshot
 from wattbook.sources.dataset import Dataset
 from wattbook.sources.monthly_files import (
@@ -37,9 +37,10 @@ def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rows_after(job: ReportIngest, data: Dataset) -> DataFrame:
     """Every monthly file's distinct rows, and whether the dataset's file already held each."""
-    before = scan_monthly_files(monthly_files_among(data.monthly_files())).select(*FILE_ROW)
+    before = pin(scan_monthly_files(monthly_files_among(data.monthly_files())).select(*FILE_ROW))
     after = read_monthly_files(job.spark, job.output_root).select(*FILE_ROW)
-    rows = merge_rows(before, after).where("in_new")
+    n_rows = 2 * before.count() + job.count_added()
+    rows = merge_rows(before, after, partition_by="output_key", n_rows=n_rows).where("in_new")
     return rounded(rows.select(*FILE_ROW, F.col("in_old").alias("is_old")))
 
 

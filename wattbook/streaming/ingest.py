@@ -88,6 +88,10 @@ class ReportIngest(StreamJob):
         self._readings = table("readings", f"partition_date date, {named}, {_HOUR_SCHEMA}")
         self._added = table("added", f"output_key string, {_HOUR_SCHEMA}")
 
+    def count_added(self) -> int:
+        """How many rows of the monthly files are on record as added by this job."""
+        return self._added.read().count()
+
     def watch(self, input_root: str, market: str | None = None) -> DataFrame:
         """Note the files that are new under ``input_root``, and return the stream of all noted.
 
