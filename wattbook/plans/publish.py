@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wattbook.feeds import FEEDS, Feed
 from wattbook.functions.clock import on_market_clock
 from wattbook.operators.manifest import ALL_DAYS, FIRST_FILE, Days, PickRule, pick_files
+from wattbook.operators.partitioning import pin_in_bounded_files
 from wattbook.operators.series import count_price_rows, feed_hours, price_rows, series_months
 from wattbook.plans.load import Load, load_reports
-from wattbook.scratch import pin
 from wattbook.sinks.monthly_files import FileMerge, Targets, merge_monthly_files
 from wattbook.sources.reports import report_objects
 
@@ -36,7 +36,7 @@ def publish_hours(
     hours: DataFrame, output_root: str, feeds: Sequence[Feed] = FEEDS, *, exact: bool = False
 ) -> FileMerge:
     """Merge `feed_hours` into the monthly files. They are computed once, and fanned out once."""
-    hours = pin(hours)
+    hours = pin_in_bounded_files(hours)
     targets, n_rows = Targets(series_months(hours)), count_price_rows(hours)
     prices = price_rows(hours, feeds, n_rows)
     return merge_monthly_files(prices, output_root, exact=exact, targets=targets, n_rows=n_rows)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wattbook.feeds import FLAG, NODE, RTM, SERIES_MONTH
 from wattbook.functions.keys import PUBLISHED_ROOT, is_safe_segment, output_key
 from wattbook.operators.merge import merge_rows
-from wattbook.operators.partitioning import in_bounded_tasks
-from wattbook.scratch import pin, pin_and_measure
+from wattbook.operators.partitioning import bounded_scans, in_bounded_tasks, pin_in_bounded_files
+from wattbook.scratch import pin_and_measure
 from wattbook.sinks.objects import write_keyed_files
 from wattbook.sources.monthly_files import FILE_ROW, locate, scan_monthly_files
 from wattbook.sources.reports import is_data_row
@@ -45,8 +45,10 @@ def write_monthly_files(rows: DataFrame, root: str, *, dealt: bool = False) -> N
         .when(is_reversed, F.concat_ws(",", flag, price, date))
         .otherwise(F.concat_ws(",", date, price, flag))
     )
-    rows = rows if dealt else in_bounded_tasks(rows, "output_key")
-    write_keyed_files(rows.select(*FILE_ROW), root, _header_of, line, file_order(), dealt=True)
+    n_rows = 0 if dealt else rows.count()
+    rows = rows if dealt else in_bounded_tasks(rows, "output_key", n_rows=n_rows)
+    with bounded_scans(rows.sparkSession, n_rows):
+        write_keyed_files(rows.select(*FILE_ROW), root, _header_of, line, file_order(), dealt=True)
 
 
 def _with_output_key(rows: DataFrame) -> DataFrame:
@@ -113,20 +115,26 @@ def merge_monthly_files(
     the write, so ``prices`` should be free of repeats. Unless its ``targets`` and a rough
     ``n_rows`` are given, it is read once more for each.
     """
-    targets = targets or Targets(prices)
-    old = pin(scan_monthly_files(locate(targets.keys, root)).select(*FILE_ROW, "file_exists"))
+    spark = prices.sparkSession
+    n_rows = prices.count() if n_rows is None else n_rows
+    with bounded_scans(spark, n_rows):
+        targets = targets or Targets(prices)
+    found = scan_monthly_files(locate(targets.keys, root))
+    old = pin_in_bounded_files(found.select(*FILE_ROW, "file_exists"))
     old_rows = old.dropna(subset="date").select(*FILE_ROW)
-    n_rows = old_rows.count() + (prices.count() if n_rows is None else n_rows)
+    n_rows += old_rows.count()
     merged = merge_rows(
         old_rows, to_file_rows(prices), exact=exact, partition_by="output_key", n_rows=n_rows
     )
-    write_monthly_files(merged, root, dealt=True)
+    with bounded_scans(spark, n_rows):
+        write_monthly_files(merged, root, dealt=True)
     return FileMerge(root, targets, old, merged)
 
 
 def export_monthly_files(prices: DataFrame, root: str) -> Targets:
     """Write each series and month's distinct rows as its file, replacing any that exists."""
-    targets = Targets(prices)
-    rows = in_bounded_tasks(to_file_rows(prices), "output_key", n_rows=prices.count())
-    write_monthly_files(rows.distinct(), root, dealt=True)
+    targets, n_rows = Targets(prices), prices.count()
+    rows = in_bounded_tasks(to_file_rows(prices), "output_key", n_rows=n_rows)
+    with bounded_scans(prices.sparkSession, n_rows):
+        write_monthly_files(rows.distinct(), root, dealt=True)
     return targets
